@@ -6,6 +6,8 @@ fitted in turn, which is iterative proportional fitting on the days that were ob
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,52 +17,86 @@ from roadtally.operators.joins import join_nulls_equal
 from roadtally.sources.folders import materialize
 
 ITERATIONS = 20
-ITERATIONS_PER_CHECKPOINT = 4
-# Up to this many district-date factors, some tens of megabytes, are broadcast.
+# A district of up to this many site-days, some tens of megabytes, is fitted within one task.
+TASK_SITE_DAYS = 1_000_000
+# Up to this many factors of larger districts are broadcast. More are joined by shuffle.
 BROADCAST_FACTORS = 1_000_000
 
 
 def day_adjusted_averages(
-    kept_days: DataFrame, iterations: int = ITERATIONS, broadcast_limit: int = BROADCAST_FACTORS
+    kept_days: DataFrame,
+    iterations: int = ITERATIONS,
+    task_limit: int = TASK_SITE_DAYS,
+    broadcast_limit: int = BROADCAST_FACTORS,
 ) -> DataFrame:
     """Each site's level times its district's mean factor.
 
-    The sites stay where they are. Only factors travel: each iteration sums levels per district
-    and date within every task first, so a large district never meets in one. With more factors
-    than ``broadcast_limit``, Spark joins them by shuffle and splits the large districts.
+    Districts are independent and are measured first. Small ones are fitted side by side, each in
+    a task. Those beyond ``task_limit`` are fitted across the cluster, with the same result.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    series = named(days="collect_list(struct(service_date, count_day))", total="sum(count_day)")
+    series = named(series="collect_list(struct(service_date, count_day))", days="count(*)")
     sites = materialize(kept_days.groupBy(*SITE).agg(*series))
-    factor_count = sites.selectExpr("district", "explode(days.service_date)").distinct().count()
+    sizes = sites.groupBy("district").agg(*named(site_days="sum(days)"))
+    large = sizes.where(f"site_days > {task_limit}").select("district")
+    if large.isEmpty():
+        return _fit_in_tasks(sites, iterations)
+    in_small = join_nulls_equal(sites, large, ["district"], "anti")
+    in_large = materialize(join_nulls_equal(sites, large, ["district"], "semi"))
+    return _fit_in_tasks(in_small, iterations).unionByName(
+        _fit_across_cluster(in_large, iterations, broadcast_limit)
+    )
+
+
+def _fit_in_tasks(sites: DataFrame, iterations: int) -> DataFrame:
+    def ratio(numerators: np.ndarray, denominators: np.ndarray) -> np.ndarray:
+        zeros = np.zeros_like(numerators)
+        return np.divide(numerators, denominators, out=zeros, where=denominators != 0)
+
+    def fit(district: pa.Table) -> pa.Table:
+        site = np.repeat(np.arange(len(district)), district["days"])
+        dates, counts = district["series"].combine_chunks().flatten().flatten()
+        _, date = np.unique(dates, return_inverse=True)
+        site_totals, date_totals = np.bincount(site, counts), np.bincount(date, counts)
+        factors = np.ones_like(date_totals)
+        for _ in range(iterations):
+            levels = ratio(site_totals, np.bincount(site, factors[date]))
+            factors = ratio(date_totals, np.bincount(date, levels[site]))
+        adjusted = pa.array(levels * factors.mean())
+        return district.drop_columns("series").append_column("adjusted_count", adjusted)
+
+    schema = f"{sites.drop('series').schema.toNullable().toDDL()}, adjusted_count double"
+    return sites.groupBy("district").applyInArrow(fit, schema)
+
+
+def _fit_across_cluster(sites: DataFrame, iterations: int, broadcast_limit: int) -> DataFrame:
+    """The sites stay where they are. Only partial sums per date and the factors travel."""
+    factor_count = sites.selectExpr("district", "explode(series.service_date)").distinct().count()
 
     def attach(rows: DataFrame, per_district: DataFrame) -> DataFrame:
-        small = factor_count <= broadcast_limit
-        side = F.broadcast(per_district) if small else per_district.hint("merge")
+        side = materialize(per_district)
+        side = F.broadcast(side) if factor_count <= broadcast_limit else side.hint("merge")
         return join_nulls_equal(rows, side, ["district"])
 
-    exposure = "reduce(days, 0D, (sum, day) -> sum + factors[day.service_date])"
-    levels = sites.selectExpr("*", "total / size(days) AS level")
-    for done in range(1, iterations):
-        factors = _fit_factors(levels)
-        if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
-            factors = materialize(factors)
-        levels = attach(sites, factors).selectExpr("*", f"{_ratio('total', exposure)} AS level")
+    total = "reduce(series, 0D, (sum, day) -> sum + day.count_day)"
+    exposure = "reduce(series, 0D, (sum, day) -> sum + factors[day.service_date])"
+    levels = sites.selectExpr("*", f"{total} / days AS level")
+    for _ in range(iterations - 1):
+        refitted = attach(sites, _fit_factors(levels))
+        levels = refitted.selectExpr("*", f"{_ratio(total, exposure)} AS level")
 
     mean_factor = "reduce(map_values(factors), 0D, (sum, factor) -> sum + factor) / size(factors)"
     means = _fit_factors(levels).selectExpr("district", f"{mean_factor} AS mean_factor")
-    return attach(levels, means).selectExpr(
-        *SITE, "bigint(size(days)) AS days", "level * mean_factor AS adjusted_count"
-    )
+    return attach(levels, means).selectExpr(*SITE, "days", "level * mean_factor AS adjusted_count")
 
 
 def _fit_factors(levels: DataFrame) -> DataFrame:
     """One row per district, with a map from each of its dates to the factor."""
-    dates = levels.selectExpr("district", "level", "inline(days)").groupBy("district", "service_date")
-    fitted = dates.agg(*named(factor=_ratio("sum(count_day)", "sum(level)")))
-    by_date = "map_from_entries(collect_list(struct(service_date, factor)))"
-    return fitted.groupBy("district").agg(*named(factors=by_date))
+    days = levels.selectExpr("district", "level", "inline(series)")
+    factor = named(factor=_ratio("sum(count_day)", "sum(level)"))
+    by_date = named(factors="map_from_entries(collect_list(struct(service_date, factor)))")
+    return days.groupBy("district", "service_date").agg(*factor).groupBy("district").agg(*by_date)
 
 
 def _ratio(numerator: str, denominator: str) -> str:

@@ -109,8 +109,9 @@ class StoredTable:
                 replaced = map(date.fromisoformat, folder["replaced"])
                 outdated = date_in(self.dataset.date_column, replaced)
                 conditions.append(f"NOT ({FOLDER_COLUMN} = '{folder['name']}' AND {outdated})")
-        reader = spark.read.schema(schema).option("basePath", self.location.path)
-        rows = reader.parquet(*(self._folder(folder["name"]).path for folder in folders))
+        paths = (self._folder(folder["name"]).path for folder in folders)
+        reader = spark.read.schema(f"{schema}, {FOLDER_COLUMN} string")
+        rows = reader.option("basePath", self.location.path).parquet(*paths)
         columns = (f"`{name}`" for name in StructType.fromDDL(schema).names)
         return rows.where(" AND ".join(conditions)).selectExpr(*columns)
 
