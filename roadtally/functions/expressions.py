@@ -1,4 +1,4 @@
-"""Shorthand for naming many expressions at once.
+"""Shorthand for writing expressions as SQL text.
 
 Wide aggregates are written as SQL text, which reaches the JVM in one call per column. Built from
 ``Column`` operators, each takes dozens of calls.
@@ -27,6 +27,16 @@ def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)}{ordering} {frame})"
 
 
+def quoted_name(name: str) -> str:
+    """Any name or path as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(text: str) -> str:
+    """Any text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def date_list(dates: Iterable[date]) -> str:
     """The dates as comma-separated SQL literals."""
     return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))

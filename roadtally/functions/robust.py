@@ -5,7 +5,7 @@ from __future__ import annotations
 
 def clamp(value: str, low: float, high: float) -> str:
     """The value, pulled into the range. Null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low}D WHEN {value} > {high} THEN {high}D ELSE {value} END"
+    return f"if({value} < {low}, {low}D, if({value} > {high}, {high}D, {value}))"
 
 
 def log_count(count: str) -> str:

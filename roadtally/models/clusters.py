@@ -34,7 +34,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int =
     example = profiles.select("profile").first()
     if example is None:
         return profiles.selectExpr(*SITE, "int(NULL) AS cluster_id", "double(NULL) AS distance")
+    # The default block solver fails when there are fewer distinct profiles than clusters.
     k_means = KMeans(
+        solver="row",
         predictionCol="cluster_id",
         k=clusters,
         initSteps=clusters,

@@ -31,7 +31,7 @@ def typed_holidays(holiday_list: DataFrame) -> DataFrame:
 
 def holiday_dates(holidays: DataFrame, study: Study) -> DataFrame:
     """The distinct holidays within the study: at most a row per date, so safe to broadcast."""
-    within = f"holiday_date >= DATE '{study.first_date}' AND holiday_date <= DATE '{study.last_date}'"
+    within = F.col("holiday_date").between(study.first_date, study.last_date)
     return F.broadcast(holidays.select("holiday_date").where(within).dropDuplicates())
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from roadtally.functions.expressions import named, over
 from roadtally.sources.folders import materialize
 
-UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 

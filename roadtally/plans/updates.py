@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadtally.columns import SITE, SITE_DAY
 from roadtally.current import CurrentReadings
-from roadtally.functions.expressions import named, over
+from roadtally.functions.expressions import date_in, named, over
 from roadtally.operators.versions import side_by_side
 from roadtally.plans.inputs import output_folder
 from roadtally.quality.deliveries import nulls_by_folder
@@ -27,8 +27,8 @@ def bronze_ingest(
 ) -> DataFrame:
     """Stream each month folder, as a flow of its own, into one append-only bronze table."""
     bronze = BronzeTable(output_folder(spark, target))
-    with landing_folders(spark, study) as landing:
-        bronze.ingest(landing.deliver(Archive(spark, data_dir).readings()))
+    with landing_folders(spark) as landing:
+        bronze.ingest(landing.deliver(Archive(spark, data_dir).readings(), study.month_folders))
     return bronze.read()
 
 
@@ -48,10 +48,10 @@ def bronze_ingest_restart(
     root, readings = output_folder(spark, target), Archive(spark, data_dir).readings()
     early = f"delivered_at < TIMESTAMP_NTZ '{stop_at}'"
     snapshots = []
-    with landing_folders(spark, study) as landing:
+    with landing_folders(spark) as landing:
         for run, arrivals in enumerate((early, f"NOT ({early})", None), start=1):
             if arrivals:
-                landing.deliver(readings.where(arrivals))
+                landing.deliver(readings.where(arrivals), study.month_folders)
             bronze = BronzeTable(root)
             bronze.ingest(landing.flows)
             counted = (f"{run} AS run_number", "source_folder", "1L AS row", "total_flow")
@@ -77,9 +77,10 @@ def bronze_schema_drift(
 ) -> DataFrame:
     """Ingest a later month whose files have a new column, and report what each folder filled."""
     archive, bronze = Archive(spark, data_dir), BronzeTable(output_folder(spark, target))
-    with landing_folders(spark, study) as landing:
-        for table in (STATION_READINGS, NOVEMBER_READINGS):
-            bronze.ingest(landing.deliver(archive.readings(table)))
+    with landing_folders(spark) as landing:
+        bronze.ingest(landing.deliver(archive.readings(), study.month_folders))
+        november = archive.readings(NOVEMBER_READINGS)
+        bronze.ingest(landing.deliver(november, [study.next_month_folder]))
     return nulls_by_folder(list(bronze.read_flows().values()))
 
 
@@ -88,8 +89,9 @@ def raw_to_gold_update(
 ) -> DataFrame:
     """Take the month folders and the holiday list through all four tables, and return gold."""
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
-    with landing_folders(spark, study) as landing:
-        return warehouse.update(landing.deliver(archive.readings()), archive.holiday_list())
+    with landing_folders(spark) as landing:
+        months = landing.deliver(archive.readings(), study.month_folders)
+        return warehouse.update(months, archive.holiday_list())
 
 
 def add_month_flow(
@@ -97,18 +99,24 @@ def add_month_flow(
 ) -> DataFrame:
     """Add November's folder to a loaded warehouse, so that its first hours complete 31 October."""
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
-    with landing_folders(spark, study) as landing:
-        warehouse.update(landing.deliver(archive.readings()), archive.holiday_list())
+    with landing_folders(spark) as landing:
+        months = landing.deliver(archive.readings(), study.month_folders)
+        warehouse.update(months, archive.holiday_list())
         return warehouse.update(landing.deliver(archive.readings(NOVEMBER_READINGS)))
 
 
 def dataset_catalog(
-    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = AUTUMN_2025,
+    target: str | None = None,
+    namespace: str = "roadtally",
 ) -> DataFrame:
-    """Publish the four datasets, and list them with their comments, properties and sizes."""
+    """Publish the four datasets in one namespace, and list their comments, properties and sizes."""
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
     warehouse.update(archive.flows(STATION_READINGS), archive.holiday_list())
-    return warehouse.listing()
+    return warehouse.register(namespace).listing()
 
 
 def silver_refresh_late_files(
@@ -120,15 +128,16 @@ def silver_refresh_late_files(
     """
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
     warehouse.publish_holidays(archive.holiday_list())
-    versions = []
-    for table in (STATION_READINGS, LATE_READINGS):
-        warehouse.bronze.ingest(archive.flows(table))
-        warehouse.refresh_silver()
-        versions.append(warehouse.silver.read())
-    compared = side_by_side(*versions, SITE_DAY, ("count_day", "samples_day"))
+    warehouse.bronze.adopt(STATION_READINGS, archive.path(STATION_READINGS))
+    warehouse.refresh_silver()
+    old = warehouse.silver.read()
+    warehouse.bronze.ingest(archive.flows(LATE_READINGS))
+    redone = warehouse.refresh_silver()
+    old, new = old.where(date_in("service_date", redone)), warehouse.silver.read(redone)
+    compared = side_by_side(old, new, SITE_DAY, ("count_day", "samples_day"))
     return compared.where("NOT (old_samples_day <=> new_samples_day)").selectExpr(
         *SITE_DAY,
-        "CASE WHEN NOT in_old THEN 'insert' WHEN in_new THEN 'update' ELSE 'delete' END change_type",
+        "if(NOT in_old, 'insert', if(in_new, 'update', 'delete')) AS change_type",
         "old_count_day",
         "new_count_day",
         "old_samples_day",
@@ -139,10 +148,11 @@ def silver_refresh_late_files(
 def gold_refresh_late_files(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
-    """Let the month flows pick up the late files, and show each site's averages before and after."""
+    """Let the month flows pick up the late files; show each site's averages before and after."""
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
-    with landing_folders(spark, study) as landing:
-        old = warehouse.update(landing.deliver(archive.readings()), archive.holiday_list())
+    with landing_folders(spark) as landing:
+        months = landing.deliver(archive.readings(), study.month_folders)
+        old = warehouse.update(months, archive.holiday_list())
         new = warehouse.update(landing.deliver(archive.readings(LATE_READINGS)))
     return _before_and_after(old, new, [span.count for span in study.day.spans])
 
@@ -160,8 +170,7 @@ def gold_refresh_holiday_edit(
     The readings are tallied once. The edit redoes only the dates it frees, from those tallies.
     """
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
-    if not warehouse.silver_layer.tallies.exists():
-        warehouse.silver_layer.absorb(archive.readings(), {})
+    warehouse.bronze.adopt(STATION_READINGS, archive.path(STATION_READINGS))
     full = archive.holiday_list()
     old = warehouse.update({}, full)
     new = warehouse.update({}, full.where(F.col("holiday_type") != dropped_type))

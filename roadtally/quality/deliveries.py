@@ -56,8 +56,8 @@ def lateness_by_district(readings: DataFrame) -> DataFrame:
             stations="count(DISTINCT station)",
         )
     )
-    so_far, in_all = over(["district"], "lag_days"), over(["district"])
-    return lags.selectExpr("*", f"sum(records) {so_far} / sum(records) {in_all} AS cumulative_share")
+    share = f"sum(records) {over(['district'], 'lag_days')} / sum(records) {over(['district'])}"
+    return lags.select("*", *named(cumulative_share=share))
 
 
 def nulls_by_folder(flows: Sequence[DataFrame]) -> DataFrame:

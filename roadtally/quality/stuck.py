@@ -39,7 +39,10 @@ def find_stuck_runs(
     )
     runs = number_stretches(timed, SITE, "run_start", continues).groupBy(*SITE, "stretch")
     summary = named(
-        run_start="min(run_start)", run_end="max(run_end)", slots="sum(slots)", stuck_flow="max(flow)"
+        run_start="min(run_start)",
+        run_end="max(run_end)",
+        slots="sum(slots)",
+        stuck_flow="max(flow)",
     )
     return runs.agg(*summary).where(f"slots >= {shortest}").drop("stretch")
 

@@ -17,8 +17,8 @@ from roadtally.study import STANDARD_DAY, ServiceDay, Span
 
 def clock_hours(day: ServiceDay = STANDARD_DAY) -> list[Span]:
     """The spans of the clock hours 0 to 23, in that order."""
-    starts = (day.slot_at(hour * 60) for hour in range(24))
-    return [Span(f"h{h}", range(start, start + day.slots_per_hour)) for h, start in enumerate(starts)]
+    starts = {f"h{hour}": day.slot_at(hour * 60) for hour in range(24)}
+    return [Span(name, range(start, start + day.slots_per_hour)) for name, start in starts.items()]
 
 
 def complete_days_by_hour(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:

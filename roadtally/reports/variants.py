@@ -27,7 +27,9 @@ def averages_of_complete_periods(site_days: DataFrame, day: ServiceDay = STANDAR
 def window_dates(windows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Spell out each analysis period as its service dates, so that days can be equi-joined."""
     dates = windows.where("first_date <= last_date").selectExpr(
-        "analysis_period", "days_of_week", "explode(sequence(first_date, last_date)) AS service_date"
+        "analysis_period",
+        "days_of_week",
+        "explode(sequence(first_date, last_date)) AS service_date",
     )
     wanted = dates.where(F.array_contains("days_of_week", day_name("service_date")))
     open_dates = wanted.join(holidays, F.expr("service_date = holiday_date"), "left_anti")
@@ -81,7 +83,8 @@ def averages_by_band(
 def _cut_at_band_edges(bands: DataFrame, day: ServiceDay) -> list[Span]:
     """The pieces of the day between band edges, of which there is at most one per minute."""
     edges = bands.selectExpr("explode(array(start_minute, end_minute)) AS minute")
-    minutes = {row[0] for row in edges.selectExpr(f"pmod(minute, {MINUTES_PER_DAY})").distinct().collect()}
+    within_a_day = edges.selectExpr(f"pmod(minute, {MINUTES_PER_DAY})").distinct()
+    minutes = {minute for (minute,) in within_a_day.collect()}
     if any(minute % day.slot_minutes for minute in minutes):
         raise ValueError(f"band edges must be multiples of {day.slot_minutes} minutes")
     cuts = sorted({0, day.slots_per_day, *map(day.slot_at, minutes)})

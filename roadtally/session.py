@@ -1,15 +1,17 @@
-"""A Spark session with settings that suit these jobs. Any other session gives the same results."""
+"""Spark settings that suit these jobs. Results are the same with or without them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+TUNING = {
     # A megabyte of Parquet holds well over 100,000 readings, which is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
+    # A task that writes to this few partitions keeps a file open for each and sorts nothing.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches and short lists are hashed, not sorted, for up to this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
@@ -19,7 +21,27 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("roadtally").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    config = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName("roadtally").config(map=config)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _tune(spark)
+    return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Tune the actions and streams that start in the block, and leave the session as it was."""
+    changed = _tune(spark)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def _tune(spark: SparkSession) -> list[str]:
+    """Apply the tuning that the session's owner has not decided on; return those settings."""
+    open_settings = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in open_settings:
+        spark.conf.set(key, TUNING[key])
+    return open_settings

@@ -40,38 +40,62 @@ def publish_silver(
 
 
 class SilverLayer:
-    """The silver ``table`` and the ``tallies`` behind it."""
+    """The silver ``table`` and the ``tallies`` behind it.
 
-    def __init__(self, root: Location, day: ServiceDay = STANDARD_DAY) -> None:
+    ``record_filter`` is an SQL condition that records must meet besides being usable, such as
+    ``NOT isnan(total_flow)``.
+    """
+
+    def __init__(
+        self, root: Location, day: ServiceDay = STANDARD_DAY, record_filter: str = "true"
+    ) -> None:
         self.day = day
         self.tallies = StoredTable(root, TALLIES)
         self.table = StoredTable(root, SILVER)
-        self._layout = {
+        self._rules = {
             "slot_minutes": day.slot_minutes,
             "periods": [[name, start.isoformat()] for name, start in day.period_starts],
+            "record_filter": record_filter,
         }
-        if self.tallies.notes().get("day", self._layout) != self._layout:
-            raise ValueError(f"{root.path} was tallied with other periods; use a new location")
 
-    def absorb(self, readings: DataFrame, progress: Mapping[str, Any]) -> None:
-        """Add raw readings to the tallies, and note ``progress`` in the same step."""
+    def rules_changed(self) -> bool:
+        """Whether the stored tallies were made with other periods or another record filter."""
+        return self.tallies.notes().get("rules", self._rules) != self._rules
+
+    def absorb(self, readings: DataFrame, progress: Mapping[str, Any], anew: bool = False) -> None:
+        """Add raw readings to the tallies, and note ``progress`` in the same step.
+
+        With ``anew``, the readings take the place of everything tallied so far.
+        """
+        if not anew:
+            self._require_same_rules()
         tally = site_day_tally(self.day)
-        with cached(tally.partial(usable_records(readings, self.day, LEFT_TO_THE_GATE))) as arrived:
+        wanted = readings.where(self._rules["record_filter"])
+        with cached(tally.partial(usable_records(wanted, self.day, LEFT_TO_THE_GATE))) as arrived:
             dates = distinct_dates(arrived)
-            merged = tally.merge(self.tallies.with_stored(arrived, dates))
-            notes = {"day": self._layout, **progress}
-            self.tallies.replace(merged.sortWithinPartitions("service_date"), dates, notes)
+            if anew:
+                dates, partials = dates | set(self.tallies.date_versions()), arrived
+            else:
+                partials = self.tallies.with_stored(arrived, dates)
+            merged = tally.merge(partials).sortWithinPartitions("service_date")
+            self.tallies.replace(merged, dates, {"rules": self._rules, **progress})
 
     def refresh(self, study_dates: Collection[date]) -> set[date]:
         """Make silver match the tallies on ``study_dates``, and return the dates it redid.
 
         Those are the dates whose tallies have changed, and those that joined or left the study.
         """
+        self._require_same_rules()
         tallied = self.tallies.date_versions()
         wanted = {day.isoformat(): tallied[day] for day in study_dates if day in tallied}
-        published = self.table.notes().get("tallies", {})
-        stale = {date.fromisoformat(day) for day, _ in wanted.items() ^ published.items()}
-        if stale or not self.table.exists():
+        published = self.table.notes().get("tallies")
+        stale = {date.fromisoformat(day) for day, _ in wanted.items() ^ (published or {}).items()}
+        if stale or published is None:
             site_days = finish_site_days(self.tallies.read(stale & set(study_dates)), self.day)
-            publish_silver(self.table, site_days, self.day, stale, {"tallies": wanted})
+            redone = None if published is None else stale
+            publish_silver(self.table, site_days, self.day, redone, {"tallies": wanted})
         return stale
+
+    def _require_same_rules(self) -> None:
+        if self.rules_changed():
+            raise ValueError(f"{self.tallies.location.path} was tallied under other rules")

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtally.session import tuned
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -105,14 +107,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared.path)
-    return rows.checkpoint()
+    with tuned(spark):
+        return rows.checkpoint()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions in the block. A lost executor's share is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with tuned(rows.sparkSession):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

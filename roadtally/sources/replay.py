@@ -12,18 +12,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.session import tuned
 from roadtally.sources.archive import STATION_READINGS, Archive
 from roadtally.sources.folders import Location, scratch_folder
 from roadtally.streaming.runner import file_stream
-from roadtally.study import Study
 
 
 class Landing:
     """Month folders into which archived readings are delivered again, unchanged."""
 
-    def __init__(self, root: Location, expected: Sequence[str] = ()) -> None:
+    def __init__(self, root: Location) -> None:
         self._root = root
-        self._expected = expected
         self.folders: list[str] = []
 
     @property
@@ -31,20 +30,20 @@ class Landing:
         """A flow for each folder that has been delivered to."""
         return self._flows(self.folders)
 
-    def deliver(self, readings: DataFrame) -> dict[str, str]:
+    def deliver(self, readings: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
         """Add the readings as new files to their ``source_folder``; return those folders' flows.
 
-        The first delivery also opens the expected folders that none of its readings belong in.
+        An ``expected`` folder is opened with an empty file if none of the readings belong in it.
         """
         present = {row[0] for row in readings.select("source_folder").distinct().collect()}
-        folders = sorted(present | (set(self._expected) - set(self.folders)))
+        folders = sorted(present | (set(expected) - set(self.folders)))
 
         @inheritable_thread_target(readings.sparkSession)
         def write(folder: str) -> None:
             rows = readings.where(F.col("source_folder") == folder)
             rows.write.mode("append").parquet((self._root / _flow_name(folder)).path)
 
-        with ThreadPoolExecutor() as pool:
+        with tuned(readings.sparkSession), ThreadPoolExecutor() as pool:
             list(pool.map(write, folders))
         self.folders = sorted({*self.folders, *folders})
         return self._flows(folders)
@@ -61,10 +60,10 @@ def _flow_name(source_folder: str) -> str:
 
 
 @contextmanager
-def landing_folders(spark: SparkSession, study: Study) -> Iterator[Landing]:
-    """Landing folders, for the study's months and any other, that last as long as the block."""
+def landing_folders(spark: SparkSession) -> Iterator[Landing]:
+    """Landing folders that last as long as the block."""
     with scratch_folder(spark, "landing") as root:
-        yield Landing(root, study.month_folders)
+        yield Landing(root)
 
 
 @contextmanager
@@ -87,5 +86,6 @@ def replayed(archive: Archive, columns: Sequence[str], batches: int = 3) -> Iter
     with scratch_folder(spark, "replay") as folder:
         wave = f"pmod(unix_date(date(delivered_at)), {batches}) AS wave"
         waves = archive.readings().selectExpr(*columns, wave)
-        waves.write.mode("append").partitionBy("wave").parquet(folder.path)
+        with tuned(spark):
+            waves.write.mode("append").partitionBy("wave").parquet(folder.path)
         yield in_batches(folder.path, len(folder.names("*/*.parquet")))

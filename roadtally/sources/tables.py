@@ -17,7 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
-from roadtally.functions.expressions import date_in
+from roadtally.functions.expressions import date_in, quoted_name
+from roadtally.session import tuned
 from roadtally.sources.folders import Location
 from roadtally.sources.literals import literal_frame
 
@@ -39,6 +40,16 @@ class Dataset:
     partition_by: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Part:
+    """Some of a dataset's current rows: a Parquet folder, its read options and a condition."""
+
+    path: str
+    columns: list[str]
+    where: str = "true"
+    options: tuple[str, ...] = ()
+
+
 class Revisions:
     """The numbered descriptions of a dataset. The last one is in force."""
 
@@ -106,15 +117,24 @@ class StoredTable:
             return literal_frame(spark, [], schema)
         for folder in folders:
             if folder["replaced"]:
-                replaced = map(date.fromisoformat, folder["replaced"])
-                outdated = date_in(self.dataset.date_column, replaced)
-                conditions.append(f"NOT ({FOLDER_COLUMN} = '{folder['name']}' AND {outdated})")
+                outdated = f"{FOLDER_COLUMN} = '{folder['name']}' AND {self._is_replaced(folder)}"
+                conditions.append(f"NOT ({outdated})")
         paths = (self._folder(folder["name"]).path for folder in folders)
         reader = spark.read.schema(f"{schema}, {FOLDER_COLUMN} string")
         rows = reader.option("basePath", self.location.path).parquet(*paths)
-        columns = (f"`{name}`" for name in StructType.fromDDL(schema).names)
+        columns = map(quoted_name, StructType.fromDDL(schema).names)
         return rows.where(" AND ".join(conditions)).selectExpr(*columns)
 
+    def parts(self) -> list[Part]:
+        """Where the current rows lie, for readers that do not use this library."""
+        description = self.describe()
+        columns = StructType.fromDDL(description["schema"]).names
+        return [
+            Part(self._folder(folder["name"]).path, columns, f"NOT ({self._is_replaced(folder)})")
+            for folder in description["folders"]
+            if self._folder(folder["name"]).last_name("[^_.]*")
+        ]
+
     def with_stored(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
         """``rows`` together with what is stored on ``dates``, if anything is stored yet."""
         return rows.unionByName(self.read(dates), True) if self.exists() else rows
@@ -151,6 +171,16 @@ class StoredTable:
         previous = self.describe()
         self._publish(previous, previous.get("folders", []), rows, dates, notes, None)
 
+    def compact(self) -> None:
+        """Rewrite the current rows into one folder, once many small writes have piled up."""
+        previous = self.describe()
+        rows, dates = self.read(), None
+        if self.dataset.date_column:
+            rows = rows.hint("rebalance", self.dataset.date_column)
+            if all(folder["dates"] is not None for folder in previous["folders"]):
+                dates = self.date_versions()
+        self._publish(previous, [], rows, dates, None, None)
+
     def unused_folders(self) -> list[str]:
         """Folders of older revisions and failed writes, for a retention job to clear when idle."""
         used = {folder["name"] for folder in self.describe().get("folders", [])}
@@ -167,7 +197,8 @@ class StoredTable:
         observation: Observation | None,
     ) -> None:
         name = f"r{previous.get('revision', 0) + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.dataset.partition_by).parquet(self._folder(name).path)
+        with tuned(rows.sparkSession):
+            rows.write.partitionBy(*self.dataset.partition_by).parquet(self._folder(name).path)
         written = {"name": name, "dates": None if dates is None else _texts(dates), "replaced": []}
         self._revisions.add(
             previous,
@@ -178,6 +209,10 @@ class StoredTable:
             metrics=observation.get if observation else {},
         )
 
+    def _is_replaced(self, folder: Mapping[str, Any]) -> str:
+        """SQL condition: a row of the folder lies on a date that a later write has replaced."""
+        return date_in(self.dataset.date_column, map(date.fromisoformat, folder["replaced"]))
+
     def _folder(self, name: str) -> Location:
         return self.location / f"{FOLDER_COLUMN}={name}"
 

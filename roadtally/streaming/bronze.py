@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from contextlib import ExitStack
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -20,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from roadtally.datasets import BRONZE
 from roadtally.operators.records import require_record_columns
+from roadtally.session import tuned
 from roadtally.sources.folders import Location
-from roadtally.sources.tables import Revisions
+from roadtally.sources.tables import Part, Revisions
 from roadtally.streaming.runner import file_stream
 
 # The runs in which a flow found files are numbered, and each is a partition of the flow's sink.
@@ -29,6 +31,16 @@ from roadtally.streaming.runner import file_stream
 LOAD_COLUMN = "bronze_load"
 
 
+@dataclass(frozen=True)
+class Flow:
+    """A source folder, the columns that its files have had so far, and its last load."""
+
+    folder: str
+    schema: str
+    load: int = 1
+    adopted: bool = False
+
+
 class BronzeTable:
     """An append-only table of raw records in the folder ``root/bronze``."""
 
@@ -45,7 +57,7 @@ class BronzeTable:
 
     def loads(self) -> dict[str, int]:
         """The number of each flow's last finished load."""
-        return {name: flow["load"] for name, flow in self.describe().get("flows", {}).items()}
+        return {name: flow.load for name, flow in _flows(self.describe()).items()}
 
     def ingest(self, flows: Mapping[str, str], files_per_batch: int | None = None) -> None:
         """Append the files that are new in each flow's folder, all flows at once, then stop.
@@ -55,9 +67,11 @@ class BronzeTable:
         the next run resumes and completes the same load.
         """
         described = self.describe()
-        known = described.get("flows", {})
-        planned = {name: self._plan(name, folder, known.get(name)) for name, folder in flows.items()}
-        running = {name: flow for name, flow in planned.items() if flow}
+        known = _flows(described)
+        running: dict[str, Flow] = {}
+        for name, folder in flows.items():
+            if flow := self._plan(name, folder, known | running):
+                running[name] = flow
         with ExitStack() as stopping:
             queries = []
             for name, flow in running.items():
@@ -68,10 +82,21 @@ class BronzeTable:
         loaded = {
             name: flow
             for name, flow in running.items()
-            if name not in known or (self._sink(name) / f"{LOAD_COLUMN}={flow['load']}").exists()
+            if name not in known or (self._sink(name) / f"{LOAD_COLUMN}={flow.load}").exists()
         }
-        if loaded:
-            self._revisions.add(described, BRONZE, flows=known | loaded)
+        self._record(described, loaded)
+
+    def adopt(self, name: str, folder: str) -> None:
+        """Count an archive as part of bronze where it lies, which spares copying its history.
+
+        Its files must stay as they are from then on. Adopting it again changes nothing.
+        """
+        described = self.describe()
+        known = _flows(described)
+        if name in known and not known[name].adopted:
+            raise ValueError(f"flow {name} is already ingested by stream")
+        if flow := self._plan(name, folder, known):
+            self._record(described, {name: replace(flow, adopted=True)})
 
     def read(self, after: Mapping[str, int] | None = None) -> DataFrame:
         """All rows, or those added since ``after`` was taken from ``loads()``.
@@ -86,45 +111,74 @@ class BronzeTable:
     def read_flows(self, after: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
         """Like ``read``, but flow by flow, each with only the columns that its files have."""
         frames = {}
-        for name, flow in self.describe().get("flows", {}).items():
-            reader = self._spark.read.schema(f"{flow['schema']}, {LOAD_COLUMN} int")
-            wanted = f"{LOAD_COLUMN} > {(after or {}).get(name, 0)} AND {LOAD_COLUMN} <= {flow['load']}"
-            frames[name] = reader.parquet(self._sink(name).path).where(wanted).drop(LOAD_COLUMN)
+        for name, flow in _flows(self.describe()).items():
+            seen = (after or {}).get(name, 0)
+            if flow.adopted:
+                reader = self._spark.read.schema(flow.schema)
+                rows = reader.parquet(flow.folder, recursiveFileLookup=True)
+                frames[name] = rows.where(F.lit(seen < flow.load))
+            else:
+                reader = self._spark.read.schema(f"{flow.schema}, {LOAD_COLUMN} int")
+                unseen = f"{LOAD_COLUMN} > {seen} AND {LOAD_COLUMN} <= {flow.load}"
+                frames[name] = reader.parquet(self._sink(name).path).where(unseen).drop(LOAD_COLUMN)
         return frames
 
-    def _plan(self, name: str, folder: str, last: dict[str, Any] | None) -> dict[str, Any] | None:
-        """Describe the flow's next load; nothing while its folder is still empty."""
+    def parts(self) -> list[Part]:
+        """Where the rows of finished loads lie, for readers that do not use this library."""
+        parts = []
+        for name, flow in _flows(self.describe()).items():
+            columns = StructType.fromDDL(flow.schema).names
+            if flow.adopted:
+                options = ("mergeSchema", "recursiveFileLookup")
+                parts.append(Part(flow.folder, columns, options=options))
+            elif self._sink(name).last_name(f"{LOAD_COLUMN}=*"):
+                finished = f"{LOAD_COLUMN} <= {flow.load}"
+                parts.append(Part(self._sink(name).path, columns, finished, ("mergeSchema",)))
+        return parts
+
+    def _plan(self, name: str, folder: str, known: Mapping[str, Flow]) -> Flow | None:
+        """The flow as it will be after its next load; nothing if it has no file to take."""
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"flow name {name!r} may hold only letters, digits, '_' and '-'")
-        folder = str(folder).rstrip("/")
-        if last and last["folder"] != folder:
-            raise ValueError(f"flow {name} reads {last['folder']}; use a new name for {folder}")
+        folder, last = str(folder).rstrip("/"), known.get(name)
+        if last and last.folder != folder:
+            raise ValueError(f"flow {name} reads {last.folder}; use a new name for {folder}")
+        if not last and (readers := [other for other in known if known[other].folder == folder]):
+            raise ValueError(f"{folder} is already read by flow {readers[0]}")
+        if last and last.adopted:
+            return None
         try:
             files = self._spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return None
             raise
-        fields = {field.name: field for field in StructType.fromDDL(last["schema"])} if last else {}
+        fields = {field.name: field for field in StructType.fromDDL(last.schema)} if last else {}
         fields |= {field.name: field for field in require_record_columns(files).schema}
-        return {
-            "folder": folder,
-            "schema": StructType(list(fields.values())).toDDL(),
-            "load": last["load"] + 1 if last else 1,
-        }
-
-    def _start(self, name: str, flow: dict[str, Any], files_per_batch: int | None) -> StreamingQuery:
-        schema = StructType.fromDDL(flow["schema"])
-        return (
-            file_stream(self._spark, flow["folder"], schema, files_per_batch)
-            .withColumn(LOAD_COLUMN, F.lit(flow["load"]))
-            .writeStream.queryName(f"{name} into {self.location.path}")
-            .format("parquet")
-            .partitionBy(LOAD_COLUMN)
-            .option("checkpointLocation", (self.location / "_progress" / name).path)
-            .trigger(availableNow=True)
-            .start(self._sink(name).path)
-        )
+        return Flow(folder, StructType(list(fields.values())).toDDL(), last.load + 1 if last else 1)
+
+    def _start(self, name: str, flow: Flow, files_per_batch: int | None) -> StreamingQuery:
+        schema = StructType.fromDDL(flow.schema)
+        with tuned(self._spark):
+            return (
+                file_stream(self._spark, flow.folder, schema, files_per_batch)
+                .withColumn(LOAD_COLUMN, F.lit(flow.load))
+                .writeStream.queryName(f"{name} into {self.location.path}")
+                .format("parquet")
+                .partitionBy(LOAD_COLUMN)
+                .option("checkpointLocation", (self.location / "_progress" / name).path)
+                .trigger(availableNow=True)
+                .start(self._sink(name).path)
+            )
+
+    def _record(self, described: Mapping[str, Any], loaded: Mapping[str, Flow]) -> None:
+        if loaded:
+            flows = {name: asdict(flow) for name, flow in (_flows(described) | loaded).items()}
+            self._revisions.add(described, BRONZE, flows=flows)
 
     def _sink(self, name: str) -> Location:
         return self.location / f"flow-{name}"
+
+
+def _flows(described: Mapping[str, Any]) -> dict[str, Flow]:
+    return {name: Flow(**flow) for name, flow in described.get("flows", {}).items()}

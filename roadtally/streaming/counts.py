@@ -48,7 +48,8 @@ def rolling_flow(
     """
     mainline = readings.where(is_usable()).where(f"lane_type = '{MAINLINE}'")
     window = F.window("timestamp", f"{minutes} minutes", f"{step} minutes")
-    windows = mainline.groupBy(*ROAD, window).agg(*named(records="count(*)", flow="sum(total_flow)"))
+    sums = named(records="count(*)", flow="sum(total_flow)")
+    windows = mainline.groupBy(*ROAD, window).agg(*sums)
     return windows.selectExpr(
         *ROAD,
         "window.start AS window_start",
@@ -72,8 +73,8 @@ def follow_rolling_flow(
         with cached(batch.withColumn("window_date", F.expr("date(window_start)"))) as revised:
             dates, rows = distinct_dates(revised, "window_date"), revised
             if table.exists():
-                others = join_nulls_equal(table.read(dates), revised, (*ROAD, "window_start"), "anti")
-                rows = revised.unionByName(others)
+                window = (*ROAD, "window_start")
+                rows = rows.unionByName(join_nulls_equal(table.read(dates), rows, window, "anti"))
             table.replace(rows.hint("rebalance", "window_date"), dates, {"batch": batch_id})
 
     return feed(rolling_flow(readings), table, apply_batch, "update", every)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from roadtally.session import tuned
 from roadtally.sources.tables import StoredTable
 
 # By default Spark ignores a file that is a week older than the newest it has seen. A late file
@@ -39,13 +40,14 @@ def feed(
     It stops once it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", (table.location / "_progress").path)
-        .trigger(**trigger)
-        .start()
-    )
+    with tuned(stream.sparkSession):
+        return (
+            stream.writeStream.foreachBatch(apply_batch)
+            .outputMode(output_mode)
+            .option("checkpointLocation", (table.location / "_progress").path)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def already_applied(table: StoredTable, batch_id: int) -> bool:

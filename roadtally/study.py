@@ -171,6 +171,11 @@ class Study:
         """The ``yyyy/MM`` folders in which the study's months are delivered."""
         return sorted({f"{day:%Y/%m}" for day in self._calendar()})
 
+    @property
+    def next_month_folder(self) -> str:
+        """The folder after those, whose first hours complete a month's last service date."""
+        return f"{self.last_date.replace(day=1) + timedelta(days=31):%Y/%m}"
+
     def _calendar(self) -> list[date]:
         length = (self.last_date - self.first_date).days + 1
         return [self.first_date + timedelta(days=offset) for offset in range(length)]

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from roadtally.catalog import Namespace
 from roadtally.datasets import GOLD, HOLIDAYS
-from roadtally.functions.expressions import named
 from roadtally.operators.averages import gold_rows
 from roadtally.operators.calendar import distinct_dates, study_dates, typed_holidays
 from roadtally.operators.site_days import silver_expectations
@@ -29,28 +27,37 @@ class Warehouse:
     update that was cut short is completed by running it again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, study: Study = AUTUMN_2025) -> None:
-        location = Location(spark, str(root))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        study: Study = AUTUMN_2025,
+        record_filter: str = "true",
+    ) -> None:
         self.spark = spark
         self.study = study
-        self.holidays = StoredTable(location, HOLIDAYS)
-        self.bronze = BronzeTable(location)
-        self.silver_layer = SilverLayer(location, study.day)
+        self.location = Location(spark, str(root))
+        self.holidays = StoredTable(self.location, HOLIDAYS)
+        self.bronze = BronzeTable(self.location)
+        self.silver_layer = SilverLayer(self.location, study.day, record_filter)
         self.silver = self.silver_layer.table
-        self.gold = StoredTable(location, GOLD)
+        self.gold = StoredTable(self.location, GOLD)
 
-    def update(self, flows: Mapping[str, str], holiday_list: DataFrame | None = None) -> DataFrame:
+    def update(
+        self, flows: Mapping[str, str], holiday_list: DataFrame | None = None, rebuild: bool = False
+    ) -> DataFrame:
         """Take new raw files through all tables, and return gold. A failing step ends the update.
 
         ``flows`` maps a name to each folder of raw Parquet files. Without a ``holiday_list`` the
-        stored one stays, and a new installation gets the built-in one.
+        stored one stays, and a new installation gets the built-in one. ``rebuild`` computes silver
+        and gold from all of bronze, not just from what is new.
         """
         if holiday_list is not None:
             self.publish_holidays(holiday_list)
         elif not self.holidays.exists():
             self.publish_holidays(built_in_holiday_list(self.spark))
         self.bronze.ingest(flows)
-        self.refresh_silver()
+        self.refresh_silver(rebuild)
         self.refresh_gold()
         return self.gold.read()
 
@@ -63,18 +70,21 @@ class Warehouse:
                 return
         self.holidays.replace(typed)
 
-    def refresh_silver(self) -> set[date]:
-        """Bring silver up to date with bronze and the holidays; return the dates it redid."""
-        loads = self.bronze.loads()
-        absorbed = self.silver_layer.tallies.notes().get("bronze_loads", {})
-        if loads != absorbed:
-            self.silver_layer.absorb(self.bronze.read(after=absorbed), {"bronze_loads": loads})
-        dates = distinct_dates(study_dates(self.holidays.read(), self.study))
-        return self.silver_layer.refresh(dates)
+    def refresh_silver(self, rebuild: bool = False) -> set[date]:
+        """Bring silver up to date with bronze and the holidays; return the dates it redid.
+
+        Other periods or another record filter than last time force a ``rebuild``.
+        """
+        layer, loads = self.silver_layer, self.bronze.loads()
+        anew = rebuild or layer.rules_changed() or not layer.tallies.exists()
+        absorbed = {} if anew else layer.tallies.notes().get("bronze_loads", {})
+        if anew or loads != absorbed:
+            layer.absorb(self.bronze.read(after=absorbed), {"bronze_loads": loads}, anew)
+        return layer.refresh(distinct_dates(study_dates(self.holidays.read(), self.study)))
 
     def refresh_gold(self) -> None:
         """Rebuild gold if silver has changed: one more day moves nearly every site's average."""
-        basis = {"silver_revision": self.silver.describe().get("revision"), "label": self.study.label}
+        basis = {"silver": self.silver.describe().get("revision"), "label": self.study.label}
         if self.gold.notes() != basis:
             self.gold.replace(gold_rows(self.silver.read(), self.study), notes=basis)
 
@@ -83,26 +93,10 @@ class Warehouse:
         observed = self.silver.describe().get("metrics", {})
         return silver_expectations(self.study.day).report(self.spark, observed)
 
-    def listing(self) -> DataFrame:
-        """One row per published dataset, from its stored description and its stored rows."""
-        entries = []
-        for table in self._published():
-            described, rows = table.describe(), table.read()
-            facts = named(
-                dataset=F.lit(table.dataset.name),
-                kind=F.lit(described["kind"]),
-                quality=F.lit(described["properties"].get("quality")).cast("string"),
-                description=F.lit(described["comment"]),
-                column_count=F.lit(len(rows.columns)),
-                row_count="count(*)",
-            )
-            entries.append(rows.agg(*facts))
-        return reduce(DataFrame.unionByName, entries)
-
-    def create_views(self, prefix: str = "") -> None:
-        """Let this session's SQL read the datasets as they are now, under their names."""
-        for table in self._published():
-            table.read().createOrReplaceTempView(f"{prefix}{table.dataset.name}")
-
-    def _published(self) -> tuple[StoredTable | BronzeTable, ...]:
-        return (self.holidays, self.bronze, self.silver, self.gold)
+    def register(self, namespace: str) -> Namespace:
+        """Let SQL read the four datasets, as they are now, as ``namespace.gold`` and so on."""
+        registered = Namespace(self.spark, namespace)
+        registered.create((self.location / "_namespace").path)
+        for table in (self.holidays, self.bronze, self.silver, self.gold):
+            registered.register(table)
+        return registered
