@@ -11,35 +11,76 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from roadtally.functions.expressions import over
+from roadtally.columns import SITE
+from roadtally.functions.expressions import named, over
 from roadtally.study import ServiceDay
 
+# The site in a form that suits successive windows and aggregates. The leading hash settles most
+# comparisons of a sort. The length is text, since Spark shuffles anew at each step for a key that
+# holds a floating-point number.
+SITE_KEY = ("site_hash", *(name for name in SITE if name != "station_length"), "length_text")
+
+
+def with_site_key(rows: DataFrame) -> DataFrame:
+    """Add the columns that ``SITE_KEY`` needs beyond those of the site."""
+    key = named(site_hash=F.xxhash64(*SITE), length_text="string(station_length + 0D)")
+    return rows.select("*", *key)
+
 
 def pack_hours(
     records: DataFrame, keys: Sequence[str], day: ServiceDay, **aggregates: str
 ) -> DataFrame:
-    """One row per ``keys``, service date and hour, with an array ``slots`` of the aggregates.
+    """One row per ``keys``, service date and hour, with an array of slots for each aggregate.
 
-    Each aggregate is one SQL aggregate call. The first must be null where a slot has no record;
-    the array then holds null. Add ``slot_offset`` to the keys to tell exact timestamps apart.
+    Each aggregate is one SQL aggregate call. The first must be null exactly where a slot has no
+    record. Add ``slot_offset`` to the keys to tell exact timestamps apart.
     """
+    in_hour = f"slot % {day.slots_per_hour}"
+
+    def per_slot(call: str) -> str:
+        calls = (f"{call} FILTER (WHERE {in_hour} = {n})" for n in range(day.slots_per_hour))
+        return f"array({', '.join(calls)})"
 
-    def entry(position: int) -> str:
-        only = f"FILTER (WHERE slot % {day.slots_per_hour} = {position})"
-        fields = ", ".join(f"{call} {only} AS {name}" for name, call in aggregates.items())
-        return f"if({next(iter(aggregates.values()))} {only} IS NULL, NULL, struct({fields}))"
+    hours = records.groupBy(*keys, "service_date", F.expr(f"slot - {in_hour} AS first_slot"))
+    return hours.agg(*named(**{name: per_slot(call) for name, call in aggregates.items()}))
 
-    first_slot = F.expr(f"slot - slot % {day.slots_per_hour} AS first_slot")
-    entries = ", ".join(map(entry, range(day.slots_per_hour)))
-    hours = records.groupBy("service_date", first_slot, *keys)
-    return hours.agg(F.expr(f"array({entries}) AS slots"))
+
+def sum_over_slots(day: ServiceDay, term: Callable[[int], str]) -> str:
+    """SQL for the sum of a term over the positions of a packed hour."""
+    return " + ".join(map(term, range(day.slots_per_hour)))
 
 
 def unpack_hours(packed: DataFrame) -> DataFrame:
     """One row per filled slot: the keys, ``service_date``, ``slot`` and the aggregates."""
-    keys = [name for name in packed.columns if name not in ("first_slot", "slots")]
-    return _entries(packed).selectExpr(*keys, "first_slot + position AS slot", "entry.*")
+    arrays = _arrays(packed)
+    keys = [name for name in packed.columns if name not in ("first_slot", *arrays)]
+    values = (f"{name}[position] AS {name}" for name in arrays)
+    return _filled_positions(packed).selectExpr(*keys, "first_slot + position AS slot", *values)
+
+
+def complete_day_series(records: DataFrame, day: ServiceDay) -> DataFrame:
+    """One row per complete site-day, with its ``series``: slot, offset and flow in time order.
+
+    A day with more packed hours than slots has too many timestamps, whatever else it holds. So
+    one more than that is all that any task needs to send of a day, and the series stays short.
+    """
+    site_day = (*SITE_KEY, "service_date")
+    packed = pack_hours(records, (*SITE, "slot_offset"), day, flow="sum(total_flow)")
+    number = f"row_number() {over(site_day, 'first_slot, slot_offset')}"
+    enough = with_site_key(packed).withColumn("number", F.expr(number))
+    hours = enough.where(f"number <= {day.slots_per_day + 1}").groupBy(*site_day, "station_length")
+    entries = "transform(flow, (flow, n) -> struct(first_slot + n AS slot, slot_offset, flow))"
+    series = f"sort_array(filter(flatten(collect_list({entries})), e -> e.flow IS NOT NULL))"
+    in_their_periods = " AND ".join(
+        f"{period.contains(f'get(series, {position}).slot')}"
+        for period in day.periods
+        for position in (period.slots[0], period.slots[-1])
+    )
+    days = hours.agg(*named(series=series))
+    complete = days.where(f"size(series) = {day.slots_per_day} AND {in_their_periods}")
+    return complete.select("service_date", *SITE, "series")
 
 
 def find_breaks(
@@ -51,38 +92,53 @@ def find_breaks(
     """The places where a series of filled slots breaks off and later resumes.
 
     A series runs on from one slot to the very next if the SQL condition ``continues`` holds for
-    their entries. The result has the ``service_date``, ``slot`` and entry (``before``) ahead of
-    each break, the entry behind it (``after``) and their ``distance`` in slots.
+    their entries, which are structs of the aggregates. The result has the ``service_date``,
+    ``slot`` and entry (``before``) ahead of each break, the entry behind it (``after``) and their
+    ``distance`` in slots.
 
-    Slots in the unbroken middle of an hour are dropped ahead of the window. What is left of a
-    key is bounded by the calendar, not by its number of records.
+    Unbroken hours that run on into the next are dropped before their slots become rows. What a
+    key brings to the windows is bounded by the calendar, not by its number of records.
     """
+    arrays, last = _arrays(packed), day.slots_per_hour - 1
+
+    def entry(position: int | str) -> str:
+        return f"struct({', '.join(f'get({name}, {position}) AS {name}' for name in arrays)})"
 
     def linked(before: str, after: str) -> str:
-        return f"({before} IS NOT NULL AND {after} IS NOT NULL AND {continues(before, after)})"
+        filled = f"{before}.{arrays[0]} IS NOT NULL AND {after}.{arrays[0]} IS NOT NULL"
+        return f"({filled} AND {continues(before, after)})"
 
-    ends = _entries(packed).selectExpr(
+    hours = packed.selectExpr(
+        "*",
+        f"xxhash64({', '.join(keys)}) AS key_hash",
+        f"unix_date(service_date) * {day.slots_per_day}L + first_slot AS serial",
+    )
+    key = ("key_hash", *keys)
+    whole = " AND ".join(linked(entry(n), entry(n + 1)) for n in range(last)) or "true"
+    first_filled = f"coalesce({', '.join(f'if({arrays[0]}[{n}] IS NULL, NULL, {n})' for n in range(last + 1))})"
+    neighbours = hours.selectExpr(
+        "*",
+        f"lead(serial + {first_filled}) {over(key, 'serial')} AS next_serial",
+        f"lead({entry(first_filled)}) {over(key, 'serial')} AS next_entry",
+    )
+    runs_on = f"next_serial = serial + {last + 1} AND {linked(entry(last), 'next_entry')}"
+    broken = neighbours.where(f"({whole} AND {runs_on}) IS NOT TRUE")
+    following = f"get(filter(sequence(0, {last}), n -> n > position AND {arrays[0]}[n] IS NOT NULL), 0)"
+    pairs = _filled_positions(broken).selectExpr("*", f"{following} AS following").selectExpr(
         *keys,
         "service_date",
         "first_slot + position AS slot",
-        f"unix_date(service_date) * {day.slots_per_day}L + first_slot + position AS serial",
-        "entry AS before",
-        f"{linked('get(slots, position - 1)', 'entry')} AS runs_in",
-        f"{linked('entry', 'get(slots, position + 1)')} AS runs_on",
-    )
-    in_order = over(keys, "serial")
-    return (
-        ends.where("NOT (runs_in AND runs_on)")
-        .selectExpr(
-            "*",
-            f"lead(before) {in_order} AS after",
-            f"lead(serial) {in_order} - serial AS distance",
-        )
-        .where(f"NOT runs_on AND NOT (distance = 1 AND {continues('before', 'after')})")
-        .drop("serial", "runs_in", "runs_on")
+        f"{entry('position')} AS before",
+        f"if(following IS NULL, next_entry, {entry('following')}) AS after",
+        "coalesce(following, next_serial - serial) - position AS distance",
     )
+    return pairs.where(f"NOT (distance = 1 AND {continues('before', 'after')})").where("distance IS NOT NULL")
+
+
+def _arrays(packed: DataFrame) -> list[str]:
+    return [field.name for field in packed.schema if isinstance(field.dataType, ArrayType)]
 
 
-def _entries(packed: DataFrame) -> DataFrame:
-    exploded = packed.selectExpr("*", "posexplode(slots) AS (position, entry)")
-    return exploded.where("entry IS NOT NULL")
+def _filled_positions(packed: DataFrame) -> DataFrame:
+    exploded = packed.selectExpr("*", f"posexplode({_arrays(packed)[0]}) AS (position, filled)")
+    return exploded.where("filled IS NOT NULL")

@@ -10,7 +10,7 @@ from roadtally.functions.clock import slot_time, time_period
 from roadtally.functions.expressions import named, over
 from roadtally.functions.weighting import weighted_mean
 from roadtally.operators.site_days import is_complete
-from roadtally.operators.slots import pack_hours, unpack_hours
+from roadtally.operators.slots import complete_day_series, sum_over_slots
 from roadtally.operators.tally import Tally
 from roadtally.study import STANDARD_DAY, ServiceDay, Span
 
@@ -42,36 +42,29 @@ def hourly_averages(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataF
 
 
 def find_peak_hours(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
-    """The busiest hour of successive slots on each complete site-day; the earliest wins a tie.
-
-    Copies are folded before the shuffle, so the window sees one site-day's distinct timestamps.
-    """
+    """The busiest hour of successive slots on each complete site-day; the earliest wins a tie."""
     hour = day.slots_per_hour
-    packed = pack_hours(records, (*SITE, "slot_offset"), day, flow="sum(total_flow)")
-    order = "slot, slot_offset"
-    ahead = over(SITE_DAY, order, f"ROWS BETWEEN CURRENT ROW AND {hour - 1} FOLLOWING")
-    hours = unpack_hours(packed.repartition(*SITE_DAY)).selectExpr(
-        "*",
-        f"sum(flow) {ahead} AS peak_flow",
-        f"max(flow) {ahead} AS top_flow",
-        f"lead(slot, {hour - 1}) {over(SITE_DAY, order)} IS NOT NULL AS is_full_hour",
-    )
-    candidate = "struct(-peak_flow AS rank, slot, slot_offset, peak_flow, top_flow)"
-    days = hours.groupBy(*SITE_DAY).agg(
-        *named(
-            peak=f"min({candidate}) FILTER (WHERE is_full_hour)",
-            count_day="sum(flow)",
-            **{period.periods: f"count_if({period.contains('slot')})" for period in day.periods},
+    hour_flow = sum_over_slots(day, lambda n: f"series[first + {n}].flow")
+    hour_flows = f"transform(sequence(0, {day.slots_per_day - hour}), first -> {hour_flow})"
+    peaks = (
+        complete_day_series(records, day)
+        .selectExpr("*", f"{hour_flows} AS hour_flows")
+        .selectExpr("*", "array_max(hour_flows) AS peak_flow")
+        .selectExpr(
+            *SITE_DAY,
+            "peak_flow",
+            f"slice(series, int(array_position(hour_flows, peak_flow)), {hour}) AS peak",
+            "reduce(series, 0D, (sum, entry) -> sum + entry.flow) AS count_day",
         )
     )
-    return days.where(is_complete(day)).select(
+    return peaks.select(
         *SITE_DAY,
+        slot_time(day, "peak[0].slot", "peak[0].slot_offset").alias("peak_start"),
+        "peak_flow",
+        "count_day",
         *named(
-            peak_start=slot_time(day, "peak.slot", "peak.slot_offset"),
-            peak_flow="peak.peak_flow",
-            count_day="count_day",
-            k_factor="try_divide(peak.peak_flow, count_day)",
-            peak_hour_factor=f"try_divide(peak.peak_flow / {hour}, peak.top_flow)",
+            k_factor="try_divide(peak_flow, count_day)",
+            peak_hour_factor=f"try_divide(peak_flow / {hour}, array_max(peak.flow))",
         ),
     )
 
