@@ -52,9 +52,14 @@ def time_period(day: ServiceDay, slot: str = "slot") -> Column:
     return F.expr(f"CASE {branches} END")
 
 
+def weekday(date: str) -> str:
+    """SQL for the day of the week, from 0 for Monday. 1970-01-01 was a Thursday."""
+    return f"pmod(unix_date({date}) + 3, 7)"
+
+
 def day_name(date: str) -> Column:
     """Full English name of the day of the week."""
-    return F.expr(f"elt(weekday({date}) + 1, {', '.join(map(repr, DAY_NAMES))})")
+    return F.expr(f"elt({weekday(date)} + 1, {', '.join(map(repr, DAY_NAMES))})")
 
 
 def month_name(date: str) -> Column:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.functions.clock import weekday
 from roadtally.functions.expressions import date_list
 from roadtally.study import DAY_NAMES, Study
 
@@ -52,7 +53,7 @@ def in_study_window(study: Study) -> Column:
 def on_study_weekday(study: Study) -> Column:
     """``service_date`` falls on one of the study's days of the week."""
     numbers = ", ".join(str(DAY_NAMES.index(name)) for name in study.days_of_week)
-    return F.expr(f"weekday(service_date) IN ({numbers})")
+    return F.expr(f"{weekday('service_date')} IN ({numbers})")
 
 
 def on_study_dates(records: DataFrame, holidays: DataFrame, study: Study) -> DataFrame:

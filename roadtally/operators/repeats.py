@@ -1,0 +1,60 @@
+"""Telling the few site-days on which a timestamp recurs from the many on which none does.
+
+Comparing the records of one timestamp means shuffling records. A tally finds the days that need
+it without shuffling any, so that the records of all other days can stay where they are.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadtally.columns import SITE_DAY
+from roadtally.operators.tally import RECORDS, Tally, timestamps_seen
+from roadtally.sources.folders import materialize
+from roadtally.study import STANDARD_DAY, ServiceDay
+
+# Up to this many days are broadcast, each as one 64-bit hash.
+BROADCAST_DAYS = 5_000_000
+
+
+@dataclass(frozen=True)
+class RepeatedDays:
+    """Site-days that may hold a repeat. No day outside them does.
+
+    Days are known by a hash, so an innocent one is sometimes among them. Without ``hashes``, there
+    were too many to broadcast and every day is among them. Either costs time but changes no result.
+    """
+
+    hashes: DataFrame | None
+
+    @classmethod
+    def find(cls, records: DataFrame, day: ServiceDay = STANDARD_DAY) -> RepeatedDays:
+        """The days on which the records outnumber their distinct timestamps."""
+        hashed = records.withColumn("day_hash", F.xxhash64(*SITE_DAY))
+        tallies = Tally(["day_hash"], [day.whole], [RECORDS]).partial(hashed)
+        repeated = tallies.where(f"records > {timestamps_seen(day.whole)}")
+        return cls._checked(materialize(repeated.select("day_hash")))
+
+    @classmethod
+    def listed(cls, site_days: DataFrame) -> RepeatedDays:
+        """The days of a stored or materialized list, for a job that has tallied them already."""
+        return cls._checked(site_days.select(F.xxhash64(*SITE_DAY).alias("day_hash")))
+
+    @classmethod
+    def _checked(cls, hashes: DataFrame) -> RepeatedDays:
+        return cls(hashes if hashes.count() <= BROADCAST_DAYS else None)
+
+    def within(self, records: DataFrame) -> DataFrame:
+        """The records of these days."""
+        return records if self.hashes is None else self._join(records, "left_semi")
+
+    def outside(self, records: DataFrame) -> DataFrame:
+        """The other records, each of which is the only one of its site and timestamp."""
+        return records.where("false") if self.hashes is None else self._join(records, "left_anti")
+
+    def _join(self, records: DataFrame, how: str) -> DataFrame:
+        listed = F.xxhash64(*SITE_DAY) == F.col("day_hash")
+        return records.join(F.broadcast(self.hashes), listed, how)

@@ -21,6 +21,7 @@ from roadtally.study import ServiceDay
 # comparisons of a sort. The length is text, since Spark shuffles anew at each step for a key that
 # holds a floating-point number.
 SITE_KEY = ("site_hash", *(name for name in SITE if name != "station_length"), "length_text")
+SITE_DAY_KEY = (*SITE_KEY, "service_date")
 
 
 def with_site_key(rows: DataFrame) -> DataFrame:
@@ -30,21 +31,23 @@ def with_site_key(rows: DataFrame) -> DataFrame:
 
 
 def pack_hours(
-    records: DataFrame, keys: Sequence[str], day: ServiceDay, **aggregates: str
+    records: DataFrame, keys: Sequence[str], day: ServiceDay, *per_hour: str, **per_slot: str
 ) -> DataFrame:
-    """One row per ``keys``, service date and hour, with an array of slots for each aggregate.
+    """One row per ``keys``, service date and hour, which begins with the slot ``first_slot``.
 
-    Each aggregate is one SQL aggregate call. The first must be null exactly where a slot has no
-    record. Add ``slot_offset`` to the keys to tell exact timestamps apart.
+    Each of ``per_slot`` is one SQL aggregate call, and becomes an array with an element per slot.
+    The first must be null exactly where a slot has no record. ``per_hour`` are aliased aggregates
+    of the whole hour. Add ``slot_offset`` to the keys to tell exact timestamps apart.
     """
     in_hour = f"slot % {day.slots_per_hour}"
 
-    def per_slot(call: str) -> str:
-        calls = (f"{call} FILTER (WHERE {in_hour} = {n})" for n in range(day.slots_per_hour))
+    def side_by_side(call: str) -> str:
+        calls = (f"{call} FILTER (WHERE position = {n})" for n in range(day.slots_per_hour))
         return f"array({', '.join(calls)})"
 
-    hours = records.groupBy(*keys, "service_date", F.expr(f"slot - {in_hour} AS first_slot"))
-    return hours.agg(*named(**{name: per_slot(call) for name, call in aggregates.items()}))
+    placed = records.selectExpr("*", f"{in_hour} AS position", f"slot - {in_hour} AS first_slot")
+    arrays = named(**{name: side_by_side(call) for name, call in per_slot.items()})
+    return placed.groupBy(*keys, "service_date", "first_slot").agg(*arrays, *map(F.expr, per_hour))
 
 
 def sum_over_slots(day: ServiceDay, term: Callable[[int], str]) -> str:
@@ -52,93 +55,44 @@ def sum_over_slots(day: ServiceDay, term: Callable[[int], str]) -> str:
     return " + ".join(map(term, range(day.slots_per_hour)))
 
 
+def slot_arrays(packed: DataFrame) -> list[str]:
+    """Names of the columns that hold an element per slot."""
+    return [field.name for field in packed.schema if isinstance(field.dataType, ArrayType)]
+
+
+def filled_positions(packed: DataFrame) -> DataFrame:
+    """Repeat each packed hour for every ``position`` at which it has a record."""
+    first = slot_arrays(packed)[0]
+    exploded = packed.selectExpr("*", f"posexplode({first}) AS (position, filled)")
+    return exploded.where("filled IS NOT NULL")
+
+
 def unpack_hours(packed: DataFrame) -> DataFrame:
     """One row per filled slot: the keys, ``service_date``, ``slot`` and the aggregates."""
-    arrays = _arrays(packed)
+    arrays = slot_arrays(packed)
     keys = [name for name in packed.columns if name not in ("first_slot", *arrays)]
     values = (f"{name}[position] AS {name}" for name in arrays)
-    return _filled_positions(packed).selectExpr(*keys, "first_slot + position AS slot", *values)
+    return filled_positions(packed).selectExpr(*keys, "first_slot + position AS slot", *values)
 
 
 def complete_day_series(records: DataFrame, day: ServiceDay) -> DataFrame:
     """One row per complete site-day, with its ``series``: slot, offset and flow in time order.
 
-    A day with more packed hours than slots has too many timestamps, whatever else it holds. So
-    one more than that is all that any task needs to send of a day, and the series stays short.
+    A day with more packed hours than slots has too many timestamps, whatever else it holds. One
+    more than that proves it incomplete, so no task sends or collects more of any day.
     """
-    site_day = (*SITE_KEY, "service_date")
     packed = pack_hours(records, (*SITE, "slot_offset"), day, flow="sum(total_flow)")
-    number = f"row_number() {over(site_day, 'first_slot, slot_offset')}"
-    enough = with_site_key(packed).withColumn("number", F.expr(number))
-    hours = enough.where(f"number <= {day.slots_per_day + 1}").groupBy(*site_day, "station_length")
+    number = f"row_number() {over(SITE_DAY_KEY, 'first_slot, slot_offset')} AS number"
+    numbered = with_site_key(packed).selectExpr("*", number)
+    decisive = numbered.where(f"number <= {day.slots_per_day + 1}")
+
     entries = "transform(flow, (flow, n) -> struct(first_slot + n AS slot, slot_offset, flow))"
     series = f"sort_array(filter(flatten(collect_list({entries})), e -> e.flow IS NOT NULL))"
+    days = decisive.groupBy(*SITE_DAY_KEY, "station_length").agg(*named(series=series))
     in_their_periods = " AND ".join(
-        f"{period.contains(f'get(series, {position}).slot')}"
+        period.contains(f"get(series, {position}).slot")
         for period in day.periods
         for position in (period.slots[0], period.slots[-1])
     )
-    days = hours.agg(*named(series=series))
     complete = days.where(f"size(series) = {day.slots_per_day} AND {in_their_periods}")
     return complete.select("service_date", *SITE, "series")
-
-
-def find_breaks(
-    packed: DataFrame,
-    keys: Sequence[str],
-    day: ServiceDay,
-    continues: Callable[[str, str], str] = lambda before, after: "true",
-) -> DataFrame:
-    """The places where a series of filled slots breaks off and later resumes.
-
-    A series runs on from one slot to the very next if the SQL condition ``continues`` holds for
-    their entries, which are structs of the aggregates. The result has the ``service_date``,
-    ``slot`` and entry (``before``) ahead of each break, the entry behind it (``after``) and their
-    ``distance`` in slots.
-
-    Unbroken hours that run on into the next are dropped before their slots become rows. What a
-    key brings to the windows is bounded by the calendar, not by its number of records.
-    """
-    arrays, last = _arrays(packed), day.slots_per_hour - 1
-
-    def entry(position: int | str) -> str:
-        return f"struct({', '.join(f'get({name}, {position}) AS {name}' for name in arrays)})"
-
-    def linked(before: str, after: str) -> str:
-        filled = f"{before}.{arrays[0]} IS NOT NULL AND {after}.{arrays[0]} IS NOT NULL"
-        return f"({filled} AND {continues(before, after)})"
-
-    hours = packed.selectExpr(
-        "*",
-        f"xxhash64({', '.join(keys)}) AS key_hash",
-        f"unix_date(service_date) * {day.slots_per_day}L + first_slot AS serial",
-    )
-    key = ("key_hash", *keys)
-    whole = " AND ".join(linked(entry(n), entry(n + 1)) for n in range(last)) or "true"
-    first_filled = f"coalesce({', '.join(f'if({arrays[0]}[{n}] IS NULL, NULL, {n})' for n in range(last + 1))})"
-    neighbours = hours.selectExpr(
-        "*",
-        f"lead(serial + {first_filled}) {over(key, 'serial')} AS next_serial",
-        f"lead({entry(first_filled)}) {over(key, 'serial')} AS next_entry",
-    )
-    runs_on = f"next_serial = serial + {last + 1} AND {linked(entry(last), 'next_entry')}"
-    broken = neighbours.where(f"({whole} AND {runs_on}) IS NOT TRUE")
-    following = f"get(filter(sequence(0, {last}), n -> n > position AND {arrays[0]}[n] IS NOT NULL), 0)"
-    pairs = _filled_positions(broken).selectExpr("*", f"{following} AS following").selectExpr(
-        *keys,
-        "service_date",
-        "first_slot + position AS slot",
-        f"{entry('position')} AS before",
-        f"if(following IS NULL, next_entry, {entry('following')}) AS after",
-        "coalesce(following, next_serial - serial) - position AS distance",
-    )
-    return pairs.where(f"NOT (distance = 1 AND {continues('before', 'after')})").where("distance IS NOT NULL")
-
-
-def _arrays(packed: DataFrame) -> list[str]:
-    return [field.name for field in packed.schema if isinstance(field.dataType, ArrayType)]
-
-
-def _filled_positions(packed: DataFrame) -> DataFrame:
-    exploded = packed.selectExpr("*", f"posexplode({_arrays(packed)[0]}) AS (position, filled)")
-    return exploded.where("filled IS NOT NULL")

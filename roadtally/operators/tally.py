@@ -32,6 +32,9 @@ class Measure:
     where: str = "true"
 
 
+RECORDS = Measure("records", "sum", "1L")
+
+
 @dataclass(frozen=True)
 class Tally:
     """Counts vehicles, samples and distinct timestamps per group of ``keys`` and span of slots.
@@ -66,7 +69,7 @@ class Tally:
         for span in self.spans:
             totals[span.count] = f"coalesce(sum({span.count}), 0)"
             totals[span.samples] = f"coalesce(sum({span.samples}), 0)"
-            totals[span.periods] = f"sum({_bits_set(span.slots)})"
+            totals[span.periods] = f"sum({timestamps_seen(span)})"
         return partial.groupBy(*self.keys).agg(*named(**totals))
 
     def _measures(self) -> list[Measure]:
@@ -81,9 +84,9 @@ class Tally:
         return measures
 
 
-def _bits_set(slots: range) -> str:
-    """SQL for how many of ``slots`` are marked in a row's ``seen_*`` words."""
-    terms = []
+def timestamps_seen(span: Span) -> str:
+    """SQL for how many of the span's slots are marked in a row of a partial tally."""
+    slots, terms = span.slots, []
     for word in range(slots[0] // WORD_BITS, slots[-1] // WORD_BITS + 1):
         mask = sum(1 << slot % WORD_BITS for slot in slots if slot // WORD_BITS == word)
         signed = mask - (1 << WORD_BITS) if mask >> (WORD_BITS - 1) else mask

@@ -6,30 +6,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from roadtally.columns import SITE
+from roadtally.columns import SITE, SITE_DAY
 from roadtally.functions.clock import slot_time
 from roadtally.functions.expressions import named
+from roadtally.operators.repeats import RepeatedDays
+from roadtally.operators.site_days import is_complete
 from roadtally.operators.slots import pack_hours, unpack_hours
+from roadtally.operators.tally import RECORDS, Tally
+from roadtally.sources.folders import materialize
 from roadtally.study import STANDARD_DAY, ServiceDay
 
 # The version that is greatest in these columns, in this order, wins. Null counts lowest.
 PRECEDENCE = ("delivered_at", "samples", "total_flow", "percent_observed")
 
 
-def latest_versions(
-    records: DataFrame, day: ServiceDay = STANDARD_DAY, cluster_by_date: bool = False
-) -> DataFrame:
-    """The winning record of each site and exact timestamp.
+def latest_versions(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
+    """The winning record of each site and exact timestamp, ready to be written by date.
 
-    Taking a maximum combines before the shuffle and does not care for order or repeats.
-    ``cluster_by_date`` gathers each date's rows, while they are still packed, for a write.
+    Only the site-days with a repeat are shuffled, and gathered by date again while still packed.
     """
-    winner = f"max(struct({', '.join(PRECEDENCE)}))"
-    packed = pack_hours(records, (*SITE, "slot_offset"), day, winner=winner)
-    if cluster_by_date:
-        packed = packed.hint("rebalance", "service_date")
-    timestamp = slot_time(day, offset="slot_offset").alias("timestamp")
-    return unpack_hours(packed).select(timestamp, "*", "winner.*").drop("winner")
+    repeated = RepeatedDays.find(records, day)
+    packed = _pack_winners(repeated.within(records), day).hint("rebalance", "service_date")
+    winners = _unpack_winners(packed, day)
+    return winners.unionByName(repeated.outside(records).select(*winners.columns))
+
+
+def complete_days_without_repeats(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
+    """The counts and samples of the complete site-days, with only the winning records counted.
+
+    Repeats do not change which days are complete, so only complete days with one are recounted.
+    """
+    tally = Tally(SITE_DAY, day.spans, [RECORDS])
+    days = materialize(tally.of(records).where(is_complete(day)))
+    has_repeat = f"records > {day.whole.periods}"
+    repeated = RepeatedDays.listed(days.where(has_repeat))
+    winners = _unpack_winners(_pack_winners(repeated.within(records), day), day)
+    return repeated.outside(days).unionByName(tally.of(winners).where(is_complete(day)))
 
 
 def side_by_side(
@@ -48,3 +60,14 @@ def side_by_side(
         for value in values:
             columns[f"{side}_{value}"] = f"max({value}) FILTER (WHERE side = '{side}')"
     return tagged.groupBy(*keys).agg(*named(**columns))
+
+
+def _pack_winners(records: DataFrame, day: ServiceDay) -> DataFrame:
+    """Taking a maximum combines before the shuffle, and does not care for order or copies."""
+    winner = f"max(struct({', '.join(PRECEDENCE)}))"
+    return pack_hours(records, (*SITE, "slot_offset"), day, winner=winner)
+
+
+def _unpack_winners(packed: DataFrame, day: ServiceDay) -> DataFrame:
+    timestamp = slot_time(day, offset="slot_offset").alias("timestamp")
+    return unpack_hours(packed).select(timestamp, *SITE_DAY, "slot", "slot_offset", "winner.*")

@@ -74,7 +74,7 @@ def stuck_detector_runs(
 ) -> DataFrame:
     """Find detectors that report the same flow for an hour or more."""
     records = StudyInputs(spark, data_dir, study).usable_records()
-    return stuck.find_stuck_runs(records, study.day, shortest=study.day.slots_per_hour)
+    return stuck.find_stuck_runs(records, study.day)
 
 
 def station_attribute_history(

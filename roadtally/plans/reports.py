@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import datasets
 from roadtally.operators.averages import site_averages
-from roadtally.operators.site_days import count_site_days, is_complete, study_records
-from roadtally.operators.versions import latest_versions
+from roadtally.operators.site_days import study_records
+from roadtally.operators.versions import complete_days_without_repeats
 from roadtally.plans.inputs import StudyInputs, store
 from roadtally.reports import factors, network, spread, time_of_day, variants
 from roadtally.sources.archive import Archive
@@ -46,8 +46,7 @@ def gold_without_repeats(
     """Give the averages with each reading counted once, in its latest usable version."""
     archive = Archive(spark, data_dir)
     records = study_records(archive.readings_with_late(), archive.holidays(), study)
-    site_days = count_site_days(latest_versions(records, study.day), study.day)
-    return site_averages(site_days.where(is_complete(study.day)), study.day)
+    return site_averages(complete_days_without_repeats(records, study.day), study.day)
 
 
 def observed_threshold_sensitivity(

@@ -16,7 +16,7 @@ from roadtally.operators.site_days import (
     silver_expectations,
     study_records,
 )
-from roadtally.operators.tally import Measure, Tally
+from roadtally.operators.tally import RECORDS, Measure, Tally
 from roadtally.study import AUTUMN_2025, STANDARD_DAY, ServiceDay, Study
 
 
@@ -65,7 +65,7 @@ def attrition_by_district(
         "total_flow",
         *(f"if(removed IS NULL, {name}, NULL) AS {name}" for name in detail),
     )
-    extras = (Measure("records", "sum", "1L"), Measure("flow", "sum", "total_flow"))
+    extras = (RECORDS, Measure("flow", "sum", "total_flow"))
     groups = Tally(("removed", *SITE_DAY), study.day.periods, extras).of(folded)
     outcome = f"coalesce(removed, if({is_complete(study.day)}, 'kept', 'incomplete_day'))"
     outcomes = groups.groupBy("district", *named(outcome=outcome)).agg(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from roadtally.columns import SITE, SITE_DAY
 from roadtally.functions.expressions import named, over
-from roadtally.operators.slots import pack_hours, unpack_hours
+from roadtally.operators.repeats import RepeatedDays
+from roadtally.operators.slots import pack_hours, sum_over_slots
 from roadtally.study import STANDARD_DAY, ServiceDay
 
 
@@ -20,22 +21,26 @@ def find_repeated_slots(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> D
     The completeness gate counts distinct timestamps, so it lets these days through inflated.
     """
     packed = pack_hours(
-        records,
+        RepeatedDays.find(records, day).within(records),
         (*SITE, "slot_offset"),
         day,
+        "sum(total_flow) AS flow",
         highest="max(total_flow)",
         lowest="min(total_flow)",
-        flow="sum(total_flow)",
         copies="count(*)",
     )
+
+    def total(term: str) -> str:
+        return f"sum({sum_over_slots(day, lambda n: term.format(n=n))})"
+
     findings = named(
-        repeated_slots="count_if(copies > 1)",
-        conflicting_slots="count_if(lowest < highest)",
-        extra_records="sum(copies - 1)",
+        repeated_slots=total("if(copies[{n}] > 1, 1, 0)"),
+        conflicting_slots=total("if(lowest[{n}] < highest[{n}], 1, 0)"),
+        extra_records=total("greatest(copies[{n}] - 1, 0)"),
         count_day="sum(flow)",
-        excess_flow="sum(flow - highest)",
+        excess_flow="sum(flow) - " + total("coalesce(highest[{n}], 0)"),
     )
-    return unpack_hours(packed).groupBy(*SITE_DAY).agg(*findings).where("repeated_slots > 0")
+    return packed.groupBy(*SITE_DAY).agg(*findings).where("repeated_slots > 0")
 
 
 def lateness_by_district(readings: DataFrame) -> DataFrame:

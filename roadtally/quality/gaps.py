@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from roadtally.columns import SITE
 from roadtally.functions.clock import NO_OFFSET, slot_time
 from roadtally.functions.expressions import named
-from roadtally.operators.slots import find_breaks, pack_hours
+from roadtally.operators.breaks import find_breaks
+from roadtally.operators.slots import pack_hours
 from roadtally.study import STANDARD_DAY, ServiceDay
 
 LONGEST_FILL = 3
@@ -22,9 +23,7 @@ def find_outages(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFram
     packed = pack_hours(
         records, ["station"], day, earliest="min(slot_offset)", latest="max(slot_offset)"
     )
-    breaks = find_breaks(
-        packed, ["station"], day, lambda before, after: f"{after}.earliest <= {before}.latest"
-    )
+    breaks = find_breaks(packed, ["station"], day, "{after}.earliest <= {before}.latest")
     drift_seconds = "double(cast(after.earliest - before.latest AS decimal(18, 6)))"
     return breaks.select(
         "station",

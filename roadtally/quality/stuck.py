@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadtally.columns import SITE, SITE_DAY
+from roadtally.columns import SITE
 from roadtally.functions.clock import slot_time
 from roadtally.functions.expressions import named, over
 from roadtally.operators.sequences import number_stretches
-from roadtally.operators.slots import pack_hours, unpack_hours
+from roadtally.operators.slots import (
+    SITE_DAY_KEY,
+    SITE_KEY,
+    pack_hours,
+    unpack_hours,
+    with_site_key,
+)
 from roadtally.study import STANDARD_DAY, ServiceDay
 
-SHORTEST_RUN = 12
 
-
-def find_stuck_runs(
-    records: DataFrame, day: ServiceDay = STANDARD_DAY, shortest: int = SHORTEST_RUN
-) -> DataFrame:
-    """Stretches of at least ``shortest`` equal flows, each exactly one slot after the last.
+def find_stuck_runs(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
+    """Stretches of at least an hour's equal flows, each exactly one slot after the last.
 
     A missing slot or a stray timestamp ends a run; a change of date does not. Runs are found day
     by day, and only the few that are long or touch an end of their day are joined across days.
     """
-    pieces = _runs_within_days(records, day).where(f"slots >= {shortest} OR at_edge")
-    timed = pieces.select(
-        *SITE_DAY,
+    packed = pack_hours(records, (*SITE, "slot_offset"), day, flow="max(total_flow)")
+    pieces = _runs_within_days(unpack_hours(_suspect_hours(with_site_key(packed), day)))
+    is_long = f"slots >= {day.slots_per_hour}"
+    timed = pieces.where(f"{is_long} OR slot = 0 OR slot + slots = {day.slots_per_day}").select(
+        *SITE_DAY_KEY,
+        "station_length",
         "flow",
         "slots",
         *named(
@@ -32,25 +37,49 @@ def find_stuck_runs(
             run_end=slot_time(day, "slot + slots - 1", "slot_offset"),
         ),
     )
-    in_order = over(SITE, "run_start")
+    in_order = over(SITE_KEY, "run_start")
     continues = (
         f"service_date > lag(service_date) {in_order} AND flow = lag(flow) {in_order} "
         f"AND run_start = lag(run_end) {in_order} + INTERVAL {day.slot_minutes} MINUTES"
     )
-    runs = number_stretches(timed, SITE, "run_start", continues).groupBy(*SITE, "stretch")
     summary = named(
+        station_length="max(station_length)",
         run_start="min(run_start)",
         run_end="max(run_end)",
         slots="sum(slots)",
         stuck_flow="max(flow)",
     )
-    return runs.agg(*summary).where(f"slots >= {shortest}").drop("stretch")
+    numbered = number_stretches(timed, SITE_KEY, "run_start", continues)
+    runs = numbered.groupBy(*SITE_KEY, "stretch").agg(*summary)
+    return runs.where(is_long).select(*SITE, "run_start", "run_end", "slots", "stuck_flow")
 
 
-def _runs_within_days(records: DataFrame, day: ServiceDay) -> DataFrame:
-    """The first slot of each run within a site-day, with its length and ``at_edge``."""
-    packed = pack_hours(records, (*SITE, "slot_offset"), day, flow="max(total_flow)")
-    in_order = over(SITE_DAY, "slot, slot_offset")
+def _suspect_hours(hours: DataFrame, day: ServiceDay) -> DataFrame:
+    """The packed hours that a run of an hour can reach into, with all their stray timestamps.
+
+    Such a run fills the first or the second half of some clock hour, and ends within an hour of
+    the last half that it fills. That half may lie in the day before or after.
+    """
+    hour, middle = day.slots_per_hour, day.slots_per_hour // 2
+
+    def is_flat(first: int, stop: int) -> str:
+        return " AND ".join(["true", *(f"flow[{n}] = flow[{first}]" for n in range(first, stop))])
+
+    flat_half = f"({is_flat(0, middle)}) OR ({is_flat(middle, hour)})"
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {hour} FOLLOWING"
+    last_flat = f"max(flat_at) {over(SITE_DAY_KEY, 'first_slot', frame)} AS last_flat"
+    at_edge = f"first_slot IN (0, {day.slots_per_day - hour})"
+    return (
+        hours.selectExpr("*", f"if({flat_half}, first_slot, NULL) AS flat_at")
+        .selectExpr("*", last_flat)
+        .where(f"last_flat >= first_slot - {hour} OR {at_edge}")
+        .select(*hours.columns)
+    )
+
+
+def _runs_within_days(slots: DataFrame) -> DataFrame:
+    """The first slot of each run within a site-day, with the run's length as ``slots``."""
+    in_order = over(SITE_DAY_KEY, "slot, slot_offset")
 
     def same_run(neighbour: str, step: int) -> str:
         return (
@@ -58,15 +87,10 @@ def _runs_within_days(records: DataFrame, day: ServiceDay) -> DataFrame:
             f"AND {neighbour}(slot_offset) {in_order} = slot_offset"
         )
 
-    marked = unpack_hours(packed.repartition(*SITE_DAY)).selectExpr(
+    marked = slots.selectExpr(
         "*",
         f"({same_run('lag', -1)}) IS NOT TRUE AS opens",
         f"({same_run('lead', 1)}) IS NOT TRUE AS closes",
-        f"lag(slot) {in_order} IS NULL OR lead(slot) {in_order} IS NULL AS ends_day",
-    )
-    bounds = marked.where("opens OR closes").selectExpr(
-        "*",
-        f"if(closes, 1, lead(slot) {in_order} - slot + 1) AS slots",
-        f"ends_day OR (NOT closes AND lead(ends_day) {in_order}) AS at_edge",
     )
-    return bounds.where("opens")
+    length = f"if(closes, 1, lead(slot) {in_order} - slot + 1) AS slots"
+    return marked.where("opens OR closes").selectExpr("*", length).where("opens")

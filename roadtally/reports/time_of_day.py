@@ -44,17 +44,18 @@ def hourly_averages(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataF
 def find_peak_hours(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
     """The busiest hour of successive slots on each complete site-day; the earliest wins a tie."""
     hour = day.slots_per_hour
-    hour_flow = sum_over_slots(day, lambda n: f"series[first + {n}].flow")
+    hour_flow = sum_over_slots(day, lambda n: f"flows[first + {n}]")
     hour_flows = f"transform(sequence(0, {day.slots_per_day - hour}), first -> {hour_flow})"
     peaks = (
         complete_day_series(records, day)
+        .selectExpr("*", "transform(series, entry -> entry.flow) AS flows")
         .selectExpr("*", f"{hour_flows} AS hour_flows")
         .selectExpr("*", "array_max(hour_flows) AS peak_flow")
         .selectExpr(
             *SITE_DAY,
             "peak_flow",
             f"slice(series, int(array_position(hour_flows, peak_flow)), {hour}) AS peak",
-            "reduce(series, 0D, (sum, entry) -> sum + entry.flow) AS count_day",
+            "reduce(flows, 0D, (sum, flow) -> sum + flow) AS count_day",
         )
     )
     return peaks.select(

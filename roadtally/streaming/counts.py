@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.columns import MAINLINE, ROAD
+from roadtally.functions.clock import floor_minutes
 from roadtally.functions.expressions import named
 from roadtally.functions.validity import is_usable
 from roadtally.operators.calendar import distinct_dates, study_dates
-from roadtally.operators.joins import join_nulls_equal
 from roadtally.silver import SilverLayer
 from roadtally.sources.folders import cached
 from roadtally.sources.tables import StoredTable
@@ -39,24 +39,27 @@ def follow_silver(
     return feed(readings, silver.tallies, apply_batch, every=every)
 
 
-def rolling_flow(
-    readings: DataFrame, minutes: int = 60, step: int = 15, day: ServiceDay = STANDARD_DAY
-) -> DataFrame:
-    """Mainline flow per road in sliding windows, for a stream or a table of readings.
+def window_sums(readings: DataFrame, minutes: int = 60, step: int = 15) -> DataFrame:
+    """Mainline records and flow per road and sliding window, in several rows that add up.
 
-    ``hourly_rate`` is what the average record's flow comes to in an hour.
+    Records are summed per step first, so only those sums are repeated for each of their windows.
     """
     mainline = readings.where(is_usable()).where(f"lane_type = '{MAINLINE}'")
-    window = F.window("timestamp", f"{minutes} minutes", f"{step} minutes")
-    sums = named(records="count(*)", flow="sum(total_flow)")
-    windows = mainline.groupBy(*ROAD, window).agg(*sums)
-    return windows.selectExpr(
-        *ROAD,
-        "window.start AS window_start",
-        "window.end AS window_end",
-        "records",
-        "flow",
-        f"{day.slots_per_hour} * flow / records AS hourly_rate",
+    steps = mainline.groupBy(*ROAD, floor_minutes("timestamp", step).alias("step_start"))
+    sums = steps.agg(*named(records="count(*)", flow="sum(total_flow)"))
+    window = F.window("step_start", f"{minutes} minutes", f"{step} minutes")
+    bounds = named(window_start=window.start, window_end=window.end)
+    return sums.select(*ROAD, *bounds, "records", "flow")
+
+
+def rolling_flow(sums: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
+    """Add up ``window_sums``. ``hourly_rate`` is what the average record comes to in an hour."""
+    return sums.groupBy(*ROAD, "window_start", "window_end").agg(
+        *named(
+            records="sum(records)",
+            flow="sum(flow)",
+            hourly_rate=f"{day.slots_per_hour} * sum(flow) / sum(records)",
+        )
     )
 
 
@@ -65,16 +68,19 @@ def follow_rolling_flow(
 ) -> StreamingQuery:
     """Keep ``rolling_flow`` stored, revising the windows that late records fall in.
 
-    Spark's state holds two numbers per road and window, whatever the number of records. It emits
-    running totals, so storing a batch twice does no harm.
+    No window ever closes, so Spark's state store would have to hold them all. Each batch is added
+    to the stored windows of its own dates instead.
     """
 
+    def dated(windows: DataFrame) -> DataFrame:
+        return windows.withColumn("window_date", F.expr("date(window_start)"))
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("window_date", F.expr("date(window_start)"))) as revised:
-            dates, rows = distinct_dates(revised, "window_date"), revised
-            if table.exists():
-                window = (*ROAD, "window_start")
-                rows = rows.unionByName(join_nulls_equal(table.read(dates), rows, window, "anti"))
-            table.replace(rows.hint("rebalance", "window_date"), dates, {"batch": batch_id})
-
-    return feed(rolling_flow(readings), table, apply_batch, "update", every)
+        if already_applied(table, batch_id):
+            return
+        with cached(dated(window_sums(batch))) as sums:
+            dates = distinct_dates(sums, "window_date")
+            revised = rolling_flow(table.with_stored(sums, dates))
+            table.replace(dated(revised), dates, {"batch": batch_id})
+
+    return feed(readings, table, apply_batch, every=every)

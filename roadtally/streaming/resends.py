@@ -10,6 +10,7 @@ from roadtally.functions.expressions import named
 from roadtally.functions.validity import is_identified
 from roadtally.operators.calendar import distinct_dates
 from roadtally.operators.records import with_slots
+from roadtally.operators.repeats import RepeatedDays
 from roadtally.sources.tables import StoredTable
 from roadtally.streaming.runner import already_applied, feed
 
@@ -23,16 +24,26 @@ def follow_distinct_readings(
     state store. The table already knows them, and a copy has the date of its original, so each
     batch is checked against the stored rows of its own dates only.
     """
-    columns = (*RECORD, "service_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if already_applied(table, batch_id):
             return
-        dates = distinct_dates(batch)
-        copies = table.with_stored(batch.selectExpr("*", "true AS arrived"), dates)
-        distinct = copies.groupBy(*columns).agg(*named(is_new="count(arrived) = count(*)"))
-        fresh = distinct.where("is_new").select(*columns).hint("rebalance", "service_date")
-        table.append(fresh, dates, {"batch": batch_id})
-
-    identified = with_slots(readings.where(is_identified())).select(*columns)
-    return feed(identified, table, apply_batch, every=every)
+        dates = distinct_dates(with_slots(batch))
+        stored = table.read(dates).select(*RECORD) if table.exists() else batch.where("false")
+        table.append(unseen_readings(batch, stored), dates, {"batch": batch_id})
+
+    return feed(readings.where(is_identified()).select(*RECORD), table, apply_batch, every=every)
+
+
+def unseen_readings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct reading that has arrived and is not stored, with its ``service_date``.
+
+    A copy repeats a timestamp, so only the site-days with a repeat need to be shuffled.
+    """
+    columns = (*RECORD, "service_date")
+    arrived = with_slots(arrived).selectExpr("*", "true AS is_new")
+    both = arrived.unionByName(with_slots(stored).selectExpr("*", "false AS is_new"))
+    repeated = RepeatedDays.find(both)
+    distinct = repeated.within(both).groupBy(*columns).agg(*named(is_new="bool_and(is_new)"))
+    unseen = distinct.where("is_new").select(*columns).hint("rebalance", "service_date")
+    return unseen.unionByName(repeated.outside(arrived).select(*columns))
