@@ -25,8 +25,8 @@ def stream_silver_counts(
 ) -> DataFrame:
     """Keep the complete weekday counts current as records stream in, however late."""
     archive, silver = Archive(spark, data_dir), SilverLayer(output_folder(spark, target), study.day)
-    with replayed(archive, RECORD) as readings:
-        finish(follow_silver(readings, silver, archive.holidays(), study))
+    readings = replayed(archive, RECORD, silver.tallies.location)
+    finish(follow_silver(readings, silver, archive.holidays(), study))
     counts = (span.count for span in study.day.spans)
     return silver.table.read().select(*SITE_DAY, *counts, "samples_day")
 
@@ -36,8 +36,8 @@ def stream_drop_resent_records(
 ) -> DataFrame:
     """Store each distinct reading once, dropping re-sent copies as they stream in."""
     table = StoredTable(output_folder(spark, target), datasets.DISTINCT_READINGS)
-    with replayed(Archive(spark, data_dir), RECORD) as readings:
-        finish(follow_distinct_readings(readings, table))
+    readings = replayed(Archive(spark, data_dir), RECORD, table.location)
+    finish(follow_distinct_readings(readings, table))
     return table.read().select(*RECORD)
 
 
@@ -46,8 +46,8 @@ def stream_rolling_freeway_flow(
 ) -> DataFrame:
     """Monitor mainline flow per freeway and direction over the last hour, every quarter-hour."""
     table = StoredTable(output_folder(spark, target), datasets.ROLLING_FLOW)
-    with replayed(Archive(spark, data_dir), (*ACTIVITY, *ROAD, "lane_type")) as readings:
-        finish(follow_rolling_flow(readings, table))
+    readings = replayed(Archive(spark, data_dir), (*ACTIVITY, *ROAD, "lane_type"), table.location)
+    finish(follow_rolling_flow(readings, table))
     return table.read().drop(table.dataset.date_column)
 
 
@@ -56,8 +56,8 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Track each station's unbroken spells of reporting, joining those a late record connects."""
     table = StoredTable(output_folder(spark, target), datasets.REPORTING_SESSIONS)
-    with replayed(Archive(spark, data_dir), ACTIVITY) as readings:
-        finish(follow_sessions(readings, table))
+    readings = replayed(Archive(spark, data_dir), ACTIVITY, table.location)
+    finish(follow_sessions(readings, table))
     return table.read().drop(table.dataset.date_column)
 
 
@@ -66,6 +66,6 @@ def stream_station_status(
 ) -> DataFrame:
     """Keep a status board of the stations that are silent or send only unusable records."""
     table = StoredTable(output_folder(spark, target), datasets.STATION_STATUS)
-    with replayed(Archive(spark, data_dir), ACTIVITY) as readings:
-        finish(follow_station_status(readings, table))
+    readings = replayed(Archive(spark, data_dir), ACTIVITY, table.location)
+    finish(follow_station_status(readings, table))
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -15,8 +16,9 @@ from roadtally.operators.versions import side_by_side
 from roadtally.plans.inputs import output_folder
 from roadtally.quality.deliveries import nulls_by_folder
 from roadtally.sources.archive import LATE_READINGS, NOVEMBER_READINGS, STATION_READINGS, Archive
+from roadtally.sources.folders import Location
 from roadtally.sources.literals import literal_frame
-from roadtally.sources.replay import landing_folders
+from roadtally.sources.replay import Landing
 from roadtally.streaming.bronze import BronzeTable
 from roadtally.study import AUTUMN_2025, Study
 from roadtally.warehouse import Warehouse
@@ -26,9 +28,9 @@ def bronze_ingest(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
     """Stream each month folder, as a flow of its own, into one append-only bronze table."""
-    bronze = BronzeTable(output_folder(spark, target))
-    with landing_folders(spark) as landing:
-        bronze.ingest(landing.deliver(Archive(spark, data_dir).readings(), study.month_folders))
+    root = output_folder(spark, target)
+    bronze = BronzeTable(root)
+    bronze.ingest(_deliver(Archive(spark, data_dir), STATION_READINGS, root, study.month_folders))
     return bronze.read()
 
 
@@ -47,15 +49,14 @@ def bronze_ingest_restart(
     """
     root, readings = output_folder(spark, target), Archive(spark, data_dir).readings()
     early = f"delivered_at < TIMESTAMP_NTZ '{stop_at}'"
-    snapshots = []
-    with landing_folders(spark) as landing:
-        for run, arrivals in enumerate((early, f"NOT ({early})", None), start=1):
-            if arrivals:
-                landing.deliver(readings.where(arrivals), study.month_folders)
-            bronze = BronzeTable(root)
-            bronze.ingest(landing.flows)
-            counted = (f"{run} AS run_number", "source_folder", "1L AS row", "total_flow")
-            snapshots.append(bronze.read().selectExpr(*counted))
+    landing, snapshots = Landing(root), []
+    for run, arrivals in enumerate((early, f"NOT ({early})", None), start=1):
+        if arrivals:
+            landing.deliver(f"before_run_{run}", readings.where(arrivals), study.month_folders)
+        bronze = BronzeTable(root)
+        bronze.ingest(landing.flows)
+        counted = (f"{run} AS run_number", "source_folder", "1L AS row", "total_flow")
+        snapshots.append(bronze.read().selectExpr(*counted))
     zeros = literal_frame(
         spark,
         [(run + 1, folder, 0, 0.0) for run in range(len(snapshots)) for folder in landing.folders],
@@ -76,22 +77,21 @@ def bronze_schema_drift(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
     """Ingest a later month whose files have a new column, and report what each folder filled."""
-    archive, bronze = Archive(spark, data_dir), BronzeTable(output_folder(spark, target))
-    with landing_folders(spark) as landing:
-        bronze.ingest(landing.deliver(archive.readings(), study.month_folders))
-        november = archive.readings(NOVEMBER_READINGS)
-        bronze.ingest(landing.deliver(november, [study.next_month_folder]))
+    archive, root = Archive(spark, data_dir), output_folder(spark, target)
+    bronze = BronzeTable(root)
+    bronze.ingest(_deliver(archive, STATION_READINGS, root, study.month_folders))
+    bronze.ingest(_deliver(archive, NOVEMBER_READINGS, root, [study.next_month_folder]))
     return nulls_by_folder(list(bronze.read_flows().values()))
 
 
 def raw_to_gold_update(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
-    """Take the month folders and the holiday list through all four tables, and return gold."""
-    archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
-    with landing_folders(spark) as landing:
-        months = landing.deliver(archive.readings(), study.month_folders)
-        return warehouse.update(months, archive.holiday_list())
+    """Take the month folders and the holiday list through all four tables, and return gold.
+
+    Started again on the same ``target``, it finishes what is unfinished and changes nothing else.
+    """
+    return _load_months(Archive(spark, data_dir), _warehouse(spark, study, target))
 
 
 def add_month_flow(
@@ -99,10 +99,8 @@ def add_month_flow(
 ) -> DataFrame:
     """Add November's folder to a loaded warehouse, so that its first hours complete 31 October."""
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
-    with landing_folders(spark) as landing:
-        months = landing.deliver(archive.readings(), study.month_folders)
-        warehouse.update(months, archive.holiday_list())
-        return warehouse.update(landing.deliver(archive.readings(NOVEMBER_READINGS)))
+    _load_months(archive, warehouse)
+    return warehouse.update(_deliver(archive, NOVEMBER_READINGS, warehouse.location))
 
 
 def dataset_catalog(
@@ -150,10 +148,8 @@ def gold_refresh_late_files(
 ) -> DataFrame:
     """Let the month flows pick up the late files; show each site's averages before and after."""
     archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
-    with landing_folders(spark) as landing:
-        months = landing.deliver(archive.readings(), study.month_folders)
-        old = warehouse.update(months, archive.holiday_list())
-        new = warehouse.update(landing.deliver(archive.readings(LATE_READINGS)))
+    old = _load_months(archive, warehouse)
+    new = warehouse.update(_deliver(archive, LATE_READINGS, warehouse.location))
     return _before_and_after(old, new, [span.count for span in study.day.spans])
 
 
@@ -191,6 +187,19 @@ def _warehouse(spark: SparkSession, study: Study, target: str | None) -> Warehou
     return Warehouse(spark, output_folder(spark, target).path, study)
 
 
+def _deliver(
+    archive: Archive, table: str, root: Location, expected: Sequence[str] = ()
+) -> dict[str, str]:
+    """Put an archived table into its month folders, and return their flows."""
+    return Landing(root).deliver(table, archive.readings(table), expected)
+
+
+def _load_months(archive: Archive, warehouse: Warehouse) -> DataFrame:
+    """Take the first deliveries and the holiday list through the warehouse, and return gold."""
+    months = _deliver(archive, STATION_READINGS, warehouse.location, warehouse.study.month_folders)
+    return warehouse.update(months, archive.holiday_list())
+
+
 def _before_and_after(old: DataFrame, new: DataFrame, counts: list[str]) -> DataFrame:
     """Two revisions of gold side by side. A site that one of them lacks has no days there."""
     compared = side_by_side(old, new, ("year", *SITE), (*counts, "number_of_weekdays"))

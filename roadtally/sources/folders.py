@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from roadtally.session import tuned
 
@@ -50,14 +50,28 @@ class Location:
 
     def create_json(self, content: Any) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
+        with self._drafted() as draft:
+            system, path = draft._resolve()
+            stream = system.create(path, False)
+            try:
+                stream.write(json.dumps(content, indent=1).encode())
+            finally:
+                stream.close()
+
+    def write_once(self, writer: DataFrameWriter) -> None:
+        """Create the Parquet folder unless it exists. Its files appear all at once or never."""
+        if not self.exists():
+            with self._drafted() as draft:
+                writer.parquet(draft.path)
+
+    @contextmanager
+    def _drafted(self) -> Iterator[Location]:
+        """A place that Spark's readers pass by. Once the block has filled it, it gets this name."""
+        parent = Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+        draft = parent / f"_draft-{uuid.uuid4().hex}"
+        yield draft
         system, path = self._resolve()
-        _, draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._resolve()
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
-        if system.exists(path) or not system.rename(draft, path):
+        if system.exists(path) or not system.rename(draft._resolve()[1], path):
             raise FileExistsError(f"{self.path} was created by another writer")
 
     def _matches(self, pattern: str) -> Any:
@@ -89,18 +103,6 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"roadtally-{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
-    """Create a new folder, and remove that same folder when the block ends."""
-    folder = new_folder(spark, purpose)
-    system, created = folder._resolve()
-    system.mkdirs(created)
-    try:
-        yield folder
-    finally:
-        system.delete(created, True)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where no lost executor hurts."""
     spark = rows.sparkSession

@@ -1,28 +1,31 @@
-"""Feeding archived readings through the streaming paths, to backfill or to rehearse a change."""
+"""Feeding archived readings through the streaming paths, to backfill or to rehearse a change.
+
+The files are kept beside the tables that they feed, and are written only once. So a job that is
+started again on the same tables finds the files that its streams know, and counts nothing twice.
+"""
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.session import tuned
 from roadtally.sources.archive import STATION_READINGS, Archive
-from roadtally.sources.folders import Location, scratch_folder
+from roadtally.sources.folders import Location
 from roadtally.streaming.runner import file_stream
 
 
 class Landing:
-    """Month folders into which archived readings are delivered again, unchanged."""
+    """The month folders ``root/landing/yyyy/MM``, to which archived readings are delivered."""
 
     def __init__(self, root: Location) -> None:
-        self._root = root
+        self._root = root / "landing"
         self.folders: list[str] = []
 
     @property
@@ -30,26 +33,30 @@ class Landing:
         """A flow for each folder that has been delivered to."""
         return self._flows(self.folders)
 
-    def deliver(self, readings: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
-        """Add the readings as new files to their ``source_folder``; return those folders' flows.
+    def deliver(
+        self, delivery: str, readings: DataFrame, expected: Sequence[str] = ()
+    ) -> dict[str, str]:
+        """Add the readings, unchanged, to their ``source_folder``; return those folders' flows.
 
-        An ``expected`` folder is opened with an empty file if none of the readings belong in it.
+        A folder that already has a ``delivery`` of this name is left alone. An ``expected`` folder
+        is opened with an empty file if none of the readings belong in it.
         """
-        present = {row[0] for row in readings.select("source_folder").distinct().collect()}
-        folders = sorted(present | (set(expected) - set(self.folders)))
 
         @inheritable_thread_target(readings.sparkSession)
         def write(folder: str) -> None:
             rows = readings.where(F.col("source_folder") == folder)
-            rows.write.mode("append").parquet((self._root / _flow_name(folder)).path)
+            (self._root / folder / delivery).write_once(rows.write)
 
         with tuned(readings.sparkSession), ThreadPoolExecutor() as pool:
+            present = {row[0] for row in readings.select("source_folder").distinct().collect()}
+            folders = sorted(present | (set(expected) - set(self.folders)))
+            flows = self._flows(folders)
             list(pool.map(write, folders))
         self.folders = sorted({*self.folders, *folders})
-        return self._flows(folders)
+        return flows
 
     def _flows(self, folders: Sequence[str]) -> dict[str, str]:
-        return {name: (self._root / name).path for name in map(_flow_name, folders)}
+        return {_flow_name(folder): (self._root / folder).path for folder in folders}
 
 
 def _flow_name(source_folder: str) -> str:
@@ -59,33 +66,21 @@ def _flow_name(source_folder: str) -> str:
     return "month_" + source_folder.replace("/", "_")
 
 
-@contextmanager
-def landing_folders(spark: SparkSession) -> Iterator[Landing]:
-    """Landing folders that last as long as the block."""
-    with scratch_folder(spark, "landing") as root:
-        yield Landing(root)
-
-
-@contextmanager
-def replayed(archive: Archive, columns: Sequence[str], batches: int = 3) -> Iterator[DataFrame]:
+def replayed(
+    archive: Archive, columns: Sequence[str], beside: Location, batches: int = 3
+) -> DataFrame:
     """The archived readings as a stream of about ``batches`` batches.
 
-    An archive of many files is streamed where it lies. One of too few is first split into files,
-    each with the deliveries of some days, so that batches still overlap in time as late ones do.
+    An archive of many files is streamed where it lies. One of too few is first split into files
+    below ``beside``, each with the deliveries of some days, so that batches overlap in time as late
+    ones do.
     """
-    spark = archive.spark
-    readings = archive.readings().select(*columns)
-
-    def in_batches(path: str, files: int) -> DataFrame:
-        return file_stream(spark, path, readings.schema, math.ceil(files / batches))
-
-    files = len(readings.inputFiles())
-    if files >= batches or readings.isEmpty():
-        yield in_batches(archive.stream_path(STATION_READINGS), files)
-        return
-    with scratch_folder(spark, "replay") as folder:
+    spark, readings = archive.spark, archive.readings()
+    folder, files = archive.stream_path(STATION_READINGS), len(readings.inputFiles())
+    if files < batches and not readings.isEmpty():
+        split = beside / "replayed_files"
         wave = f"pmod(unix_date(date(delivered_at)), {batches}) AS wave"
-        waves = archive.readings().selectExpr(*columns, wave)
         with tuned(spark):
-            waves.write.mode("append").partitionBy("wave").parquet(folder.path)
-        yield in_batches(folder.path, len(folder.names("*/*.parquet")))
+            split.write_once(readings.selectExpr(*columns, wave).write.partitionBy("wave"))
+        folder, files = split.path, len(split.names("*/*.parquet"))
+    return file_stream(spark, folder, readings.select(*columns).schema, math.ceil(files / batches))

@@ -24,3 +24,12 @@ def test_job_matches_its_definition(spark, request, archive, job):
 @pytest.mark.parametrize("job", ESTIMATED)
 def test_job_without_definition_copes_with_awkward_rows(spark, awkward_data, job):
     assert JOBS[job](spark, awkward_data).toArrow().num_rows > 0
+
+
+@pytest.mark.parametrize(
+    "job", ["raw_to_gold_update", "stream_silver_counts", "stream_station_status"]
+)
+def test_a_job_started_again_on_its_tables_counts_nothing_twice(spark, awkward_data, tmp_path, job):
+    JOBS[job](spark, awkward_data, target=str(tmp_path))
+    again = JOBS[job](spark, awkward_data, target=str(tmp_path))
+    assert_same_rows(again, run_sql(awkward_data, definition(job)))

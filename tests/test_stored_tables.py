@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from roadtally.catalog import Namespace
 from roadtally.session import TUNING, tuned
-from roadtally.sources.folders import materialize, scratch_folder, shared_folder
+from roadtally.sources.folders import materialize, shared_folder
 from roadtally.sources.literals import literal_frame
 from roadtally.sources.tables import Dataset, Revisions, StoredTable
 from tests.rows import on, values
@@ -109,11 +109,14 @@ def test_intermediate_results_go_to_the_folder_the_session_names(spark):
     assert set(Path(named).rglob("part-*")) > before
 
 
-def test_a_scratch_folder_takes_only_itself_away(spark):
-    with scratch_folder(spark, "test") as other:
-        with scratch_folder(spark, "test") as folder:
-            (folder / "file.json").create_json({})
-        assert other.exists() and not folder.exists()
+def test_a_folder_is_written_once_and_never_in_part(spark, root):
+    folder = root / "delivery"
+    with pytest.raises(SparkRuntimeException):
+        folder.write_once(spark.range(0, 4, 1, 4).where("assert_true(id < 3) IS NULL").write)
+    assert not folder.exists()
+    for size in (2, 5):
+        folder.write_once(spark.range(size).write)
+    assert spark.read.parquet(root.path, recursiveFileLookup=True).count() == 2
 
 
 def test_tuning_yields_to_the_session_and_leaves_no_trace(spark):
