@@ -38,6 +38,11 @@ def slot_offset(timestamp: str, slot_start: str) -> Column:
     return F.expr(f"if({timestamp} = {slot_start}, {NO_OFFSET}, {timestamp} - {slot_start})")
 
 
+def in_seconds(interval: str) -> str:
+    """SQL for the length of an interval in seconds, with their fraction."""
+    return f"double(cast({interval} AS decimal(18, 6)))"
+
+
 def slot_time(
     day: ServiceDay, slot: str = "slot", offset: str = NO_OFFSET, date: str = "service_date"
 ) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import weekday
-from roadtally.functions.expressions import date_list
+from roadtally.functions.expressions import date_in, date_list
 from roadtally.study import DAY_NAMES, Study
 
 # The declared holiday table: three columns that are never null, and how each is read.
@@ -62,6 +62,11 @@ def on_study_dates(records: DataFrame, holidays: DataFrame, study: Study) -> Dat
     return exclude_holidays(weekdays, holidays, study)
 
 
+def days_in_study(site_days: DataFrame, holidays: DataFrame, study: Study) -> DataFrame:
+    """Keep the site-days on study dates."""
+    return exclude_holidays(site_days.where(date_in("service_date", study.dates)), holidays, study)
+
+
 def for_each_study_date(rows: DataFrame, holidays: DataFrame, study: Study) -> DataFrame:
     """Repeat each row for every study date, as ``service_date``, whether or not it has readings."""
     dated = rows.selectExpr("*", f"explode(array({date_list(study.dates)})) AS service_date")

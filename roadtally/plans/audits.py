@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import datasets
 from roadtally.plans.inputs import StudyInputs, store
-from roadtally.quality import attributes, completeness, deliveries, gaps, stuck
+from roadtally.quality import attributes, clocks, completeness, deliveries, gaps, shifts, stuck
 from roadtally.sources.archive import Archive
 from roadtally.study import AUTUMN_2025, Study
 
@@ -77,6 +77,20 @@ def stuck_detector_runs(
     return stuck.find_stuck_runs(records, study.day)
 
 
+def clock_fault_audit(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Find site-days with a shifted clock or stray timestamps, and those that only strays spoil."""
+    return clocks.find_clock_faults(StudyInputs(spark, data_dir, study).usable_records(), study.day)
+
+
+def site_level_shifts(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Find the date on which each site's weekday count most clearly stepped up or down."""
+    return shifts.find_level_shifts(StudyInputs(spark, data_dir, study).kept_days())
+
+
 def station_attribute_history(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:

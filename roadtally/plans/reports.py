@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import datasets
+from roadtally.functions.validity import is_usable
 from roadtally.operators.averages import site_averages
+from roadtally.operators.calendar import days_in_study
 from roadtally.operators.site_days import study_records
 from roadtally.operators.versions import complete_days_without_repeats
 from roadtally.plans.inputs import StudyInputs, store
-from roadtally.reports import factors, network, spread, time_of_day, variants
-from roadtally.sources.archive import Archive
+from roadtally.quality.gaps import complete_days_with_fills
+from roadtally.reports import composition, factors, network, spread, time_of_day, variants
+from roadtally.sources.archive import NOVEMBER_READINGS, Archive
 from roadtally.study import AUTUMN_2025, Study
 
 
@@ -49,6 +52,23 @@ def gold_without_repeats(
     return site_averages(complete_days_without_repeats(records, study.day), study.day)
 
 
+def gold_with_filled_gaps(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Give the averages with the days included that filling their short gaps makes complete."""
+    inputs = StudyInputs(spark, data_dir, study)
+    filled_days = complete_days_with_fills(inputs.usable_records(), study.day)
+    kept_days = days_in_study(filled_days, inputs.archive.holidays(), study)
+    return variants.averages_with_fills(kept_days, study.day)
+
+
+def weekday_balanced_averages(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Average each site with all days of the week counting the same, whichever it missed."""
+    return variants.average_of_weekday_averages(StudyInputs(spark, data_dir, study).kept_days())
+
+
 def observed_threshold_sensitivity(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
@@ -64,6 +84,13 @@ def count_variability(
     return spread.spread_by_period(StudyInputs(spark, data_dir, study).kept_days(), study.day)
 
 
+def short_count_accuracy(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Show how far an average of a few days misses, to decide how many a published one needs."""
+    return spread.short_count_errors(StudyInputs(spark, data_dir, study).kept_days())
+
+
 def outlier_days(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Flag complete weekdays whose count is far from their site's usual level."""
     return spread.find_outlier_days(StudyInputs(spark, data_dir, study).kept_days())
@@ -141,6 +168,25 @@ def weekday_period_speeds(
     return time_of_day.space_mean_speeds(records, study.day)
 
 
+def lane_distribution(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Show how each site's weekday traffic divides among its lanes in each period."""
+    return composition.lane_shares(StudyInputs(spark, data_dir, study).study_records(), study.day)
+
+
+def weekday_truck_counts(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Estimate each site's average weekday trucks from the truck shares of November's files.
+
+    The shares are taken over all days of those files, since they may hold no weekday yet.
+    """
+    inputs = StudyInputs(spark, data_dir, study)
+    classified = inputs.archive.readings(NOVEMBER_READINGS).where(is_usable())
+    return composition.with_truck_counts(inputs.averages(), classified)
+
+
 def gold_with_inventory(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadtally.columns import SITE
-from roadtally.functions.clock import NO_OFFSET, slot_time
+from roadtally.columns import SITE, SITE_DAY
+from roadtally.functions.clock import NO_OFFSET, in_seconds, slot_time
 from roadtally.functions.expressions import named
 from roadtally.operators.breaks import find_breaks
+from roadtally.operators.records import with_slots
+from roadtally.operators.site_days import is_complete
 from roadtally.operators.slots import pack_hours
+from roadtally.operators.tally import Tally
 from roadtally.study import STANDARD_DAY, ServiceDay
 
 LONGEST_FILL = 3
@@ -24,7 +27,7 @@ def find_outages(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFram
         records, ["station"], day, earliest="min(slot_offset)", latest="max(slot_offset)"
     )
     breaks = find_breaks(packed, ["station"], day, "{after}.earliest <= {before}.latest")
-    drift_seconds = "double(cast(after.earliest - before.latest AS decimal(18, 6)))"
+    drift_seconds = in_seconds("after.earliest - before.latest")
     return breaks.select(
         "station",
         *named(
@@ -56,3 +59,27 @@ def interpolate_gaps(
             gap_slots="int(distance - 1)",
         ),
     )
+
+
+def complete_days_with_fills(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
+    """The site-days that are complete as delivered, or once ``filled_slots`` are interpolated.
+
+    A filled slot adds its estimated flow but no samples, so a repaired day weighs a little less.
+    A day that is complete as delivered stays as it is, even if a stray stands in for a slot.
+    """
+    tally = Tally(SITE_DAY, day.spans)
+    measured = tally.of(records).selectExpr("*", f"{is_complete(day)} AS was_complete")
+    fills = with_slots(interpolate_gaps(records, day), day)
+    filled = tally.of(fills.selectExpr("*", "filled_flow AS total_flow", "0L AS samples"))
+    is_fill = "was_complete IS NULL"
+
+    def total(value: str) -> str:
+        return f"if(bool_or(was_complete), sum({value}) FILTER (WHERE was_complete), sum({value}))"
+
+    measures = (name for span in day.spans for name in (span.count, span.samples, span.periods))
+    totals = named(
+        **{name: total(name) for name in measures},
+        filled_slots=total(f"if({is_fill}, periods_day, 0)"),
+    )
+    both = measured.unionByName(filled, allowMissingColumns=True)
+    return both.groupBy(*SITE_DAY).agg(*totals).where(is_complete(day))

@@ -5,6 +5,8 @@ These work on kept site-days, of which a site has at most one per study date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadtally.columns import SITE, SITE_DAY
@@ -15,6 +17,8 @@ from roadtally.study import STANDARD_DAY, ServiceDay
 
 OUTLIER_DEVIATIONS = 5.0
 CLIP_SIGMAS = 2.5
+SHORT_COUNT_DAYS = (1, 2, 3, 5, 10)
+TOLERATED_PERCENT = 5
 
 
 def spread_by_period(kept_days: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
@@ -33,6 +37,44 @@ def spread_by_period(kept_days: DataFrame, day: ServiceDay = STANDARD_DAY) -> Da
     )
 
 
+def short_count_errors(
+    kept_days: DataFrame, lengths: Sequence[int] = SHORT_COUNT_DAYS
+) -> DataFrame:
+    """How far the mean of a few successive kept days lies from that of the site's other days.
+
+    Every such stretch of every site is a trial, if the other days are at least as many and have
+    traffic. Per lane type and length, this gives the mean and root-mean-square relative error and
+    the share of trials within ``TOLERATED_PERCENT``: what an average of so few days is worth.
+    """
+    site = over(SITE)
+    stretches = ", ".join(
+        f"struct({length} AS days_counted, sum(count_day) "
+        f"{over(SITE, 'service_date', f'ROWS {length - 1} PRECEDING')} AS counted)"
+        for length in lengths
+    )
+    days = kept_days.selectExpr(
+        "lane_type",
+        f"row_number() {over(SITE, 'service_date')} AS day_number",
+        f"count(*) {site} AS days",
+        f"sum(count_day) {site} AS total",
+        f"array({stretches}) AS stretches",
+    )
+    trials = days.selectExpr("*", "inline(stretches)").where(
+        "day_number >= days_counted AND days >= 2 * days_counted AND total > counted"
+    )
+    # Both means are scaled to a common denominator, so whole counts meet the tolerance exactly.
+    others = "(total - counted) * days_counted"
+    miss = f"abs(counted * (days - days_counted) - {others})"
+    return trials.groupBy("lane_type", "days_counted").agg(
+        *named(
+            trials="count(*)",
+            mean_error=f"avg({miss} / ({others}))",
+            rms_error=f"sqrt(avg(pow({miss} / ({others}), 2)))",
+            share_tolerated=f"count_if(100 * {miss} <= {TOLERATED_PERCENT} * {others}) / count(*)",
+        )
+    )
+
+
 def find_outlier_days(kept_days: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
     """The days more than ``deviations`` median absolute deviations from their site's median."""
     site, difference = over(SITE), "(count_day - median_count)"

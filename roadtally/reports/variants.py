@@ -24,6 +24,36 @@ def averages_of_complete_periods(site_days: DataFrame, day: ServiceDay = STANDAR
     return site_days.groupBy(*SITE).agg(*weighted_counts(day), *named(**days))
 
 
+def averages_with_fills(filled_days: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
+    """Average counts per site over delivered and repaired days, and how much was repaired."""
+    days = named(
+        number_of_weekdays="count(*)",
+        repaired_days="count_if(filled_slots > 0)",
+        filled_slots="sum(filled_slots)",
+    )
+    return filled_days.groupBy(*SITE).agg(*weighted_counts(day), *days)
+
+
+def average_of_weekday_averages(kept_days: DataFrame) -> DataFrame:
+    """Each site's daily average with every day of the week counting the same.
+
+    Fridays are busier than Mondays, so ``weighted_mean`` leans towards the days that a site
+    happened to deliver. ``balanced_mean`` averages each day of the week first.
+    """
+    weekdays = kept_days.groupBy(*SITE, F.weekday("service_date")).agg(
+        *named(days="count(*)", weighted="sum(count_day * samples_day)", samples="sum(samples_day)")
+    )
+    return weekdays.groupBy(*SITE).agg(
+        *named(
+            days_of_week="count(*)",
+            fewest_days="min(days)",
+            most_days="max(days)",
+            weighted_mean="sum(weighted) / sum(samples)",
+            balanced_mean="avg(weighted / samples)",
+        )
+    )
+
+
 def window_dates(windows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Spell out each analysis period as its service dates, so that days can be equi-joined."""
     dates = windows.where("first_date <= last_date").selectExpr(
