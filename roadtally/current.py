@@ -32,8 +32,7 @@ class CurrentReadings:
         arrived = readings.where(is_identified()).select(*VERSION)
         dates = distinct_dates(with_slots(arrived))
         contenders = with_slots(self.table.with_stored(arrived, dates).select(*VERSION))
-        winners = latest_versions(contenders, cluster_by_date=True)
-        self.table.replace(winners.select(*VERSION, "service_date"), dates)
+        self.table.replace(latest_versions(contenders).select(*VERSION, "service_date"), dates)
 
         quarantined = self.quarantine.notes().get("deliveries", [])
         if delivery not in quarantined:
