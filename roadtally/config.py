@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from roadtally.sources.holidays import read_holiday_list
+from roadtally.streaming.bronze import FILES_PER_BATCH
 from roadtally.study import AUTUMN_2025, STANDARD_DAY, ServiceDay, Study
 from roadtally.warehouse import Warehouse
 
@@ -25,6 +26,7 @@ class Pipeline:
     holidays: str | None = None
     namespace: str | None = None
     record_filter: str = "true"
+    files_per_batch: int = FILES_PER_BATCH
     study: Study = AUTUMN_2025
 
     @classmethod
@@ -47,7 +49,7 @@ class Pipeline:
         for name, folder in self.archives.items():
             warehouse.bronze.adopt(name, folder)
         holiday_list = read_holiday_list(spark, self.holidays) if self.holidays else None
-        warehouse.update(self.flows, holiday_list, rebuild)
+        warehouse.update(self.flows, holiday_list, rebuild, self.files_per_batch)
         if self.namespace:
             warehouse.register(self.namespace)
         return warehouse

@@ -43,7 +43,7 @@ def exclude_holidays(rows: DataFrame, holidays: DataFrame, study: Study) -> Data
 
 
 def in_study_window(study: Study) -> Column:
-    """The record's service date lies in the study. Stated on ``timestamp`` to reach the scan."""
+    """The record's service date lies in the study. Stated on ``timestamp``, which costs least."""
     return F.expr(
         f"timestamp >= TIMESTAMP_NTZ '{study.opens_at}' "
         f"AND timestamp < TIMESTAMP_NTZ '{study.closes_at}'"

@@ -1,5 +1,6 @@
 """The jobs. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-``study`` chooses the dates and the cut of the day. Jobs that store tables put them under
-``target``, or without one in a new folder below ``spark.checkpoint.dir``.
+The folder is an archive of readings. All but the jobs that replay one (``updates``, ``streams``)
+also take the root of a warehouse. ``study`` chooses the dates and the cut of the day. Jobs that
+store tables put them under ``target``, or else in a new folder below ``spark.checkpoint.dir``.
 """

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import datasets
-from roadtally.plans.inputs import StudyInputs, store
+from roadtally.plans.inputs import open_inputs, store
 from roadtally.quality import attributes, clocks, completeness, deliveries, gaps, shifts, stuck
-from roadtally.sources.archive import Archive
+from roadtally.sources.archive import LATE_READINGS, STATION_READINGS
 from roadtally.study import AUTUMN_2025, Study
 
 
@@ -15,7 +15,7 @@ def incomplete_day_quarantine(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
     """Store the site-days that the gate drops, with the rules they fail and the slots they lack."""
-    site_days = StudyInputs(spark, data_dir, study).study_days()
+    site_days = open_inputs(spark, data_dir, study).study_days()
     dropped = completeness.explain_incomplete_days(site_days, study.day)
     return store(dropped, datasets.INCOMPLETE_DAYS, target)
 
@@ -24,17 +24,17 @@ def record_attrition(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Reconcile bronze with silver: the records and vehicles each rule removes, per district."""
-    archive = Archive(spark, data_dir)
-    return completeness.attrition_by_district(archive.readings(), archive.holidays(), study)
+    inputs = open_inputs(spark, data_dir, study)
+    return completeness.attrition_by_district(inputs.readings(), inputs.holidays(), study)
 
 
 def station_coverage(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Show how many study days each known station delivered complete, even if none."""
-    archive = Archive(spark, data_dir)
+    inputs = open_inputs(spark, data_dir, study)
     return completeness.coverage_by_station(
-        archive.readings(), archive.holidays(), archive.inventory(), study
+        inputs.readings(), inputs.holidays(), inputs.archive.inventory(), study
     )
 
 
@@ -42,38 +42,39 @@ def daily_completeness(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Count complete sites per study date and district, to spot missing files and outages."""
-    archive = Archive(spark, data_dir)
-    return completeness.completeness_by_date(archive.readings(), archive.holidays(), study)
+    inputs = open_inputs(spark, data_dir, study)
+    return completeness.completeness_by_date(inputs.all_days(), inputs.holidays(), study)
 
 
 def repeated_slot_audit(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Find site-days whose counts are inflated by records delivered more than once."""
-    records = StudyInputs(spark, data_dir, study).usable_records()
+    records = open_inputs(spark, data_dir, study).usable_records()
     return deliveries.find_repeated_slots(records, study.day)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days records take to arrive, to decide when a month can be published."""
-    return deliveries.lateness_by_district(Archive(spark, data_dir).readings_with_late())
+    readings = open_inputs(spark, data_dir).readings(STATION_READINGS, LATE_READINGS)
+    return deliveries.lateness_by_district(readings)
 
 
 def outage_gaps(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """List every interval in which a station delivered no usable reading."""
-    return gaps.find_outages(StudyInputs(spark, data_dir, study).usable_records(), study.day)
+    return gaps.find_outages(open_inputs(spark, data_dir, study).usable_records(), study.day)
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Estimate the flow of up to three missing slots in a row, to save nearly complete days."""
-    return gaps.interpolate_gaps(StudyInputs(spark, data_dir, study).usable_records(), study.day)
+    return gaps.interpolate_gaps(open_inputs(spark, data_dir, study).usable_records(), study.day)
 
 
 def stuck_detector_runs(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Find detectors that report the same flow for an hour or more."""
-    records = StudyInputs(spark, data_dir, study).usable_records()
+    records = open_inputs(spark, data_dir, study).usable_records()
     return stuck.find_stuck_runs(records, study.day)
 
 
@@ -81,28 +82,28 @@ def clock_fault_audit(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Find site-days with a shifted clock or stray timestamps, and those that only strays spoil."""
-    return clocks.find_clock_faults(StudyInputs(spark, data_dir, study).usable_records(), study.day)
+    return clocks.find_clock_faults(open_inputs(spark, data_dir, study).usable_records(), study.day)
 
 
 def site_level_shifts(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Find the date on which each site's weekday count most clearly stepped up or down."""
-    return shifts.find_level_shifts(StudyInputs(spark, data_dir, study).kept_days())
+    return shifts.find_level_shifts(open_inputs(spark, data_dir, study).kept_days())
 
 
 def station_attribute_history(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Show when each station carried which attributes, and so why it has several averages."""
-    appearances = attributes.site_appearances(Archive(spark, data_dir).readings(), study.day)
-    return attributes.attribute_spells(appearances)
+    readings = open_inputs(spark, data_dir, study).readings()
+    return attributes.attribute_spells(attributes.site_appearances(readings, study.day))
 
 
 def inventory_mismatch(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Check the attributes that stations report against the register as it stood each day."""
-    archive = Archive(spark, data_dir)
-    appearances = attributes.site_appearances(archive.readings(), study.day)
-    return attributes.register_mismatches(appearances, archive.inventory())
+    inputs = open_inputs(spark, data_dir, study)
+    appearances = attributes.site_appearances(inputs.readings(), study.day)
+    return attributes.register_mismatches(appearances, inputs.archive.inventory())

@@ -16,7 +16,7 @@ from roadtally.models import (
     imputation,
     sketches,
 )
-from roadtally.plans.inputs import StudyInputs
+from roadtally.plans.inputs import open_inputs
 from roadtally.reports.network import stations_along_roads
 from roadtally.study import AUTUMN_2025, Study
 
@@ -25,35 +25,35 @@ def approx_flow_percentiles(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Estimate typical and high five-minute weekday flows per station and period."""
-    return sketches.flow_percentiles(StudyInputs(spark, data_dir, study).study_records(), study.day)
+    return sketches.flow_percentiles(open_inputs(spark, data_dir, study).study_records(), study.day)
 
 
 def approx_slot_coverage(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Estimate distinct stations and station intervals per district by day, month and overall."""
-    return sketches.slot_coverage(StudyInputs(spark, data_dir, study).usable_records())
+    return sketches.slot_coverage(open_inputs(spark, data_dir, study).usable_records())
 
 
 def bootstrap_count_intervals(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Put a 95% confidence interval around each site's average by resampling its days."""
-    return bootstrap.bootstrap_intervals(StudyInputs(spark, data_dir, study).kept_days())
+    return bootstrap.bootstrap_intervals(open_inputs(spark, data_dir, study).kept_days())
 
 
 def day_adjusted_site_averages(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Correct each site's average for the weekdays it missed, from its district's other sites."""
-    return day_factors.day_adjusted_averages(StudyInputs(spark, data_dir, study).kept_days())
+    return day_factors.day_adjusted_averages(open_inputs(spark, data_dir, study).kept_days())
 
 
 def balance_corridor_counts(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Adjust counts along each road until vehicles in equal vehicles out, estimating ramps."""
-    inputs = StudyInputs(spark, data_dir, study)
+    inputs = open_inputs(spark, data_dir, study)
     stations = stations_along_roads(inputs.kept_days(), inputs.archive.inventory(), study.last_date)
     return corridors.balance_counts(stations)
 
@@ -62,7 +62,7 @@ def daily_profile_clusters(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Group sites into four factor groups by the shape of their weekday traffic."""
-    records = StudyInputs(spark, data_dir, study).study_records()
+    records = open_inputs(spark, data_dir, study).study_records()
     return clusters.cluster_profiles(clusters.daily_profiles(records, study.day))
 
 
@@ -70,7 +70,7 @@ def missing_period_model(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, period: str = "PM"
 ) -> DataFrame:
     """Learn to estimate a missing afternoon peak, and try it on the study's last month."""
-    kept_days = StudyInputs(spark, data_dir, study).kept_days()
+    kept_days = open_inputs(spark, data_dir, study).kept_days()
     return imputation.estimate_period(kept_days, period, study.last_date.replace(day=1), study.day)
 
 
@@ -79,7 +79,7 @@ def period_count_forecast(
 ) -> DataFrame:
     """Forecast each site's period counts in the study's last two weeks from the earlier ones."""
     last_monday = study.last_date - timedelta(days=study.last_date.weekday())
-    kept_days = StudyInputs(spark, data_dir, study).kept_days()
+    kept_days = open_inputs(spark, data_dir, study).kept_days()
     return forecast.forecast_periods(kept_days, last_monday - timedelta(weeks=1), study.day)
 
 
@@ -87,7 +87,7 @@ def faulty_day_classifier(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Score the last month's station-days for detector faults, learned from earlier verdicts."""
-    inputs = StudyInputs(spark, data_dir, study)
+    inputs = open_inputs(spark, data_dir, study)
     symptoms = faults.fault_symptoms(inputs.usable_records(), study.day)
     verdicts = faults.latest_verdicts(inputs.archive.table("day_reviews"))
     return faults.score_faults(symptoms, verdicts, study.last_date.replace(day=1), study.last_date)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import site_days
 from roadtally.operators.averages import site_averages
+from roadtally.operators.calendar import exclude_holidays
 from roadtally.operators.records import usable_records
-from roadtally.sources.archive import Archive
+from roadtally.sources.archive import STATION_READINGS, Archive
 from roadtally.sources.folders import Location, new_folder
 from roadtally.sources.tables import Dataset, StoredTable
-from roadtally.study import Study
+from roadtally.study import AUTUMN_2025, Study
+from roadtally.warehouse import Warehouse
 
 
 class StudyInputs:
@@ -20,23 +24,34 @@ class StudyInputs:
         self.archive = Archive(spark, data_dir)
         self.study = study
 
+    def readings(self, *deliveries: str) -> DataFrame:
+        """Raw records: the first deliveries, or those of the named tables."""
+        tables = map(self.archive.readings, deliveries or [STATION_READINGS])
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+    def holidays(self) -> DataFrame:
+        return self.archive.holidays()
+
     def usable_records(self) -> DataFrame:
         """Usable records on any date."""
-        return usable_records(self.archive.readings(), self.study.day)
-
-    def complete_days(self) -> DataFrame:
-        """Complete site-days on any date."""
-        counted = site_days.count_site_days(self.usable_records(), self.study.day)
-        return counted.where(site_days.is_complete(self.study.day))
+        return usable_records(self.readings(), self.study.day)
 
     def study_records(self) -> DataFrame:
         """Usable records on study dates."""
-        return site_days.study_records(self.archive.readings(), self.archive.holidays(), self.study)
+        return site_days.study_records(self.readings(), self.holidays(), self.study)
+
+    def all_days(self) -> DataFrame:
+        """Site-days on any date, complete or not."""
+        return site_days.count_site_days(self.usable_records(), self.study.day)
 
     def study_days(self) -> DataFrame:
         """Site-days on study dates, complete or not."""
         return site_days.count_site_days(self.study_records(), self.study.day)
 
+    def complete_days(self) -> DataFrame:
+        """Complete site-days on any date."""
+        return self.all_days().where(site_days.is_complete(self.study.day))
+
     def kept_days(self) -> DataFrame:
         """Complete site-days on study dates."""
         return self.study_days().where(site_days.is_complete(self.study.day))
@@ -46,6 +61,35 @@ class StudyInputs:
         return site_averages(self.kept_days(), self.study.day)
 
 
+class WarehouseInputs(StudyInputs):
+    """The same stages from a warehouse. Site-days come from its tallies, not from its records."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.location.path, warehouse.study)
+        self._warehouse = warehouse
+        self._silver = warehouse.silver_layer
+
+    def readings(self, *deliveries: str) -> DataFrame:
+        """The rows of bronze that pass the record filter, whichever delivery brought them."""
+        return self._warehouse.bronze.read().where(self._silver.record_filter)
+
+    def holidays(self) -> DataFrame:
+        return self._warehouse.holidays.read()
+
+    def all_days(self) -> DataFrame:
+        return self._silver.site_days()
+
+    def study_days(self) -> DataFrame:
+        weekdays = self._silver.site_days(self.study.dates)
+        return exclude_holidays(weekdays, self.holidays(), self.study)
+
+
+def open_inputs(spark: SparkSession, data_dir: str, study: Study = AUTUMN_2025) -> StudyInputs:
+    """The inputs in a folder, which is the root of a warehouse or else an archive."""
+    warehouse = Warehouse.existing(spark, data_dir, study)
+    return WarehouseInputs(warehouse) if warehouse else StudyInputs(spark, data_dir, study)
+
+
 def output_folder(spark: SparkSession, target: str | None) -> Location:
     return Location(spark, str(target)) if target else new_folder(spark, "tables")
 

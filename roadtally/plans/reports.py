@@ -10,10 +10,10 @@ from roadtally.operators.averages import site_averages
 from roadtally.operators.calendar import days_in_study
 from roadtally.operators.site_days import study_records
 from roadtally.operators.versions import complete_days_without_repeats
-from roadtally.plans.inputs import StudyInputs, store
+from roadtally.plans.inputs import open_inputs, store
 from roadtally.quality.gaps import complete_days_with_fills
 from roadtally.reports import composition, factors, network, spread, time_of_day, variants
-from roadtally.sources.archive import NOVEMBER_READINGS, Archive
+from roadtally.sources.archive import LATE_READINGS, NOVEMBER_READINGS, STATION_READINGS
 from roadtally.study import AUTUMN_2025, Study
 
 
@@ -21,7 +21,7 @@ def weighted_average_complete_periods(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Average each period over the days it is complete on, so one bad hour costs no whole day."""
-    site_days = StudyInputs(spark, data_dir, study).study_days()
+    site_days = open_inputs(spark, data_dir, study).study_days()
     return variants.averages_of_complete_periods(site_days, study.day)
 
 
@@ -29,8 +29,8 @@ def counts_by_study_window(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Give the averages for every analysis period in ``study_windows``, from one pass."""
-    inputs = StudyInputs(spark, data_dir, study)
-    windows, holidays = inputs.archive.table("study_windows"), inputs.archive.holidays()
+    inputs = open_inputs(spark, data_dir, study)
+    windows, holidays = inputs.archive.table("study_windows"), inputs.holidays()
     return variants.averages_by_window(inputs.complete_days(), windows, holidays, study.day)
 
 
@@ -38,7 +38,7 @@ def counts_by_period_band(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Give the averages for every time band in ``period_bands``, overlapping or wrapping too."""
-    inputs = StudyInputs(spark, data_dir, study)
+    inputs = open_inputs(spark, data_dir, study)
     bands = inputs.archive.table("period_bands")
     return variants.averages_by_band(inputs.study_records(), bands, study.day)
 
@@ -47,8 +47,9 @@ def gold_without_repeats(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Give the averages with each reading counted once, in its latest usable version."""
-    archive = Archive(spark, data_dir)
-    records = study_records(archive.readings_with_late(), archive.holidays(), study)
+    inputs = open_inputs(spark, data_dir, study)
+    readings = inputs.readings(STATION_READINGS, LATE_READINGS)
+    records = study_records(readings, inputs.holidays(), study)
     return site_averages(complete_days_without_repeats(records, study.day), study.day)
 
 
@@ -56,9 +57,9 @@ def gold_with_filled_gaps(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Give the averages with the days included that filling their short gaps makes complete."""
-    inputs = StudyInputs(spark, data_dir, study)
+    inputs = open_inputs(spark, data_dir, study)
     filled_days = complete_days_with_fills(inputs.usable_records(), study.day)
-    kept_days = days_in_study(filled_days, inputs.archive.holidays(), study)
+    kept_days = days_in_study(filled_days, inputs.holidays(), study)
     return variants.averages_with_fills(kept_days, study.day)
 
 
@@ -66,14 +67,14 @@ def weekday_balanced_averages(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Average each site with all days of the week counting the same, whichever it missed."""
-    return variants.average_of_weekday_averages(StudyInputs(spark, data_dir, study).kept_days())
+    return variants.average_of_weekday_averages(open_inputs(spark, data_dir, study).kept_days())
 
 
 def observed_threshold_sensitivity(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Show how each site's average moves when poorly observed days are left out."""
-    kept_days = StudyInputs(spark, data_dir, study).kept_days()
+    kept_days = open_inputs(spark, data_dir, study).kept_days()
     return variants.averages_by_threshold(kept_days, study.day)
 
 
@@ -81,73 +82,73 @@ def count_variability(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Give the day-to-day spread behind each average, and how far weighting moves it."""
-    return spread.spread_by_period(StudyInputs(spark, data_dir, study).kept_days(), study.day)
+    return spread.spread_by_period(open_inputs(spark, data_dir, study).kept_days(), study.day)
 
 
 def short_count_accuracy(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Show how far an average of a few days misses, to decide how many a published one needs."""
-    return spread.short_count_errors(StudyInputs(spark, data_dir, study).kept_days())
+    return spread.short_count_errors(open_inputs(spark, data_dir, study).kept_days())
 
 
 def outlier_days(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Flag complete weekdays whose count is far from their site's usual level."""
-    return spread.find_outlier_days(StudyInputs(spark, data_dir, study).kept_days())
+    return spread.find_outlier_days(open_inputs(spark, data_dir, study).kept_days())
 
 
 def clipped_site_averages(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Average each site's weekdays after removing extreme days until none is left."""
-    return spread.clipped_averages(StudyInputs(spark, data_dir, study).kept_days())
+    return spread.clipped_averages(open_inputs(spark, data_dir, study).kept_days())
 
 
 def month_and_weekday_factors(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Derive the factors that turn a one-day count into an average weekday count."""
-    return factors.expansion_factors(StudyInputs(spark, data_dir, study).kept_days())
+    return factors.expansion_factors(open_inputs(spark, data_dir, study).kept_days())
 
 
 def holiday_traffic_effect(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Compare each listed holiday with normal weekdays, to check that it deserves exclusion."""
-    inputs = StudyInputs(spark, data_dir, study)
-    return factors.holiday_ratios(inputs.complete_days(), inputs.archive.holidays(), study)
+    inputs = open_inputs(spark, data_dir, study)
+    return factors.holiday_ratios(inputs.complete_days(), inputs.holidays(), study)
 
 
 def period_shares(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Give each period's share of weekday traffic by district and lane type."""
-    return factors.time_of_day_factors(StudyInputs(spark, data_dir, study).kept_days(), study.day)
+    return factors.time_of_day_factors(open_inputs(spark, data_dir, study).kept_days(), study.day)
 
 
 def directional_split(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Show how a freeway's mainline traffic divides between its directions in each period."""
-    return factors.direction_factors(StudyInputs(spark, data_dir, study).kept_days(), study.day)
+    return factors.direction_factors(open_inputs(spark, data_dir, study).kept_days(), study.day)
 
 
 def additive_period_counts(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Rescale the period averages to whole numbers that add up to the day, for travel models."""
-    return factors.apportion_periods(StudyInputs(spark, data_dir, study).averages(), study.day)
+    return factors.apportion_periods(open_inputs(spark, data_dir, study).averages(), study.day)
 
 
 def hourly_weekday_profile(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Give each site's sample-weighted average weekday count for every clock hour."""
-    records = StudyInputs(spark, data_dir, study).study_records()
+    records = open_inputs(spark, data_dir, study).study_records()
     return time_of_day.hourly_averages(records, study.day)
 
 
 def peak_hour(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Find the busiest sixty minutes of each complete weekday, with its K and peak hour factor."""
-    records = StudyInputs(spark, data_dir, study).study_records()
+    records = open_inputs(spark, data_dir, study).study_records()
     return time_of_day.find_peak_hours(records, study.day)
 
 
@@ -155,7 +156,7 @@ def quarter_hour_counts(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
     """Store fifteen-minute counts per site, marking the incomplete intervals."""
-    records = StudyInputs(spark, data_dir, study).usable_records()
+    records = open_inputs(spark, data_dir, study).usable_records()
     quarters = time_of_day.count_quarter_hours(records, study.day)
     return store(quarters, datasets.QUARTER_HOURS, target)
 
@@ -164,7 +165,7 @@ def weekday_period_speeds(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Give weekday mainline travel speeds by freeway, direction and period."""
-    records = StudyInputs(spark, data_dir, study).study_records()
+    records = open_inputs(spark, data_dir, study).study_records()
     return time_of_day.space_mean_speeds(records, study.day)
 
 
@@ -172,7 +173,7 @@ def lane_distribution(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Show how each site's weekday traffic divides among its lanes in each period."""
-    return composition.lane_shares(StudyInputs(spark, data_dir, study).study_records(), study.day)
+    return composition.lane_shares(open_inputs(spark, data_dir, study).study_records(), study.day)
 
 
 def weekday_truck_counts(
@@ -182,8 +183,8 @@ def weekday_truck_counts(
 
     The shares are taken over all days of those files, since they may hold no weekday yet.
     """
-    inputs = StudyInputs(spark, data_dir, study)
-    classified = inputs.archive.readings(NOVEMBER_READINGS).where(is_usable())
+    inputs = open_inputs(spark, data_dir, study)
+    classified = inputs.readings(NOVEMBER_READINGS).where(is_usable())
     return composition.with_truck_counts(inputs.averages(), classified)
 
 
@@ -191,7 +192,7 @@ def gold_with_inventory(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
     """Export the averages with station name, position and lanes, to match to a road network."""
-    inputs = StudyInputs(spark, data_dir, study)
+    inputs = open_inputs(spark, data_dir, study)
     export = network.with_station_details(inputs.averages(), inputs.archive.inventory())
     return store(export, datasets.NETWORK_EXPORT, target)
 
@@ -200,19 +201,19 @@ def vehicle_miles_rollup(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Total weekday vehicle miles by district, freeway and direction, with subtotals."""
-    return network.roll_up_vehicle_miles(StudyInputs(spark, data_dir, study).kept_days())
+    return network.roll_up_vehicle_miles(open_inputs(spark, data_dir, study).kept_days())
 
 
 def busiest_sites(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Rank the five busiest sites of each district and lane type."""
-    return network.rank_busiest(StudyInputs(spark, data_dir, study).averages())
+    return network.rank_busiest(open_inputs(spark, data_dir, study).averages())
 
 
 def mainline_flow_balance(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Compare each mainline count with the one upstream plus the ramps, to find miscounts."""
-    inputs = StudyInputs(spark, data_dir, study)
+    inputs = open_inputs(spark, data_dir, study)
     inventory = inputs.archive.inventory()
     stations = network.stations_along_roads(inputs.kept_days(), inventory, study.last_date)
     return network.compare_with_upstream(stations)

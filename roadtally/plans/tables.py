@@ -15,9 +15,8 @@ from roadtally.operators.site_days import (
     silver_expectations,
     study_records,
 )
-from roadtally.plans.inputs import StudyInputs, output_folder, store
+from roadtally.plans.inputs import StudyInputs, open_inputs, output_folder, store
 from roadtally.silver import publish_silver
-from roadtally.sources.archive import Archive
 from roadtally.sources.folders import Location
 from roadtally.sources.tables import StoredTable
 from roadtally.study import AUTUMN_2025, Study
@@ -28,7 +27,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str, *, target: str | None =
 
     Every entry stays as listed. A null or an unreadable date fails the job.
     """
-    return store(Archive(spark, data_dir).holidays(), datasets.HOLIDAYS, target)
+    return store(open_inputs(spark, data_dir).holidays(), datasets.HOLIDAYS, target)
 
 
 def validate_records(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -36,7 +35,7 @@ def validate_records(spark: SparkSession, data_dir: str, *, target: str | None =
 
     One pass writes both, as the partitions ``usable`` and ``quarantined`` of one table.
     """
-    checked = with_reject_reason(Archive(spark, data_dir).readings()).selectExpr(
+    checked = with_reject_reason(open_inputs(spark, data_dir).readings()).selectExpr(
         "*", "if(reject_reason IS NULL, 'usable', 'quarantined') AS disposition"
     )
     return store(checked, datasets.CHECKED_RECORDS, target).drop("disposition")
@@ -44,7 +43,7 @@ def validate_records(spark: SparkSession, data_dir: str, *, target: str | None =
 
 def label_records(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Give every record that has a timestamp its service date, calendar names and period."""
-    return with_labels(Archive(spark, data_dir).readings(), study.day).select(
+    return with_labels(open_inputs(spark, data_dir, study).readings(), study.day).select(
         "timestamp",
         "station",
         "total_flow",
@@ -63,12 +62,12 @@ def study_weekday_records(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
     """Extract the usable records of the study's non-holiday weekdays, complete or not."""
-    return StudyInputs(spark, data_dir, study).study_records().select("service_date", *RECORD)
+    return open_inputs(spark, data_dir, study).study_records().select("service_date", *RECORD)
 
 
 def site_day_counts(spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025) -> DataFrame:
     """Count traffic per site, date and period on every day, and mark the complete ones."""
-    site_days = count_site_days(StudyInputs(spark, data_dir, study).usable_records(), study.day)
+    site_days = open_inputs(spark, data_dir, study).all_days()
     return site_days.selectExpr("*", f"{is_complete(study.day)} AS is_complete")
 
 
@@ -76,7 +75,7 @@ def silver_weekday_counts(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
 ) -> DataFrame:
     """Build silver: counts per site, date and period on complete non-holiday weekdays."""
-    return _build_silver(Archive(spark, data_dir), study, output_folder(spark, target)).read()
+    return _build_silver(open_inputs(spark, data_dir, study), output_folder(spark, target)).read()
 
 
 def gold_weekday_counts(
@@ -84,7 +83,7 @@ def gold_weekday_counts(
 ) -> DataFrame:
     """Build silver, and from it gold: each site's sample-weighted average weekday counts."""
     root = output_folder(spark, target)
-    silver = _build_silver(Archive(spark, data_dir), study, root)
+    silver = _build_silver(open_inputs(spark, data_dir, study), root)
     return store(gold_rows(silver.read(), study), datasets.GOLD, root.path)
 
 
@@ -93,14 +92,15 @@ def expectation_metrics(
 ) -> DataFrame:
     """Build silver, and record how many site-days passed and failed each expectation."""
     root = output_folder(spark, target)
-    silver = _build_silver(Archive(spark, data_dir), study, root)
+    silver = _build_silver(open_inputs(spark, data_dir, study), root)
     counts = silver_expectations(study.day).report(spark, silver.describe()["metrics"])
     return store(counts.coalesce(1), datasets.EXPECTATION_COUNTS, root.path)
 
 
-def _build_silver(archive: Archive, study: Study, root: Location) -> StoredTable:
-    """Replace all of silver in one pass, with the archived readings standing for bronze."""
-    records = study_records(archive.readings(), archive.holidays(), study, LEFT_TO_THE_GATE)
+def _build_silver(inputs: StudyInputs, root: Location) -> StoredTable:
+    """Replace all of silver in one pass over bronze, or over the archive that stands for it."""
+    study = inputs.study
+    records = study_records(inputs.readings(), inputs.holidays(), study, LEFT_TO_THE_GATE)
     table = StoredTable(root, datasets.SILVER)
     publish_silver(table, count_site_days(records, study.day), study.day)
     return table

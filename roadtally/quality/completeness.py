@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.columns import SITE_DAY
 from roadtally.functions.expressions import named, over
-from roadtally.functions.validity import is_usable, reject_reason
+from roadtally.functions.validity import reject_reason
 from roadtally.operators import calendar
 from roadtally.operators.records import with_slots
 from roadtally.operators.site_days import (
@@ -110,18 +110,24 @@ def coverage_by_station(
 
 
 def completeness_by_date(
-    readings: DataFrame, holidays: DataFrame, study: Study = AUTUMN_2025
+    site_days: DataFrame, holidays: DataFrame, study: Study = AUTUMN_2025
 ) -> DataFrame:
-    """Reporting and complete sites per study date and district, with zeros on silent dates."""
-    site_days = count_site_days(study_records(readings, holidays, study), study.day)
-    reported = site_days.selectExpr(
-        "service_date", "district", f"{is_complete(study.day)} AS complete"
+    """Reporting and complete sites per study date and district, with zeros on silent dates.
+
+    ``site_days`` covers all dates, so a district that was silent throughout the study is listed.
+    Each district looks its dates up in a map, which holds one entry per date.
+    """
+    sites = f"struct(count(*) AS reporting, count_if({is_complete(study.day)}) AS complete)"
+    districts = (
+        site_days.groupBy("district", "service_date")
+        .agg(*named(sites=sites))
+        .groupBy("district")
+        .agg(*named(by_date="map_from_entries(collect_list(struct(service_date, sites)))"))
     )
-    districts = readings.where(is_usable()).select("district").distinct()
-    expected = calendar.for_each_study_date(districts, holidays, study)
-    return (
-        reported.unionByName(expected, allowMissingColumns=True)
-        .groupBy("service_date", "district")
-        .agg(*named(sites_reporting="count(complete)", sites_complete="count_if(complete)"))
-        .selectExpr("*", "try_divide(sites_complete, sites_reporting) AS complete_share")
+    return calendar.for_each_study_date(districts, holidays, study).selectExpr(
+        "service_date",
+        "district",
+        "coalesce(by_date[service_date].reporting, 0) AS sites_reporting",
+        "coalesce(by_date[service_date].complete, 0) AS sites_complete",
+        "try_divide(sites_complete, sites_reporting) AS complete_share",
     )

@@ -50,6 +50,7 @@ class SilverLayer:
         self, root: Location, day: ServiceDay = STANDARD_DAY, record_filter: str = "true"
     ) -> None:
         self.day = day
+        self.record_filter = record_filter
         self.tallies = StoredTable(root, TALLIES)
         self.table = StoredTable(root, SILVER)
         self._rules = {
@@ -62,6 +63,11 @@ class SilverLayer:
         """Whether the stored tallies were made with other periods or another record filter."""
         return self.tallies.notes().get("rules", self._rules) != self._rules
 
+    def site_days(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The tallied site-days, complete or not, on all or some dates."""
+        self._require_same_rules()
+        return finish_site_days(self.tallies.read(dates).where("station IS NOT NULL"), self.day)
+
     def absorb(self, readings: DataFrame, progress: Mapping[str, Any], anew: bool = False) -> None:
         """Add raw readings to the tallies, and note ``progress`` in the same step.
 
@@ -70,7 +76,7 @@ class SilverLayer:
         if not anew:
             self._require_same_rules()
         tally = site_day_tally(self.day)
-        wanted = readings.where(self._rules["record_filter"])
+        wanted = readings.where(self.record_filter)
         with cached(tally.partial(usable_records(wanted, self.day, LEFT_TO_THE_GATE))) as arrived:
             dates = distinct_dates(arrived)
             if anew:

@@ -43,10 +43,6 @@ class Archive:
         """Raw five-minute records, with whatever columns their files have beyond the needed."""
         return require_record_columns(self.table(table))
 
-    def readings_with_late(self) -> DataFrame:
-        """The first deliveries together with the late ones."""
-        return self.readings().unionByName(self.readings(LATE_READINGS), allowMissingColumns=True)
-
     def holiday_list(self) -> DataFrame:
         return read_holiday_list(self.spark, self.path("holiday_list"))
 

@@ -29,6 +29,8 @@ from roadtally.streaming.runner import file_stream
 # The runs in which a flow found files are numbered, and each is a partition of the flow's sink.
 # Whoever has read a flow up to some load can read just the later ones.
 LOAD_COLUMN = "bronze_load"
+# Progress is saved after every so many files, so a stop during a backfill costs only one batch.
+FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class BronzeTable:
         """The number of each flow's last finished load."""
         return {name: flow.load for name, flow in _flows(self.describe()).items()}
 
-    def ingest(self, flows: Mapping[str, str], files_per_batch: int | None = None) -> None:
+    def ingest(self, flows: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH) -> None:
         """Append the files that are new in each flow's folder, all flows at once, then stop.
 
         ``flows`` maps names to folders. A new name adds a flow, and a flow that is left out keeps
@@ -157,7 +159,7 @@ class BronzeTable:
         fields |= {field.name: field for field in require_record_columns(files).schema}
         return Flow(folder, StructType(list(fields.values())).toDDL(), last.load + 1 if last else 1)
 
-    def _start(self, name: str, flow: Flow, files_per_batch: int | None) -> StreamingQuery:
+    def _start(self, name: str, flow: Flow, files_per_batch: int) -> StreamingQuery:
         schema = StructType.fromDDL(flow.schema)
         with tuned(self._spark):
             return (

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.catalog import Namespace
-from roadtally.datasets import GOLD, HOLIDAYS
+from roadtally.datasets import GOLD, HOLIDAYS, TALLIES
 from roadtally.operators.averages import gold_rows
 from roadtally.operators.calendar import distinct_dates, study_dates, typed_holidays
 from roadtally.operators.site_days import silver_expectations
@@ -16,7 +16,7 @@ from roadtally.silver import SilverLayer
 from roadtally.sources.folders import Location
 from roadtally.sources.holidays import built_in_holiday_list
 from roadtally.sources.tables import StoredTable
-from roadtally.streaming.bronze import BronzeTable
+from roadtally.streaming.bronze import FILES_PER_BATCH, BronzeTable
 from roadtally.study import AUTUMN_2025, Study
 
 
@@ -43,8 +43,18 @@ class Warehouse:
         self.silver = self.silver_layer.table
         self.gold = StoredTable(self.location, GOLD)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str, study: Study) -> Warehouse | None:
+        """The warehouse at ``root``, with the record filter it was built under, if there is one."""
+        rules = StoredTable(Location(spark, str(root)), TALLIES).notes().get("rules")
+        return cls(spark, root, study, rules["record_filter"]) if rules else None
+
     def update(
-        self, flows: Mapping[str, str], holiday_list: DataFrame | None = None, rebuild: bool = False
+        self,
+        flows: Mapping[str, str],
+        holiday_list: DataFrame | None = None,
+        rebuild: bool = False,
+        files_per_batch: int = FILES_PER_BATCH,
     ) -> DataFrame:
         """Take new raw files through all tables, and return gold. A failing step ends the update.
 
@@ -56,7 +66,7 @@ class Warehouse:
             self.publish_holidays(holiday_list)
         elif not self.holidays.exists():
             self.publish_holidays(built_in_holiday_list(self.spark))
-        self.bronze.ingest(flows)
+        self.bronze.ingest(flows, files_per_batch)
         self.refresh_silver(rebuild)
         self.refresh_gold()
         return self.gold.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import time
 
@@ -11,10 +12,12 @@ from pyspark.errors import SparkRuntimeException
 
 from roadtally.operators.averages import gold_rows
 from roadtally.operators.site_days import kept_site_days, silver_rows
+from roadtally.plans.definitions import definition
+from roadtally.plans.registry import JOBS
 from roadtally.sources.tables import StoredTable
 from roadtally.study import AUTUMN_2025, ServiceDay
 from roadtally.warehouse import Warehouse
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import READING_FIELDS, deliver, full_day, holiday_list, on, reading, values
 
 TUESDAY, WEDNESDAY, THURSDAY, FRIDAY = "2025-09-02", "2025-09-03", "2025-09-04", "2025-09-05"
@@ -30,6 +33,14 @@ def flows(tmp_path):
     return {"september": tmp_path / "09"}
 
 
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_data, tmp_path_factory):
+    root = tmp_path_factory.mktemp("warehouse")
+    JOBS["raw_to_gold_update"](spark, awkward_data, target=str(root))
+    shutil.copy(f"{awkward_data}/station_inventory.parquet", root)
+    return str(root)
+
+
 def revisions(warehouse):
     tables = (warehouse.holidays, warehouse.bronze, warehouse.silver, warehouse.gold)
     return [table.describe().get("revision") for table in tables]
@@ -144,3 +155,25 @@ def test_sql_reads_the_registered_datasets(spark, warehouse, flows, tmp_path):
         ("holidays", "materialized_view", None, 3, 42),
         ("silver", "materialized_view", "silver", 33, 2),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "reads_bronze"),
+    [
+        ("site_day_counts", False),
+        ("daily_completeness", False),
+        ("gold_with_inventory", False),
+        ("holiday_traffic_effect", False),
+        ("record_attrition", True),
+    ],
+)
+def test_jobs_take_a_warehouse_as_well(spark, awkward_data, awkward_warehouse, job, reads_bronze):
+    rows = JOBS[job](spark, awkward_warehouse)
+    assert_same_rows(rows, run_sql(awkward_data, definition(job)))
+    assert any("/bronze/" in path for path in rows.inputFiles()) == reads_bronze
+
+
+def test_tallies_of_other_periods_are_refused(spark, awkward_warehouse):
+    halves = replace(AUTUMN_2025, day=ServiceDay((("EARLY", time(3)), ("LATE", time(9)))))
+    with pytest.raises(ValueError, match="other rules"):
+        JOBS["site_day_counts"](spark, awkward_warehouse, study=halves)
