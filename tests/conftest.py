@@ -15,13 +15,17 @@ from tests.awkward import write_awkward_archive
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A zone with clock changes and a foreign locale, since no result may depend on either."""
+    """A zone with clock changes and a foreign locale, since no result may depend on either.
+
+    Small inputs are done before the JVM's optimizing compiler would pay off, so it is left out.
+    """
     scratch = tmp_path_factory.mktemp("spark")
+    java_options = "-Duser.language=de -Duser.country=DE -XX:TieredStopAtLevel=1"
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Duser.language=de -Duser.country=DE",
+        "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
