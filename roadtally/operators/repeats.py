@@ -18,14 +18,22 @@ from roadtally.study import STANDARD_DAY, ServiceDay
 
 # Up to this many days are broadcast, each as one 64-bit hash.
 BROADCAST_DAYS = 5_000_000
+# A few million records, such as a stream's usual batch, are sooner shuffled than read twice.
+SMALL_INPUT_BYTES = 16 * 2**20
+
+
+def is_small(records: DataFrame) -> bool:
+    """Whether to compare all records rather than look for repeats first, by their files' size."""
+    estimate = records._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(str(estimate)) < SMALL_INPUT_BYTES
 
 
 @dataclass(frozen=True)
 class RepeatedDays:
     """Site-days that may hold a repeat. No day outside them does.
 
-    Days are known by a hash, so an innocent one is sometimes among them. Without ``hashes``, there
-    were too many to broadcast and every day is among them. Either costs time but changes no result.
+    Days are known by a hash, so an innocent one is sometimes among them. Without ``hashes`` every
+    day is, as for a small input or when there are too many to broadcast. Neither changes a result.
     """
 
     hashes: DataFrame | None
@@ -33,6 +41,8 @@ class RepeatedDays:
     @classmethod
     def find(cls, records: DataFrame, day: ServiceDay = STANDARD_DAY) -> RepeatedDays:
         """The days on which the records outnumber their distinct timestamps."""
+        if is_small(records):
+            return cls(None)
         hashed = records.withColumn("day_hash", F.xxhash64(*SITE_DAY))
         tallies = Tally(["day_hash"], [day.whole], [RECORDS]).partial(hashed)
         repeated = tallies.where(f"records > {timestamps_seen(day.whole)}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from roadtally.columns import SITE, SITE_DAY
 from roadtally.functions.clock import slot_time
 from roadtally.functions.expressions import named
-from roadtally.operators.repeats import RepeatedDays
+from roadtally.operators.repeats import RepeatedDays, is_small
 from roadtally.operators.site_days import is_complete
 from roadtally.operators.slots import pack_hours, unpack_hours
 from roadtally.operators.tally import RECORDS, Tally
@@ -36,12 +36,18 @@ def complete_days_without_repeats(records: DataFrame, day: ServiceDay = STANDARD
 
     Repeats do not change which days are complete, so only complete days with one are recounted.
     """
-    tally = Tally(SITE_DAY, day.spans, [RECORDS])
-    days = materialize(tally.of(records).where(is_complete(day)))
-    has_repeat = f"records > {day.whole.periods}"
-    repeated = RepeatedDays.listed(days.where(has_repeat))
-    winners = _unpack_winners(_pack_winners(repeated.within(records), day), day)
-    return repeated.outside(days).unionByName(tally.of(winners).where(is_complete(day)))
+
+    def complete_days(rows: DataFrame) -> DataFrame:
+        return Tally(SITE_DAY, day.spans, [RECORDS]).of(rows).where(is_complete(day))
+
+    def recount(rows: DataFrame) -> DataFrame:
+        return complete_days(_unpack_winners(_pack_winners(rows, day), day))
+
+    if is_small(records):
+        return recount(records)
+    days = materialize(complete_days(records))
+    repeated = RepeatedDays.listed(days.where(f"records > {day.whole.periods}"))
+    return repeated.outside(days).unionByName(recount(repeated.within(records)))
 
 
 def side_by_side(

@@ -16,12 +16,19 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# Settings that count only when the application starts.
+AT_START = {
+    "spark.ui.enabled": "false",
+    # A stream that runs for months would otherwise keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, that of ``spark-submit`` applies."""
-    config = {"spark.ui.enabled": "false", **(settings or {})}
+    config = {**AT_START, **(settings or {})}
     builder = SparkSession.builder.appName("roadtally").config(map=config)
     spark = (builder.master(master) if master else builder).getOrCreate()
     _tune(spark)

@@ -1,7 +1,9 @@
-"""Jobs that set the days with repeats aside give the same rows when there are too many to."""
+"""Setting the days with repeats aside changes no result, however many of them there are."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from roadtally.operators import repeats
@@ -16,6 +18,19 @@ from tests.rows import at, frame, full_day, reading, values
 DAY = "2025-09-04"
 
 
+@pytest.fixture(autouse=True)
+def as_for_large_inputs(monkeypatch):
+    monkeypatch.setattr(repeats, "SMALL_INPUT_BYTES", 0)
+
+
+def test_an_input_is_small_by_the_size_of_its_files(spark, sample_data, monkeypatch):
+    path = f"{sample_data}/station_readings.parquet"
+    records = usable_records(spark.read.parquet(path))
+    for factor, expected in ((2, True), (0.5, False)):
+        monkeypatch.setattr(repeats, "SMALL_INPUT_BYTES", factor * os.path.getsize(path))
+        assert repeats.is_small(records) == expected
+
+
 def test_only_days_with_a_repeated_timestamp_are_set_aside(spark):
     cases = {
         "copy": [reading(f"{DAY} 12:00")] * 2 + [reading("2025-09-05 02:59")],
@@ -49,6 +64,7 @@ def test_days_that_share_a_hash_are_still_told_apart(spark):
         "stream_drop_resent_records",
     ],
 )
-def test_results_hold_beyond_the_broadcast_limit(spark, awkward_data, monkeypatch, job):
-    monkeypatch.setattr(repeats, "BROADCAST_DAYS", 0)
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "too many to broadcast"])
+def test_job_matches_its_definition(spark, awkward_data, monkeypatch, job, limit):
+    monkeypatch.setattr(repeats, "BROADCAST_DAYS", limit)
     assert_same_rows(JOBS[job](spark, awkward_data), run_sql(awkward_data, definition(job)))
