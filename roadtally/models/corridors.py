@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadtally.columns import MAINLINE, OFF_RAMP, ON_RAMP, ROAD
 from roadtally.functions.expressions import named
 from roadtally.models.segment_prices import UNCOUNTED_VARIANCE, solve_block
-from roadtally.operators.sequences import with_preceding
+from roadtally.reports.network import with_passed
 from roadtally.sources.folders import materialize
 
 BLOCK_SEGMENTS = 10_000
@@ -36,12 +36,8 @@ def balance_counts(stations: DataFrame, block_segments: int = BLOCK_SEGMENTS) ->
     """
     is_mainline = f"lane_type = '{MAINLINE}'"
     taking_part = stations.where(f"count IS NOT NULL OR NOT {is_mainline}")
-    numbered = with_preceding(
-        taking_part.selectExpr("*", f"NOT {is_mainline} AS is_ramp"),
-        ROAD,
-        ("position", "is_ramp", "station"),
-        passed=("sum", f"int({is_mainline})"),
-    ).selectExpr("*", f"coalesce(passed, 0) + int({is_mainline}) AS segment")
+    counted = with_passed(taking_part, passed=("sum", f"int({is_mainline})"))
+    numbered = counted.selectExpr("*", f"coalesce(passed, 0) + int({is_mainline}) AS segment")
     solved = _solve(_segments(numbered), block_segments)
 
     pull = f"if(lane_type = '{ON_RAMP}', price, -price)"

@@ -12,6 +12,8 @@ from roadtally.operators.joins import with_register_entry
 from roadtally.operators.sequences import with_preceding
 
 BUSIEST = 5
+# Postmiles rise to the north and to the east.
+AGAINST_POSTMILES = "direction_of_travel IN ('S', 'W')"
 
 
 def with_station_details(averages: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -69,12 +71,26 @@ def stations_along_roads(kept_days: DataFrame, inventory: DataFrame, as_of: date
         .select("station", *(f"entry.{name}" for name in placing))
         .dropna()
         .where(f"lane_type IN ('{MAINLINE}', '{ON_RAMP}', '{OFF_RAMP}')")
-        .selectExpr("*", "if(direction_of_travel IN ('S', 'W'), -postmile, postmile) AS position")
+        .selectExpr("*", f"if({AGAINST_POSTMILES}, -postmile, postmile) AS position")
     )
     counts = kept_days.groupBy("station").agg(*named(count="avg(count_day)"))
     return placed.join(counts, "station", "left")
 
 
+def with_passed(stations: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
+    """Add aggregates, as in ``with_preceding``, over the stations that traffic has passed already.
+
+    At one postmile, mainline stations come before ramps. Then ``tie_break`` decides: the order of
+    the station numbers, which is reversed wherever that of the postmiles is.
+    """
+    ordered = stations.selectExpr(
+        "*",
+        f"lane_type != '{MAINLINE}' AS is_ramp",
+        f"if({AGAINST_POSTMILES}, ~station, station) AS tie_break",
+    )
+    return with_preceding(ordered, ROAD, ("position", "is_ramp", "tie_break"), **aggregates)
+
+
 def compare_with_upstream(stations: DataFrame) -> DataFrame:
     """Set each counted mainline station against the one upstream plus the ramps between them.
 
@@ -82,11 +98,9 @@ def compare_with_upstream(stations: DataFrame) -> DataFrame:
     ramps are never paired with all the segments of their road.
     """
     is_mainline = f"lane_type = '{MAINLINE}'"
-    segmented = with_preceding(
-        stations.where("count IS NOT NULL").selectExpr("*", f"NOT ({is_mainline}) AS is_ramp"),
-        ROAD,
-        ("position", "is_ramp", "station"),
-        upstream=("max", f"if({is_mainline}, struct(position, station, count), NULL)"),
+    segmented = with_passed(
+        stations.where("count IS NOT NULL"),
+        upstream=("max", f"if({is_mainline}, struct(position, tie_break, station, count), NULL)"),
     )
 
     def ramp_flow(kind: str) -> str:
