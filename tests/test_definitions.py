@@ -12,18 +12,35 @@ EXACT = [name for name in JOBS if has_definition(name)]
 ESTIMATED = [name for name in JOBS if not has_definition(name)]
 
 
+@pytest.fixture(scope="module", params=["awkward_data", "sample_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected jobs, started side by side. On so few rows, each keeps only one core busy."""
+
+    def run(job):
+        return JOBS[job](spark.newSession(), data_dir).toArrow()
+
+    tests = (test for test in request.session.items if "running" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXACT)
-@pytest.mark.parametrize("archive", ["awkward_data", "sample_data"])
-def test_job_matches_its_definition(spark, request, archive, job):
-    data_dir = request.getfixturevalue(archive)
+def test_job_matches_its_definition(running, data_dir, job):
     expected = run_sql(data_dir, definition(job))
     assert expected.num_rows > 0, "an empty result would prove nothing"
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+    assert_same_rows(running[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", ESTIMATED)
-def test_job_without_definition_copes_with_awkward_rows(spark, awkward_data, job):
-    assert JOBS[job](spark, awkward_data).toArrow().num_rows > 0
+def test_job_without_definition_gives_rows(running, job):
+    assert running[job].result().num_rows > 0
 
 
 @pytest.mark.parametrize(
