@@ -1,6 +1,7 @@
 -- Each site's weighted average count per clock hour of its kept days.
 WITH day_hours AS (
-    SELECT site, hour(timestamp)::INT AS hour_of_day, sum(total_flow) AS flow, sum(samples) AS weight
+    SELECT
+        site, hour(timestamp)::INT AS hour_of_day, sum(total_flow) AS flow, sum(samples) AS weight
     FROM usable SEMI JOIN kept_days USING (service_date, site)
     GROUP BY site, service_date, hour_of_day
 ),

@@ -40,4 +40,5 @@ LEFT JOIN stations AS ramps
     AND ramps.postmile > least(pairs.postmile, next_postmile)
     AND ramps.postmile < greatest(pairs.postmile, next_postmile)
 WHERE next_station IS NOT NULL
-GROUP BY pairs.freeway, pairs.direction_of_travel, pairs.station, next_station, pairs.flow, next_flow
+GROUP BY
+    pairs.freeway, pairs.direction_of_travel, pairs.station, next_station, pairs.flow, next_flow

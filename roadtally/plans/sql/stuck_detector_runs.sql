@@ -1,5 +1,7 @@
 -- Runs of twelve or more equal values, each five minutes after the one before.
-WITH slots AS (SELECT site, timestamp, max(total_flow) AS flow FROM usable GROUP BY site, timestamp),
+WITH slots AS (
+    SELECT site, timestamp, max(total_flow) AS flow FROM usable GROUP BY site, timestamp
+),
 marked AS (
     SELECT
         *,

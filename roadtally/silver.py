@@ -32,10 +32,13 @@ def publish_silver(
     site_days: DataFrame,
     day: ServiceDay = STANDARD_DAY,
     dates: Collection[date] | None = None,
-    notes: Mapping[str, Any] | None = None,
+    tallies: Mapping[str, str] | None = None,
 ) -> None:
-    """Store the site-days that pass the expectations, and with them how many failed each."""
-    observation = Observation()
+    """Store the site-days that pass the expectations, and with them how many failed each.
+
+    ``tallies`` tells which version of each date's tallies the table then stands for, if any.
+    """
+    observation, notes = Observation(), {"tallies": dict(tallies or {})}
     table.replace(silver_rows(site_days, day, observation), dates, notes, observation)
 
 
@@ -94,12 +97,12 @@ class SilverLayer:
         self._require_same_rules()
         tallied = self.tallies.date_versions()
         wanted = {day.isoformat(): tallied[day] for day in study_dates if day in tallied}
-        published = self.table.notes().get("tallies")
-        stale = {date.fromisoformat(day) for day, _ in wanted.items() ^ (published or {}).items()}
-        if stale or published is None:
+        published = self.table.notes().get("tallies", {})
+        stale = {date.fromisoformat(day) for day, _ in wanted.items() ^ published.items()}
+        if stale or not self.table.exists():
             site_days = finish_site_days(self.tallies.read(stale & set(study_dates)), self.day)
-            redone = None if published is None else stale
-            publish_silver(self.table, site_days, self.day, redone, {"tallies": wanted})
+            some_stay = bool(wanted.items() & published.items())
+            publish_silver(self.table, site_days, self.day, stale if some_stay else None, wanted)
         return stale
 
     def _require_same_rules(self) -> None:

@@ -135,6 +135,18 @@ def test_other_rules_recount_bronze(spark, root, warehouse, flows):
     recut = Warehouse(spark, root.path, halves)
     assert values(recut.update(flows), "count_early", "count_late") == [(720, 2160)]
     assert_equals_a_rebuild(recut)
+    recut.register("recut")
+    assert_same_rows(spark.table("recut.silver"), recut.silver.read())
+
+
+def test_an_update_restores_a_silver_table_that_a_job_replaced(spark, root, warehouse, flows):
+    deliver(flows["september"], [*full_day(WEDNESDAY), *full_day("2025-09-06")])
+    warehouse.update(flows)
+    saturdays = replace(AUTUMN_2025, days_of_week=("Saturday",))
+    replaced = JOBS["silver_weekday_counts"](spark, root.path, study=saturdays, target=root.path)
+    assert values(replaced, "day_of_week") == ["Saturday"]
+    warehouse.refresh_silver()
+    assert values(warehouse.silver.read(), "day_of_week") == ["Wednesday"]
 
 
 def test_sql_reads_the_registered_datasets(spark, warehouse, flows, tmp_path):
