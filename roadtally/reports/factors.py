@@ -83,28 +83,27 @@ def apportion_periods(averages: DataFrame, day: ServiceDay = STANDARD_DAY) -> Da
 
     This is the largest remainder method, in integers so that equal remainders tie exactly.
     """
-    entries = ", ".join(
-        f"struct({position} AS position, '{p.name}' AS time_period, {p.count} AS period_count)"
-        for position, p in enumerate(day.periods)
-    )
-    total = " + ".join(period.count for period in day.periods)
-    product = "cast(count_day AS decimal(19)) * cast(period_count AS decimal(19))"
-    quotas = (
-        averages.selectExpr(
-            *SITE,
-            "count_day",
-            f"if({total} > 0, {total}, NULL) AS total",
-            f"inline(array({entries}))",
-        )
-        .selectExpr("*", f"pmod({product}, total) AS remainder")
-        .selectExpr("*", f"({product} - remainder) div total AS whole")
+    names = ", ".join(f"'{period.name}'" for period in day.periods)
+    counts = [period.count for period in day.periods]
+
+    def product(count: str) -> str:
+        return f"cast(count_day AS decimal(19)) * cast({count} AS decimal(19))"
+
+    remainders = [f"bigint(pmod({product(count)}, total))" for count in counts]
+    sites = averages.selectExpr("*", f"nullif(greatest({' + '.join(counts)}, 0), 0) AS total")
+    periods = sites.selectExpr(
+        "*",
+        f"array({', '.join(remainders)}) AS remainders",
+        f"({' + '.join(remainders)}) div total AS unassigned",
+        f"posexplode(array({', '.join(counts)})) AS (position, period_count)",
     )
-    rank = f"row_number() {over(SITE, 'remainder DESC, position')}"
-    unassigned = f"count_day - sum(whole) {over(SITE)}"
-    return quotas.selectExpr(
+    own = "remainders[position]"
+    whole = f"({product('period_count')} - {own}) div total"
+    ahead = f"filter(remainders, (other, n) -> other > {own} OR (other = {own} AND n < position))"
+    return periods.selectExpr(
         *SITE,
-        "time_period",
+        f"array({names})[position] AS time_period",
         "count_day",
         "period_count",
-        f"whole + if({rank} <= {unassigned}, 1, 0) AS adjusted_count",
+        f"{whole} + if(size({ahead}) < unassigned, 1, 0) AS adjusted_count",
     )

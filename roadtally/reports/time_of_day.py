@@ -10,7 +10,7 @@ from roadtally.functions.clock import slot_time, time_period
 from roadtally.functions.expressions import named, over
 from roadtally.functions.weighting import weighted_mean
 from roadtally.operators.site_days import is_complete
-from roadtally.operators.slots import complete_day_series, sum_over_slots
+from roadtally.operators.slots import SITE_KEY, complete_day_series, sum_over_slots, with_site_key
 from roadtally.operators.tally import Tally
 from roadtally.study import STANDARD_DAY, ServiceDay, Span
 
@@ -32,13 +32,14 @@ def hourly_averages(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataF
         f"struct({hour} AS hour_of_day, {span.count} AS flow, {span.samples} AS samples)"
         for hour, span in enumerate(clock_hours(day))
     )
-    days = complete_days_by_hour(records, day).repartition(*SITE)
-    hours = days.selectExpr(*SITE, f"inline(array({entries}))").where("samples > 0")
-    averages = hours.groupBy(*SITE, "hour_of_day").agg(
+    site = (*SITE_KEY, "station_length")
+    days = with_site_key(complete_days_by_hour(records, day)).repartition(*SITE_KEY)
+    hours = days.selectExpr(*site, f"inline(array({entries}))").where("samples > 0")
+    averages = hours.groupBy(*site, "hour_of_day").agg(
         *named(days="count(*)", average_count=weighted_mean("flow", "samples"))
     )
-    share = f"try_divide(average_count, sum(average_count) {over(SITE)}) AS share"
-    return averages.selectExpr("*", share)
+    share = f"try_divide(average_count, sum(average_count) {over(SITE_KEY)}) AS share"
+    return averages.selectExpr(*SITE, "hour_of_day", "days", "average_count", share)
 
 
 def find_peak_hours(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
