@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches and short lists are hashed, not sorted, for up to this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A small cached batch is coalesced like any other, and not written as hundreds of tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Settings that count only when the application starts.
@@ -31,14 +33,14 @@ def build_session(
     config = {**AT_START, **(settings or {})}
     builder = SparkSession.builder.appName("roadtally").config(map=config)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _tune(spark)
+    _tune(spark, TUNING)
     return spark
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession, tuning: Mapping[str, str] = TUNING) -> Iterator[None]:
     """Tune the actions and streams that start in the block, and leave the session as it was."""
-    changed = _tune(spark)
+    changed = _tune(spark, tuning)
     try:
         yield
     finally:
@@ -46,9 +48,9 @@ def tuned(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _tune(spark: SparkSession) -> list[str]:
+def _tune(spark: SparkSession, tuning: Mapping[str, str]) -> list[str]:
     """Apply the tuning that the session's owner has not decided on; return those settings."""
-    open_settings = [key for key in TUNING if spark.conf.get(key, None) is None]
+    open_settings = [key for key in tuning if spark.conf.get(key, None) is None]
     for key in open_settings:
-        spark.conf.set(key, TUNING[key])
+        spark.conf.set(key, tuning[key])
     return open_settings

@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -91,7 +93,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="roadtally-"))
         path = context.getCheckpointDir()
@@ -106,9 +108,9 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where no lost executor hurts."""
     spark = rows.sparkSession
-    shared = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared.path)
+    shared, in_use = shared_folder(spark).path, spark.sparkContext.getCheckpointDir()
+    if not in_use or not PurePosixPath(urlparse(in_use).path).is_relative_to(urlparse(shared).path):
+        spark.sparkContext.setCheckpointDir(shared)
     with tuned(spark):
         return rows.checkpoint()
 

@@ -13,6 +13,7 @@ from roadtally.functions.expressions import named, over
 from roadtally.functions.validity import is_identified, is_usable
 from roadtally.operators.calendar import distinct_dates
 from roadtally.operators.sequences import number_stretches
+from roadtally.session import tuned
 from roadtally.sources.folders import cached
 from roadtally.sources.tables import StoredTable
 from roadtally.streaming.runner import already_applied, feed
@@ -122,4 +123,7 @@ def follow_station_status(
         with cached(batch) as activity:
             table.replace(with_status(activity, silence_minutes), notes={"batch": batch_id})
 
-    return feed(station_activity(readings), table, apply_batch, "complete", every)
+    # Spark never coalesces state partitions, and each writes files in every batch.
+    spark = readings.sparkSession
+    with tuned(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        return feed(station_activity(readings), table, apply_batch, "complete", every)

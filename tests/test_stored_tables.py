@@ -101,8 +101,9 @@ def test_a_view_shows_the_current_rows_and_the_comment(spark, root, table, rows)
     assert values(namespace.listing(), "description", "row_count") == [(table.dataset.comment, 2)]
 
 
-def test_intermediate_results_go_to_the_folder_the_session_names(spark):
+def test_intermediate_results_go_to_the_folder_the_session_names(spark, tmp_path):
     named = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert shared_folder(spark).path == named
     before = set(Path(named).rglob("part-*"))
     assert materialize(spark.range(5)).count() == 5
