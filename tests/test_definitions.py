@@ -52,3 +52,14 @@ def test_a_job_started_again_on_its_tables_counts_nothing_twice(spark, awkward_d
     JOBS[job](spark, awkward_data, target=str(tmp_path))
     again = JOBS[job](spark, awkward_data, target=str(tmp_path))
     assert_same_rows(again, run_sql(awkward_data, definition(job)))
+
+
+@pytest.mark.parametrize("job", ["mainline_flow_balance", "stream_reporting_sessions"])
+def test_a_result_needs_nothing_that_an_executor_holds(spark, awkward_data, job):
+    rows, context = JOBS[job](spark, awkward_data), spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in context.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert not spark.streams.active
+    assert_same_rows(rows, run_sql(awkward_data, definition(job)))
