@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from roadtally.functions.expressions import named, over
 from roadtally.sources.folders import materialize
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Have stored rows of a few fixed-width columns broadcast, if a count shows that they are few.
+
+    Beyond ``limit`` they are joined by shuffle, with the same result.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

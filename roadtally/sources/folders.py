@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -51,12 +52,15 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
         with self._drafted() as draft:
             system, path = draft._resolve()
             stream = system.create(path, False)
             try:
-                stream.write(json.dumps(content, indent=1).encode())
+                stream.write(content)
             finally:
                 stream.close()
 
@@ -124,3 +128,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             yield rows
         finally:
             rows.unpersist()
+
+
+class Scratch:
+    """Intermediate results as Parquet tables in a new place in the shared folder.
+
+    A written table has no lineage, outlives any executor, and tells Spark its true size. Used in a
+    ``with`` block, the tables are removed at its end; otherwise they stay for the caller to read.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.folder = new_folder(spark, "scratch")
+        self._numbers = itertools.count()
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        path = (self.folder / f"table-{next(self._numbers)}").path
+        with tuned(rows.sparkSession):
+            rows.write.partitionBy(*partition_by).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, path = self.folder._resolve()
+        system.delete(path, True)
