@@ -1,4 +1,8 @@
-"""Logistic regression on feature indicators, by coordinate-wise Newton steps."""
+"""Logistic regression on feature indicators, by coordinate-wise Newton steps.
+
+No weight is negative. So a text without known evidence gets the low score of the bias, and evidence
+cannot be hidden by padding a text with harmless content.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,9 @@ import pyarrow as pa
 from roadtally.llm.training import Examples, TextClassifier, sigmoid
 
 NO_PAIRS = pa.array([], pa.list_(pa.int32()))
-MAX_EPOCHS = 300
-TOLERANCE = 1e-3
+MAX_ROUNDS = 10
+SWEEPS_PER_ROUND = 8
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -27,13 +32,9 @@ class Pairing:
 
 
 def fit_logistic(
-    examples: Examples,
-    l1: float,
-    l2: float,
-    lowest_weight: float = -np.inf,
-    pairing: Pairing | None = None,
+    examples: Examples, l1: float, l2: float, pairing: Pairing | None = None
 ) -> TextClassifier:
-    """Minimize the summed log loss plus ``l1 * |w| + l2 * w ** 2 / 2`` plus the pairing penalty.
+    """Minimize the summed log loss plus ``l1 * w + l2 * w ** 2 / 2`` plus the pairing penalty.
 
     The bias also sees one featureless negative text, so that without examples nothing is positive.
     """
@@ -48,12 +49,10 @@ def fit_logistic(
     def move_weight(feature: int) -> float:
         rows, lost, gained = holders[feature], losers[feature], gainers[feature]
         weight, scores = weights[feature], sigmoid(margins[rows])
-        slope = (scores - labels[rows]).sum() + l2 * weight
+        slope = (scores - labels[rows]).sum() + l1 + l2 * weight
         slope += stiffness * (changes[gained].sum() - changes[lost].sum())
         curvature = scores @ (1 - scores) + l2 + stiffness * (len(gained) + len(lost))
-        target = weight - slope / curvature
-        target = np.copysign(max(abs(target) - l1 / curvature, 0), target)
-        weights[feature] = max(min(target, weight + 1), weight - 1, lowest_weight)
+        weights[feature] = max(min(weight - slope / curvature, weight + 1), weight - 1, 0)
         if step := weights[feature] - weight:
             margins[rows] += step
             changes[gained] += step
@@ -68,14 +67,21 @@ def fit_logistic(
         bias, margins = bias + step, margins + step
         return abs(step)
 
-    # Weights at zero mostly stay there, so they are visited only when the others have settled.
-    visit_all = True
-    for epoch in range(MAX_EPOCHS):
-        features = range(size) if visit_all else np.flatnonzero(weights)
-        settled = max([*map(move_weight, features), move_bias()]) < TOLERANCE
-        if settled and visit_all:
+    def pulled_from_zero() -> np.ndarray:
+        slopes = _sum_by_feature(examples.features, sigmoid(margins) - labels, size)
+        slopes += stiffness * _sum_by_feature(pairing.gained, changes, size)
+        slopes -= stiffness * _sum_by_feature(pairing.lost, changes, size)
+        return slopes < -l1
+
+    # Most weights stay at zero. One gradient per round tells which of them need a visit.
+    for _ in range(MAX_ROUNDS):
+        features = np.flatnonzero((weights != 0) | pulled_from_zero())
+        if max([*map(move_weight, features), move_bias()]) < TOLERANCE:
             break
-        visit_all = settled or epoch % 50 == 49
+        for _ in range(SWEEPS_PER_ROUND):
+            for feature in np.flatnonzero(weights):
+                move_weight(feature)
+            move_bias()
     return TextClassifier(examples.vocabulary, weights, float(bias))
 
 
@@ -83,3 +89,9 @@ def _rows_by_feature(lists: pa.ListArray, size: int) -> list[np.ndarray]:
     features = lists.flatten().to_numpy()
     rows = np.arange(len(lists), dtype=np.int32).repeat(lists.value_lengths().to_numpy())
     return np.split(rows[np.argsort(features)], np.cumsum(np.bincount(features, minlength=size)))
+
+
+def _sum_by_feature(lists: pa.ListArray, per_row: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size)
+    np.add.at(sums, lists.flatten().to_numpy(), per_row.repeat(lists.value_lengths().to_numpy()))
+    return sums

@@ -9,11 +9,14 @@ Weights are never negative: harmless words do not outweigh abuse, however long t
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from roadtally.llm.training import (
     draw_sample,
     gather_examples,
 )
-from roadtally.llm.words import ALPHANUMERIC, Bags, Spans, lower_case
+from roadtally.llm.words import ALPHANUMERIC, Bags, Spans, lower_case, mix
 from roadtally.sources.folders import Scratch
 
 # Lower-case names of groups. The terms of one line can stand in for each other in a sentence.
@@ -43,15 +46,20 @@ IDENTITY_TERMS = (
     ("woman", "man", "girl", "boy"),
     ("women", "men", "girls", "boys"),
 )
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = range(4, 9)
 SENTENCE_END = r"[.!?\n]+"
 
 
 def toxicity_features(texts: Sequence[bytes]) -> Bags:
-    """Words and their beginnings, which carry over to inflected forms that training never saw."""
+    """Words and their beginnings, which carry over to inflected forms that training never saw.
+
+    Whatever a text has more than once is a feature of its own, to tell a slip from a habit.
+    """
     words = Spans.of_words(lower_case(texts), ALPHANUMERIC)
     kinds = [words, *map(words.prefixes, STEM_BYTES)]
-    return Bags.of(len(texts), *((spans.rows, spans.hashes()) for spans in kinds))
+    bags = Bags.of(len(texts), *((spans.rows, spans.hashes()) for spans in kinds))
+    rows, hashes, repeated = bags.rows, mix(bags.keys.view(np.uint64)), bags.counts > 1
+    return Bags.of(len(texts), (rows, hashes), (rows[repeated], hashes[repeated]))
 
 
 def fit_toxicity(
@@ -60,13 +68,17 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_strength: float = 1.0,
     max_pairs: int = 100_000,
+    miss_cost: float = 3.0,
     limits: TrainingLimits = TrainingLimits(),
 ) -> TextClassifier:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1: toxic).
 
     ``limits`` bounds the labelled sample and ``max_pairs`` the sentences swapped in it. A
-    ``pairing_strength`` of 0 gives the plain classifier. Null and repeated rows are settled as in
-    ``draw_sample``. Without a toxic example, as with empty tables, the model rejects nothing.
+    ``pairing_strength`` of 0 gives the plain classifier. The odds are multiplied by ``miss_cost``:
+    how many clean documents one would rather lose than let a toxic one through.
+
+    Null and repeated rows are settled as in ``draw_sample``. Without a toxic example, as with empty
+    tables, the model rejects nothing.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = draw_sample(docs, labels, limits, scratch)
@@ -74,7 +86,8 @@ def fit_toxicity(
         pairs = counterfactual_pairs(sample, identity_terms)
         lost, gained = _changed_features(pairs, examples.vocabulary, max_pairs)
     pairing = Pairing(lost, gained, pairing_strength)
-    return fit_logistic(examples, l1=0.2, l2=0.001, lowest_weight=0, pairing=pairing)
+    model = fit_logistic(examples, l1=0.1, l2=0.05, pairing=pairing)
+    return replace(model, bias=model.bias + math.log(miss_cost)) if examples.labels.any() else model
 
 
 def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:

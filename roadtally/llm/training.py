@@ -100,8 +100,8 @@ def draw_sample(
     """``draw``, ``label`` and ``text`` of labelled documents, within the limits.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, or without a document, are
-    passed over. Of several labels or texts for one id, the greatest counts. The ids are drawn
-    first and broadcast, so the corpus is scanned but not shuffled.
+    passed over. Of several labels or texts for one id, the greatest counts, and copies of a text
+    count once. The ids are drawn first and broadcast, so the corpus is scanned but not shuffled.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     single = usable.groupBy("doc_id").agg(*named(label="int(max(label))", draw="xxhash64(doc_id)"))
@@ -111,7 +111,8 @@ def draw_sample(
     )
     drawn = docs.select("doc_id", "text").join(F.broadcast(negatives.union(positives)), "doc_id")
     texts = drawn.groupBy("draw", "label").agg(*named(text="coalesce(max(text), '')"))
-    sized = texts.withColumn("bytes", F.octet_length("text").cast("bigint"))
+    distinct = texts.groupBy("label", "text").agg(*named(draw="min(draw)"))
+    sized = distinct.withColumn("bytes", F.octet_length("text").cast("bigint"))
     sample = scratch.store(sized.where(f"bytes <= {limits.bytes_per_class}"))
 
     sizes = sample.drop("text").toArrow().to_pandas().sort_values("draw")

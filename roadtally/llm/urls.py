@@ -20,7 +20,7 @@ from roadtally.llm.words import Bags, Spans
 from roadtally.sources.folders import Scratch
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-NGRAM_BYTES = (3, 4, 5)
+NGRAM_BYTES = (4, 5, 6)
 # To the model all digits are alike, and so are the signs that part words.
 _FOLDED = bytes.maketrans(b"123456789-_/+", b"000000000....")
 
