@@ -25,7 +25,7 @@ def connected_components(
     edges = scratch.store(_pointing_down(links))
     while not edges.isEmpty():
         hooks = edges.groupBy("node").agg(F.min("component").alias("component"))
-        roots = _flatten(scratch.store(hooks), scratch)
+        roots = flatten_forest(scratch.store(hooks), scratch)
         if known is None:
             known = roots
         else:
@@ -48,8 +48,8 @@ def _pointing_down(links: DataFrame) -> DataFrame:
     return edges.where("node != component").distinct()
 
 
-def _flatten(forest: DataFrame, scratch: Scratch) -> DataFrame:
-    """Point every node at the root of its tree."""
+def flatten_forest(forest: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace each ``node``'s parent, in ``component``, with the root of its tree."""
     while True:
         jumped = relabel(forest.selectExpr("*", "component AS parent"), "component", forest)
         jumped = scratch.store(jumped)
