@@ -31,7 +31,7 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     Points are drawn up to a time by which 19 in 20 signatures are full; the others get longer.
     """
     earliest = np.full((bags.size, size), NEVER)
-    totals, rows, keys = bags.totals(), bags.rows, mix(bags.keys.view(np.uint64))
+    totals, rows, keys = bags.totals(), bags.rows, mix(bags.keys.view(np.uint64) + GOLDEN_RATIO)
     horizons = TICKS_PER_UNIT * size * (np.log(size) + 3) / np.maximum(totals, 1)
     unfilled = totals > 0
     while unfilled.any():
@@ -62,7 +62,7 @@ class _Race:
         """Yield the bag, seed and first time of the higher units that have a point in time."""
 
         def seeds(owners: np.ndarray, low: np.ndarray, width: np.ndarray) -> np.ndarray:
-            return mix(keys[owners] ^ mix((2 * low + width).view(np.uint64)))
+            return mix(keys[owners] ^ (2 * low + width).view(np.uint64))
 
         owners, powers = count_up(np.frexp(weights - 1)[1])
         low = width = 1 << powers
