@@ -87,17 +87,17 @@ class Template:
 
     def matches(self, text: np.ndarray) -> Iterator[Match]:
         """Align overlapping windows, so that every stretch of the allowed length lies in one."""
-        longest, step = int(MAX_STRETCH * len(self.words)), len(self.words) // 2 + 1
-        starts = np.arange(0, len(text), step)
+        longest, step = int(MAX_STRETCH * len(self.words)), max(len(self.words) // 2, 1)
+        starts, width = np.arange(0, len(text), step), longest + step - 1
 
         def in_window(words: np.ndarray) -> np.ndarray:
             places = np.flatnonzero(np.isin(text, words))
-            return places.searchsorted(starts + longest + step) - places.searchsorted(starts)
+            return places.searchsorted(starts + width) - places.searchsorted(starts)
 
         starts = starts[in_window(self._distinct) >= self._needed]
         starts = starts[in_window(self.words[self.required]) >= len(self.required)]
         for start in starts.tolist():
-            pairs = align(text[start : start + longest + step].tolist(), self.words.tolist())
+            pairs = align(text[start : start + width].tolist(), self.words.tolist())
             pairs = _densest(pairs, longest)
             if len(pairs) >= self._needed and {at for _, at in pairs} >= set(self.required):
                 coverage, merit = len(pairs) / len(self.words), 2 * len(pairs) - len(self.words)
