@@ -23,7 +23,11 @@ LINES = r"split(coalesce(text, ''), '\n')"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_length: int = MIN_LENGTH, min_docs: int = MIN_DOCS, batches: int = BATCHES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    min_docs: int = MIN_DOCS,
+    batches: int = BATCHES,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Rewrite ``text`` without its repeated lines; add ``n_lines`` (before) and ``n_dropped``.
 
@@ -34,7 +38,7 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and comes out empty. Rows that share an id count as one
     document, and so do all without one, which rank lowest. Every row and column is kept, except
-    that columns of the added names are replaced.
+    that those named like the counts are replaced, unless ``with_counts`` is turned off.
     """
     spark = docs.sparkSession
     cuts = docs.approxQuantile("doc_id", [part / batches for part in range(1, batches + 1)], 0.01)
@@ -47,7 +51,7 @@ def drop_repeated_lines(
         for number in range(len(cuts) + 1):
             index.add(lines.where(f"batch = {number}").drop("batch"))
         dropped = Scratch(spark).store(lines_to_drop(index, min_docs, scratch))
-    return without_lines(docs, dropped)
+    return without_lines(docs, dropped, with_counts)
 
 
 def hash_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -69,7 +73,7 @@ def lines_to_drop(index: LineIndex, min_docs: int, scratch: Scratch) -> DataFram
     return dropped.groupBy("doc_id", "text_hash").agg(*named(lines="collect_set(line)"))
 
 
-def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def without_lines(docs: DataFrame, dropped: DataFrame, with_counts: bool = True) -> DataFrame:
     """Apply ``lines_to_drop`` to any documents that went into the index."""
     lost, lines = unused_name(docs, "lost"), unused_name(docs, "lines")
     same_text = F.expr(f"doc_id <=> {lost}.doc_id AND xxhash64(text) = {lost}.text_hash")
@@ -77,9 +81,8 @@ def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     joined = docs.join(losses, same_text, "left").withColumn(lines, F.expr(LINES))
     numbers = f"coalesce({lost}.lines, array())"
     kept = f"transform(array_except(sequence(0, size({lines}) - 1), {numbers}), n -> {lines}[n])"
-    rewritten = {
-        "text": F.array_join(F.expr(kept), "\n"),
-        "n_lines": F.expr(f"bigint(size({lines}))"),
-        "n_dropped": F.expr(f"bigint(size({numbers}))"),
-    }
+    rewritten = {"text": F.array_join(F.expr(kept), "\n")}
+    if with_counts:
+        rewritten["n_lines"] = F.expr(f"bigint(size({lines}))")
+        rewritten["n_dropped"] = F.expr(f"bigint(size({numbers}))")
     return joined.withColumns(rewritten).drop(lost, lines)
