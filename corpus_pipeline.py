@@ -32,8 +32,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Every document stays. One that loses all its lines comes out empty, as does a null text.
     """
-    cleaned = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(*map(quoted_name, docs.columns))
+    cleaned = drop_repeated_lines(docs, with_counts=False)
+    recounted = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    return recounted.select(*map(quoted_name, docs.columns))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
