@@ -60,6 +60,14 @@ class Spans:
         data = np.frombuffer(b" ".join([*texts, b" " * 8]), np.uint8)
         return cls(data, starts, np.arange(len(texts)), starts, lengths)
 
+    @classmethod
+    def of_strings(cls, strings: pa.BinaryArray) -> Spans:
+        """Each string of a whole Arrow array as one span."""
+        _, offsets, content = strings.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(strings) + 1)
+        data = np.frombuffer(content.to_pybytes() + b" " * 8, np.uint8)
+        return cls(data, bounds[:-1], np.arange(len(strings)), bounds[:-1], np.diff(bounds))
+
     @classmethod
     def of_words(cls, texts: Sequence[bytes], word_bytes: bytes) -> Spans:
         """The longest runs of ``word_bytes``, in order."""
