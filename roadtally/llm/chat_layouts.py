@@ -118,7 +118,7 @@ def as_records(rows: DataFrame, position: str | None = None) -> DataFrame:
 
     A record is ``conv_id``, its ``position`` in the conversation, and the other columns as JSON.
     """
-    fields = (F.col(quoted_name(name)) for name in rows.columns if name not in ("conv_id", position))
+    fields = (quoted_name(name) for name in rows.columns if name not in ("conv_id", position))
     place = F.col(position) if position else F.lit(0)
     return rows.select(
         "conv_id", *named(position=place.cast("bigint"), record=F.to_json(F.struct(*fields)))
@@ -150,11 +150,11 @@ def field_paths(record: Column) -> Column:
 def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Per ``fingerprint``: its ``paths``, how many ``records`` have it, and its ``layout``.
 
-    The layout is null where none fits, as for records that are null or no JSON and so have no paths.
+    The layout is null where none fits. A record that is null or no JSON has no paths.
     """
-    counted = _fingerprinted(records).groupBy("fingerprint", "paths").agg(*named(records="count(*)"))
+    shapes = _fingerprinted(records).groupBy("fingerprint", "paths")
     fitting = (F.when(layout.fits(F.col("paths")), layout.name) for layout in layouts)
-    return counted.withColumn("layout", F.coalesce(*fitting))
+    return shapes.agg(*named(records="count(*)")).withColumn("layout", F.coalesce(*fitting))
 
 
 def canonical_turns(

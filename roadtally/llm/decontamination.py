@@ -33,7 +33,7 @@ def find_contamination(
     shard_bytes: int = SHARD_BYTES,
     column: str = "contamination",
 ) -> DataFrame:
-    """Add to each row of ``docs`` a struct of what ``benchmark`` (``item_id``, ``text``) hits in it.
+    """Add to each document a struct of what ``benchmark`` (``item_id``, ``text``) hits in it.
 
     Words are runs of anything but ASCII signs, blanks and controls, with A-Z lower-cased. A word is
     hit if it lies in ``window`` consecutive words of an item, or in the whole of a shorter item.

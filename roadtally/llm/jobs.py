@@ -1,8 +1,8 @@
 """The operators, with production settings, on a folder of Parquet tables.
 
-The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
-``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``). Where an
-operator's output is as large as the corpus, the job reports counts and digests of it.
+The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``,
+``toxic``), ``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``).
+Where an operator's output is as large as the corpus, the job reports counts and digests of it.
 """
 
 from __future__ import annotations

@@ -37,9 +37,9 @@ class Run:
 class LineIndex:
     """Knows each line's owner: of the first batch that held it, the document with the largest id.
 
-    ``buckets`` is fixed by the first batch and defaults to the session's shuffle partitions. A batch
-    counts once its small manifest is written, so one that fails halfway can be added again. The
-    folder takes one writer at a time; the files of merged runs stay in it.
+    ``buckets`` is fixed by the first batch and defaults to the session's shuffle partitions. A
+    batch counts once its small manifest is written, so one that fails halfway can be added again.
+    The folder takes one writer at a time; the files of merged runs stay in it.
     """
 
     def __init__(self, folder: Location, buckets: int | None = None, fanout: int = 3) -> None:

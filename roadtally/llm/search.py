@@ -1,7 +1,7 @@
 """Exact top-k search by integer inner product, over sparse or quantized dense vectors.
 
-Candidates are hashed into shards and queries into blocks, both of bounded size. A task runs MaxScore
-for one block on one shard, and only each query's ``k`` best per shard are shuffled and merged.
+Candidates are hashed into shards and queries into blocks, both of bounded size. A task runs
+MaxScore for one block on one shard, and only each query's ``k`` best per shard are merged.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def top_k(
 
 
 def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-    """The usable vectors, each in one of its ``own`` parts and beside every part of the other side."""
+    """The usable vectors, each in one of its ``own`` parts and beside all ``other`` parts."""
     squares = "reduce(map_values(terms), 0D, (sum, weight) -> sum + pow(weight, 2))"
     vector = "max(struct(map_keys(terms) AS terms, map_values(terms) AS weights))"
     usable = rows.selectExpr(
