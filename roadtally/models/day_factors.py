@@ -6,85 +6,45 @@ fitted in turn, which is iterative proportional fitting on the days that were ob
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadtally.columns import SITE
 from roadtally.functions.expressions import named
 from roadtally.operators.joins import join_nulls_equal
-from roadtally.sources.folders import materialize
+from roadtally.sources.folders import Scratch
 
 ITERATIONS = 20
-# A district of up to this many site-days, some tens of megabytes, is fitted within one task.
-TASK_SITE_DAYS = 1_000_000
-# Up to this many factors of larger districts are broadcast. More are joined by shuffle.
-BROADCAST_FACTORS = 1_000_000
+# A district's factors meet its sites in this many groups, so that no district is one join key.
+SALTS = 256
 
 
-def day_adjusted_averages(
-    kept_days: DataFrame,
-    iterations: int = ITERATIONS,
-    task_limit: int = TASK_SITE_DAYS,
-    broadcast_limit: int = BROADCAST_FACTORS,
-) -> DataFrame:
+def day_adjusted_averages(kept_days: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Each site's level times its district's mean factor.
 
-    Districts are independent and are measured first. Small ones are fitted side by side, each in
-    a task. Those beyond ``task_limit`` are fitted across the cluster, with the same result.
+    A site is one row that holds its days, so its level needs no shuffle. Each iteration shuffles
+    only partial sums per district and date.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    series = named(series="collect_list(struct(service_date, count_day))", days="count(*)")
-    sites = materialize(kept_days.groupBy(*SITE).agg(*series))
-    sizes = sites.groupBy("district").agg(*named(site_days="sum(days)"))
-    large = sizes.where(f"site_days > {task_limit}").select("district")
-    if large.isEmpty():
-        return _fit_in_tasks(sites, iterations)
-    in_small = join_nulls_equal(sites, large, ["district"], "anti")
-    in_large = materialize(join_nulls_equal(sites, large, ["district"], "semi"))
-    return _fit_in_tasks(in_small, iterations).unionByName(
-        _fit_across_cluster(in_large, iterations, broadcast_limit)
+    scratch = Scratch(kept_days.sparkSession)
+    per_site = named(
+        series="collect_list(struct(service_date, count_day))",
+        days="count(*)",
+        total="sum(count_day)",
+        salt=f"int(pmod(xxhash64({', '.join(SITE)}), {SALTS}))",
     )
-
-
-def _fit_in_tasks(sites: DataFrame, iterations: int) -> DataFrame:
-    def ratio(numerators: np.ndarray, denominators: np.ndarray) -> np.ndarray:
-        zeros = np.zeros_like(numerators)
-        return np.divide(numerators, denominators, out=zeros, where=denominators != 0)
-
-    def fit(district: pa.Table) -> pa.Table:
-        site = np.repeat(np.arange(len(district)), district["days"])
-        dates, counts = district["series"].combine_chunks().flatten().flatten()
-        _, date = np.unique(dates, return_inverse=True)
-        site_totals, date_totals = np.bincount(site, counts), np.bincount(date, counts)
-        factors = np.ones_like(date_totals)
-        for _ in range(iterations):
-            levels = ratio(site_totals, np.bincount(site, factors[date]))
-            factors = ratio(date_totals, np.bincount(date, levels[site]))
-        adjusted = pa.array(levels * factors.mean())
-        return district.drop_columns("series").append_column("adjusted_count", adjusted)
-
-    schema = f"{sites.drop('series').schema.toNullable().toDDL()}, adjusted_count double"
-    return sites.groupBy("district").applyInArrow(fit, schema)
-
-
-def _fit_across_cluster(sites: DataFrame, iterations: int, broadcast_limit: int) -> DataFrame:
-    """The sites stay where they are. Only partial sums per date and the factors travel."""
-    factor_count = sites.selectExpr("district", "explode(series.service_date)").distinct().count()
+    sites = scratch.store(kept_days.groupBy(*SITE).agg(*per_site))
 
     def attach(rows: DataFrame, per_district: DataFrame) -> DataFrame:
-        side = materialize(per_district)
-        side = F.broadcast(side) if factor_count <= broadcast_limit else side.hint("merge")
-        return join_nulls_equal(rows, side, ["district"])
+        salts = f"explode(sequence(0, {SALTS - 1})) AS salt"
+        salted = scratch.store(per_district).selectExpr("*", salts)
+        return join_nulls_equal(rows, salted, ["district", "salt"])
 
-    total = "reduce(series, 0D, (sum, day) -> sum + day.count_day)"
     exposure = "reduce(series, 0D, (sum, day) -> sum + factors[day.service_date])"
-    levels = sites.selectExpr("*", f"{total} / days AS level")
+    levels = sites.selectExpr("*", "total / days AS level")
     for _ in range(iterations - 1):
         refitted = attach(sites, _fit_factors(levels))
-        levels = refitted.selectExpr("*", f"{_ratio(total, exposure)} AS level")
+        levels = refitted.selectExpr("*", f"{_ratio('total', exposure)} AS level")
 
     mean_factor = "reduce(map_values(factors), 0D, (sum, factor) -> sum + factor) / size(factors)"
     means = _fit_factors(levels).selectExpr("district", f"{mean_factor} AS mean_factor")

@@ -114,13 +114,8 @@ def test_bootstrap_bounds_lie_near_the_enumerated_quantiles(spark):
         assert limits[2] <= row.upper_bound <= limits[3]
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"task_limit": 20}, {"task_limit": 0, "broadcast_limit": 0}],
-    ids=["in tasks", "some across the cluster", "all across the cluster, by shuffle"],
-)
-def test_day_factors_equal_the_plain_iteration(spark, limits):
-    rng, iterations = random.Random(1), 3
+def test_day_factors_equal_the_plain_iteration(spark):
+    rng, iterations = random.Random(1), 20
     districts = {None: range(8), 1: range(8, 10), 2: range(10, 12)}
     rows, expected = [], {}
     for district, stations in districts.items():
@@ -138,10 +133,18 @@ def test_day_factors_equal_the_plain_iteration(spark, limits):
             | {"station": stations[site]}
             for site, n in zip(*seen.nonzero())
         ]
-    fitted = day_adjusted_averages(kept_days_frame(spark, rows), iterations, **limits)
+    fitted = day_adjusted_averages(kept_days_frame(spark, rows))
     assert dict(values(fitted, "station", "adjusted_count")) == pytest.approx(expected)
 
 
+def test_a_district_is_never_the_whole_key_of_a_shuffled_join(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    day_adjusted_averages(kept_days_frame(session, [kept_day(OCTOBER_1, 5)]), 2).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and all("salt" in join for join in joins)
+
+
 def test_clusters_follow_the_shape_and_not_the_volume(spark):
     def peaked_at(hour, volume, station):
         flows = [volume * (9 if slot // 12 == hour else 1) for slot in range(288)]
