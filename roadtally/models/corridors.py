@@ -7,24 +7,31 @@ nothing, so it takes up whatever discrepancy it can explain.
 
 At the optimum each segment has a ``price`` (its Lagrange multiplier), and every count follows
 from the prices around it. A price depends only on its two neighbours, so a road of any length can
-be solved in blocks: each is solved exactly with the prices at its ends held, and the cuts are then
-moved by half a block, until nothing changes any more. A road within one block takes one pass.
+be solved in blocks. Each block is solved exactly with the prices at its ends held, and reports how
+its end flows answer to them. That leaves one small system per road for the prices between blocks.
+A road within one block takes one pass, and a longer one two unless counts come to rest at zero.
 """
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadtally.columns import MAINLINE, OFF_RAMP, ON_RAMP, ROAD
 from roadtally.functions.expressions import named
-from roadtally.models.segment_prices import UNCOUNTED_VARIANCE, solve_block
+from roadtally.models.segment_prices import (
+    RESPONSE,
+    UNCOUNTED_VARIANCE,
+    move_boundaries,
+    solve_block,
+)
 from roadtally.reports.network import with_passed
-from roadtally.sources.folders import materialize
+from roadtally.sources.folders import Scratch
+from roadtally.workers import ship_package
 
 BLOCK_SEGMENTS = 10_000
-MAX_PASSES = 200
-SETTLED_VEHICLES = 1e-3
 
 
 def balance_counts(stations: DataFrame, block_segments: int = BLOCK_SEGMENTS) -> DataFrame:
@@ -65,16 +72,26 @@ def _segments(numbered: DataFrame) -> DataFrame:
     for name, kind in (("mainline", MAINLINE), ("on", ON_RAMP), ("off", OFF_RAMP)):
         sums[f"{name}_count"] = f"sum(if(lane_type = '{kind}', greatest(count, 0), 0))"
         sums[f"{name}_uncounted"] = f"count_if(lane_type = '{kind}' AND count IS NULL)"
-    unsolved = named(price_before="0D", price="0D", flow="0D", moved="0D", is_closed="false")
-    return numbered.where("segment > 0").groupBy(*ROAD, "segment").agg(*named(**sums), *unsolved)
+    return numbered.where("segment > 0").groupBy(*ROAD, "segment").agg(*named(**sums))
 
 
 def _solve(segments: DataFrame, block_segments: int) -> DataFrame:
-    schema = segments.schema
-    for done in range(MAX_PASSES):
-        block = F.expr(f"(segment - 1 + {done % 2 * (block_segments // 2)}) div {block_segments}")
-        segments = materialize(segments.groupBy(*ROAD, block).applyInPandas(solve_block, schema))
-        unsettled = f"max(segment) > {block_segments} AND max(moved) > {SETTLED_VEHICLES}"
-        if not segments.selectExpr(unsettled).first()[0]:
-            return segments
-    raise RuntimeError(f"counts did not settle in {MAX_PASSES} passes; raise block_segments")
+    """Add each segment's ``price``, its mainline ``flow`` and whether another station closes it."""
+    ship_package(segments.sparkSession)
+    scratch, block = Scratch(segments.sparkSession), [*ROAD, "block"]
+    held = ("start_price", "end_price", "last_price")
+    unknown = (f"0D AS {name}" for name in ("price", "flow", *held, *RESPONSE))
+    unsolved = segments.selectExpr("*", f"(segment - 1) div {block_segments} AS block", *unknown)
+    finished, schema = [], unsolved.schema.toNullable()
+    for passes in itertools.count():
+        solved = scratch.store(unsolved.groupBy(*block).applyInPandas(solve_block, schema))
+        ends = solved.where("inflow IS NOT NULL").selectExpr(
+            *block, *held, *RESPONSE, f"{passes} AS passes", "segment AS last", "false AS settled"
+        )
+        moved = scratch.store(ends.groupBy(*ROAD).applyInPandas(move_boundaries, ends.schema))
+        priced = solved.drop(*held).join(moved.select(*block, *held, "last", "settled"), block)
+        results = (*ROAD, "segment", "price", "flow", "segment < last AS is_closed")
+        finished.append(priced.where("settled").selectExpr(*results))
+        if moved.where("NOT settled").isEmpty():
+            return reduce(DataFrame.union, finished)
+        unsolved = priced.where("NOT settled").drop("last", "settled")

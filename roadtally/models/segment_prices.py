@@ -1,22 +1,21 @@
-"""The step of corridor balancing that runs in a task: the prices of one block of segments."""
+"""The steps of corridor balancing that run in tasks: the prices within blocks, and between them."""
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-
-# Tasks receive this module's functions with their work, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # An uncounted ramp is treated as a count of zero that deserves almost no trust.
 UNCOUNTED_VARIANCE = 1e12
 TOLERANCE = 1e-10
+BOUNDARY_TOLERANCE = 1e-8
 FULL_STEPS = 30
 MAX_STEPS = 2000
 
+# What a solved block reports in its last row: the vehicles that enter and leave it, how many more
+# pass through per unit of price difference, and how many its ramps take per unit of either price.
+RESPONSE = ("inflow", "outflow", "through", "start_leak", "end_leak")
+
 
 def solve_block(block: pd.DataFrame) -> pd.DataFrame:
     """Balance the segments that end within the block; the prices at its two ends are held.
@@ -27,35 +26,34 @@ def solve_block(block: pd.DataFrame) -> pd.DataFrame:
     block = block.sort_values("segment", ignore_index=True)
     mainline = block["mainline_count"].to_numpy()
     variance = np.maximum(mainline, 1)
-    inner = block.iloc[:-1]
-    on, off = inner["on_count"].to_numpy(), inner["off_count"].to_numpy()
-    uncounted = UNCOUNTED_VARIANCE * inner[["on_uncounted", "off_uncounted"]].to_numpy().T
+    on, off = block["on_count"].to_numpy(), block["off_count"].to_numpy()
+    uncounted = UNCOUNTED_VARIANCE * block[["on_uncounted", "off_uncounted"]].to_numpy().T
     ramp_counts = np.array([on, off, 0 * on, 0 * off])
     ramp_variances = np.array([on, off, *uncounted])
     direction = np.array([[1], [-1], [1], [-1]])
 
     def unclamped(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ramps = ramp_counts + ramp_variances * direction * prices[1:-1]
+        ramps = ramp_counts + ramp_variances * direction * prices[1:]
         return mainline + variance * np.diff(prices), ramps
 
-    def surplus(prices: np.ndarray) -> np.ndarray:
+    def leaving(prices: np.ndarray) -> np.ndarray:
         flows, ramps = unclamped(prices)
-        return (direction * ramps.clip(0)).sum(axis=0) - np.diff(flows.clip(0))
+        return flows.clip(0) + (direction * ramps.clip(0)).sum(axis=0)
 
-    prices = np.array([block["price_before"][0], *block["price"]])
-    allowed = TOLERANCE * max(variance.max(), ramp_counts.max(initial=0))
+    def surplus(prices: np.ndarray) -> np.ndarray:
+        return leaving(prices)[:-1] - unclamped(prices)[0][1:].clip(0)
+
+    prices = np.array([block["start_price"][0], *block["price"][:-1], block["end_price"][0]])
+    allowed = TOLERANCE * max(variance.max(), ramp_counts.max())
     for taken in range(MAX_STEPS):
         flows, ramps = unclamped(prices)
-        if np.abs(surplus(prices)).max(initial=0) <= allowed:
-            return block.assign(
-                price_before=prices[:-1],
-                price=prices[1:],
-                moved=np.abs(flows.clip(0) - block["flow"]),
-                flow=flows.clip(0),
-                is_closed=block["is_closed"] | (block.index < len(inner)),
-            )
         coupling = variance * np.where(flows >= 0, 1, 1e-9)
-        diagonal = coupling[:-1] + coupling[1:] + (ramp_variances * (ramps >= 0)).sum(axis=0)
+        leaks = (ramp_variances * (ramps >= 0)).sum(axis=0)
+        if np.abs(surplus(prices)).max(initial=0) <= allowed:
+            response = max(flows[0], 0), leaving(prices)[-1], *_seen_from_ends(coupling, leaks)
+            in_last_row = pd.DataFrame([response], block.index[-1:], RESPONSE)
+            return block.assign(price=prices[1:], flow=flows.clip(0), **in_last_row)
+        diagonal = coupling[:-1] + coupling[1:] + leaks[:-1]
         step = np.pad(_solve_tridiagonal(diagonal, -coupling[1:-1], -surplus(prices)), 1)
         short, long = 0.0, 1.0
         while taken >= FULL_STEPS and long - short > 1e-15:
@@ -66,6 +64,37 @@ def solve_block(block: pd.DataFrame) -> pd.DataFrame:
     raise RuntimeError(f"segments from {block['segment'][0]} on could not be balanced")
 
 
+def move_boundaries(ends: pd.DataFrame) -> pd.DataFrame:
+    """Take one Newton step for the prices between a road's blocks, or find that they are settled.
+
+    As within a block, later steps that overshoot are shortened: halfway back to ``last_price``.
+    """
+    ends = ends.sort_values("block", ignore_index=True).assign(last=ends["last"].max())
+    inflow, outflow, through, start_leak, end_leak = ends[list(RESPONSE)].to_numpy().T
+    prices, last_prices = ends["end_price"].to_numpy(), ends["last_price"].to_numpy()
+    surplus = outflow[:-1] - inflow[1:]
+    if np.abs(surplus).max(initial=0) <= BOUNDARY_TOLERANCE * max(inflow.max(), 1e4):
+        return ends.assign(settled=True)
+    if ends["passes"][0] >= FULL_STEPS and surplus @ (prices - last_prices)[:-1] > 0:
+        prices = (prices + last_prices) / 2
+    else:
+        diagonal = (through + end_leak)[:-1] + (through + start_leak)[1:]
+        step = np.append(_solve_tridiagonal(diagonal, -through[1:-1], -surplus), 0)
+        prices, last_prices = prices + step, prices
+    starts = np.append(0, prices[:-1])
+    return ends.assign(start_price=starts, end_price=prices, last_price=last_prices)
+
+
+def _seen_from_ends(coupling: np.ndarray, leaks: np.ndarray) -> tuple[float, float, float]:
+    """Eliminate a block's inner prices one by one, as one would the nodes of a resistor ladder."""
+    through, start_leak, end_leak = coupling[0], 0.0, leaks[0]
+    for link, leak in zip(coupling[1:].tolist(), leaks[1:].tolist()):
+        total = through + link + end_leak
+        start_leak += through * end_leak / total
+        through, end_leak = through * link / total, link * end_leak / total + leak
+    return through, start_leak, end_leak
+
+
 def _solve_tridiagonal(diagonal: np.ndarray, beside: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a symmetric, diagonally dominant system by the Thomas algorithm."""
     pivots, links, values = diagonal.tolist(), beside.tolist(), target.tolist()

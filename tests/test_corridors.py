@@ -52,6 +52,21 @@ def test_balanced_counts_change_as_little_as_possible(spark, block_segments):
     assert found == pytest.approx(least_change(stations), abs=0.01)
 
 
+def test_a_ramp_free_road_of_twenty_blocks_gets_its_harmonic_mean(spark):
+    counts = np.linspace(20_000, 90_000, 200)
+    found = balanced(road(spark, *(("ML", count) for count in counts)), block_segments=10)
+    assert found == pytest.approx([len(counts) / (1 / counts).sum()] * len(counts), abs=1e-3)
+
+
+def test_blocks_change_nothing_where_ramps_are_uncounted(spark):
+    rng, stations = random.Random(3), []
+    for _ in range(30):
+        ramp = (rng.choice(("OR", "FR")), rng.choice((None, 50.0, 300.0)))
+        stations += [("ML", rng.uniform(500, 1500)), ramp]
+    whole = balanced(road(spark, *stations))
+    assert balanced(road(spark, *stations), block_segments=7) == pytest.approx(whole, abs=1e-3)
+
+
 @pytest.mark.parametrize(
     ("stations", "expected"),
     [
