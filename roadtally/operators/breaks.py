@@ -32,11 +32,24 @@ def find_breaks(
     entries = [*(_entry(arrays, position) for position in range(last + 1)), "next_entry"]
     unbroken = " AND ".join([f"next_position = {last + 1}", *map(linked, entries, entries[1:])])
     broken = _with_next_entry(packed, keys, day).where(f"({unbroken}) IS NOT TRUE")
+    pairs = _pairs(broken, keys, day)
+    return pairs.where(f"distance > 1 OR (distance = 1 AND NOT {linked('before', 'after')})")
+
+
+def successive_slots(packed: DataFrame, keys: Sequence[str], day: ServiceDay) -> DataFrame:
+    """The columns of ``find_breaks`` for every filled slot. After a key's last, they are null."""
+    return _pairs(_with_next_entry(packed, keys, day), keys, day)
 
-    later = f"filter(sequence(0, {last}), n -> n > position AND {arrays[0]}[n] IS NOT NULL)"
-    pairs = (
-        filled_positions(broken)
-        .selectExpr("*", f"get({later}, 0) AS following")
+
+def _pairs(hours: DataFrame, keys: Sequence[str], day: ServiceDay) -> DataFrame:
+    arrays = slot_arrays(hours)
+    later = (
+        f"WHEN position < {n} AND {arrays[0]}[{n}] IS NOT NULL THEN {n}"
+        for n in range(day.slots_per_hour)
+    )
+    return (
+        filled_positions(hours)
+        .selectExpr("*", f"CASE {' '.join(later)} END AS following")
         .selectExpr(
             *keys,
             "service_date",
@@ -46,7 +59,6 @@ def find_breaks(
             "coalesce(following, next_position) - position AS distance",
         )
     )
-    return pairs.where(f"distance > 1 OR (distance = 1 AND NOT {linked('before', 'after')})")
 
 
 def _with_next_entry(packed: DataFrame, keys: Sequence[str], day: ServiceDay) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,11 @@ def exclude_holidays(rows: DataFrame, holidays: DataFrame, study: Study) -> Data
     return rows.join(holiday_dates(holidays, study), same_date, "left_anti")
 
 
-def in_study_window(study: Study) -> Column:
-    """The record's service date lies in the study. Stated on ``timestamp``, which costs least."""
+def in_study_window(study: Study, margin: timedelta = timedelta()) -> Column:
+    """The record lies in the study or its margin. Stated on ``timestamp``, which costs least."""
     return F.expr(
-        f"timestamp >= TIMESTAMP_NTZ '{study.opens_at}' "
-        f"AND timestamp < TIMESTAMP_NTZ '{study.closes_at}'"
+        f"timestamp >= TIMESTAMP_NTZ '{study.opens_at - margin}' "
+        f"AND timestamp < TIMESTAMP_NTZ '{study.closes_at + margin}'"
     )
 
 

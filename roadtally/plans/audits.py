@@ -88,7 +88,7 @@ def clock_fault_audit(
 def site_level_shifts(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
-    """Find the date on which each site's weekday count most clearly stepped up or down."""
+    """Find where each site's weekday count most clearly stepped, and whether the step is real."""
     return shifts.find_level_shifts(open_inputs(spark, data_dir, study).kept_days())
 
 

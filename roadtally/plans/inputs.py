@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,10 @@ class StudyInputs:
         tables = map(self.archive.readings, deliveries or [STATION_READINGS])
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
+    def readings_near_study(self, *deliveries: str) -> DataFrame:
+        """At least the raw records within a day of the study, and no more than have to be read."""
+        return self.readings(*deliveries)
+
     def holidays(self) -> DataFrame:
         return self.archive.holidays()
 
@@ -36,9 +42,10 @@ class StudyInputs:
         """Usable records on any date."""
         return usable_records(self.readings(), self.study.day)
 
-    def study_records(self) -> DataFrame:
+    def study_records(self, tolerate: Collection[str] = ()) -> DataFrame:
         """Usable records on study dates."""
-        return site_days.study_records(self.readings(), self.holidays(), self.study)
+        readings = self.readings_near_study()
+        return site_days.study_records(readings, self.holidays(), self.study, tolerate)
 
     def all_days(self) -> DataFrame:
         """Site-days on any date, complete or not."""
@@ -73,6 +80,11 @@ class WarehouseInputs(StudyInputs):
         """The rows of bronze that pass the record filter, whichever delivery brought them."""
         return self._warehouse.bronze.read().where(self._silver.record_filter)
 
+    def readings_near_study(self, *deliveries: str) -> DataFrame:
+        margin = timedelta(days=1)
+        dates = (self.study.opens_at - margin).date(), (self.study.closes_at + margin).date()
+        return self._warehouse.bronze.read(dates=dates).where(self._silver.record_filter)
+
     def holidays(self) -> DataFrame:
         return self._warehouse.holidays.read()
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import datasets
-from roadtally.functions.validity import is_usable
 from roadtally.operators.averages import site_averages
-from roadtally.operators.calendar import days_in_study
+from roadtally.operators.calendar import days_in_study, in_study_window
+from roadtally.operators.records import usable_records
 from roadtally.operators.site_days import study_records
 from roadtally.operators.versions import complete_days_without_repeats
 from roadtally.plans.inputs import open_inputs, store
-from roadtally.quality.gaps import complete_days_with_fills
+from roadtally.quality.gaps import LONGEST_FILL, complete_days_with_fills
 from roadtally.reports import composition, factors, network, spread, time_of_day, variants
+from roadtally.reports.congestion import find_congestion_events
 from roadtally.sources.archive import LATE_READINGS, NOVEMBER_READINGS, STATION_READINGS
 from roadtally.study import AUTUMN_2025, Study
 
@@ -48,7 +51,7 @@ def gold_without_repeats(
 ) -> DataFrame:
     """Give the averages with each reading counted once, in its latest usable version."""
     inputs = open_inputs(spark, data_dir, study)
-    readings = inputs.readings(STATION_READINGS, LATE_READINGS)
+    readings = inputs.readings_near_study(STATION_READINGS, LATE_READINGS)
     records = study_records(readings, inputs.holidays(), study)
     return site_averages(complete_days_without_repeats(records, study.day), study.day)
 
@@ -58,7 +61,9 @@ def gold_with_filled_gaps(
 ) -> DataFrame:
     """Give the averages with the days included that filling their short gaps makes complete."""
     inputs = open_inputs(spark, data_dir, study)
-    filled_days = complete_days_with_fills(inputs.usable_records(), study.day)
+    reach = timedelta(minutes=(LONGEST_FILL + 1) * study.day.slot_minutes)
+    readings = inputs.readings_near_study().where(in_study_window(study, reach))
+    filled_days = complete_days_with_fills(usable_records(readings, study.day), study.day)
     kept_days = days_in_study(filled_days, inputs.holidays(), study)
     return variants.averages_with_fills(kept_days, study.day)
 
@@ -179,13 +184,10 @@ def lane_distribution(
 def weekday_truck_counts(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
 ) -> DataFrame:
-    """Estimate each site's average weekday trucks from the truck shares of November's files.
-
-    The shares are taken over all days of those files, since they may hold no weekday yet.
-    """
+    """Estimate each site's average weekday trucks from the truck shares of November's files."""
     inputs = open_inputs(spark, data_dir, study)
-    classified = inputs.readings(NOVEMBER_READINGS).where(is_usable())
-    return composition.with_truck_counts(inputs.averages(), classified)
+    records = usable_records(inputs.readings(NOVEMBER_READINGS), study.day)
+    return composition.with_truck_counts(inputs.averages(), records, inputs.holidays(), study)
 
 
 def gold_with_inventory(
@@ -217,3 +219,11 @@ def mainline_flow_balance(
     inventory = inputs.archive.inventory()
     stations = network.stations_along_roads(inputs.kept_days(), inventory, study.last_date)
     return network.compare_with_upstream(stations)
+
+
+def congestion_events(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Trace each jam across neighbouring mainline stations and through time, on all dates."""
+    inputs = open_inputs(spark, data_dir, study)
+    return find_congestion_events(inputs.readings(), inputs.archive.inventory(), study.last_date)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from roadtally.columns import SITE, SITE_DAY
 from roadtally.functions.clock import NO_OFFSET, in_seconds, slot_time
 from roadtally.functions.expressions import named
-from roadtally.operators.breaks import find_breaks
-from roadtally.operators.records import with_slots
+from roadtally.operators.breaks import find_breaks, successive_slots
 from roadtally.operators.site_days import is_complete
 from roadtally.operators.slots import pack_hours
 from roadtally.operators.tally import Tally
@@ -55,7 +54,7 @@ def interpolate_gaps(
         slot_time(day, "slot + step").alias("timestamp"),
         *SITE,
         *named(
-            filled_flow="before.flow + (after.flow - before.flow) * step / distance",
+            filled_flow=_straight_line("before.flow", "after.flow"),
             gap_slots="int(distance - 1)",
         ),
     )
@@ -66,20 +65,34 @@ def complete_days_with_fills(records: DataFrame, day: ServiceDay = STANDARD_DAY)
 
     A filled slot adds its estimated flow but no samples, so a repaired day weighs a little less.
     A day that is complete as delivered stays as it is, even if a stray stands in for a slot.
+    The records are read once: each measured slot brings the fills that follow it.
     """
-    tally = Tally(SITE_DAY, day.spans)
-    measured = tally.of(records).selectExpr("*", f"{is_complete(day)} AS was_complete")
-    fills = with_slots(interpolate_gaps(records, day), day)
-    filled = tally.of(fills.selectExpr("*", "filled_flow AS total_flow", "0L AS samples"))
-    is_fill = "was_complete IS NULL"
+    keys = (*SITE, "slot_offset")
+    sums = {"total": "sum(total_flow)", "copies": "count(*)", "samples": "sum(samples)"}
+    slots = successive_slots(pack_hours(records, keys, day, **sums), keys, day)
+    fills = f"if(slot_offset = {NO_OFFSET} AND distance <= {LONGEST_FILL + 1}, distance - 1, 0)"
+    filled_flow = _straight_line("before.total / before.copies", "after.total / after.copies")
+    counted = slots.selectExpr("*", f"explode(sequence(0, int({fills}))) AS step").selectExpr(
+        *keys,
+        "step > 0 AS is_fill",
+        f"date_add(service_date, int((slot + step) div {day.slots_per_day})) AS service_date",
+        f"(slot + step) % {day.slots_per_day} AS slot",
+        f"if(step > 0, {filled_flow}, before.total) AS total_flow",
+        "if(step > 0, 0, before.samples) AS samples",
+    )
+    tallies = Tally((*SITE_DAY, "is_fill"), day.spans).of(counted)
+    was_complete = f"NOT is_fill AND {is_complete(day)}"
 
     def total(value: str) -> str:
-        return f"if(bool_or(was_complete), sum({value}) FILTER (WHERE was_complete), sum({value}))"
+        return f"coalesce(sum({value}) FILTER (WHERE {was_complete}), sum({value}))"
 
     measures = (name for span in day.spans for name in (span.count, span.samples, span.periods))
     totals = named(
         **{name: total(name) for name in measures},
-        filled_slots=total(f"if({is_fill}, periods_day, 0)"),
+        filled_slots=total("if(is_fill, periods_day, 0)"),
     )
-    both = measured.unionByName(filled, allowMissingColumns=True)
-    return both.groupBy(*SITE_DAY).agg(*totals).where(is_complete(day))
+    return tallies.groupBy(*SITE_DAY).agg(*totals).where(is_complete(day))
+
+
+def _straight_line(start: str, end: str) -> str:
+    return f"{start} + ({end} - {start}) * step / distance"

@@ -1,50 +1,82 @@
-"""Sites whose count steps up or down for good, as after a lost loop or a recalibration."""
+"""Sites whose count steps up or down for good, as after a lost loop or a recalibration.
+
+Counts are compared as logarithms in whole thousandths, so that a step is a ratio, and medians are
+exact and have few distinct values however many sites a district has.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from roadtally.columns import SITE
-from roadtally.functions.expressions import over
-from roadtally.operators.sequences import BEFORE_HERE
+from roadtally.functions.expressions import named, over
+from roadtally.functions.robust import log_count
+from roadtally.operators.joins import join_nulls_equal
+from roadtally.sources.folders import Scratch, materialize
 
 FEWEST_DAYS = 3
+FEWEST_SITES = 3
+# A real step is at least about a tenth of the count, and this many times its own uncertainty.
+SMALLEST_STEP = 100
+CLEARNESS = 8
 
 
 def find_level_shifts(kept_days: DataFrame, fewest_days: int = FEWEST_DAYS) -> DataFrame:
-    """For each site, the date from which a second level fits its daily counts best.
+    """For each site, the date from which a second level fits best, and whether that step is real.
 
-    This is the least-squares change point with ``fewest_days`` on either side; the earliest wins a
-    tie. ``explained_share`` is the part of the day-to-day variance that the step accounts for.
-    Near 1, the site's average mixes two levels and describes neither.
+    What a date does to the whole district is taken out first. Each level is then the median of at
+    least ``fewest_days``, which one faulty day cannot move, and the best date is the earliest that
+    leaves the least absolute deviation. Where ``is_real``, the site's average mixes two levels.
     """
-    site, earlier = over(SITE), over(SITE, "service_date", BEFORE_HERE)
-    running = kept_days.selectExpr(
-        *SITE,
-        "service_date AS shift_date",
-        f"count(*) {earlier} AS days_before",
-        f"sum(count_day) {earlier} AS total_before",
-        f"count(*) {site} AS days",
-        f"sum(count_day) {site} AS total",
-        f"sum(count_day * count_day) {site} AS squares",
-    )
-    splits = running.selectExpr("*", "days - days_before AS days_after").where(
-        f"least(days_before, days_after) >= {fewest_days}"
+    days = named(days="sort_array(collect_list(struct(service_date, level)))")
+    sites = _without_date_effects(kept_days).groupBy(*SITE).agg(*days)
+    cuts = f"explode(sequence({fewest_days}, size(days) - {fewest_days})) AS cut"
+    splits = (
+        sites.where(f"size(days) >= {2 * fewest_days}")
+        .selectExpr("*", cuts)
+        .selectExpr(
+            *SITE,
+            "days[cut].service_date AS shift_date",
+            "sort_array(slice(days.level, 1, cut)) AS before",
+            "sort_array(slice(days.level, cut + 1, size(days))) AS after",
+        )
+        .selectExpr("*", f"{_median('before')} AS old", f"{_median('after')} AS new")
+        .selectExpr("*", f"sort_array({_off('before', 'old')} || {_off('after', 'new')}) AS errors")
+        .selectExpr("*", "reduce(errors, 0D, (sum, error) -> sum + error) AS misfit")
     )
-    # Both sums of squares are scaled by the number of days, which keeps whole counts exact.
-    explained = "pow(days * total_before - days_before * total, 2) / (days_before * days_after)"
-    overall = "days * squares - total * total"
-    rank = f"row_number() {over(SITE, f'{explained} DESC, shift_date')} AS rank"
+    rank = f"row_number() {over(SITE, 'misfit, shift_date')} AS rank"
+    uncertainty = f"{_median('errors')} * sqrt(1 / size(before) + 1 / size(after))"
     return (
         splits.selectExpr("*", rank)
         .where("rank = 1")
         .selectExpr(
             *SITE,
             "shift_date",
-            "days_before",
-            "days_after",
-            "total_before / days_before AS mean_before",
-            "(total - total_before) / days_after AS mean_after",
-            f"try_divide({explained}, {overall}) AS explained_share",
+            "bigint(size(before)) AS days_before",
+            "bigint(size(after)) AS days_after",
+            "expm1(old / 1000) AS level_before",
+            "expm1(new / 1000) AS level_after",
+            f"abs(new - old) >= greatest({SMALLEST_STEP}, {CLEARNESS} * {uncertainty}) AS is_real",
         )
     )
+
+
+def _without_date_effects(kept_days: DataFrame) -> DataFrame:
+    """A date's effect is how far the median site of the district lies from its own median."""
+    levels = kept_days.selectExpr(
+        *SITE, "service_date", f"rint(1000 * {log_count('count_day')}) AS level"
+    )
+    levels = materialize(levels.selectExpr("*", f"median(level) {over(SITE)} AS usual"))
+    keys = ("district", "service_date")
+    effect = named(effect=f"if(count(*) >= {FEWEST_SITES}, median(level - usual), 0)")
+    effects = Scratch(kept_days.sparkSession).store(levels.groupBy(*keys).agg(*effect))
+    adjusted = join_nulls_equal(levels, effects, keys)
+    return adjusted.selectExpr(*SITE, "service_date", "level - effect AS level")
+
+
+def _median(ordered: str) -> str:
+    return f"({ordered}[(size({ordered}) - 1) div 2] + {ordered}[size({ordered}) div 2]) / 2"
+
+
+def _off(levels: str, centre: str) -> str:
+    return f"transform({levels}, level -> abs(level - {centre}))"

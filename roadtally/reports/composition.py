@@ -7,18 +7,20 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.columns import ROAD, SITE
+from roadtally.columns import ROAD, SITE, SITE_DAY
 from roadtally.functions.clock import time_period
 from roadtally.functions.expressions import named
 from roadtally.functions.weighting import whole_vehicles
+from roadtally.operators.calendar import on_study_weekday
 from roadtally.operators.joins import join_nulls_equal
 from roadtally.sources.folders import materialize
-from roadtally.study import STANDARD_DAY, ServiceDay
+from roadtally.study import AUTUMN_2025, STANDARD_DAY, ServiceDay, Study
 
 LANE_COLUMN = re.compile(r"lane_(\d+)_flow")
 
 # Where a site's truck share may come from, and what those sites have in common. The first wins.
 TRUCK_SOURCES = {"site": SITE, "road": ("district", *ROAD), "district": ("district",)}
+OTHER_DAYS = "_other_days"
 
 
 def lane_shares(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
@@ -45,20 +47,33 @@ def lane_shares(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame
     )
 
 
-def with_truck_counts(averages: DataFrame, classified: DataFrame) -> DataFrame:
-    """Each site's average daily trucks: its count times the truck share of ``classified`` records.
+def with_truck_counts(
+    averages: DataFrame, records: DataFrame, holidays: DataFrame, study: Study = AUTUMN_2025
+) -> DataFrame:
+    """Each site's average daily trucks: its count times the truck share of comparable records.
 
-    Not every detector tells trucks apart. A site that has classified no vehicle borrows the share
-    of its road in its district, or else that of the district; ``share_source`` says which.
+    Trucks thin out on weekends and holidays, so the share is taken on the study's days of the
+    week, holidays apart, in any month. Not every detector tells trucks apart: a site that has
+    classified no vehicle borrows the share of its road in its district, or else the district's.
+    Only a district without such a day falls back on the others. ``share_source`` says which.
     """
     sums = named(trucks="sum(truck_flow)", vehicles="sum(total_flow)")
-    sites = materialize(classified.where("truck_flow IS NOT NULL").groupBy(*SITE).agg(*sums))
-    counts = averages.select(*SITE, "count_day")
+    days = records.where("truck_flow IS NOT NULL").groupBy(*SITE_DAY).agg(*sums)
+    listed = holidays.select("holiday_date").distinct()
+    days = days.join(listed, F.expr("service_date = holiday_date"), "left")
+    is_usual = on_study_weekday(study) & F.isnull("holiday_date")
+    days = materialize(days.withColumn("kind", F.when(is_usual, "").otherwise(OTHER_DAYS)))
+
+    def mix(source: str, kind: str) -> str:
+        trucks, vehicles = (f"sum(if(kind = '{kind}', {n}, 0))" for n in ("trucks", "vehicles"))
+        fields = f"'{source}{kind}' AS source, {trucks} AS trucks, {vehicles} AS vehicles"
+        return f"if({vehicles} > 0, struct({fields}), NULL)"
+
+    counts, kinds = averages.select(*SITE, "count_day"), ("", OTHER_DAYS)
     for source, keys in TRUCK_SOURCES.items():
-        mix = f"struct('{source}' AS source, sum(trucks) AS trucks, sum(vehicles) AS vehicles)"
-        mixes = sites.groupBy(*keys).agg(*named(**{f"{source}_mix": mix}))
-        counts = join_nulls_equal(counts, mixes.where(f"{source}_mix.vehicles > 0"), keys, "left")
-    closest = F.coalesce(*(f"{source}_mix" for source in TRUCK_SOURCES))
+        mixes = named(**{f"{source}{kind}_mix": mix(source, kind) for kind in kinds})
+        counts = join_nulls_equal(counts, days.groupBy(*keys).agg(*mixes), keys, "left")
+    closest = F.coalesce(*(f"{source}{kind}_mix" for kind in kinds for source in TRUCK_SOURCES))
     return counts.withColumn("mix", closest).select(
         *SITE,
         "count_day",

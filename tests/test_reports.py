@@ -13,7 +13,16 @@ from roadtally.quality.shifts import find_level_shifts
 from roadtally.reports.composition import lane_shares, with_truck_counts
 from roadtally.reports.spread import short_count_errors
 from roadtally.reports.variants import average_of_weekday_averages
-from tests.rows import READING_FIELDS, frame, kept_day, kept_days_frame, on, reading, values
+from tests.rows import (
+    READING_FIELDS,
+    frame,
+    holidays,
+    kept_day,
+    kept_days_frame,
+    on,
+    reading,
+    values,
+)
 
 MONDAY, NOON = on("2025-09-08"), "2025-09-08 12:00"
 
@@ -22,17 +31,18 @@ def daily(counts, **site):
     return [kept_day(MONDAY + timedelta(n), count, **site) for n, count in enumerate(counts)]
 
 
-def test_a_level_shift_needs_three_days_on_either_side(spark):
+def test_a_step_is_real_unless_one_day_or_the_whole_district_makes_it(spark):
     rows = [
-        *daily([90, 90, 90, 90, 60, 60, 60], station=1),
-        *daily([50] * 7, station=2),
-        *daily([90, 90, 90, 60, 60], station=3),
+        *daily([900, 910, 300, 890, 900, 600, 610, 590, 600], station=1, district=1),
+        *daily([39_610, 42_103, 17_612, 40_707, 40_608, 41_000, 40_100], station=2, district=2),
+        *daily([90, 90, 90, 60, 60], station=3, district=3),
     ]
+    for station in (4, 5, 6):
+        rows += daily([90 * station] * 3 + [60 * station] * 3, station=station)
     shifts = find_level_shifts(kept_days_frame(spark, rows))
-    assert values(shifts, "station", "days_before", "mean_after", "explained_share") == [
-        (1, 4, 60, 1),
-        (2, 3, 50, None),
-    ]
+    assert values(shifts.where("NOT is_real"), "station") == [2, 4, 5, 6]
+    (real,) = values(shifts.where("is_real"), "days_before", "level_before", "level_after")
+    assert real == pytest.approx((5, 900, 600), rel=1e-3)
 
 
 def test_balancing_gives_a_lone_friday_the_weight_of_all_mondays(spark):
@@ -56,11 +66,14 @@ def test_a_dead_lane_shows_in_its_share_and_its_empty_records(spark):
     assert values(shares, "lane", "empty_records", "share") == [(1, 0, 0.75), (2, 1, 0.25)]
 
 
-def test_a_site_borrows_the_closest_truck_share(spark):
-    sites = [{}, {}, {"freeway": 5}, {"district": None}]
+def test_a_site_takes_the_closest_truck_share_of_weekdays(spark):
+    sites = [{}, {}, {"freeway": 5}, {"district": None}, {"district": 7}]
     days = [kept_day(MONDAY, 1000, station=n, **site) for n, site in enumerate(sites)]
+    weekend, holiday = "2025-09-08 02:55", "2025-11-11 12:00"
     classified = [
         reading(NOON, station=0, truck_flow=1.0),
+        *(reading(when, station=n, truck_flow=0.2) for when in (weekend, holiday) for n in (0, 1)),
+        reading(weekend, station=4, district=7, truck_flow=0.2),
         reading(NOON, station=1, truck_flow=None),
         reading(NOON, station=1, truck_flow=0.0, total_flow=0.0),
         reading(NOON, station=8, truck_flow=3.0),
@@ -68,11 +81,13 @@ def test_a_site_borrows_the_closest_truck_share(spark):
     ]
     trucks = with_truck_counts(
         site_averages(kept_days_frame(spark, days)),
-        frame(spark, classified, READING_FIELDS | {"truck_flow": pa.float64()}),
+        usable_records(frame(spark, classified, READING_FIELDS | {"truck_flow": pa.float64()})),
+        holidays(spark, "2025-11-11"),
     )
     assert values(trucks, "station", "share_source", "truck_count") == [
         (0, "site", 100),
         (1, "road", 200),
         (2, "district", 300),
         (3, None, None),
+        (4, "site_other_days", 20),
     ]
