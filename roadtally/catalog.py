@@ -50,6 +50,9 @@ class Namespace:
             f"AS {_union_of(table.parts(), table.read().schema)}"
         )
 
+    def table(self, dataset: str) -> DataFrame:
+        return self._spark.table(self._qualified(dataset))
+
     def listing(self) -> DataFrame:
         """One row per registered dataset, with its size. All of it comes from the catalog."""
         entries = []

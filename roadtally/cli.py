@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         spark = build_session(arguments.master)
         if arguments.command == "update":
-            pipeline.update(spark, arguments.rebuild)
+            pipeline.update(spark, arguments.rebuild, arguments.full_refresh)
         _print_status(spark, pipeline)
 
 
@@ -63,7 +63,7 @@ def _print_status(spark: SparkSession, pipeline: Pipeline) -> None:
     for flow, load in warehouse.bronze.loads().items():
         print(f"flow {flow}: load {load}")
     if warehouse.silver.exists():
-        print("Site-days judged by the last refresh of silver:")
+        print("Candidate site-days of silver, by expectation:")
         warehouse.expectation_counts().show(truncate=False)
 
 
@@ -75,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     update = commands.add_parser("update", help="take new raw files through all tables")
     update.add_argument("config", help="the installation's TOML file")
     update.add_argument("--rebuild", action="store_true", help="recount all of bronze")
+    update.add_argument(
+        "--full-refresh", action="store_true", help="load bronze anew, without withdrawn files"
+    )
 
     status = commands.add_parser("status", help="show revisions, loads and expectation counts")
     status.add_argument("config", help="the installation's TOML file")

@@ -43,15 +43,17 @@ class Pipeline:
     def warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse(spark, self.root, self.study, self.record_filter)
 
-    def update(self, spark: SparkSession, rebuild: bool = False) -> Warehouse:
-        """Bring all tables up to date, and then the namespace's views if there is one."""
+    def update(
+        self, spark: SparkSession, rebuild: bool = False, full_refresh: bool = False
+    ) -> Warehouse:
+        """Bring all tables up to date, and with each its view if there is a namespace."""
         warehouse = self.warehouse(spark)
+        if self.namespace:
+            warehouse.register(self.namespace)
         for name, folder in self.archives.items():
             warehouse.bronze.adopt(name, folder)
         holiday_list = read_holiday_list(spark, self.holidays) if self.holidays else None
-        warehouse.update(self.flows, holiday_list, rebuild, self.files_per_batch)
-        if self.namespace:
-            warehouse.register(self.namespace)
+        warehouse.update(self.flows, holiday_list, rebuild, self.files_per_batch, full_refresh)
         return warehouse
 
 

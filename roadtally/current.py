@@ -1,43 +1,78 @@
-"""The current version of each reading, kept up to date by merging deliveries into it."""
+"""The current version of each reading, kept up to date by merging deliveries into it.
+
+A late delivery is small but touches nearly every date, so rewriting its dates would rewrite the
+table. Instead, the first delivery of a date is stored once and for all. Later readings that add to
+it or beat it are kept beside it as that date's corrections, and take its rows' place when read.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from roadtally.columns import RECORD
-from roadtally.datasets import CURRENT_READINGS, UNIDENTIFIED_READINGS
+from roadtally.columns import RECORD, SITE
+from roadtally.datasets import CORRECTED_READINGS, FIRST_READINGS, UNIDENTIFIED_READINGS
+from roadtally.functions.expressions import date_in
 from roadtally.functions.validity import is_identified
 from roadtally.operators.calendar import distinct_dates
+from roadtally.operators.joins import join_nulls_equal
 from roadtally.operators.records import with_slots
 from roadtally.operators.versions import latest_versions
-from roadtally.sources.folders import Location
+from roadtally.sources.folders import Location, Scratch
 from roadtally.sources.tables import StoredTable
 
 VERSION = (*RECORD, "delivered_at")
+KEY = ("timestamp", *SITE)
 
 
 class CurrentReadings:
-    """A ``table`` with one row per site and timestamp, and a ``quarantine`` for keyless rows."""
+    """One row per site and timestamp, and a ``quarantine`` for the rows that lack either."""
 
     def __init__(self, root: Location) -> None:
-        self.table = StoredTable(root, CURRENT_READINGS)
+        self.first = StoredTable(root, FIRST_READINGS)
+        self.corrections = StoredTable(root, CORRECTED_READINGS)
         self.quarantine = StoredTable(root, UNIDENTIFIED_READINGS)
 
-    def merge(self, readings: DataFrame, delivery: str) -> None:
-        """Insert new readings and replace older versions, rewriting only the dates they touch.
+    def merge(self, readings: DataFrame) -> None:
+        """Insert new readings and replace older versions.
 
-        Deliveries can be merged in any order and more than once. ``delivery`` names this one, so
-        that merging it again does not quarantine its rows again.
+        Deliveries can be merged in any order and more than once, so a merge that was cut short is
+        completed by running it again.
         """
-        arrived = readings.where(is_identified()).select(*VERSION)
-        dates = distinct_dates(with_slots(arrived))
-        contenders = with_slots(self.table.with_stored(arrived, dates).select(*VERSION))
-        self.table.replace(latest_versions(contenders).select(*VERSION, "service_date"), dates)
-
-        quarantined = self.quarantine.notes().get("deliveries", [])
-        if delivery not in quarantined:
-            notes = {"deliveries": [*quarantined, delivery]}
-            self.quarantine.append(readings.where(~is_identified()).select(*VERSION), notes=notes)
-
-    def read(self) -> DataFrame:
-        return self.table.read().select(*VERSION)
+        arrived = with_slots(readings.where(is_identified()).select(*VERSION))
+        dates = distinct_dates(arrived)
+        known = dates & self.first.date_versions().keys()
+        if known:
+            self._correct(arrived.where(date_in("service_date", known)), known)
+        if dates - known or not self.first.exists():
+            self.first.append(_winners(arrived.where(date_in("service_date", dates - known))))
+
+        unidentified = readings.where(~is_identified()).select(*VERSION)
+        if self.quarantine.exists():
+            unidentified = unidentified.exceptAll(self.quarantine.read())
+        self.quarantine.append(unidentified)
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or those of some service dates."""
+        rows = self.first.read(dates)
+        if self.corrections.exists():
+            corrections = self.corrections.read(dates)
+            standing = join_nulls_equal(rows, corrections.select(*KEY), KEY, "anti")
+            rows = standing.unionByName(corrections)
+        return rows.select(*VERSION)
+
+    def _correct(self, arrived: DataFrame, dates: Collection[date]) -> None:
+        """Of the first deliveries, only the rows whose key has arrived again are compared."""
+        with Scratch(arrived.sparkSession) as scratch:
+            keys = scratch.store(arrived.select(*KEY))
+            rivals = scratch.store(join_nulls_equal(self.first.read(dates), keys, KEY, "semi"))
+            contenders = rivals.unionByName(arrived.select(*rivals.columns))
+            contenders = self.corrections.with_stored(contenders, dates).select(*VERSION)
+            changed = join_nulls_equal(_winners(with_slots(contenders)), rivals, VERSION, "anti")
+            self.corrections.replace(changed, dates)
+
+
+def _winners(records: DataFrame) -> DataFrame:
+    return latest_versions(records).select(*VERSION, "service_date")

@@ -1,8 +1,6 @@
-"""The stored datasets: their names, comments, properties and file layout.
+"""The stored datasets: their names, comments, properties and file layout."""
 
-Tables with a row per record get a folder per date. Tables with a row per site-day are some three
-hundred times smaller and get a folder per month at most.
-"""
+from dataclasses import replace
 
 from roadtally.sources.tables import Dataset
 
@@ -23,19 +21,27 @@ SILVER = Dataset(
     "Traffic counts per site, service date and period on complete non-holiday study days",
     properties={"quality": "silver"},
     date_column="service_date",
-    partition_by=("year", "month_number"),
 )
 
+# Silver as a job writes it that always replaces all of it, and so needs no folder per date.
+SILVER_BY_MONTH = replace(SILVER, date_column=None, partition_by=("year", "month_number"))
+
 GOLD = Dataset(
     "gold",
     "Sample-weighted average count per site over the study's complete non-holiday days",
     properties={"quality": "gold"},
 )
 
+NAMESPACE = Dataset("_namespace", "Where SQL finds the four published datasets", kind="setting")
+
 EXPECTATION_COUNTS = Dataset(
     "expectation_counts", "How many site-days passed and failed each expectation of silver"
 )
 
+EXPECTATION_HISTORY = Dataset(
+    "expectation_history", "How all candidates for silver fared with its expectations, per update"
+)
+
 CHECKED_RECORDS = Dataset(
     "checked_records",
     "Raw records cut down to the counted columns, the usable ones apart from the quarantined",
@@ -48,18 +54,22 @@ QUARTER_HOURS = Dataset(
     "quarter_hours",
     "Traffic counts per site and clock quarter-hour",
     date_column="service_date",
-    partition_by=("service_date",),
 )
 
 NETWORK_EXPORT = Dataset(
     "network_export", "Average weekday counts with each station's name, position and lanes"
 )
 
-CURRENT_READINGS = Dataset(
-    "current_readings",
-    "The latest delivered version of each site's reading at each timestamp",
+FIRST_READINGS = Dataset(
+    "first_readings",
+    "The winning version of each reading in the first delivery of its service date",
+    date_column="service_date",
+)
+
+CORRECTED_READINGS = Dataset(
+    "corrected_readings",
+    "The readings that later deliveries have added to the first, or replaced in it",
     date_column="service_date",
-    partition_by=("service_date",),
 )
 
 UNIDENTIFIED_READINGS = Dataset(
@@ -71,7 +81,6 @@ DISTINCT_READINGS = Dataset(
     "Each distinct reading once, however often it was sent",
     kind=STREAMING_TABLE,
     date_column="service_date",
-    partition_by=("service_date",),
 )
 
 ROLLING_FLOW = Dataset(

@@ -36,16 +36,18 @@ class Expectations:
         stage only once, even when they are retried.
         """
         if observation is not None:
-            failures = {
-                f"failed_{name}": f"count_if(({rule}) IS NOT TRUE)"
-                for name, rule in self.rules.items()
-            }
-            dropped = f"count_if(NOT ({self.all_met}))"
-            rows = rows.observe(observation, *named(rows="count(*)", dropped=dropped, **failures))
+            rows = rows.observe(observation, *self.counts())
         return rows.where(self.all_met)
 
+    def counts(self) -> list[Column]:
+        """Aggregates: how many rows there are, how many are dropped and how many fail each rule."""
+        failures = {
+            f"failed_{name}": f"count_if(({rule}) IS NOT TRUE)" for name, rule in self.rules.items()
+        }
+        return named(rows="count(*)", dropped=f"count_if(NOT ({self.all_met}))", **failures)
+
     def report(self, spark: SparkSession, observed: Mapping[str, int]) -> DataFrame:
-        """One row per rule, from the counts that ``enforce`` observed."""
+        """One row per rule, from the values of ``counts``."""
         rows, dropped = observed.get("rows", 0), observed.get("dropped", 0)
         failures = {name: observed.get(f"failed_{name}", 0) for name in self.rules}
         return literal_frame(

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from roadtally.columns import SITE, SITE_DAY
 from roadtally.functions.clock import slot_time
 from roadtally.functions.expressions import named
-from roadtally.operators.repeats import RepeatedDays, is_small
 from roadtally.operators.site_days import is_complete
 from roadtally.operators.slots import pack_hours, unpack_hours
-from roadtally.operators.tally import RECORDS, Tally
-from roadtally.sources.folders import materialize
+from roadtally.operators.tally import Tally
 from roadtally.study import STANDARD_DAY, ServiceDay
 
 # The version that is greatest in these columns, in this order, wins. Null counts lowest.
@@ -23,31 +21,15 @@ PRECEDENCE = ("delivered_at", "samples", "total_flow", "percent_observed")
 def latest_versions(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
     """The winning record of each site and exact timestamp, ready to be written by date.
 
-    Only the site-days with a repeat are shuffled, and gathered by date again while still packed.
+    The winners are gathered by date while they are still packed, an hour to a row.
     """
-    repeated = RepeatedDays.find(records, day)
-    packed = _pack_winners(repeated.within(records), day).hint("rebalance", "service_date")
-    winners = _unpack_winners(packed, day)
-    return winners.unionByName(repeated.outside(records).select(*winners.columns))
+    return _unpack_winners(_pack_winners(records, day).hint("rebalance", "service_date"), day)
 
 
 def complete_days_without_repeats(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
-    """The counts and samples of the complete site-days, with only the winning records counted.
-
-    Repeats do not change which days are complete, so only complete days with one are recounted.
-    """
-
-    def complete_days(rows: DataFrame) -> DataFrame:
-        return Tally(SITE_DAY, day.spans, [RECORDS]).of(rows).where(is_complete(day))
-
-    def recount(rows: DataFrame) -> DataFrame:
-        return complete_days(_unpack_winners(_pack_winners(rows, day), day))
-
-    if is_small(records):
-        return recount(records)
-    days = materialize(complete_days(records))
-    repeated = RepeatedDays.listed(days.where(f"records > {day.whole.periods}"))
-    return repeated.outside(days).unionByName(recount(repeated.within(records)))
+    """The counts and samples of the complete site-days, with only the winning records counted."""
+    winners = _unpack_winners(_pack_winners(records, day), day)
+    return Tally(SITE_DAY, day.spans).of(winners).where(is_complete(day))
 
 
 def side_by_side(

@@ -1,11 +1,15 @@
 -- Terms that the other statements build on. A site is a struct, so that its nulls compare equal.
--- `feed` says which deliveries a row belongs to: the first ones alone, or with later ones added.
+-- `feed` says which deliveries a row belongs to: the first ones, less one, or with later ones.
 WITH deliveries AS NOT MATERIALIZED (
-    SELECT unnest(['first', 'with_late', 'with_november']) AS feed, * FROM station_readings
+    SELECT unnest(['first', 'with_late', 'with_november', 'with_both']) AS feed, *
+    FROM station_readings
     UNION ALL BY NAME
-    SELECT 'with_late' AS feed, * FROM late_readings
+    SELECT 'after_withdrawal' AS feed, * FROM station_readings
+    WHERE delivered_at::DATE != DATE '2025-10-01'
     UNION ALL BY NAME
-    SELECT 'with_november' AS feed, * FROM november_readings
+    SELECT unnest(['with_late', 'with_both']) AS feed, * FROM late_readings
+    UNION ALL BY NAME
+    SELECT unnest(['with_november', 'with_both']) AS feed, * FROM november_readings
 ),
 labelled_deliveries AS NOT MATERIALIZED (
     SELECT

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from roadtally import datasets
 from roadtally.columns import RECORD, ROAD, SITE_DAY
 from roadtally.plans.inputs import output_folder
 from roadtally.silver import SilverLayer
 from roadtally.sources.archive import Archive
-from roadtally.sources.replay import replayed
+from roadtally.sources.replay import replay
 from roadtally.sources.tables import StoredTable
 from roadtally.streaming.counts import follow_rolling_flow, follow_silver
 from roadtally.streaming.resends import follow_distinct_readings
-from roadtally.streaming.runner import finish
 from roadtally.streaming.stations import follow_sessions, follow_station_status
 from roadtally.study import AUTUMN_2025, Study
 
@@ -25,8 +28,8 @@ def stream_silver_counts(
 ) -> DataFrame:
     """Keep the complete weekday counts current as records stream in, however late."""
     archive, silver = Archive(spark, data_dir), SilverLayer(output_folder(spark, target), study.day)
-    readings = replayed(archive, RECORD, silver.tallies.location)
-    finish(follow_silver(readings, silver, archive.holidays(), study))
+    follow = partial(follow_silver, silver=silver, holidays=archive.holidays(), study=study)
+    replay(archive, RECORD, silver.tallies.location, follow)
     counts = (span.count for span in study.day.spans)
     return silver.table.read().select(*SITE_DAY, *counts, "samples_day")
 
@@ -36,9 +39,7 @@ def stream_drop_resent_records(
 ) -> DataFrame:
     """Store each distinct reading once, dropping re-sent copies as they stream in."""
     table = StoredTable(output_folder(spark, target), datasets.DISTINCT_READINGS)
-    readings = replayed(Archive(spark, data_dir), RECORD, table.location)
-    finish(follow_distinct_readings(readings, table))
-    return table.read().select(*RECORD)
+    return _replay_into(table, data_dir, RECORD, follow_distinct_readings).select(*RECORD)
 
 
 def stream_rolling_freeway_flow(
@@ -46,9 +47,8 @@ def stream_rolling_freeway_flow(
 ) -> DataFrame:
     """Monitor mainline flow per freeway and direction over the last hour, every quarter-hour."""
     table = StoredTable(output_folder(spark, target), datasets.ROLLING_FLOW)
-    readings = replayed(Archive(spark, data_dir), (*ACTIVITY, *ROAD, "lane_type"), table.location)
-    finish(follow_rolling_flow(readings, table))
-    return table.read().drop(table.dataset.date_column)
+    columns = (*ACTIVITY, *ROAD, "lane_type")
+    return _replay_into(table, data_dir, columns, follow_rolling_flow).drop("window_date")
 
 
 def stream_reporting_sessions(
@@ -56,9 +56,7 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Track each station's unbroken spells of reporting, joining those a late record connects."""
     table = StoredTable(output_folder(spark, target), datasets.REPORTING_SESSIONS)
-    readings = replayed(Archive(spark, data_dir), ACTIVITY, table.location)
-    finish(follow_sessions(readings, table))
-    return table.read().drop(table.dataset.date_column)
+    return _replay_into(table, data_dir, ACTIVITY, follow_sessions).drop("end_date")
 
 
 def stream_station_status(
@@ -66,6 +64,12 @@ def stream_station_status(
 ) -> DataFrame:
     """Keep a status board of the stations that are silent or send only unusable records."""
     table = StoredTable(output_folder(spark, target), datasets.STATION_STATUS)
-    readings = replayed(Archive(spark, data_dir), ACTIVITY, table.location)
-    finish(follow_station_status(readings, table))
+    return _replay_into(table, data_dir, ACTIVITY, follow_station_status)
+
+
+def _replay_into(
+    table: StoredTable, data_dir: str, columns: Sequence[str], follow: Callable[..., StreamingQuery]
+) -> DataFrame:
+    archive = Archive(table.location.spark, data_dir)
+    replay(archive, columns, table.location, partial(follow, table=table))
     return table.read()

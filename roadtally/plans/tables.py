@@ -13,10 +13,9 @@ from roadtally.operators.site_days import (
     count_site_days,
     is_complete,
     silver_expectations,
-    study_records,
 )
 from roadtally.plans.inputs import StudyInputs, open_inputs, output_folder, store
-from roadtally.silver import publish_silver
+from roadtally.silver import rebuild_silver
 from roadtally.sources.folders import Location
 from roadtally.sources.tables import StoredTable
 from roadtally.study import AUTUMN_2025, Study
@@ -93,14 +92,11 @@ def expectation_metrics(
     """Build silver, and record how many site-days passed and failed each expectation."""
     root = output_folder(spark, target)
     silver = _build_silver(open_inputs(spark, data_dir, study), root)
-    counts = silver_expectations(study.day).report(spark, silver.describe()["metrics"])
+    counts = silver_expectations(study.day).report(spark, silver.notes()["expectations"])
     return store(counts.coalesce(1), datasets.EXPECTATION_COUNTS, root.path)
 
 
 def _build_silver(inputs: StudyInputs, root: Location) -> StoredTable:
     """Replace all of silver in one pass over bronze, or over the archive that stands for it."""
-    study = inputs.study
-    records = study_records(inputs.readings(), inputs.holidays(), study, LEFT_TO_THE_GATE)
-    table = StoredTable(root, datasets.SILVER)
-    publish_silver(table, count_site_days(records, study.day), study.day)
-    return table
+    day = inputs.study.day
+    return rebuild_silver(root, count_site_days(inputs.study_records(LEFT_TO_THE_GATE), day), day)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,18 @@ from roadtally.quality.deliveries import nulls_by_folder
 from roadtally.sources.archive import LATE_READINGS, NOVEMBER_READINGS, STATION_READINGS, Archive
 from roadtally.sources.folders import Location
 from roadtally.sources.literals import literal_frame
-from roadtally.sources.replay import Landing
+from roadtally.sources.replay import Landing, Selection
 from roadtally.streaming.bronze import BronzeTable
 from roadtally.study import AUTUMN_2025, Study
 from roadtally.warehouse import Warehouse
 
+FLOW_BY_DATASET = {
+    "holidays": "double(NULL)",
+    "bronze": "total_flow",
+    "silver": "count_day",
+    "gold": "double(count_day)",
+}
+
 
 def bronze_ingest(
     spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
@@ -47,12 +54,11 @@ def bronze_ingest_restart(
     The first run finds what was delivered before ``stop_at``, the second the rest, and the third
     nothing new. Each starts from the stored progress alone.
     """
-    root, readings = output_folder(spark, target), Archive(spark, data_dir).readings()
-    early = f"delivered_at < TIMESTAMP_NTZ '{stop_at}'"
-    landing, snapshots = Landing(root), []
+    root, early = output_folder(spark, target), f"delivered_at < TIMESTAMP_NTZ '{stop_at}'"
+    landing, snapshots = Landing(root, Archive(spark, data_dir)), []
     for run, arrivals in enumerate((early, f"NOT ({early})", None), start=1):
         if arrivals:
-            landing.deliver(f"before_run_{run}", readings.where(arrivals), study.month_folders)
+            landing.deliver(STATION_READINGS, study.month_folders, f"run_{run}", _only(arrivals))
         bronze = BronzeTable(root)
         bronze.ingest(landing.flows)
         counted = (f"{run} AS run_number", "source_folder", "1L AS row", "total_flow")
@@ -173,13 +179,85 @@ def gold_refresh_holiday_edit(
     return _before_and_after(old, new, ["count_day"])
 
 
+def full_refresh_withdrawn_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = AUTUMN_2025,
+    target: str | None = None,
+    recalled: date = date(2025, 10, 1),
+) -> DataFrame:
+    """Take a recalled delivery out of a loaded warehouse; show the averages before and after.
+
+    Bronze only ever appends, so once the files delivered on ``recalled`` have left their month
+    folders, it takes a full refresh to make all tables forget them.
+    """
+    archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
+    landing, that_day = Landing(warehouse.location, archive), f"date(delivered_at) = '{recalled}'"
+    for delivery, rows in (("sound", f"NOT ({that_day})"), ("recalled", that_day)):
+        landing.deliver(STATION_READINGS, study.month_folders, delivery, _only(rows))
+    old = warehouse.update(landing.flows, archive.holiday_list())
+    landing.withdraw("recalled")
+    new = warehouse.update(landing.flows, full_refresh=True)
+    return _before_and_after(old, new, [span.count for span in study.day.spans])
+
+
+def expectation_history(
+    spark: SparkSession, data_dir: str, *, study: Study = AUTUMN_2025, target: str | None = None
+) -> DataFrame:
+    """Log how all of silver's candidates fare with each expectation, update after update.
+
+    The updates bring the first deliveries, the late files, November, and then nothing new.
+    """
+    archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
+    for flows in _deliveries(archive, warehouse):
+        warehouse.update(flows, archive.holiday_list())
+    warehouse.update(flows)
+    return warehouse.expectation_history.read()
+
+
+def named_tables_stay_current(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    study: Study = AUTUMN_2025,
+    target: str | None = None,
+    namespace: str = "roadtally_live",
+    dropped_type: str = "Residual",
+) -> DataFrame:
+    """Show what SQL users see under the four names while the warehouse goes through four updates.
+
+    They bring the first deliveries, the late files and November, and then free one type of
+    holiday. The names are registered once, before the first.
+    """
+    archive, warehouse = Archive(spark, data_dir), _warehouse(spark, study, target)
+    names, holiday_list, seen = warehouse.register(namespace), archive.holiday_list(), []
+
+    def look() -> None:
+        update = f"{len(seen) + 1} AS update_number"
+        shown = (
+            names.table(name).selectExpr(
+                update, f"'{name}' AS dataset", "count(*) AS row_count", f"sum({flow}) AS flow"
+            )
+            for name, flow in FLOW_BY_DATASET.items()
+        )
+        seen.append(reduce(DataFrame.unionByName, shown))
+
+    for flows in _deliveries(archive, warehouse):
+        warehouse.update(flows, holiday_list)
+        look()
+    warehouse.update({}, holiday_list.where(F.col("holiday_type") != dropped_type))
+    look()
+    return reduce(DataFrame.unionByName, seen)
+
+
 def latest_record_upsert(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Store the current version of each reading, then merge the late deliveries into it."""
     archive, current = Archive(spark, data_dir), CurrentReadings(output_folder(spark, target))
     for table in (STATION_READINGS, LATE_READINGS):
-        current.merge(archive.readings(table), delivery=table)
+        current.merge(archive.readings(table))
     return current.read()
 
 
@@ -190,8 +268,19 @@ def _warehouse(spark: SparkSession, study: Study, target: str | None) -> Warehou
 def _deliver(
     archive: Archive, table: str, root: Location, expected: Sequence[str] = ()
 ) -> dict[str, str]:
-    """Put an archived table into its month folders, and return their flows."""
-    return Landing(root).deliver(table, archive.readings(table), expected)
+    """Put an archived table into its month folders, and return the flows of all folders."""
+    return Landing(root, archive).deliver(table, expected)
+
+
+def _only(condition: str) -> Selection:
+    return lambda rows: rows.where(condition)
+
+
+def _deliveries(archive: Archive, warehouse: Warehouse) -> Iterator[dict[str, str]]:
+    """Let the first, the late and November's files arrive in turn; yield the flows each time."""
+    yield _deliver(archive, STATION_READINGS, warehouse.location, warehouse.study.month_folders)
+    for table in (LATE_READINGS, NOVEMBER_READINGS):
+        yield _deliver(archive, table, warehouse.location)
 
 
 def _load_months(archive: Archive, warehouse: Warehouse) -> DataFrame:

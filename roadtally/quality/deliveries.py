@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from roadtally.columns import SITE, SITE_DAY
 from roadtally.functions.expressions import named, over
-from roadtally.operators.repeats import RepeatedDays
 from roadtally.operators.slots import pack_hours, sum_over_slots
 from roadtally.study import STANDARD_DAY, ServiceDay
 
@@ -21,7 +20,7 @@ def find_repeated_slots(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> D
     The completeness gate counts distinct timestamps, so it lets these days through inflated.
     """
     packed = pack_hours(
-        RepeatedDays.find(records, day).within(records),
+        records,
         (*SITE, "slot_offset"),
         day,
         "sum(total_flow) AS flow",

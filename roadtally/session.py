@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches and short lists are hashed, not sorted, for up to this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A year of date folders is sooner listed at once than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A small cached batch is coalesced like any other, and not written as hundreds of tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -7,18 +7,21 @@ touches, and a changed holiday list or study costs no record at all.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Mapping
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from roadtally.datasets import SILVER, TALLIES
+from roadtally.datasets import SILVER, SILVER_BY_MONTH, TALLIES
 from roadtally.operators.calendar import distinct_dates
 from roadtally.operators.records import usable_records
 from roadtally.operators.site_days import (
     LEFT_TO_THE_GATE,
     finish_site_days,
+    silver_expectations,
     silver_rows,
     site_day_tally,
 )
@@ -27,19 +30,12 @@ from roadtally.sources.tables import StoredTable
 from roadtally.study import STANDARD_DAY, ServiceDay
 
 
-def publish_silver(
-    table: StoredTable,
-    site_days: DataFrame,
-    day: ServiceDay = STANDARD_DAY,
-    dates: Collection[date] | None = None,
-    tallies: Mapping[str, str] | None = None,
-) -> None:
-    """Store the site-days that pass the expectations, and with them how many failed each.
-
-    ``tallies`` tells which version of each date's tallies the table then stands for, if any.
-    """
-    observation, notes = Observation(), {"tallies": dict(tallies or {})}
-    table.replace(silver_rows(site_days, day, observation), dates, notes, observation)
+def rebuild_silver(root: Location, site_days: DataFrame, day: ServiceDay) -> StoredTable:
+    """Replace all of silver in one pass, which also counts how many fail each expectation."""
+    table, observation = StoredTable(root, SILVER_BY_MONTH), Observation()
+    notes = {"tallies": None, "expectations": observation}
+    table.replace(silver_rows(site_days, day, observation), notes=notes)
+    return table
 
 
 class SilverLayer:
@@ -81,13 +77,10 @@ class SilverLayer:
         tally = site_day_tally(self.day)
         wanted = readings.where(self.record_filter)
         with cached(tally.partial(usable_records(wanted, self.day, LEFT_TO_THE_GATE))) as arrived:
-            dates = distinct_dates(arrived)
-            if anew:
-                dates, partials = dates | set(self.tallies.date_versions()), arrived
-            else:
-                partials = self.tallies.with_stored(arrived, dates)
-            merged = tally.merge(partials).sortWithinPartitions("service_date")
-            self.tallies.replace(merged, dates, {"rules": self._rules, **progress})
+            dates = None if anew else distinct_dates(arrived)
+            merged = arrived if anew else tally.merge(self.tallies.with_stored(arrived, dates))
+            notes = {"rules": self._rules, **progress}
+            self.tallies.replace(self.tallies.gathered(merged), dates, notes)
 
     def refresh(self, study_dates: Collection[date]) -> set[date]:
         """Make silver match the tallies on ``study_dates``, and return the dates it redid.
@@ -97,14 +90,32 @@ class SilverLayer:
         self._require_same_rules()
         tallied = self.tallies.date_versions()
         wanted = {day.isoformat(): tallied[day] for day in study_dates if day in tallied}
-        published = self.table.notes().get("tallies", {})
+        notes = self.table.notes()
+        published = notes.get("tallies") or {}
+        staying = [day for day, _ in wanted.items() & published.items()]
         stale = {date.fromisoformat(day) for day, _ in wanted.items() ^ published.items()}
-        if stale or not self.table.exists():
+        if stale or notes.get("tallies") is None:
             site_days = finish_site_days(self.tallies.read(stale & set(study_dates)), self.day)
-            some_stay = bool(wanted.items() & published.items())
-            publish_silver(self.table, site_days, self.day, stale if some_stay else None, wanted)
+            judged = {day: notes["by_date"][day] for day in staying}
+            self._publish(site_days, stale if staying else None, wanted, judged)
         return stale
 
+    def _publish(
+        self,
+        site_days: DataFrame,
+        dates: Collection[date] | None,
+        tallies: Mapping[str, str],
+        judged: Mapping[str, Mapping[str, int]],
+    ) -> None:
+        """Replace ``dates``. Expectations are counted per date, and added to those ``judged``."""
+        counts = F.struct(*silver_expectations(self.day).counts())
+        with cached(site_days):
+            per_date = site_days.groupBy("service_date").agg(counts).collect()
+            by_date = {**judged, **{str(day): found.asDict() for day, found in per_date}}
+            totals = sum(map(Counter, by_date.values()), Counter())
+            notes = {"tallies": tallies, "by_date": by_date, "expectations": totals}
+            self.table.replace(self.table.gathered(silver_rows(site_days, self.day)), dates, notes)
+
     def _require_same_rules(self) -> None:
         if self.rules_changed():
             raise ValueError(f"{self.tallies.location.path} was tallied under other rules")

@@ -36,6 +36,11 @@ class Archive:
         """A flow that streams the table into bronze from where it lies."""
         return {table: self.stream_path(table)}
 
+    def file_sizes(self, table: str) -> dict[str, int]:
+        """The bytes of each of the table's files, by path. No file is opened."""
+        files = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
+        return dict(files.select("path", "length").collect())
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

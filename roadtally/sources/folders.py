@@ -56,7 +56,7 @@ class Location:
 
     def create(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
-        with self._drafted() as draft:
+        with self.drafted() as draft:
             system, path = draft._resolve()
             stream = system.create(path, False)
             try:
@@ -67,18 +67,24 @@ class Location:
     def write_once(self, writer: DataFrameWriter) -> None:
         """Create the Parquet folder unless it exists. Its files appear all at once or never."""
         if not self.exists():
-            with self._drafted() as draft:
+            with self.drafted() as draft:
                 writer.parquet(draft.path)
 
     @contextmanager
-    def _drafted(self) -> Iterator[Location]:
+    def drafted(self) -> Iterator[Location]:
         """A place that Spark's readers pass by. Once the block has filled it, it gets this name."""
         parent = Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
         draft = parent / f"_draft-{uuid.uuid4().hex}"
         yield draft
-        system, path = self._resolve()
-        if system.exists(path) or not system.rename(draft._resolve()[1], path):
-            raise FileExistsError(f"{self.path} was created by another writer")
+        draft.move_to(self)
+
+    def move_to(self, destination: Location) -> None:
+        """Give this file or folder another place in one step. That place must be free."""
+        system, path = destination._resolve()
+        if not system.exists(parent := path.getParent()):
+            system.mkdirs(parent)
+        if system.exists(path) or not system.rename(self._resolve()[1], path):
+            raise FileExistsError(f"{destination.path} was created by another writer")
 
     def _matches(self, pattern: str) -> Any:
         system, path = (self / pattern)._resolve()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.sources.literals import literal_frame
+from roadtally.study import AUTUMN_2025, Study
 
 HOLIDAY_LIST_SCHEMA = "holiday_date_string string, holiday_name string, holiday_type string"
 
@@ -55,8 +56,10 @@ HOLIDAYS_2025 = """\
 """
 
 
-def built_in_holiday_list(spark: SparkSession) -> DataFrame:
-    """The built-in dates, in the layout of a hand-kept holiday list."""
+def built_in_holiday_list(spark: SparkSession, covering: Study = AUTUMN_2025) -> DataFrame:
+    """The built-in dates, in the layout of a hand-kept list. They serve no study of other years."""
+    if {covering.first_date.year, covering.last_date.year} != {2025}:
+        raise ValueError(f"{covering.label} needs a holiday list: the built-in one is for 2025")
     rows = [tuple(line.split(",")) for line in HOLIDAYS_2025.splitlines()]
     return literal_frame(spark, rows, HOLIDAY_LIST_SCHEMA)
 

@@ -1,86 +1,143 @@
 """Feeding archived readings through the streaming paths, to backfill or to rehearse a change.
 
-The files are kept beside the tables that they feed, and are written only once. So a job that is
-started again on the same tables finds the files that its streams know, and counts nothing twice.
+An archive's rows are copied, unchanged, into the folders that the streams watch. Each copy records
+which input files it holds. So a job that is started again on the same tables copies just the files
+that the archive has gained, and every file's rows enter a stream exactly once.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from roadtally.operators.records import require_record_columns
 from roadtally.session import tuned
 from roadtally.sources.archive import STATION_READINGS, Archive
+from roadtally.sources.files import read_files
 from roadtally.sources.folders import Location
-from roadtally.streaming.runner import file_stream
+from roadtally.streaming.runner import file_stream, finish
+
+INPUT_FILES = "_input_files.json"
+WAVES = 3
+
+Selection = Callable[[DataFrame], DataFrame]
+
+
+class Parcel(NamedTuple):
+    """The files of one ``part`` of a ``copy``, which wait in ``folder`` to be delivered."""
+
+    copy: str
+    part: str
+    folder: Location
 
 
 class Landing:
     """The month folders ``root/landing/yyyy/MM``, to which archived readings are delivered."""
 
-    def __init__(self, root: Location) -> None:
+    def __init__(self, root: Location, archive: Archive) -> None:
         self._root = root / "landing"
-        self.folders: list[str] = []
+        self._archive = archive
+
+    @property
+    def folders(self) -> list[str]:
+        years = self._root.names("[0-9]*")
+        return [f"{year}/{month}" for year in years for month in (self._root / year).names()]
 
     @property
     def flows(self) -> dict[str, str]:
-        """A flow for each folder that has been delivered to."""
-        return self._flows(self.folders)
+        """A flow for each folder: ``2025/09`` is read by ``month_2025_09``."""
+        return {f"month_{at.replace('/', '_')}": (self._root / at).path for at in self.folders}
 
     def deliver(
-        self, delivery: str, readings: DataFrame, expected: Sequence[str] = ()
+        self,
+        table: str,
+        expected: Sequence[str] = (),
+        delivery: str | None = None,
+        select: Selection = lambda rows: rows,
     ) -> dict[str, str]:
-        """Add the readings, unchanged, to their ``source_folder``; return those folders' flows.
+        """Add the rows of a table's new files to their ``source_folder``; return all flows.
 
-        A folder that already has a ``delivery`` of this name is left alone. An ``expected`` folder
-        is opened with an empty file if none of the readings belong in it.
+        To deliver a table in portions, name each ``delivery`` and ``select`` its rows. An
+        ``expected`` folder gets an empty file if none of the rows belong in it.
         """
+        delivery = delivery or table
+        staging = self._root / "_staging" / delivery
+        for parcel in _stage(self._archive, table, staging, select, "source_folder"):
+            if not re.fullmatch(r"\d{4}/\d{2}", parcel.part):
+                raise ValueError(f"source_folder {parcel.part!r} is not of the form yyyy/MM")
+            parcel.folder.move_to(self._root / parcel.part / delivery / parcel.copy)
+        for folder in expected:
+            _open(self._root / folder / delivery, lambda: select(self._archive.readings(table)))
+        return self.flows
+
+    def withdraw(self, delivery: str) -> None:
+        """Take a recalled delivery out of the month folders, and keep it under ``_withdrawn``."""
+        for folder in self.folders:
+            for copy in (self._root / folder / delivery).names("copy-*"):
+                path = f"{folder}/{delivery}/{copy}"
+                (self._root / path).move_to(self._root / "_withdrawn" / path)
+
+
+def replay(
+    archive: Archive,
+    columns: Sequence[str],
+    beside: Location,
+    follow: Callable[[DataFrame], StreamingQuery],
+) -> None:
+    """Run the query that ``follow`` starts over the archived readings that it has not seen.
+
+    They arrive in waves, each with the deliveries of every third day, so that batches overlap in
+    time as late ones do. After each wave the query is resumed until it has caught up.
+    """
+    inbox, readings = beside / "_replay" / "inbox", archive.readings().select(*columns)
 
-        @inheritable_thread_target(readings.sparkSession)
-        def write(folder: str) -> None:
-            rows = readings.where(F.col("source_folder") == folder)
-            (self._root / folder / delivery).write_once(rows.write)
-
-        with tuned(readings.sparkSession), ThreadPoolExecutor() as pool:
-            present = {row[0] for row in readings.select("source_folder").distinct().collect()}
-            folders = sorted(present | (set(expected) - set(self.folders)))
-            flows = self._flows(folders)
-            list(pool.map(write, folders))
-        self.folders = sorted({*self.folders, *folders})
-        return flows
-
-    def _flows(self, folders: Sequence[str]) -> dict[str, str]:
-        return {_flow_name(folder): (self._root / folder).path for folder in folders}
+    def select(rows: DataFrame) -> DataFrame:
+        return rows.select(*columns, "delivered_at")
 
+    def catch_up() -> None:
+        finish(follow(file_stream(archive.spark, inbox.path, readings.schema)))
 
-def _flow_name(source_folder: str) -> str:
-    """``2025/09`` is read by the flow ``month_2025_09``."""
-    if not re.fullmatch(r"\d{4}/\d{2}", source_folder):
-        raise ValueError(f"source_folder {source_folder!r} is not of the form yyyy/MM")
-    return "month_" + source_folder.replace("/", "_")
+    wave = f"pmod(unix_date(date(delivered_at)), {WAVES})"
+    parcels = _stage(archive, STATION_READINGS, beside / "_replay" / "staging", select, wave)
+    for parcel in parcels:
+        parcel.folder.move_to(inbox / parcel.copy / f"wave-{parcel.part}")
+        catch_up()
+    if not parcels:
+        _open(inbox, lambda: readings)
+        catch_up()
 
 
-def replayed(
-    archive: Archive, columns: Sequence[str], beside: Location, batches: int = 3
-) -> DataFrame:
-    """The archived readings as a stream of about ``batches`` batches.
+def _stage(
+    archive: Archive, table: str, staging: Location, select: Selection, part: str
+) -> list[Parcel]:
+    """Copy the table's new files in one write, split by the SQL expression ``part``.
 
-    An archive of many files is streamed where it lies. One of too few is first split into files
-    below ``beside``, each with the deliveries of some days, so that batches overlap in time as late
-    ones do.
+    Returns every parcel that still waits, also those of a run that was cut short.
     """
-    spark, readings = archive.spark, archive.readings()
-    folder, files = archive.stream_path(STATION_READINGS), len(readings.inputFiles())
-    if files < batches and not readings.isEmpty():
-        split = beside / "replayed_files"
-        wave = f"pmod(unix_date(date(delivered_at)), {batches}) AS wave"
-        with tuned(spark):
-            split.write_once(readings.selectExpr(*columns, wave).write.partitionBy("wave"))
-        folder, files = split.path, len(split.names("*/*.parquet"))
-    return file_stream(spark, folder, readings.select(*columns).schema, math.ceil(files / batches))
+    copies, files = staging.names("copy-*"), archive.file_sizes(table)
+    for copy in copies:
+        for path, size in (staging / copy / INPUT_FILES).read_json().items():
+            if files.pop(path, None) != size:
+                raise ValueError(f"{path} has changed or gone since it was delivered")
+    if files:
+        copies.append(f"copy-{len(copies) + 1:06d}")
+        rows = select(require_record_columns(read_files(archive.spark, list(files))))
+        with tuned(archive.spark), (staging / copies[-1]).drafted() as draft:
+            rows.selectExpr("*", f"{part} AS part").write.partitionBy("part").parquet(draft.path)
+            (draft / INPUT_FILES).create_json(files)
+    return [
+        Parcel(copy, unquote(name.removeprefix("part=")), staging / copy / name)
+        for copy in copies
+        for name in (staging / copy).names("part=*")
+    ]
+
+
+def _open(folder: Location, rows: Callable[[], DataFrame]) -> None:
+    """Give a folder that nothing was delivered to an empty file with the columns of ``rows``."""
+    if not folder.exists():
+        folder.write_once(rows().limit(0).write)

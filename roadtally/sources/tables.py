@@ -2,8 +2,8 @@
 
 Overwriting in place leaves readers without a table while a job runs, or for good if it fails.
 Here each write goes to a folder of its own, and a small numbered description, created last, names
-the folders that now make up the table. Nothing is overwritten or removed, so a DataFrame keeps
-showing the revision it was read from. A table takes one writer at a time.
+the current folder of each date. Nothing is overwritten or removed, so a DataFrame keeps showing
+the revision it was read from. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,13 +23,15 @@ from roadtally.sources.folders import Location
 from roadtally.sources.literals import literal_frame
 
 FOLDER_COLUMN = "written_as"
+# What the description of a table without a date column has in place of a date.
+UNDATED = "all"
 
 
 @dataclass(frozen=True)
 class Dataset:
     """What a stored table is called, what it is for and how its files are laid out.
 
-    With a ``date_column``, which must never be null, it can be read and replaced date by date.
+    With a ``date_column``, which must never be null, it is partitioned, read and replaced by date.
     """
 
     name: str
@@ -86,7 +88,7 @@ class StoredTable:
         self._revisions = Revisions(self.location)
 
     def describe(self) -> dict[str, Any]:
-        """The stored description: revision, kind, comment, properties, notes and metrics."""
+        """The stored description: revision, kind, comment, properties and notes."""
         return self._revisions.latest()
 
     def exists(self) -> bool:
@@ -96,131 +98,97 @@ class StoredTable:
         return self.describe().get("notes", {})
 
     def date_versions(self) -> dict[date, str]:
-        """For each date that was written, a token that changes whenever it is written again."""
-        return {
-            date.fromisoformat(day): folder["name"]
-            for folder in self.describe().get("folders", [])
-            for day in folder["dates"] or []
-        }
+        """For each date that has rows, a token that changes whenever it is written again."""
+        folders = self.describe().get("folders", {})
+        return {date.fromisoformat(day): names[-1] for day, names in folders.items()}
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The current rows, or those on ``dates``, for which other dates' folders stay unread."""
         description = self.describe()
         if not description:
             raise FileNotFoundError(f"nothing has been published at {self.location.path}")
-        spark, schema = self.location.spark, description["schema"]
-        folders, conditions = description["folders"], ["true"]
-        if dates is not None:
-            folders = [folder for folder in folders if _may_hold(folder, _texts(dates))]
-            conditions.append(date_in(self.dataset.date_column, dates))
-        if not folders:
+        spark, schema, folders = self.location.spark, description["schema"], description["folders"]
+        days = folders.keys() if dates is None else self._dated(folders).keys() & map(str, dates)
+        paths = [self._folder(name, day).path for day in sorted(days) for name in folders[day]]
+        if not paths:
             return literal_frame(spark, [], schema)
-        for folder in folders:
-            if folder["replaced"]:
-                outdated = f"{FOLDER_COLUMN} = '{folder['name']}' AND {self._is_replaced(folder)}"
-                conditions.append(f"NOT ({outdated})")
-        paths = (self._folder(folder["name"]).path for folder in folders)
-        reader = spark.read.schema(f"{schema}, {FOLDER_COLUMN} string")
-        rows = reader.option("basePath", self.location.path).parquet(*paths)
-        columns = map(quoted_name, StructType.fromDDL(schema).names)
-        return rows.where(" AND ".join(conditions)).selectExpr(*columns)
+        with tuned(spark):
+            reader = spark.read.schema(f"{schema}, {FOLDER_COLUMN} string")
+            rows = reader.option("basePath", self.location.path).parquet(*paths)
+        return rows.selectExpr(*map(quoted_name, StructType.fromDDL(schema).names))
 
     def parts(self) -> list[Part]:
         """Where the current rows lie, for readers that do not use this library."""
-        description = self.describe()
+        description, days_of = self.describe(), {}
         columns = StructType.fromDDL(description["schema"]).names
-        return [
-            Part(self._folder(folder["name"]).path, columns, f"NOT ({self._is_replaced(folder)})")
-            for folder in description["folders"]
-            if self._folder(folder["name"]).last_name("[^_.]*")
-        ]
+        for day, names in description["folders"].items():
+            for name in names:
+                days_of.setdefault(name, []).append(day)
+
+        def holds(days: list[str]) -> str:
+            dates = map(date.fromisoformat, days)
+            return "true" if days == [UNDATED] else date_in(self.dataset.date_column, dates)
+
+        return [Part(self._folder(name).path, columns, holds(days_of[name])) for name in days_of]
 
     def with_stored(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
         """``rows`` together with what is stored on ``dates``, if anything is stored yet."""
         return rows.unionByName(self.read(dates), True) if self.exists() else rows
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each date's rows together, so that they are written as few files of a good size."""
+        return rows.hint("rebalance", self.dataset.date_column)
+
     def replace(
         self,
         rows: DataFrame,
         dates: Collection[date] | None = None,
         notes: Mapping[str, Any] | None = None,
-        observation: Observation | None = None,
     ) -> None:
         """Replace the whole table, or only ``dates``; a date without new rows is emptied.
 
-        What an ``observation`` on the rows finds during the write is stored as ``metrics``.
+        A note that is an ``Observation`` on the rows is stored as what it found during the write.
         """
-        previous = self.describe()
-        kept = []
+        previous, kept = self.describe(), {}
         if dates is not None:
-            for folder in previous.get("folders", []):
-                replaced = {*folder["replaced"], *_texts(dates)}
-                if folder["dates"] is not None:
-                    replaced &= set(folder["dates"])
-                if folder["dates"] is None or len(replaced) < len(folder["dates"]):
-                    kept.append(folder | {"replaced": sorted(replaced)})
-        self._publish(previous, kept, rows, dates, notes, observation)
-
-    def append(
-        self,
-        rows: DataFrame,
-        dates: Collection[date] | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Add rows. Naming the ``dates`` they lie on lets reads of other dates pass them by."""
-        previous = self.describe()
-        self._publish(previous, previous.get("folders", []), rows, dates, notes, None)
+            folders = self._dated(previous.get("folders", {}))
+            kept = {day: folders[day] for day in sorted(folders.keys() - map(str, dates))}
+        self._publish(previous, kept, rows, notes or {})
 
-    def compact(self) -> None:
-        """Rewrite the current rows into one folder, once many small writes have piled up."""
+    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         previous = self.describe()
-        rows, dates = self.read(), None
-        if self.dataset.date_column:
-            rows = rows.hint("rebalance", self.dataset.date_column)
-            if all(folder["dates"] is not None for folder in previous["folders"]):
-                dates = self.date_versions()
-        self._publish(previous, [], rows, dates, None, None)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of older revisions and failed writes, for a retention job to clear when idle."""
-        used = {folder["name"] for folder in self.describe().get("folders", [])}
-        names = (entry.partition("=")[2] for entry in self.location.names(f"{FOLDER_COLUMN}=*"))
-        return [self._folder(name).path for name in names if name not in used]
+        self._publish(previous, previous.get("folders", {}), rows, notes or {})
 
     def _publish(
         self,
         previous: Mapping[str, Any],
-        kept: list[dict[str, Any]],
+        kept: dict[str, list[str]],
         rows: DataFrame,
-        dates: Collection[date] | None,
-        notes: Mapping[str, Any] | None,
-        observation: Observation | None,
+        notes: Mapping[str, Any],
     ) -> None:
         name = f"r{previous.get('revision', 0) + 1}-{uuid.uuid4().hex[:12]}"
+        folder, by_date = self._folder(name), self.dataset.date_column
         with tuned(rows.sparkSession):
-            rows.write.partitionBy(*self.dataset.partition_by).parquet(self._folder(name).path)
-        written = {"name": name, "dates": None if dates is None else _texts(dates), "replaced": []}
+            partitions = filter(None, (by_date, *self.dataset.partition_by))
+            rows.write.partitionBy(*partitions).parquet(folder.path)
+        if by_date:
+            written = [entry.partition("=")[2] for entry in folder.names(f"{by_date}=*")]
+        else:
+            written = [UNDATED] if folder.last_name("[^_.]*") else []
+        observed = {key: note.get for key, note in notes.items() if isinstance(note, Observation)}
         self._revisions.add(
             previous,
             self.dataset,
             schema=rows.schema.toNullable().toDDL(),
-            folders=[*kept, written],
-            notes=previous.get("notes", {}) | dict(notes or {}),
-            metrics=observation.get if observation else {},
+            folders=kept | {day: [*kept.get(day, []), name] for day in written},
+            notes={**previous.get("notes", {}), **notes, **observed},
         )
 
-    def _is_replaced(self, folder: Mapping[str, Any]) -> str:
-        """SQL condition: a row of the folder lies on a date that a later write has replaced."""
-        return date_in(self.dataset.date_column, map(date.fromisoformat, folder["replaced"]))
-
-    def _folder(self, name: str) -> Location:
-        return self.location / f"{FOLDER_COLUMN}={name}"
-
-
-def _texts(dates: Collection[date]) -> list[str]:
-    return sorted(day.isoformat() for day in dates)
-
+    def _dated(self, folders: dict[str, list[str]]) -> dict[str, list[str]]:
+        if UNDATED in folders:
+            raise ValueError(f"{self.location.path} was written as a whole, not date by date")
+        return folders
 
-def _may_hold(folder: Mapping[str, Any], dates: Collection[str]) -> bool:
-    current = set(dates) - set(folder["replaced"])
-    return bool(current if folder["dates"] is None else current & set(folder["dates"]))
+    def _folder(self, name: str, day: str = UNDATED) -> Location:
+        folder = self.location / f"{FOLDER_COLUMN}={name}"
+        return folder if day == UNDATED else folder / f"{self.dataset.date_column}={day}"

@@ -1,20 +1,25 @@
 """The bronze table: named flows append the raw files of their folders, each file exactly once.
 
-Every flow has its own file sink and checkpoint. Two queries on one sink would share its batch
-log and drop each other's rows, and one query over a union of folders could never gain a month.
+Every flow is a file stream with its own checkpoint, since one query over a union of folders could
+never gain a month. The stream hands each batch the names of its new files, and the batch reads them
+with the columns and types that they turn out to have. So no schema is fixed in advance, and no
+earlier file is ever opened again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from functools import partial
 from typing import Any
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,25 +27,31 @@ from pyspark.sql.types import StructType
 from roadtally.datasets import BRONZE
 from roadtally.operators.records import require_record_columns
 from roadtally.session import tuned
+from roadtally.sources.files import read_files, require_compatible, union_widened
 from roadtally.sources.folders import Location
 from roadtally.sources.tables import Part, Revisions
-from roadtally.streaming.runner import file_stream
+from roadtally.streaming.runner import path_stream
 
-# The runs in which a flow found files are numbered, and each is a partition of the flow's sink.
-# Whoever has read a flow up to some load can read just the later ones.
-LOAD_COLUMN = "bronze_load"
+# The partitions of a flow's rows. The runs in which it found files are its numbered loads, so
+# whoever has read it up to some load can read just the later ones. The date is the calendar's.
+LOAD_COLUMN, BATCH_COLUMN, DATE_COLUMN = "bronze_load", "bronze_batch", "bronze_date"
+PARTITIONS = f"{LOAD_COLUMN} int, {BATCH_COLUMN} int, {DATE_COLUMN} date"
 # Progress is saved after every so many files, so a stop during a backfill costs only one batch.
 FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class Flow:
-    """A source folder, the columns that its files have had so far, and its last load."""
+    """A source folder, where its rows and progress are kept, and its last finished load.
+
+    ``layouts`` has a subfolder of ``sink`` for each schema that its batches have had. An adopted
+    archive has no sink, and its one layout is the folder itself.
+    """
 
     folder: str
-    schema: str
-    load: int = 1
-    adopted: bool = False
+    sink: str | None
+    load: int = 0
+    layouts: dict[str, str] = field(default_factory=dict)
 
 
 class BronzeTable:
@@ -61,32 +72,38 @@ class BronzeTable:
         """The number of each flow's last finished load."""
         return {name: flow.load for name, flow in _flows(self.describe()).items()}
 
-    def ingest(self, flows: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH) -> None:
+    def resets(self) -> int:
+        """How often the table was started over, which also starts the loads' numbers over."""
+        return self.describe().get("resets", 0)
+
+    def ingest(
+        self, flows: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH, reset: bool = False
+    ) -> None:
         """Append the files that are new in each flow's folder, all flows at once, then stop.
 
         ``flows`` maps names to folders. A new name adds a flow, and a flow that is left out keeps
         its rows. Readers see nothing of a run until all its flows have finished; after a failure,
-        the next run resumes and completes the same load.
+        the next run resumes and completes the same load, without files that have been taken away.
+
+        With ``reset``, all flows, named or not, give up their progress and their rows and load the
+        files that their folders hold now. That is the only way to take a file out again.
         """
         described = self.describe()
         known = _flows(described)
         running: dict[str, Flow] = {}
         for name, folder in flows.items():
-            if flow := self._plan(name, folder, known | running):
-                running[name] = flow
-        with ExitStack() as stopping:
-            queries = []
-            for name, flow in running.items():
-                queries.append(self._start(name, flow, files_per_batch))
-                stopping.callback(queries[-1].stop)
-            for query in queries:
-                query.awaitTermination()
-        loaded = {
-            name: flow
-            for name, flow in running.items()
-            if name not in known or (self._sink(name) / f"{LOAD_COLUMN}={flow.load}").exists()
-        }
-        self._record(described, loaded)
+            running[name] = _checked_flow(name, folder, known | running)
+        if reset:
+            streamed = {name: flow for name, flow in (known | running).items() if flow.sink}
+            known = {name: flow for name, flow in known.items() if name not in streamed}
+            anew = uuid.uuid4().hex[:12]
+            running = {name: Flow(streamed[name].folder, f"{anew}-{name}") for name in streamed}
+        running = {name: flow for name, flow in running.items() if flow.sink}
+        stored = [StructType.fromDDL(ddl) for it in known.values() for ddl in it.layouts.values()]
+        self._run(running.values(), stored, files_per_batch)
+        loaded = {name: after for name, flow in running.items() if (after := self._loaded(flow))}
+        if loaded or reset:
+            self._record(described, known | loaded, reset)
 
     def adopt(self, name: str, folder: str) -> None:
         """Count an archive as part of bronze where it lies, which spares copying its history.
@@ -95,92 +112,158 @@ class BronzeTable:
         """
         described = self.describe()
         known = _flows(described)
-        if name in known and not known[name].adopted:
+        if name in known and known[name].sink:
             raise ValueError(f"flow {name} is already ingested by stream")
-        if flow := self._plan(name, folder, known):
-            self._record(described, {name: replace(flow, adopted=True)})
+        folder = _checked_flow(name, folder, known).folder
+        if name not in known:
+            rows = self._spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True)
+            layouts = {folder: require_record_columns(rows).schema.toDDL()}
+            self._record(described, known | {name: Flow(folder, None, 1, layouts)})
 
-    def read(self, after: Mapping[str, int] | None = None) -> DataFrame:
+    def read(
+        self, after: Mapping[str, int] | None = None, dates: tuple[date, date] | None = None
+    ) -> DataFrame:
         """All rows, or those added since ``after`` was taken from ``loads()``.
 
-        Columns are matched by name. One that a row's file lacked is null.
+        With ``dates``, only the partitions from the first to the last calendar date are read.
+        Columns are matched by name and widened. One that a row's file lacked is null.
         """
-        by_flow = self.read_flows(after)
+        by_flow = self.read_flows(after, dates)
         if not by_flow:
             raise FileNotFoundError(f"no file has been ingested into {self.location.path}")
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), by_flow.values())
+        return union_widened(list(by_flow.values()))
 
-    def read_flows(self, after: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
+    def read_flows(
+        self, after: Mapping[str, int] | None = None, dates: tuple[date, date] | None = None
+    ) -> dict[str, DataFrame]:
         """Like ``read``, but flow by flow, each with only the columns that its files have."""
-        frames = {}
-        for name, flow in _flows(self.describe()).items():
-            seen = (after or {}).get(name, 0)
-            if flow.adopted:
-                reader = self._spark.read.schema(flow.schema)
+
+        def on_dates(day: str) -> str:
+            return f"{day} BETWEEN DATE '{dates[0]}' AND DATE '{dates[1]}'" if dates else "true"
+
+        def read_layout(flow: Flow, seen: int, layout: str) -> DataFrame:
+            if not flow.sink:
+                reader = self._spark.read.schema(flow.layouts[layout])
                 rows = reader.parquet(flow.folder, recursiveFileLookup=True)
-                frames[name] = rows.where(F.lit(seen < flow.load))
-            else:
-                reader = self._spark.read.schema(f"{flow.schema}, {LOAD_COLUMN} int")
-                unseen = f"{LOAD_COLUMN} > {seen} AND {LOAD_COLUMN} <= {flow.load}"
-                frames[name] = reader.parquet(self._sink(name).path).where(unseen).drop(LOAD_COLUMN)
-        return frames
+                return rows.where(f"{seen} < {flow.load} AND {on_dates('date(timestamp)')}")
+            reader = self._spark.read.schema(f"{flow.layouts[layout]}, {PARTITIONS}")
+            rows = reader.parquet((self.location / flow.sink / layout).path)
+            unseen = f"{LOAD_COLUMN} BETWEEN {seen + 1} AND {flow.load} AND {on_dates(DATE_COLUMN)}"
+            return rows.where(unseen).drop(LOAD_COLUMN, BATCH_COLUMN, DATE_COLUMN)
+
+        return {
+            name: union_widened(
+                [read_layout(flow, (after or {}).get(name, 0), layout) for layout in flow.layouts]
+            )
+            for name, flow in _flows(self.describe()).items()
+        }
 
     def parts(self) -> list[Part]:
         """Where the rows of finished loads lie, for readers that do not use this library."""
         parts = []
-        for name, flow in _flows(self.describe()).items():
-            columns = StructType.fromDDL(flow.schema).names
-            if flow.adopted:
-                options = ("mergeSchema", "recursiveFileLookup")
-                parts.append(Part(flow.folder, columns, options=options))
-            elif self._sink(name).last_name(f"{LOAD_COLUMN}=*"):
-                finished = f"{LOAD_COLUMN} <= {flow.load}"
-                parts.append(Part(self._sink(name).path, columns, finished, ("mergeSchema",)))
+        for flow in _flows(self.describe()).values():
+            for layout, schema in flow.layouts.items():
+                columns = StructType.fromDDL(schema).names
+                if not flow.sink:
+                    options = ("mergeSchema", "recursiveFileLookup")
+                    parts.append(Part(flow.folder, columns, options=options))
+                elif (folder := self.location / flow.sink / layout).last_name("*=*/*=*/*=*"):
+                    parts.append(Part(folder.path, columns, f"{LOAD_COLUMN} <= {flow.load}"))
         return parts
 
-    def _plan(self, name: str, folder: str, known: Mapping[str, Flow]) -> Flow | None:
-        """The flow as it will be after its next load; nothing if it has no file to take."""
-        if not re.fullmatch(r"[\w-]+", name):
-            raise ValueError(f"flow name {name!r} may hold only letters, digits, '_' and '-'")
-        folder, last = str(folder).rstrip("/"), known.get(name)
-        if last and last.folder != folder:
-            raise ValueError(f"flow {name} reads {last.folder}; use a new name for {folder}")
-        if not last and (readers := [other for other in known if known[other].folder == folder]):
-            raise ValueError(f"{folder} is already read by flow {readers[0]}")
-        if last and last.adopted:
-            return None
-        try:
-            files = self._spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True)
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
-            raise
-        fields = {field.name: field for field in StructType.fromDDL(last.schema)} if last else {}
-        fields |= {field.name: field for field in require_record_columns(files).schema}
-        return Flow(folder, StructType(list(fields.values())).toDDL(), last.load + 1 if last else 1)
+    def _run(self, flows: Iterable[Flow], stored: list[StructType], files_per_batch: int) -> None:
+        """Run the flows until all have caught up. A refusal of files is raised as it was made."""
+        refusals: list[ValueError] = []
 
-    def _start(self, name: str, flow: Flow, files_per_batch: int) -> StreamingQuery:
-        schema = StructType.fromDDL(flow.schema)
-        with tuned(self._spark):
+        def append(flow: Flow, files: DataFrame, batch_id: int) -> None:
+            try:
+                self._append(flow, files, batch_id, stored)
+            except ValueError as refusal:
+                refusals.append(refusal)
+                raise
+
+        def start(flow: Flow) -> StreamingQuery:
             return (
-                file_stream(self._spark, flow.folder, schema, files_per_batch)
-                .withColumn(LOAD_COLUMN, F.lit(flow.load))
-                .writeStream.queryName(f"{name} into {self.location.path}")
-                .format("parquet")
-                .partitionBy(LOAD_COLUMN)
-                .option("checkpointLocation", (self.location / "_progress" / name).path)
+                path_stream(self._spark, flow.folder, files_per_batch)
+                .writeStream.queryName(f"{flow.sink} into {self.location.path}")
+                .foreachBatch(partial(append, flow))
+                .option("checkpointLocation", (self.location / flow.sink / "_progress").path)
                 .trigger(availableNow=True)
-                .start(self._sink(name).path)
+                .start()
             )
 
-    def _record(self, described: Mapping[str, Any], loaded: Mapping[str, Flow]) -> None:
-        if loaded:
-            flows = {name: asdict(flow) for name, flow in (_flows(described) | loaded).items()}
-            self._revisions.add(described, BRONZE, flows=flows)
+        with ExitStack() as stopping, tuned(self._spark):
+            queries = []
+            for flow in flows:
+                queries.append(start(flow))
+                stopping.callback(queries[-1].stop)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            except StreamingQueryException as failure:
+                raise refusals[0] if refusals else failure from None
+
+    def _append(
+        self, flow: Flow, files: DataFrame, batch_id: int, stored: list[StructType]
+    ) -> None:
+        """Write a batch as one folder, which appears whole, unless an earlier attempt has."""
+        sink = self.location / flow.sink
+        batch = f"{LOAD_COLUMN}={flow.load + 1}/{BATCH_COLUMN}={batch_id}"
+        if sink.last_name(f"layout-*/{batch}"):
+            return
+        rows = _read_remaining(files.sparkSession, [row.path for row in files.collect()])
+        if rows is None:
+            return
+        require_compatible([*stored, require_record_columns(rows).schema])
+        schema = rows.schema.toDDL()
+        layout = sink / f"layout-{hashlib.sha256(schema.encode()).hexdigest()[:16]}"
+        if not (layout / "_schema.json").exists():
+            (layout / "_schema.json").create_json({"batch": batch_id, "schema": schema})
+        dated = rows.withColumn(DATE_COLUMN, F.expr("date(timestamp)"))
+        (layout / batch).write_once(dated.write.partitionBy(DATE_COLUMN))
+
+    def _loaded(self, flow: Flow) -> Flow | None:
+        """The flow after its next load, if that has written anything."""
+        sink, load = self.location / flow.sink, flow.load + 1
+        used = {
+            layout: (sink / layout / "_schema.json").read_json()
+            for layout in sink.names("layout-*")
+            if (sink / layout).last_name(f"{LOAD_COLUMN}={load}/{BATCH_COLUMN}=*")
+        }
+        in_order = sorted(used, key=lambda layout: used[layout]["batch"])
+        layouts = flow.layouts | {layout: used[layout]["schema"] for layout in in_order}
+        return replace(flow, load=load, layouts=layouts) if used else None
 
-    def _sink(self, name: str) -> Location:
-        return self.location / f"flow-{name}"
+    def _record(
+        self, described: Mapping[str, Any], flows: Mapping[str, Flow], reset: bool = False
+    ) -> None:
+        content = {name: asdict(flow) for name, flow in flows.items()}
+        resets = described.get("resets", 0) + reset
+        self._revisions.add(described, BRONZE, flows=content, resets=resets)
+
+
+def _read_remaining(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """A batch that is tried again goes on without the files that were taken away to mend it."""
+    try:
+        return read_files(spark, paths) if paths else None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    remaining = [path for path in paths if Location(spark, path).exists()]
+    return read_files(spark, remaining) if remaining else None
 
 
 def _flows(described: Mapping[str, Any]) -> dict[str, Flow]:
     return {name: Flow(**flow) for name, flow in described.get("flows", {}).items()}
+
+
+def _checked_flow(name: str, folder: str, known: Mapping[str, Flow]) -> Flow:
+    """The known flow of this name and folder, or a new one if neither is in use."""
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"flow name {name!r} may hold only letters, digits, '_' and '-'")
+    folder, last = str(folder).rstrip("/"), known.get(name)
+    if last and last.folder != folder:
+        raise ValueError(f"flow {name} reads {last.folder}; use a new name for {folder}")
+    if not last and (readers := [other for other in known if known[other].folder == folder]):
+        raise ValueError(f"{folder} is already read by flow {readers[0]}")
+    return last or Flow(folder, f"flow-{name}")

@@ -81,6 +81,6 @@ def follow_rolling_flow(
         with cached(dated(window_sums(batch))) as sums:
             dates = distinct_dates(sums, "window_date")
             revised = rolling_flow(table.with_stored(sums, dates))
-            table.replace(dated(revised), dates, {"batch": batch_id})
+            table.replace(table.gathered(dated(revised)), dates, {"batch": batch_id})
 
     return feed(readings, table, apply_batch, every=every)

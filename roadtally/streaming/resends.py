@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.columns import RECORD
-from roadtally.functions.expressions import named
+from roadtally.columns import RECORD, SITE_DAY
 from roadtally.functions.validity import is_identified
 from roadtally.operators.calendar import distinct_dates
+from roadtally.operators.joins import join_nulls_equal
 from roadtally.operators.records import with_slots
-from roadtally.operators.repeats import RepeatedDays
+from roadtally.sources.folders import Scratch
 from roadtally.sources.tables import StoredTable
 from roadtally.streaming.runner import already_applied, feed
 
@@ -21,29 +21,24 @@ def follow_distinct_readings(
     """Append each distinct reading to the table once, however late its copies come.
 
     A streaming ``dropDuplicates`` without a watermark would hold every reading ever seen in the
-    state store. The table already knows them, and a copy has the date of its original, so each
-    batch is checked against the stored rows of its own dates only.
+    state store. The table already knows them, and a copy has the site-day of its original, so each
+    batch is checked against the stored rows of its own site-days only.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if already_applied(table, batch_id):
-            return
-        dates = distinct_dates(with_slots(batch))
-        stored = table.read(dates).select(*RECORD) if table.exists() else batch.where("false")
-        table.append(unseen_readings(batch, stored), dates, {"batch": batch_id})
-
-    return feed(readings.where(is_identified()).select(*RECORD), table, apply_batch, every=every)
-
-
-def unseen_readings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct reading that has arrived and is not stored, with its ``service_date``.
-
-    A copy repeats a timestamp, so only the site-days with a repeat need to be shuffled.
-    """
-    columns = (*RECORD, "service_date")
-    arrived = with_slots(arrived).selectExpr("*", "true AS is_new")
-    both = arrived.unionByName(with_slots(stored).selectExpr("*", "false AS is_new"))
-    repeated = RepeatedDays.find(both)
-    distinct = repeated.within(both).groupBy(*columns).agg(*named(is_new="bool_and(is_new)"))
-    unseen = distinct.where("is_new").select(*columns).hint("rebalance", "service_date")
-    return unseen.unionByName(repeated.outside(arrived).select(*columns))
+        if not already_applied(table, batch_id):
+            with Scratch(batch.sparkSession) as scratch:
+                unseen = unseen_readings(batch, table, scratch)
+                table.append(table.gathered(unseen), {"batch": batch_id})
+
+    dated = with_slots(readings.where(is_identified())).select(*RECORD, "service_date")
+    return feed(dated, table, apply_batch, every=every)
+
+
+def unseen_readings(arrived: DataFrame, table: StoredTable, scratch: Scratch) -> DataFrame:
+    """Each distinct row that has arrived and is not stored. Stored rows are never regrouped."""
+    if not table.exists():
+        return arrived.distinct()
+    site_days = scratch.store(arrived.select(*SITE_DAY).distinct())
+    known = join_nulls_equal(table.read(distinct_dates(site_days)), site_days, SITE_DAY, "semi")
+    return join_nulls_equal(arrived.distinct(), known, arrived.columns, "anti")

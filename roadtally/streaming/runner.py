@@ -14,20 +14,27 @@ from roadtally.sources.tables import StoredTable
 # By default Spark ignores a file that is a week older than the newest it has seen. A late file
 # that is copied in with its original modification time has to be read all the same.
 ANY_FILE_AGE = "36500d"
+# A failure costs at most one batch of this much input, however far a stream has to catch up.
+BYTES_PER_BATCH = 64 << 30
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def file_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that are in a folder or its subfolders, or arrive there, as a stream."""
     reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE
+        recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
     )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def path_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Like ``file_stream``, but with only the ``path`` of each file, which stays unopened."""
+    reader = spark.readStream.schema(FILE_LISTING).options(
+        recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
+    )
+    return reader.load(folder, "binaryFile").select("path")
+
+
 def feed(
     stream: DataFrame,
     table: StoredTable,

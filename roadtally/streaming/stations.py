@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,9 @@ from roadtally.functions.expressions import named, over
 from roadtally.functions.validity import is_identified, is_usable
 from roadtally.operators.calendar import distinct_dates
 from roadtally.operators.sequences import number_stretches
-from roadtally.session import tuned
-from roadtally.sources.folders import cached
+from roadtally.sources.folders import Scratch, cached
 from roadtally.sources.tables import StoredTable
 from roadtally.streaming.runner import already_applied, feed
-from roadtally.study import MINUTES_PER_DAY
 
 SESSION_GAP_MINUTES = 30
 SILENCE_MINUTES = 60
@@ -62,28 +60,51 @@ def follow_sessions(
 ) -> StreamingQuery:
     """Keep each station's sessions stored, open ones too, joining those a late record connects.
 
-    Sessions are filed under the date they end on. Those that ended before a batch's first
-    record came within reach are neither read nor rewritten.
+    Sessions are filed under the date they end on. Only the dates of the sessions that a batch
+    touches or makes are rewritten.
     """
-    reach = timedelta(days=gap_minutes // MINUTES_PER_DAY + 1)
-
-    def dated(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn("end_date", F.expr("date(session_end)"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if already_applied(table, batch_id):
-            return
-        with cached(dated(session_pieces(batch, gap_minutes))) as pieces:
-            dates = distinct_dates(pieces, "end_date")
-            if dates:
-                earliest = min(dates) - reach
-                dates |= {day for day in table.date_versions() if day >= earliest}
-            sessions = join_sessions(table.with_stored(pieces, dates), gap_minutes)
-            table.replace(dated(sessions), dates, {"batch": batch_id})
+        if not already_applied(table, batch_id):
+            with Scratch(batch.sparkSession) as scratch:
+                sessions, dates = _revised_sessions(batch, table, gap_minutes, scratch)
+                table.replace(table.gathered(sessions), dates, {"batch": batch_id})
 
     return feed(readings, table, apply_batch, every=every)
 
 
+def within_reach(sessions: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that lie at most the gap from one of the same station that has arrived."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    reach = arrived.selectExpr(
+        "station AS reporter", f"session_start - {gap} AS opens", f"session_end + {gap} AS closes"
+    )
+    overlaps = "station = reporter AND session_end >= opens AND session_start <= closes"
+    return sessions.join(reach, F.expr(overlaps), "semi")
+
+
+def _revised_sessions(
+    batch: DataFrame, table: StoredTable, gap_minutes: int, scratch: Scratch
+) -> tuple[DataFrame, set[date]]:
+    """The dates that a batch changes and all their sessions. Only touched ones are joined anew."""
+
+    def joined(pieces: DataFrame) -> DataFrame:
+        sessions = join_sessions(pieces, gap_minutes)
+        return sessions.withColumn("end_date", F.expr("date(session_end)"))
+
+    arrived = scratch.store(joined(session_pieces(batch, gap_minutes)))
+    dates = distinct_dates(arrived, "end_date")
+    if not dates or not table.exists():
+        return arrived, dates
+    earliest = arrived.selectExpr(f"date(min(session_start) - INTERVAL {gap_minutes} MINUTES)")
+    (first_date,) = earliest.first()
+    later = table.read([day for day in table.date_versions() if day >= first_date])
+    touched = scratch.store(within_reach(later, arrived, gap_minutes))
+    dates |= distinct_dates(touched, "end_date")
+    untouched = table.read(dates).join(touched, ["station", "session_start"], "anti")
+    return joined(touched.unionByName(arrived)).unionByName(untouched), dates
+
+
 def station_activity(readings: DataFrame) -> DataFrame:
     """How much each station has sent and when it last did, for a stream or a table of readings."""
     identified = readings.where(is_identified()).withColumn("usable", is_usable())
@@ -123,7 +144,4 @@ def follow_station_status(
         with cached(batch) as activity:
             table.replace(with_status(activity, silence_minutes), notes={"batch": batch_id})
 
-    # Spark never coalesces state partitions, and each writes files in every batch.
-    spark = readings.sparkSession
-    with tuned(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        return feed(station_activity(readings), table, apply_batch, "complete", every)
+    return feed(station_activity(readings), table, apply_batch, "complete", every)

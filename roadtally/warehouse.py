@@ -7,15 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.catalog import Namespace
-from roadtally.datasets import GOLD, HOLIDAYS, TALLIES
+from roadtally.catalog import Namespace, Published
+from roadtally.datasets import EXPECTATION_HISTORY, GOLD, HOLIDAYS, NAMESPACE, TALLIES
 from roadtally.operators.averages import gold_rows
 from roadtally.operators.calendar import distinct_dates, study_dates, typed_holidays
 from roadtally.operators.site_days import silver_expectations
 from roadtally.silver import SilverLayer
 from roadtally.sources.folders import Location
 from roadtally.sources.holidays import built_in_holiday_list
-from roadtally.sources.tables import StoredTable
+from roadtally.sources.tables import Revisions, StoredTable
 from roadtally.streaming.bronze import FILES_PER_BATCH, BronzeTable
 from roadtally.study import AUTUMN_2025, Study
 
@@ -42,6 +42,8 @@ class Warehouse:
         self.silver_layer = SilverLayer(self.location, study.day, record_filter)
         self.silver = self.silver_layer.table
         self.gold = StoredTable(self.location, GOLD)
+        self.expectation_history = StoredTable(self.location, EXPECTATION_HISTORY)
+        self._namespace = Revisions(self.location / NAMESPACE.name)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str, study: Study) -> Warehouse | None:
@@ -55,58 +57,88 @@ class Warehouse:
         holiday_list: DataFrame | None = None,
         rebuild: bool = False,
         files_per_batch: int = FILES_PER_BATCH,
+        full_refresh: bool = False,
     ) -> DataFrame:
         """Take new raw files through all tables, and return gold. A failing step ends the update.
 
         ``flows`` maps a name to each folder of raw Parquet files. Without a ``holiday_list`` the
-        stored one stays, and a new installation gets the built-in one. ``rebuild`` computes silver
-        and gold from all of bronze, not just from what is new.
+        stored one stays, and a new installation gets the built-in one if that covers the study.
+        ``rebuild`` computes silver and gold from all of bronze, not just from what is new.
+        ``full_refresh`` also loads bronze anew, from the files that the folders hold now.
         """
         if holiday_list is not None:
             self.publish_holidays(holiday_list)
-        elif not self.holidays.exists():
-            self.publish_holidays(built_in_holiday_list(self.spark))
-        self.bronze.ingest(flows, files_per_batch)
+        elif self.holidays.notes().get("built_in", True):
+            built_in = built_in_holiday_list(self.spark, covering=self.study)
+            self.publish_holidays(built_in, built_in=True)
+        self.bronze.ingest(flows, files_per_batch, reset=full_refresh)
         self.refresh_silver(rebuild)
         self.refresh_gold()
+        self._log_expectations()
         return self.gold.read()
 
-    def publish_holidays(self, holiday_list: DataFrame) -> None:
+    def publish_holidays(self, holiday_list: DataFrame, built_in: bool = False) -> None:
         """Validate the list and make it the holiday table. A faulty list leaves the old table."""
-        typed = typed_holidays(holiday_list)
-        if self.holidays.exists():
-            stored = self.holidays.read()
-            if typed.exceptAll(stored).union(stored.exceptAll(typed)).isEmpty():
-                return
-        self.holidays.replace(typed)
+        typed, notes = typed_holidays(holiday_list), {"built_in": built_in}
+        if self.holidays.notes() != notes or _differ(typed, self.holidays.read()):
+            self.holidays.replace(typed, notes=notes)
+        self._show(self.holidays)
 
     def refresh_silver(self, rebuild: bool = False) -> set[date]:
         """Bring silver up to date with bronze and the holidays; return the dates it redid.
 
-        Other periods or another record filter than last time force a ``rebuild``.
+        Other periods, another record filter or a reset of bronze force a ``rebuild``.
         """
-        layer, loads = self.silver_layer, self.bronze.loads()
-        anew = rebuild or layer.rules_changed() or not layer.tallies.exists()
-        absorbed = {} if anew else layer.tallies.notes().get("bronze_loads", {})
+        layer, loads, resets = self.silver_layer, self.bronze.loads(), self.bronze.resets()
+        tallied = layer.tallies.notes()
+        anew = rebuild or layer.rules_changed() or tallied.get("bronze_resets") != resets
+        absorbed = {} if anew else tallied["bronze_loads"]
         if anew or loads != absorbed:
-            layer.absorb(self.bronze.read(after=absorbed), {"bronze_loads": loads}, anew)
-        return layer.refresh(distinct_dates(study_dates(self.holidays.read(), self.study)))
+            progress = {"bronze_loads": loads, "bronze_resets": resets}
+            layer.absorb(self.bronze.read(after=absorbed), progress, anew)
+        redone = layer.refresh(distinct_dates(study_dates(self.holidays.read(), self.study)))
+        self._show(self.bronze, self.silver)
+        return redone
 
     def refresh_gold(self) -> None:
         """Rebuild gold if silver has changed: one more day moves nearly every site's average."""
         basis = {"silver": self.silver.describe().get("revision"), "label": self.study.label}
         if self.gold.notes() != basis:
             self.gold.replace(gold_rows(self.silver.read(), self.study), notes=basis)
+        self._show(self.gold)
 
     def expectation_counts(self) -> DataFrame:
-        """How the site-days that the last silver refresh redid fared with each expectation."""
-        observed = self.silver.describe().get("metrics", {})
-        return silver_expectations(self.study.day).report(self.spark, observed)
+        """How all candidates for silver fare with each expectation, whenever they were judged."""
+        counts = self.silver.notes().get("expectations", {})
+        return silver_expectations(self.study.day).report(self.spark, counts)
 
     def register(self, namespace: str) -> Namespace:
-        """Let SQL read the four datasets, as they are now, as ``namespace.gold`` and so on."""
-        registered = Namespace(self.spark, namespace)
-        registered.create((self.location / "_namespace").path)
-        for table in (self.holidays, self.bronze, self.silver, self.gold):
-            registered.register(table)
-        return registered
+        """Let SQL read the four datasets as ``namespace.gold`` and so on.
+
+        The namespace is stored with the tables, and every later update keeps its views current.
+        """
+        settings = self._namespace.latest()
+        if settings.get("name") != namespace:
+            self._namespace.add(settings, NAMESPACE, name=namespace)
+        self._show(self.holidays, self.bronze, self.silver, self.gold)
+        return Namespace(self.spark, namespace)
+
+    def _show(self, *tables: Published) -> None:
+        """Point the views of those tables that exist at their current rows."""
+        if name := self._namespace.latest().get("name"):
+            namespace = Namespace(self.spark, name)
+            namespace.create((self.location / NAMESPACE.name / "database").path)
+            for table in tables:
+                if table.describe():
+                    namespace.register(table)
+
+    def _log_expectations(self) -> None:
+        """Add this update to the history, also if it found nothing new."""
+        number = self.expectation_history.notes().get("updates", 0) + 1
+        stored = f"{self.silver.read().count()}L AS stored_rows"
+        entry = self.expectation_counts().selectExpr(f"{number} AS update_number", "*", stored)
+        self.expectation_history.append(entry.coalesce(1), {"updates": number})
+
+
+def _differ(first: DataFrame, second: DataFrame) -> bool:
+    return not first.exceptAll(second).union(second.exceptAll(first)).isEmpty()

@@ -8,7 +8,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from roadtally.catalog import Namespace
+from roadtally.sources.folders import Location
 from roadtally.sources.tables import Revisions
 from roadtally.streaming.bronze import BronzeTable
 from tests.compare import assert_same_rows
@@ -77,15 +80,60 @@ def test_an_unfinished_run_shows_nothing_and_the_next_completes_it(root, folders
     assert values(bronze.read(), "total_flow") == [1, 1, 2]
 
 
-def test_a_file_left_by_a_lost_task_is_not_read(root, folders):
-    bronze = BronzeTable(root)
+def test_the_files_of_a_batch_that_failed_are_not_read(root, folders, monkeypatch):
+    bronze, flows = BronzeTable(root), {"september": folders["september"]}
     deliver(folders["september"], flows_of(1))
-    bronze.ingest({"september": folders["september"]})
-    (written,) = Path(bronze.location.path).rglob("*.parquet")
-    shutil.copy(written, written.with_name("part-99999-lost.parquet"))
+    bronze.ingest(flows)
+    deliver(folders["september"], flows_of(2))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "move_to", lambda *_: 1 / 0)
+        bronze.ingest(flows)
+    bronze.ingest(flows)
+    assert len(list(Path(bronze.location.path).rglob("*.parquet"))) == 3
+    assert values(bronze.read(), "total_flow") == [1, 2]
+
+
+def test_a_batch_that_is_repeated_after_its_write_adds_nothing(root, folders, monkeypatch):
+    bronze, flows = BronzeTable(root), {"september": folders["september"]}
+    write = Location.write_once
+    deliver(folders["september"], flows_of(1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "write_once", lambda *arguments: (write(*arguments), 1 / 0))
+        bronze.ingest(flows)
+    bronze.ingest(flows)
     assert bronze.read().count() == 1
 
 
+def test_numeric_types_widen_and_earlier_files_are_not_opened_again(spark, root, folders):
+    bronze, folder, huge = BronzeTable(root), folders["september"], 2**40
+    for samples, kind in ((1, pa.int32()), (huge, pa.int64()), (3, pa.int16())):
+        deliver(folder, [reading(None, samples=samples)], READING_FIELDS | {"samples": kind})
+    bronze.ingest({"september": folder})
+    assert dict(bronze.read().dtypes)["samples"] == "bigint"
+    for earlier in folder.iterdir():
+        earlier.write_bytes(b"deliberately corrupted for the test")
+    as_double = READING_FIELDS | {"samples": pa.float64()}
+    deliver(folder / "a [b]", [reading(None, samples=0.5)], as_double)
+    bronze.ingest({"september": folder})
+    assert values(bronze.read(), "samples") == [0.5, 1, 3, huge]
+    namespace = Namespace(spark, "widened")
+    namespace.create((root / "database").path)
+    namespace.register(bronze)
+    assert_same_rows(namespace.table("bronze"), bronze.read())
+
+
+def test_a_number_that_turns_into_text_is_refused_until_its_file_is_gone(root, folders, tmp_path):
+    bronze, flows = BronzeTable(root), {"september": folders["september"]}
+    deliver(folders["september"], flows_of(1))
+    as_text = READING_FIELDS | {"samples": pa.string()}
+    refused = deliver(folders["september"], [reading(None, samples="many")], as_text)
+    with pytest.raises(ValueError, match="samples comes as both"):
+        bronze.ingest(flows)
+    refused.rename(tmp_path / "set_aside.parquet")
+    bronze.ingest(flows)
+    assert values(bronze.read(), "total_flow") == [1]
+
+
 def test_an_adopted_archive_is_read_where_it_lies(root, folders):
     bronze = BronzeTable(root)
     archived = deliver(folders["september"], flows_of(1))

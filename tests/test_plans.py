@@ -18,6 +18,9 @@ ONE_PASS = [
     "daily_completeness",
     "outage_gaps",
     "fill_short_gaps",
+    "gold_with_filled_gaps",
+    "gold_without_repeats",
+    "repeated_slot_audit",
     "stuck_detector_runs",
     "clock_fault_audit",
     "counts_by_study_window",

@@ -1,70 +1,55 @@
-"""Setting the days with repeats aside changes no result, however many of them there are."""
+"""Removing repeats: what is compared, and that stored rows which nothing touches are left alone."""
 
 from __future__ import annotations
 
-import os
-
-import pytest
-
-from roadtally.operators import repeats
+from roadtally import datasets
+from roadtally.columns import RECORD
+from roadtally.current import CurrentReadings
 from roadtally.operators.records import usable_records
-from roadtally.operators.repeats import RepeatedDays
 from roadtally.operators.versions import complete_days_without_repeats
-from roadtally.plans.definitions import definition
-from roadtally.plans.registry import JOBS
-from tests.compare import assert_same_rows, run_sql
+from roadtally.sources.folders import Scratch
+from roadtally.sources.tables import StoredTable
+from roadtally.streaming.resends import unseen_readings
 from tests.rows import at, frame, full_day, reading, values
 
-DAY = "2025-09-04"
-
-
-@pytest.fixture(autouse=True)
-def as_for_large_inputs(monkeypatch):
-    monkeypatch.setattr(repeats, "SMALL_INPUT_BYTES", 0)
-
-
-def test_an_input_is_small_by_the_size_of_its_files(spark, sample_data, monkeypatch):
-    path = f"{sample_data}/station_readings.parquet"
-    records = usable_records(spark.read.parquet(path))
-    for factor, expected in ((2, True), (0.5, False)):
-        monkeypatch.setattr(repeats, "SMALL_INPUT_BYTES", factor * os.path.getsize(path))
-        assert repeats.is_small(records) == expected
-
-
-def test_only_days_with_a_repeated_timestamp_are_set_aside(spark):
-    cases = {
-        "copy": [reading(f"{DAY} 12:00")] * 2 + [reading("2025-09-05 02:59")],
-        "copy off the grid": [reading(f"{DAY} 12:00:07", district=None)] * 2,
-        "same slot": [reading(f"{DAY} 12:00"), reading(f"{DAY} 12:00:00.000001")],
-        "other site": [reading(f"{DAY} 12:00"), reading(f"{DAY} 12:00", station_length=0.6)],
-    }
-    rows = [row | {"lane_type": case} for case, own in cases.items() for row in own]
-    records = usable_records(frame(spark, rows))
-    repeated = RepeatedDays.find(records)
-    assert values(repeated.within(records), "lane_type") == ["copy"] * 3 + ["copy off the grid"] * 2
-    assert set(values(repeated.outside(records), "lane_type")) == {"same slot", "other site"}
+DAY, LATER = "2025-09-04", {"delivered_at": at("2025-11-15")}
 
 
-def test_days_that_share_a_hash_are_still_told_apart(spark):
+def test_sites_that_hash_alike_are_told_apart(spark):
     """Spark's hash passes over nulls, so these two sites hash alike. Minus zero equals zero."""
     repeated = full_day(DAY, district=None, freeway=4, station_length=-0.0)
     innocent = full_day(DAY, 20, district=4, freeway=None, station_length=0.0)
-    correction = repeated[0] | {"total_flow": 0.0, "delivered_at": at("2025-11-15")}
-    rows = [*repeated, *innocent, correction | {"station_length": 0.0}]
+    correction = repeated[0] | {"total_flow": 0.0, "station_length": 0.0} | LATER
+    rows = [*repeated, *innocent, correction]
     days = complete_days_without_repeats(usable_records(frame(spark, rows)))
     assert values(days, "district", "count_day") == [(None, 2870), (4, 5760)]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "repeated_slot_audit",
-        "gold_without_repeats",
-        "latest_record_upsert",
-        "stream_drop_resent_records",
-    ],
-)
-@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "too many to broadcast"])
-def test_job_matches_its_definition(spark, awkward_data, monkeypatch, job, limit):
-    monkeypatch.setattr(repeats, "BROADCAST_DAYS", limit)
-    assert_same_rows(JOBS[job](spark, awkward_data), run_sql(awkward_data, definition(job)))
+def test_a_late_delivery_writes_only_the_rows_that_it_changes(spark, root, capsys):
+    current, day = CurrentReadings(root), full_day(DAY)
+    current.merge(frame(spark, day))
+    first = current.first.describe()
+    late = [day[0], day[1] | {"total_flow": 11.0} | LATER, reading(f"{DAY} 12:01", total_flow=12.0)]
+    current.merge(frame(spark, late))
+    assert current.first.describe() == first
+    assert values(current.corrections.read(), "total_flow") == [11, 12]
+    assert values(current.read(), "total_flow") == [10] * 287 + [11, 12]
+    current.read().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_only_stored_rows_of_the_arrived_site_days_are_compared(spark, root, capsys):
+    def dated(rows):
+        return usable_records(frame(spark, rows)).select(*RECORD, "service_date")
+
+    table = StoredTable(root, datasets.DISTINCT_READINGS)
+    table.append(dated([*full_day(DAY), *full_day(DAY, station=2), *full_day("2025-09-05")]))
+    arrived = [reading(f"{DAY} 12:00"), *[reading(f"{DAY} 12:00", total_flow=11.0)] * 2]
+    with Scratch(spark) as scratch:
+        unseen = unseen_readings(dated(arrived), table, scratch)
+        unseen.explain()
+        assert values(unseen, "total_flow") == [11]
+    above_stored_rows = capsys.readouterr().out.split("distinct_readings")[0]
+    since_the_batch = above_stored_rows.split("LocalTableScan")[1]
+    assert "BroadcastHashJoin" in since_the_batch and "Aggregate" not in since_the_batch
+    assert not any("2025-09-05" in path for path in unseen.inputFiles())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -17,11 +18,10 @@ from tests.rows import on, values
 MONDAY, TUESDAY, WEDNESDAY = map(on, ("2025-09-08", "2025-09-09", "2025-09-10"))
 
 
-@pytest.fixture(params=[(), ("day",)], ids=["plain", "partitioned"])
-def table(request, root):
+@pytest.fixture
+def table(root):
     comment = "Made-up rows, with a ' and a \\"
-    dataset = Dataset("notes", comment, date_column="day", partition_by=request.param)
-    return StoredTable(root, dataset)
+    return StoredTable(root, Dataset("notes", comment, date_column="day"))
 
 
 @pytest.fixture
@@ -38,7 +38,7 @@ def test_nothing_can_be_read_before_the_first_write(table):
 def test_dates_are_replaced_one_by_one_and_can_be_emptied(table, rows):
     table.replace(rows((MONDAY, "a"), (TUESDAY, "b"), (WEDNESDAY, "c")))
     table.replace(rows((MONDAY, "d")), [MONDAY, TUESDAY])
-    table.append(rows((MONDAY, "e")), [MONDAY])
+    table.append(rows((MONDAY, "e")))
     assert values(table.read(), "text") == ["c", "d", "e"]
     assert values(table.read([TUESDAY, WEDNESDAY]), "text") == ["c"]
     assert table.read([]).isEmpty()
@@ -50,8 +50,8 @@ def test_dates_are_replaced_one_by_one_and_can_be_emptied(table, rows):
 
 
 def test_reading_a_date_passes_other_dates_files_by(table, rows):
-    table.append(rows((MONDAY, "a")), [MONDAY])
-    table.append(rows((TUESDAY, "b")), [TUESDAY])
+    table.append(rows((MONDAY, "a")))
+    table.append(rows((TUESDAY, "b")))
     assert set(table.read([MONDAY]).inputFiles()).isdisjoint(table.read([TUESDAY]).inputFiles())
 
 
@@ -60,7 +60,6 @@ def test_a_reader_keeps_its_revision(table, rows):
     earlier = table.read()
     table.replace(rows((MONDAY, "new")))
     assert (values(earlier, "text"), values(table.read(), "text")) == (["old"], ["new"])
-    assert len(table.unused_folders()) == 1
 
 
 def test_a_failed_write_publishes_neither_rows_nor_notes(table, rows):
@@ -77,13 +76,19 @@ def test_the_slower_of_two_writers_fails(table, rows):
         Revisions(table.location).add({}, table.dataset)
 
 
-def test_compacting_keeps_rows_notes_and_dates(table, rows):
-    table.append(rows((MONDAY, "a"), (TUESDAY, "b")), [MONDAY, TUESDAY], {"batch": 0})
-    table.replace(rows((TUESDAY, "c")), [TUESDAY], {"batch": 1})
-    table.compact()
-    assert (values(table.read(), "text"), table.notes()) == (["a", "c"], {"batch": 1})
-    assert set(table.date_versions()) == {MONDAY, TUESDAY}
-    assert len(table.parts()) == 1
+def test_after_many_writes_a_read_has_one_folder_per_date_and_no_filter(table, rows, capsys):
+    for batch in range(30):
+        dates = [MONDAY + timedelta(batch), MONDAY + timedelta(batch + 1)]
+        table.replace(rows(*((day, str(batch)) for day in dates)).coalesce(1), dates)
+    table.read().explain()
+    assert "Filter " not in capsys.readouterr().out
+    assert len(table.read().inputFiles()) == table.read().count() == 31
+
+
+def test_a_table_that_was_written_as_a_whole_is_not_replaced_by_date(root, table, rows):
+    StoredTable(root, Dataset("notes", "Undated")).replace(rows((MONDAY, "a")))
+    with pytest.raises(ValueError, match="as a whole"):
+        table.replace(rows((MONDAY, "b")), [MONDAY])
 
 
 def test_a_view_shows_the_current_rows_and_the_comment(spark, root, table, rows):

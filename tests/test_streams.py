@@ -17,7 +17,12 @@ from roadtally.sources.tables import Revisions, StoredTable
 from roadtally.streaming.counts import follow_rolling_flow, follow_silver
 from roadtally.streaming.resends import follow_distinct_readings
 from roadtally.streaming.runner import file_stream, finish
-from roadtally.streaming.stations import follow_sessions, follow_station_status
+from roadtally.streaming.stations import (
+    follow_sessions,
+    follow_station_status,
+    session_pieces,
+    within_reach,
+)
 from tests.compare import assert_same_rows
 from tests.rows import Row, at, deliver, frame, full_day, holidays, reading, series, values
 
@@ -96,6 +101,15 @@ def test_a_late_record_joins_two_sessions(root, arrive):
     ]
 
 
+def test_a_late_record_reaches_only_its_own_stations_nearby_sessions(spark):
+    times = ("10:59", "11:30", "12:30", "13:01")
+    stored = [reading(f"{DAY} {time}", station=station) for station in (1, 2) for time in times]
+    late = session_pieces(frame(spark, [reading(f"{DAY} 12:00")]))
+    touched = within_reach(session_pieces(frame(spark, stored)), late, 30)
+    found = values(touched, "station", "session_start")
+    assert found == [(1, at(f"{DAY} 11:30")), (1, at(f"{DAY} 12:30"))]
+
+
 def test_stations_fall_silent_when_others_move_on(root, arrive):
     table = StoredTable(root, datasets.STATION_STATUS)
     first = [reading(f"{DAY} 12:00", station=station) for station in (1, 2, 3)]
@@ -124,7 +138,7 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, root):
     for order in (["first", "late"], ["late", "first", "late", "first"]):
         current = CurrentReadings(root / "-".join(order))
         for name in order:
-            current.merge(frame(spark, deliveries[name]), name)
+            current.merge(frame(spark, deliveries[name]))
         assert current.quarantine.read().count() == 1
         tables.append(current.read())
     assert_same_rows(*tables)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import time
@@ -53,6 +54,52 @@ def assert_equals_a_rebuild(warehouse):
     assert_same_rows(warehouse.gold.read(), gold_rows(silver, warehouse.study))
 
 
+def test_names_and_expectation_counts_follow_every_update(spark, root, warehouse, flows):
+    *nearly, last = full_day(WEDNESDAY)
+    deliver(flows["september"], [*nearly, *full_day(THURSDAY), *full_day(FRIDAY)[1:]])
+    warehouse.register("following")
+    warehouse.update(flows)
+    deliver(flows["september"], [last])
+    for _ in range(2):
+        Warehouse(spark, root.path).update(flows)
+    for table in (warehouse.bronze, warehouse.silver, warehouse.gold):
+        assert_same_rows(spark.table(f"following.{table.dataset.name}"), table.read())
+    history = warehouse.expectation_history.read().where("expectation = 'complete_day'")
+    counts = values(history, "update_number", "passed", "failed", "stored_rows")
+    assert counts == [(1, 1, 2, 1), (2, 2, 1, 2), (3, 2, 1, 2)]
+    after_partial_refresh = warehouse.expectation_counts()
+    warehouse.update(flows, rebuild=True)
+    assert_same_rows(after_partial_refresh, warehouse.expectation_counts())
+
+
+def test_a_full_refresh_forgets_withdrawn_files_even_if_cut_short(warehouse, flows, tmp_path):
+    deliver(flows["september"], full_day(WEDNESDAY))
+    recalled = deliver(flows["september"], [*full_day(THURSDAY), reading(f"{WEDNESDAY} 12:00")])
+    warehouse.update(flows)
+    recalled.rename(tmp_path / "withdrawn.parquet")
+    warehouse.bronze.ingest({}, reset=True)
+    assert values(warehouse.update(flows), "count_day", "number_of_weekdays") == [(2880, 1)]
+    assert_equals_a_rebuild(warehouse)
+    before = revisions(warehouse)
+    warehouse.update(flows)
+    assert revisions(warehouse) == before
+
+
+def test_a_study_beyond_the_built_in_holidays_needs_its_own(spark, root, warehouse, flows):
+    deliver(flows["september"], full_day("2026-01-01"))
+    warehouse.update(flows)
+    longer = Warehouse(spark, root.path, replace(AUTUMN_2025, last_date=on("2026-01-31")))
+    with pytest.raises(ValueError, match="needs a holiday list"):
+        longer.update(flows)
+    assert longer.update(flows, holiday_list(spark, "2026-01-01")).isEmpty()
+
+
+def test_study_records_are_read_from_their_dates_of_bronze(spark, awkward_warehouse, capsys):
+    JOBS["study_weekday_records"](spark, awkward_warehouse).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: [^]]*bronze_date#\d+ >= 2025-08-31", plan)
+
+
 def test_late_files_insert_update_and_delete_days(spark, warehouse, flows):
     *nearly, last = full_day(WEDNESDAY)
     untouched = full_day("2025-09-08")
