@@ -1,32 +1,36 @@
 """Classes of near-duplicate documents, from banded BagMinHash signatures and exact verification.
 
 Two documents are linked if they share a band's bucket and their bags of shingles reach the
-threshold. A class is whatever links connect. Buckets are never expanded into all their pairs:
+threshold. A class is whatever links connect. No pairs are ever listed or shuffled:
 
 1. Exact copies are tied to their least id and take no further part.
-2. In each round, a bucket's pivots are compared with its members of other classes and then leave
-   it. A bucket is done once it holds a single class, so a group of a million near copies costs
-   about a million comparisons. There is one pivot at first, and then ever more.
-3. Before a large bucket gets another round, members that provably have no link left are taken out.
-   That is how thousands of documents which only share a passage end without being compared.
-
-Nothing is capped, so no link within a bucket is lost. Buckets are only aggregated and joined.
+2. Documents that share buckets are seated together, in blocks of bounded size. A task verifies one
+   block, joined by the leaders of its buckets, and skips what it has already connected. This
+   settles every small group, and a group of a million near copies through its leaders.
+3. Of the buckets that still hold several classes in several blocks, the members that provably have
+   no link left are taken out. That ends documents which only share a passage.
+4. Whoever remains meets each other block in which it may have a partner.
+
+Nothing is capped, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.expressions import named
 from roadtally.llm.batches import text_udf
 from roadtally.llm.shingles import Similarity
-from roadtally.operators.components import connected_components, relabel
+from roadtally.operators.components import connected_components, flatten_forest, relabel
 from roadtally.operators.joins import broadcast_if_few
 from roadtally.sources.folders import Scratch
 
-MEMBER = ("bucket", "doc_id", "weight", "class_id")
-PIVOT_GROWTH = 32
+# A block holds about this many shingles, each document counting as some more than it has.
+BLOCK_SHINGLES = 400_000
+DOCUMENT_SHINGLES = 1_000
+BLOCKS_PER_ROW = 1_000
 # Keeps rounding from ruling out a pair that lies exactly on the threshold.
 LEEWAY = 1e-9
 
@@ -51,29 +55,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(broadcast_if_few(dropped), docs["doc_id"] == dropped["doc_id"], "anti")
 
 
-def find_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``doc_id`` and ``class_id`` of all but the least document of each class, as a stored table."""
+def find_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """``doc_id`` and ``class_id`` of all but each class's least document, as a stored table."""
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "coalesce(text, '') AS text")
     with Scratch(spark) as scratch:
         copies, members = _copies_and_members(texts, similarity, scratch)
-        members = _contested(members, scratch)
-        candidates = broadcast_if_few(scratch.store(members.select("doc_id").distinct()))
-        texts = scratch.store(texts.join(candidates, "doc_id", "semi"))
-
-        links, members = _compare_pivots(members, 0, texts, similarity)
-        classes = connected_components(links.union(copies), scratch)
-        pivots = PIVOT_GROWTH
-        while True:
-            members = _contested(relabel(members, "class_id", classes), scratch)
-            if not members.where(f"size > {pivots}").isEmpty():
-                hopeful = _without_hopeless(members, pivots, texts, similarity, scratch)
-                members = _contested(hopeful, scratch)
-            if members.isEmpty():
-                return Scratch(spark).store(classes.toDF("doc_id", "class_id"))
-            links, members = _compare_pivots(members, pivots, texts, similarity)
+        seated = _seated_candidates(members, similarity, block_shingles, scratch)
+        wanted = texts.join(broadcast_if_few(seated.select("doc_id")), "doc_id", "semi")
+        texts = scratch.store(wanted.join(seated.select("doc_id", "buckets"), "doc_id"))
+
+        with_leaders = seated.selectExpr("block", "explode(leaders || array(doc_id)) AS doc_id")
+        meetings = with_leaders.distinct().selectExpr(
+            "block AS meeting", "doc_id", "doc_id AS class_id", "doc_id AS side"
+        )
+        classes = connected_components(_verify(meetings, texts, similarity).union(copies), scratch)
+
+        classed = relabel(seated.withColumn("class_id", F.col("doc_id")), "class_id", classes)
+        members = _unsettled(classed.withColumn("bucket", F.explode("buckets")), scratch)
+        if not members.isEmpty():
+            members = _unsettled(_without_hopeless(members, texts, similarity, scratch), scratch)
+            links = _verify(_meetings_of_blocks(members, scratch), texts, similarity)
             classes = connected_components(links, scratch, classes)
-            pivots *= PIVOT_GROWTH
+        return Scratch(spark).store(classes.toDF("doc_id", "class_id"))
 
 
 def _copies_and_members(
@@ -89,75 +95,88 @@ def _copies_and_members(
     originals = broadcast_if_few(scratch.store(groups.where("size > 1").drop("size")))
     marked = sketches.join(originals, "digest", "left")
     members = marked.where("class_id IS NULL OR class_id = doc_id").selectExpr(
-        "explode(sketch.buckets) AS bucket", "doc_id", "sketch.weight", "doc_id AS class_id"
+        "explode(sketch.buckets) AS bucket", "doc_id", "sketch.weight"
     )
     return marked.where("class_id != doc_id").select("doc_id", "class_id"), members
 
 
-def _contested(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that hold several classes, with the bucket's size and lightest weight.
+def _seated_candidates(
+    members: DataFrame, similarity: Similarity, block_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """Each document that shares a bucket: its ``weight``, ``buckets``, ``leaders`` and ``block``.
 
-    The buckets are stored before they are joined back, which lets Spark split a very large one.
+    A bucket's leader is its least id. Following the least leader, and then that one's, brings
+    similar documents to the same home, and a home that is too large is split at random.
     """
-    buckets = members.groupBy("bucket").agg(
-        *named(
-            size="count(*)",
-            lightest="min(weight)",
-            leader="min(doc_id)",
-            is_mixed="min(class_id) < max(class_id)",
-        )
+    leading = named(size="count(*)", leader="min(doc_id)", leader_weight="min_by(weight, doc_id)")
+    shared = scratch.store(members.groupBy("bucket").agg(*leading).where("size > 1"))
+    light_enough = f"{similarity.threshold} * leader_weight <= weight"
+    own = named(
+        weight="min(weight)",
+        buckets="collect_set(bucket)",
+        leaders=f"collect_set(leader) FILTER (WHERE {light_enough})",
+        home="min(leader)",
     )
-    mixed = broadcast_if_few(scratch.store(buckets.where("is_mixed").drop("is_mixed")))
-    return scratch.store(members.select(*MEMBER).join(mixed, "bucket"))
+    sharing = members.join(broadcast_if_few(shared), "bucket")
+    candidates = scratch.store(sharing.groupBy("doc_id").agg(*own))
+    led = candidates.where("home != doc_id").selectExpr("doc_id AS node", "home AS component")
+    homed = relabel(candidates, "home", flatten_forest(led, scratch))
 
+    blocks = named(blocks=f"ceil(sum(weight + {DOCUMENT_SHINGLES}) / {block_shingles})")
+    crowded = scratch.store(homed.groupBy("home").agg(*blocks).where("blocks > 1"))
+    block = F.expr("xxhash64(home, pmod(xxhash64(doc_id), blocks))")
+    seated = homed.join(broadcast_if_few(crowded), "home", "left").withColumn("block", block)
+    return scratch.store(seated.drop("home", "blocks"))
 
-def _compare_pivots(
-    members: DataFrame, pivots: int, texts: DataFrame, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
-    """Compare each bucket's leader and about ``pivots`` others with the rest of the bucket.
 
-    Returns the pairs of classes that this links, and the members that were no pivot. A document is
-    drawn alike in all its buckets, so that the pairs of different bands coincide.
+def _verify(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect the same classes as all links between the sides of each ``meeting`` do."""
+
+    def link(docs: pa.Table) -> pa.Table:
+        return similarity.links(docs)
+
+    kind = meetings.schema["class_id"].dataType.simpleString()
+    met = meetings.join(texts, "doc_id").groupBy("meeting")
+    return met.applyInArrow(link, f"class_id {kind}, linked_to {kind}")
+
+
+def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of buckets with several classes and blocks, and some facts about the bucket.
+
+    The buckets are stored before they are joined back, which lets Spark split a very large one.
     """
-    draw = f"shiftrightunsigned(xxhash64(doc_id, {pivots}), 11) / pow(2, 53)"
-    members = members.selectExpr("*", f"doc_id = leader OR {draw} * size < {pivots} AS is_pivot")
-    chosen = members.where("is_pivot").selectExpr(
-        "bucket", "doc_id AS pivot_id", "weight AS pivot_weight", "class_id AS pivot_class"
+    members = members.select("bucket", "doc_id", "weight", "block", "class_id")
+    by_class = members.groupBy("bucket", "class_id").agg(
+        *named(held="count(*)", weight="min(weight)", low="min(block)", high="max(block)")
     )
-    lowest = similarity.threshold - LEEWAY
-    pairs = (
-        members.join(chosen, "bucket")
-        .where("class_id != pivot_class AND (NOT is_pivot OR pivot_id < doc_id)")
-        .where(f"least(weight, pivot_weight) >= {lowest}D * greatest(weight, pivot_weight)")
-        .select("pivot_id", "pivot_class", "doc_id", "class_id")
-        .distinct()
+    facts = named(
+        size="sum(held)",
+        lightest="min(weight)",
+        usual_class="max_by(class_id, held)",
+        is_unsettled="count(*) > 1 AND min(low) < max(high)",
     )
-    with_texts = pairs.join(texts.toDF("pivot_id", "pivot_text"), "pivot_id").join(texts, "doc_id")
-    between = text_udf(texts.sparkSession, similarity.between, "double")
-    links = with_texts.where(between("pivot_text", "text") >= similarity.threshold)
-    return links.select("pivot_class", "class_id"), members.where("NOT is_pivot").select(*MEMBER)
+    buckets = by_class.groupBy("bucket").agg(*facts).where("is_unsettled").drop("is_unsettled")
+    return scratch.store(members.join(broadcast_if_few(scratch.store(buckets)), "bucket"))
 
 
 def _without_hopeless(
-    members: DataFrame, pivots: int, texts: DataFrame, similarity: Similarity, scratch: Scratch
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """Take out of the buckets larger than ``pivots`` the members that cannot reach another class.
+    """Take out the members that cannot reach another class in their bucket.
 
     A document overlaps with one of another class by no more than the shingles that its class
     shares with any other, and no partner is lighter than the bucket's lightest member.
     """
-    crowded = members.where(f"size > {pivots}").select("doc_id", "class_id").distinct()
     shingles = text_udf(
         texts.sparkSession, similarity.shingles, "array<struct<shingle: bigint, weight: bigint>>"
     )
-    held = (
-        texts.join(crowded, "doc_id")
+    held = scratch.store(
+        texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
         .select("class_id", shingles("text").alias("shingles"))
         .selectExpr("class_id", "inline(shingles)")
         .groupBy("shingle", "class_id")
         .agg(*named(weight="max(weight)"))
     )
-    held = scratch.store(held)
     holders = named(class_id="min(class_id)", weight="min(weight)", classes="count(*)")
     private = held.groupBy("shingle").agg(*holders).where("classes = 1")
     balance = held.select("class_id", "weight").union(private.selectExpr("class_id", "-weight"))
@@ -166,5 +185,30 @@ def _without_hopeless(
     overlap = "least(coalesce(shared, 0), weight)"
     union = f"weight + greatest(lightest - {overlap}, 0)"
     in_reach = f"{overlap} >= {similarity.threshold - LEEWAY}D * ({union})"
-    bounded = members.join(broadcast_if_few(shared), "class_id", "left")
-    return bounded.where(f"size <= {pivots} OR {in_reach}")
+    return members.join(broadcast_if_few(shared), "class_id", "left").where(in_reach)
+
+
+def _meetings_of_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Send each document to a meeting of its block with each other that may hold a partner.
+
+    Members of a bucket's usual class need only the blocks of its other members. The blocks travel
+    as lists of bounded length, so that a document's buckets are merged before they are exploded.
+    """
+    members = members.withColumn("is_usual", F.expr("class_id = usual_class"))
+    offered = members.selectExpr(
+        "bucket",
+        "block",
+        f"pmod(block, ceil(size / {BLOCKS_PER_ROW})) AS portion",
+        "explode(if(is_usual, array(false), array(false, true))) AS is_usual",
+    )
+    hosts = named(hosts="collect_set(block)")
+    offers = scratch.store(offered.groupBy("bucket", "is_usual", "portion").agg(*hosts))
+    return (
+        members.join(offers, ["bucket", "is_usual"])
+        .groupBy("doc_id", "class_id", "block", "portion")
+        .agg(*named(hosts="array_distinct(flatten(collect_list(hosts)))"))
+        .withColumn("host", F.explode("hosts"))
+        .where("host != block")
+        .selectExpr("block ^ host AS meeting", "doc_id", "class_id", "block AS side")
+        .distinct()
+    )

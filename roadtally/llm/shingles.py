@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from roadtally.llm.bagminhash import signatures
-from roadtally.llm.words import NOT_BLANK, Bags, Spans, lists_by_text, lower_case, mix, ngrams
+from roadtally.llm.batches import text_chunks
+from roadtally.llm.words import (
+    NOT_BLANK,
+    Bags,
+    Spans,
+    count_up,
+    lists_by_text,
+    lower_case,
+    mix,
+    ngrams,
+)
 
 
 @dataclass(frozen=True)
@@ -52,13 +63,52 @@ class Similarity:
         buckets = lists_by_text(bags.size, rows, keys.view(np.int64))
         return pa.StructArray.from_arrays([bags.totals(), buckets], ["weight", "buckets"])
 
-    def between(self, left: Sequence[bytes], right: Sequence[bytes]) -> pa.DoubleArray:
-        """For each pair, the sum of the smaller counts over the sum of the larger ones."""
-        first, second = self.bags(left), self.bags(right)
-        _, in_first, in_second = np.intersect1d(
-            first.entries, second.entries, assume_unique=True, return_indices=True
-        )
-        smaller = np.minimum(first.counts[in_first], second.counts[in_second])
-        overlap = np.bincount(first.rows[in_first], smaller, first.size)
-        union = first.totals() + second.totals() - overlap
-        return pa.array(np.divide(overlap, union, out=np.ones(first.size), where=union > 0))
+    def links(self, docs: pa.Table) -> pa.Table:
+        """Verify rows of ``class_id``, ``side``, ``buckets`` and ``text`` against each other.
+
+        Each document is compared with the later ones of other sides that share a bucket with it
+        and are not yet in its class. The result ties each ``class_id`` to one it is ``linked_to``.
+        """
+        chunks = [self.shingles(texts) for (texts,) in text_chunks([docs["text"]])]
+        overlaps = _Overlaps(pa.concat_arrays(chunks))
+        buckets = docs["buckets"].combine_chunks()
+        holders = np.arange(len(docs)).repeat(buckets.value_lengths())
+        distinct, held = np.unique(buckets.flatten(), return_inverse=True)
+        given, sides = docs["class_id"].to_numpy(), docs["side"].to_numpy()
+        classes, last_holder = given.copy(), np.full(len(distinct), -1)
+
+        for doc, (start, stop) in enumerate(pairwise(buckets.offsets.to_pylist())):
+            last_holder[held[start:stop]] = doc
+            is_rival = np.zeros(len(docs), np.bool_)
+            is_rival[holders[stop:][last_holder[held[stop:]] == doc]] = True
+            rivals = np.flatnonzero(is_rival & (classes != classes[doc]) & (sides != sides[doc]))
+            if len(rivals):
+                linked = rivals[overlaps.similarities(doc, rivals) >= self.threshold]
+                classes[np.isin(classes, classes[linked])] = classes[doc]
+        moved = np.flatnonzero(classes != given)
+        columns = (pa.array(ids[moved], docs["class_id"].type) for ids in (given, classes))
+        return pa.table(list(columns), ["class_id", "linked_to"])
+
+
+class _Overlaps:
+    """The bags of some texts, with their shingles numbered for quick comparison."""
+
+    def __init__(self, bags: pa.ListArray) -> None:
+        shingles, weights = bags.flatten().flatten()
+        numbered = shingles.dictionary_encode()
+        self._shingles, self._weights = numbered.indices.to_numpy(), weights.to_numpy()
+        self._bounds = bags.offsets.to_numpy()
+        self._totals = np.diff(np.append(0, self._weights.cumsum())[self._bounds])
+        self._own = np.zeros(len(numbered.dictionary), np.int64)
+
+    def similarities(self, text: int, others: np.ndarray) -> np.ndarray:
+        """With each of the others, the sum of the smaller counts over the sum of the larger."""
+        own = slice(self._bounds[text], self._bounds[text + 1])
+        owners, steps = count_up(self._bounds[others + 1] - self._bounds[others])
+        theirs = self._bounds[others][owners] + steps
+        self._own[self._shingles[own]] = self._weights[own]
+        smaller = np.minimum(self._own[self._shingles[theirs]], self._weights[theirs])
+        self._own[self._shingles[own]] = 0
+        overlap = np.bincount(owners, smaller, len(others))
+        union = self._totals[text] + self._totals[others] - overlap
+        return np.divide(overlap, union, out=np.ones(len(others)), where=union > 0)
