@@ -14,6 +14,18 @@ from roadtally.llm.words import MAX_TEXTS
 from roadtally.workers import ship_package
 
 CHUNK_BYTES = 1 << 19
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package, and have texts sent in small batches unless the session names a size.
+
+    Each batch is held several times outside the executor's heap. The setting has to stay on the
+    session, since Spark reads it only when the caller runs the plan.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_chunks(
@@ -28,6 +40,9 @@ def text_chunks(
         count = min(max(fitting, 1), chunk_rows)
         yield [column.slice(first, count).to_pylist() for column in columns]
         first += count
+    # Workers outlive their tasks, and would keep the most that any operator has ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_udf(
@@ -38,7 +53,7 @@ def text_udf(
     ``function`` is broadcast with whatever it holds, which the caller must have bounded. The result
     is marked nondeterministic only so that Spark never copies the call into a filter above it.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def over_texts(*columns: pa.Array) -> pa.Array:

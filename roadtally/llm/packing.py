@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roadtally.llm.batches import text_chunks
+from roadtally.llm.batches import prepare_workers, text_chunks
 from roadtally.llm.tokens import WordCachingTokenizer
-from roadtally.workers import ship_package
 
 ID_TYPE = np.dtype("<u4")
-TOKENIZE_BYTES = 6 << 20
+TOKENIZE_BYTES = 2 << 20
 SEQUENCES_PER_BATCH = 512
 TASK_ID_SHIFT = 32
 SEQUENCE_SCHEMA = (
@@ -125,7 +124,7 @@ def pack_documents(
     ``tokenizer_file`` is read where this is called and sent to the executors.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = spark.sparkContext.broadcast(WordCachingTokenizer(definition))
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCE_SCHEMA))

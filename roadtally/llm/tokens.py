@@ -15,8 +15,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from roadtally.llm.words import Spans
 
-CACHE_BYTES = 48 << 20
-SLOT_BITS = 23
+CACHE_BYTES = 32 << 20
+SLOT_BITS = 22
 WORDS_AT_ONCE = 16_384
 WORDS_PER_STRING = 64
 # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
