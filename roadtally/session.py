@@ -20,6 +20,9 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Opening a file for each date costs more than writing a few rows, so even those are spread out.
+WRITING_BY_DATE = {**TUNING, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # Settings that count only when the application starts.
 AT_START = {
     "spark.ui.enabled": "false",
