@@ -2,7 +2,7 @@
 
 A cell is a station's five-minute interval in which it saw a queue. A jam is a connected set of
 cells: successive intervals of one station touch, and so do neighbours in the same interval. While
-it lasts, the counts show what the road lets through and not what drivers want.
+it lasts, the counts show what the road lets through and not the demand.
 """
 
 from __future__ import annotations

@@ -2,36 +2,29 @@
 
 from __future__ import annotations
 
-import io
 import zipfile
 from pathlib import Path
 from threading import Lock
-from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from roadtally.sources.folders import new_folder
-
-_supplied: WeakSet[SparkContext] = WeakSet()
-_supplying = Lock()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package's source to all executors, once, so that they need not have it installed.
 
-    A package that was itself imported from an archive came by ``--py-files`` and is there already.
+    The archive is kept with the application's other files, from where Spark itself hands it to
+    every executor that joins. A package imported from an archive came by ``--py-files`` already.
     """
     package, context = Path(__file__).parent, spark.sparkContext
-    with _supplying:
-        if context in _supplied or not package.is_dir():
+    archive = Path(SparkFiles.getRootDirectory(), "shipped", f"{package.name}-source.zip")
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(archive.name) for name in context.listFiles):
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as content:
             for source in package.rglob("*.py"):
-                name = source.relative_to(package.parent).as_posix()
-                archive.writestr(name, source.read_bytes())
-        location = new_folder(spark, "code") / f"{package.name}-source.zip"
-        location.create(content.getvalue())
-        context.addPyFile(location.path)
-        _supplied.add(context)
+                content.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
