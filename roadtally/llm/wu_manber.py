@@ -34,11 +34,11 @@ def _words(texts: Sequence[bytes]) -> Spans:
 class PatternTable:
     """The shift table and suffix buckets for the distinct patterns of one length."""
 
-    def __init__(self, words: Spans, starts: np.ndarray, length: int) -> None:
-        """Index the ``length`` words from each of ``starts``."""
+    def __init__(self, words: Spans, strings: pa.Array, starts: np.ndarray, length: int) -> None:
+        """Index the ``length`` words from each of ``starts``. All tables share the ``strings``."""
         self.length, self._block = length, min(BLOCK_WORDS, length)
         self._bits = min((len(starts) * length).bit_length() + 3, MAX_TABLE_BITS)
-        self._strings, hashes = words.strings(), words.hashes()
+        self._strings, hashes = strings, words.hashes()
 
         self._shifts = np.full(1 << self._bits, min(length - self._block + 1, 255), np.uint8)
         for shift in reversed(range(self._shifts[0])):
@@ -113,12 +113,12 @@ class WindowMatcher:
 
     def __init__(self, ids: Sequence[str | None], texts: Sequence[bytes], window: int) -> None:
         words = _words(texts)
-        sizes = words.per_text()
+        sizes, strings = words.per_text(), words.strings()
         lengths = np.minimum(sizes, window)[words.rows]
         fits = count_up(sizes)[1] + lengths <= sizes[words.rows]
         self._ids = pa.array(ids, pa.string())
         self._tables = [
-            PatternTable(words, np.flatnonzero(fits & (lengths == length)), int(length))
+            PatternTable(words, strings, np.flatnonzero(fits & (lengths == length)), int(length))
             for length in np.unique(lengths)
         ]
 
