@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.expressions import named
 from roadtally.llm.batches import text_udf
+from roadtally.llm.shared_shingles import shared_by_class
 from roadtally.llm.shingles import Similarity
 from roadtally.operators.components import connected_components, flatten_forest, relabel
 from roadtally.operators.joins import broadcast_if_few
@@ -60,7 +61,7 @@ def find_duplicates(
 ) -> DataFrame:
     """``doc_id`` and ``class_id`` of all but each class's least document, as a stored table."""
     spark = docs.sparkSession
-    texts = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "coalesce(text, '') AS text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").dropna()
     with Scratch(spark) as scratch:
         copies, members = _copies_and_members(texts, similarity, scratch)
         seated = _seated_candidates(members, similarity, block_shingles, scratch)
@@ -135,9 +136,8 @@ def _verify(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     def link(docs: pa.Table) -> pa.Table:
         return similarity.links(docs)
 
-    kind = meetings.schema["class_id"].dataType.simpleString()
     met = meetings.join(texts, "doc_id").groupBy("meeting")
-    return met.applyInArrow(link, f"class_id {kind}, linked_to {kind}")
+    return met.applyInArrow(link, "class_id bigint, linked_to bigint")
 
 
 def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -164,23 +164,13 @@ def _without_hopeless(
 ) -> DataFrame:
     """Take out the members that cannot reach another class in their bucket.
 
-    A document overlaps with one of another class by no more than the shingles that its class
-    shares with any other, and no partner is lighter than the bucket's lightest member.
+    A document overlaps with one of another class by no more than the shingles that it shares
+    with any of them, and no partner is lighter than the bucket's lightest member.
     """
-    shingles = text_udf(
-        texts.sparkSession, similarity.shingles, "array<struct<shingle: bigint, weight: bigint>>"
-    )
-    held = scratch.store(
-        texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-        .select("class_id", shingles("text").alias("shingles"))
-        .selectExpr("class_id", "inline(shingles)")
-        .groupBy("shingle", "class_id")
-        .agg(*named(weight="max(weight)"))
-    )
-    holders = named(class_id="min(class_id)", weight="min(weight)", classes="count(*)")
-    private = held.groupBy("shingle").agg(*holders).where("classes = 1")
-    balance = held.select("class_id", "weight").union(private.selectExpr("class_id", "-weight"))
-    shared = scratch.store(balance.groupBy("class_id").agg(*named(shared="sum(weight)")))
+    docs = scratch.store(members.select("doc_id", "class_id", "weight").distinct())
+    (shingles,) = docs.agg(F.sum("weight")).first()
+    with_texts = texts.join(broadcast_if_few(docs), "doc_id")
+    shared = scratch.store(shared_by_class(with_texts, shingles, similarity, scratch))
 
     overlap = "least(coalesce(shared, 0), weight)"
     union = f"weight + greatest(lightest - {overlap}, 0)"

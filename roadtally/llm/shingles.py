@@ -86,8 +86,7 @@ class Similarity:
                 linked = rivals[overlaps.similarities(doc, rivals) >= self.threshold]
                 classes[np.isin(classes, classes[linked])] = classes[doc]
         moved = np.flatnonzero(classes != given)
-        columns = (pa.array(ids[moved], docs["class_id"].type) for ids in (given, classes))
-        return pa.table(list(columns), ["class_id", "linked_to"])
+        return pa.table({"class_id": given[moved], "linked_to": classes[moved]})
 
 
 class _Overlaps:

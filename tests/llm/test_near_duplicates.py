@@ -15,7 +15,10 @@ from roadtally.llm.near_duplicates import (
     find_duplicates,
     near_duplicate_classes,
 )
+from roadtally.llm.shared_shingles import shared_by_class
+from roadtally.llm.shingles import Similarity
 from roadtally.llm.words import KEY_BITS, Bags
+from roadtally.sources.folders import Scratch
 from tests.llm.corpus import ODD_DOCS, VERY_LONG, documents, prose, with_extras, words
 from tests.rows import values
 
@@ -84,6 +87,16 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, block_shingles):
     assert values(found, "doc_id", "class_id") == classes_by_brute_force(rows)
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_only_what_other_classes_hold_too_counts_as_shared(spark, tasks):
+    passage, own = prose(24, seed=1), prose(50, seed=2)
+    rows = [(1, f"{passage} {own}"), (1, own), (2, passage), (3, prose(9, seed=3)), (4, "")]
+    docs = documents(spark, rows).toDF("class_id", "text").repartition(tasks)
+    with Scratch(spark) as scratch:
+        shared = shared_by_class(docs, 2_000_000, Similarity(), scratch)
+        assert values(shared, "class_id", "shared") == [(1, 20), (2, 20), (3, 0), (4, 0)]
+
+
 def test_odd_rows_have_their_defined_classes(spark):
     same_start = VERY_LONG[:400_000] + prose(60_000, seed=5)
     rows = [*ODD_DOCS, (906, f"a new start {VERY_LONG}"), (907, same_start)]
