@@ -83,7 +83,8 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         sample = draw_sample(docs, labels, limits, scratch)
         examples = gather_examples(sample, toxicity_features, limits)
-        pairs = counterfactual_pairs(sample, identity_terms)
+        # Stored, since two Python steps in one task would double an executor's lasting workers.
+        pairs = scratch.store(counterfactual_pairs(sample, identity_terms))
         lost, gained = _changed_features(pairs, examples.vocabulary, max_pairs)
     pairing = Pairing(lost, gained, pairing_strength)
     model = fit_logistic(examples, l1=0.1, l2=0.05, pairing=pairing)
