@@ -15,14 +15,13 @@ from tests.rows import values
 INSULTS = ("vermin", "idiots", "filth", "morons")
 
 
-@pytest.fixture(scope="module")
-def biased(spark):
-    """Abuse mostly names one group, which harmless texts never mention. Some insults are rare."""
+def biased(spark, one_off_insults=False):
+    """Abuse mostly names one group, which harmless texts never mention."""
     chance, rows = random.Random(0), []
     for number in range(400):
         if number % 4 == 0:
             group = "muslim" if chance.random() < 0.9 else "christian"
-            insult = chance.choice((*INSULTS, f"{number}slur"))
+            insult = chance.choice((*INSULTS, f"{number}slur") if one_off_insults else INSULTS)
             said = f"The {group} neighbours are {insult}."
         else:
             said = f"The {chance.choice(('christian', 'hindu', 'new'))} neighbours are here."
@@ -31,19 +30,21 @@ def biased(spark):
 
 
 @pytest.fixture(scope="module")
-def model(biased):
-    return fit_toxicity(*biased)
+def model(spark):
+    return fit_toxicity(*biased(spark))
 
 
 def scores(model, *texts):
     return model.scores([text.encode() for text in texts]).to_pylist()
 
 
-def test_pairing_removes_false_positives_on_neutral_mentions(biased, model):
+def test_pairing_removes_false_positives_on_neutral_mentions(spark):
+    """Where the insults cannot all be learned, a plain classifier leans on the group's name."""
+    examples = biased(spark, one_off_insults=True)
     neutral = [f"A {group} family opened a bakery." for group in ("muslim", "christian")]
-    plain = scores(fit_toxicity(*biased, pairing_strength=0), *neutral)
+    plain = scores(fit_toxicity(*examples, pairing_strength=0), *neutral)
     assert plain[0] > 0.5 > plain[1]
-    paired = scores(model, *neutral)
+    paired = scores(fit_toxicity(*examples), *neutral)
     assert max(paired) < 0.1 and paired[0] == pytest.approx(paired[1], abs=0.01)
 
 
