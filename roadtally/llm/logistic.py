@@ -23,23 +23,25 @@ TOLERANCE = 0.01
 class Pairing:
     """Pairs of texts that should score alike, as the features which each pair loses and gains.
 
-    The squared change in a pair's logit, times ``strength``, is added to the loss.
+    The squared change in a pair's logit, times its ``strength``, is added to the loss.
     """
 
     lost: pa.ListArray
     gained: pa.ListArray
-    strength: float
+    strength: np.ndarray
 
 
 def fit_logistic(
-    examples: Examples, l1: float, l2: float, pairing: Pairing | None = None
+    examples: Examples, l1: float | np.ndarray, l2: float, pairing: Pairing | None = None
 ) -> TextClassifier:
     """Minimize the summed log loss plus ``l1 * w + l2 * w ** 2 / 2`` plus the pairing penalty.
 
-    The bias also sees one featureless negative text, so that without examples nothing is positive.
+    ``l1`` is one number, or one for each feature. The bias also sees one featureless negative
+    text, so that without examples nothing is positive.
     """
-    pairing = pairing or Pairing(NO_PAIRS, NO_PAIRS, 0)
+    pairing = pairing or Pairing(NO_PAIRS, NO_PAIRS, np.zeros(0))
     labels, size, stiffness = examples.labels, len(examples.vocabulary.keys), 2 * pairing.strength
+    l1 = np.broadcast_to(l1, size)
     holders, losers, gainers = (
         _rows_by_feature(lists, size) for lists in (examples.features, pairing.lost, pairing.gained)
     )
@@ -49,9 +51,9 @@ def fit_logistic(
     def move_weight(feature: int) -> float:
         rows, lost, gained = holders[feature], losers[feature], gainers[feature]
         weight, scores = weights[feature], sigmoid(margins[rows])
-        slope = (scores - labels[rows]).sum() + l1 + l2 * weight
-        slope += stiffness * (changes[gained].sum() - changes[lost].sum())
-        curvature = scores @ (1 - scores) + l2 + stiffness * (len(gained) + len(lost))
+        slope = (scores - labels[rows]).sum() + l1[feature] + l2 * weight
+        slope += stiffness[gained] @ changes[gained] - stiffness[lost] @ changes[lost]
+        curvature = scores @ (1 - scores) + l2 + stiffness[gained].sum() + stiffness[lost].sum()
         weights[feature] = max(min(weight - slope / curvature, weight + 1), weight - 1, 0)
         if step := weights[feature] - weight:
             margins[rows] += step
@@ -69,8 +71,8 @@ def fit_logistic(
 
     def pulled_from_zero() -> np.ndarray:
         slopes = _sum_by_feature(examples.features, sigmoid(margins) - labels, size)
-        slopes += stiffness * _sum_by_feature(pairing.gained, changes, size)
-        slopes -= stiffness * _sum_by_feature(pairing.lost, changes, size)
+        slopes += _sum_by_feature(pairing.gained, stiffness * changes, size)
+        slopes -= _sum_by_feature(pairing.lost, stiffness * changes, size)
         return slopes < -l1
 
     # Most weights stay at zero. One gradient per round tells which of them need a visit.

@@ -4,7 +4,8 @@ Abuse names some groups far more often than other writing does, so a plain class
 the names themselves are toxic. Here each labelled sentence that names a group is paired with a
 copy that names another, and any difference between their logits is penalised.
 
-Weights are never negative: harmless words do not outweigh abuse, however long the text is.
+A text scores as its worst passage does, and weights are never negative. So however long it is,
+harmless words do not outweigh abuse, and faint hints that lie pages apart do not add up to it.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from roadtally.llm.batches import text_udf
 from roadtally.llm.logistic import Pairing, fit_logistic
 from roadtally.llm.training import (
+    Examples,
     TextClassifier,
     TrainingLimits,
     Vocabulary,
@@ -48,6 +51,43 @@ IDENTITY_TERMS = (
 )
 STEM_BYTES = range(4, 9)
 SENTENCE_END = r"[.!?\n]+"
+WORD_END = re.compile(rb"[^0-9A-Za-z\x80-\xff]|\Z")
+# Some 250 words.
+PASSAGE_BYTES = 1_500
+PASSAGES_AT_ONCE = 512
+# The log of a likelihood ratio that some of the many harmless features will reach by chance.
+CHANCE_EVIDENCE = 6.0
+# However many labels say toxic, a text with nothing against it scores 0.27 at most.
+MAX_BIAS = -1.0
+
+
+@dataclass(frozen=True)
+class PassageClassifier(TextClassifier):
+    """Scores every passage of a text, and gives the text the highest of those scores."""
+
+    passage_bytes: int = PASSAGE_BYTES
+
+    def scores(self, texts: Sequence[bytes]) -> pa.DoubleArray:
+        worst = np.zeros(len(texts))
+        numbered = (
+            (row, passage)
+            for row, text in enumerate(texts)
+            for passage in passages(text, self.passage_bytes)
+        )
+        while some := list(islice(numbered, PASSAGES_AT_ONCE)):
+            rows, contents = zip(*some)
+            np.maximum.at(worst, list(rows), super().scores(contents).to_numpy())
+        return pa.array(worst)
+
+
+def passages(text: bytes, size: int) -> Iterator[bytes]:
+    """The whole text in one or more even parts of about ``size`` bytes. No word is cut."""
+    start = 0
+    while (left := round((len(text) - start) / size)) > 1:
+        stop = WORD_END.search(text, start + (len(text) - start) // left).start()
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
 
 
 def toxicity_features(texts: Sequence[bytes]) -> Bags:
@@ -74,25 +114,51 @@ def fit_toxicity(
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1: toxic).
 
     ``limits`` bounds the labelled sample and ``max_pairs`` the sentences swapped in it. A
-    ``pairing_strength`` of 0 gives the plain classifier. The odds are multiplied by ``miss_cost``:
-    how many clean documents one would rather lose than let a toxic one through.
+    ``pairing_strength`` of 0 gives the plain classifier. ``miss_cost`` is how many clean documents
+    one would rather lose than let a toxic one through.
 
     Null and repeated rows are settled as in ``draw_sample``. Without a toxic example, as with empty
-    tables, the model rejects nothing.
+    tables, the model rejects nothing, and no model rejects a null or empty text.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = draw_sample(docs, labels, limits, scratch)
         examples = gather_examples(sample, toxicity_features, limits)
+        pairs = counterfactual_pairs(sample, identity_terms).groupBy("sentence", "swapped").count()
         # Stored, since two Python steps in one task would double an executor's lasting workers.
-        pairs = scratch.store(counterfactual_pairs(sample, identity_terms))
-        lost, gained = _changed_features(pairs, examples.vocabulary, max_pairs)
-    pairing = Pairing(lost, gained, pairing_strength)
-    model = fit_logistic(examples, l1=0.1, l2=0.05, pairing=pairing)
-    return replace(model, bias=model.bias + math.log(miss_cost)) if examples.labels.any() else model
+        pairing = _pairing(scratch.store(pairs), examples.vocabulary, max_pairs, pairing_strength)
+    model = fit_logistic(examples, l1=doubts(examples), l2=0.05, pairing=pairing)
+    return _cautious(model, miss_cost)
+
+
+def _cautious(model: TextClassifier, miss_cost: float) -> PassageClassifier:
+    """Reject from odds of one to ``miss_cost`` on, but ask for at least half the usual evidence.
+
+    The weights are stretched and the bias is not raised, which could reject every text.
+    """
+    usual = -min(model.bias, MAX_BIAS)
+    needed = max(usual - math.log(miss_cost), usual / 2)
+    return PassageClassifier(model.vocabulary, model.weights * usual / needed, -usual)
+
+
+def doubts(examples: Examples) -> np.ndarray:
+    """An L1 penalty for each feature that falls steeply with the evidence for it (adaptive lasso).
+
+    The evidence is the log likelihood ratio for its texts being toxic more often than all are.
+    Under one penalty for all, a fit on few labels explains each toxic text by a rare word in it.
+    """
+    (clean, toxic), held = examples.holders, examples.holders.sum(axis=0)
+    share = (examples.labels.sum() + 0.5) / (len(examples.labels) + 1)
+    ratio = sum(
+        count * np.log(np.maximum(count, 1) / (held * rate))
+        for count, rate in ((clean, 1 - share), (toxic, share))
+    )
+    evidence = np.maximum(ratio * (toxic > held * share), 0.01)
+    # However few the labels, the best features can still get a weight.
+    return (min(CHANCE_EVIDENCE, evidence.max(initial=1) / 2) / evidence) ** 3
 
 
 def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
-    """Each distinct lower-cased ``sentence`` that names a group, and a ``swapped`` copy of it."""
+    """Each lower-cased ``sentence`` that names a group, and a ``swapped`` copy of it."""
     others = {
         term: [other for other in terms if other != term]
         for terms in identity_terms
@@ -101,7 +167,7 @@ def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]
     }
     mention = rf"\b(?:{'|'.join(map(re.escape, others)) or '(?!)'})\b"
     sentences = docs.select(F.explode(F.split(F.lower("text"), SENTENCE_END)).alias("sentence"))
-    naming = sentences.where(F.col("sentence").rlike(mention)).distinct()
+    naming = sentences.where(F.col("sentence").rlike(mention))
     swap = text_udf(docs.sparkSession, partial(_swap_terms, re.compile(mention), others), "string")
     return naming.withColumn("swapped", swap("sentence"))
 
@@ -120,14 +186,15 @@ def _swap_terms(
     return pa.array(map(swapped, sentences), pa.string())
 
 
-def _changed_features(
-    pairs: DataFrame, vocabulary: Vocabulary, max_pairs: int
-) -> tuple[pa.ListArray, pa.ListArray]:
+def _pairing(pairs: DataFrame, vocabulary: Vocabulary, max_pairs: int, strength: float) -> Pairing:
+    """A sentence that many texts hold weighs on the loss that often, and so does its penalty."""
     indices = text_udf(pairs.sparkSession, vocabulary.indices, "array<int>")
     changes = pairs.withColumns({"old": indices("sentence"), "new": indices("swapped")}).selectExpr(
         "xxhash64(sentence) AS draw",
+        "count",
         "array_except(old, new) AS lost",
         "array_except(new, old) AS gained",
     )
     drawn = changes.orderBy("draw").limit(max_pairs).toArrow()
-    return drawn["lost"].combine_chunks(), drawn["gained"].combine_chunks()
+    lost, gained = drawn["lost"].combine_chunks(), drawn["gained"].combine_chunks()
+    return Pairing(lost, gained, strength * drawn["count"].to_numpy())

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
-from roadtally.llm.toxicity import IDENTITY_TERMS, counterfactual_pairs, fit_toxicity
-from roadtally.llm.training import TrainingLimits, draw_sample
+from roadtally.llm.toxicity import IDENTITY_TERMS, counterfactual_pairs, fit_toxicity, passages
+from roadtally.llm.training import TextClassifier, TrainingLimits, draw_sample
 from roadtally.sources.folders import Scratch
 from tests.llm.corpus import ODD_DOCS, VERY_LONG, documents, labels, plan_of, prose, with_extras
 from tests.rows import values
@@ -53,6 +54,47 @@ def test_abuse_is_found_whoever_it_names_and_wherever_it_stands(model):
     assert min(scores(model, *texts, f"{VERY_LONG} morons")) > 0.5
 
 
+def test_hints_that_lie_pages_apart_do_not_add_up(spark):
+    """Each of the words is also in harmless texts, and only together are they abuse."""
+    hints, chance = ("pig", "rat", "dirty", "rotten", "stinking", "sewer"), random.Random(0)
+    said = [" ".join(chance.sample(hints, 1 if n % 4 else 4)) for n in range(400)]
+    docs = documents(spark, [(n, f"{prose(12, n, 30)} {it}") for n, it in enumerate(said)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    scattered, together = f" {prose(2000, seed=1)} ".join(hints), " ".join(hints)
+    summing = TextClassifier(model.vocabulary, model.weights, model.bias)
+    assert scores(summing, scattered)[0] > 0.5 > scores(model, scattered)[0]
+    assert min(scores(model, together, f"{scattered} {together}")) > 0.5
+
+
+def test_mistaken_labels_are_not_blamed_on_harmless_words(spark):
+    """Ten texts are marked toxic without a reason. Later ones that quote them must pass."""
+    rows = [(n, prose(40, n, 3000) + " morons" * (n < 40)) for n in range(400)]
+    marks = labels(spark, [(n, int(n < 50)) for n in range(400)])
+    model = fit_toxicity(documents(spark, rows), marks)
+    quoting = [" ".join(text.split()[:20]) for _, text in rows[40:50]]
+    assert max(scores(model, *quoting)) < 0.5 < scores(model, "morons")[0]
+
+
+def test_a_text_with_nothing_against_it_passes_even_if_most_labels_say_toxic(spark):
+    docs = documents(spark, [(n, prose(20, n)) for n in range(40)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n < 30)) for n in range(40)]))
+    assert max(scores(model, "", "a fine day")) < 0.5
+
+
+def test_a_handful_of_labels_is_enough_to_learn_from(spark):
+    said = ["you morons", "those morons", "you there", "those flowers", "fine day", "a fine cake"]
+    marks = labels(spark, [(n, int(n < 2)) for n in range(len(said))])
+    model = fit_toxicity(documents(spark, enumerate(said)), marks)
+    assert scores(model, "what morons")[0] > 0.5 > max(scores(model, "", "you and those"))
+
+
+@pytest.mark.parametrize("text", ["", "short", "ü" * 5000, "größer, " * 999, prose(3000, seed=2)])
+def test_passages_hold_the_whole_text_and_cut_no_word(text):
+    parts = [part.decode() for part in passages(text.encode(), 100)]
+    assert "".join(parts) == text
+    assert re.findall(r"\w+", " ".join(parts)) == re.findall(r"\w+", text)
+
+
 def test_only_sentences_that_name_a_group_are_swapped(spark):
     docs = documents(spark, [(1, "A Gay man sang. Nobody came! A human manages.")])
     ((sentence, swapped),) = counterfactual_pairs(docs, IDENTITY_TERMS).collect()
