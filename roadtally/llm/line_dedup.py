@@ -47,7 +47,7 @@ def drop_repeated_lines(
     with Scratch(spark) as scratch:
         lines = hash_lines(docs, min_length).withColumn("batch", F.expr(batch))
         lines = scratch.store(lines, partition_by=["batch"])
-        index = LineIndex(scratch.folder / "index")
+        index = LineIndex(scratch.folder / "index", expected_lines=lines.count())
         for number in range(len(cuts) + 1):
             index.add(lines.where(f"batch = {number}").drop("batch"))
         dropped = Scratch(spark).store(lines_to_drop(index, min_docs, scratch))

@@ -8,6 +8,7 @@ that no run holds become a run on level 0. Level ``k`` above it has one run, of
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -25,6 +26,8 @@ from roadtally.sources.folders import Location
 RUN_SCHEMA = "line_hash binary, doc_id bigint"
 LINE_SCHEMA = "line_hash binary, doc_id bigint, text_hash bigint, line int"
 USE_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# One task sorts and merges one bucket: about a gigabyte at this many lines.
+BUCKET_LINES = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -37,19 +40,23 @@ class Run:
 class LineIndex:
     """Knows each line's owner: of the first batch that held it, the document with the largest id.
 
-    ``buckets`` is fixed by the first batch and defaults to the session's shuffle partitions. A
-    batch counts once its small manifest is written, so one that fails halfway can be added again.
-    The folder takes one writer at a time; the files of merged runs stay in it.
+    ``buckets`` is fixed by the first batch. By default there are enough for ``expected_lines``, and
+    at least the session's shuffle partitions. A batch counts once its small manifest is written, so
+    one that fails halfway can be added again. The folder takes one writer at a time; the files of
+    merged runs stay in it.
     """
 
-    def __init__(self, folder: Location, buckets: int | None = None, fanout: int = 3) -> None:
+    def __init__(
+        self, folder: Location, buckets: int | None = None, fanout: int = 3, expected_lines: int = 0
+    ) -> None:
         if fanout < 2:
             raise ValueError("a level must hold at least two batches")
         self._folder, self._spark, self._fanout = folder, folder.spark, fanout
         last = folder.last_name("batch-*.json")
         manifest = (folder / last).read_json() if last else {}
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        self._buckets = manifest.get("buckets") or buckets or partitions
+        enough = max(partitions, math.ceil(expected_lines / BUCKET_LINES))
+        self._buckets = manifest.get("buckets") or buckets or enough
         self._repeats: list[str] = manifest.get("repeats", [])
         self.runs = [Run(**run) for run in manifest.get("runs", [])]
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from roadtally.llm.line_dedup import drop_repeated_lines, hash_lines
-from roadtally.llm.line_index import LineIndex
+from roadtally.llm.line_index import BUCKET_LINES, LineIndex
 from roadtally.sources.folders import Location
 from tests.llm.corpus import ODD_DOCS, documents, plan_of, with_extras
 from tests.rows import values
@@ -73,6 +73,14 @@ def test_runs_are_compacted_by_level_and_merged_without_a_shuffle(spark, root, m
     assert "Exchange" not in run_sides and "Sort " not in run_sides
 
 
+def test_the_buckets_grow_with_the_expected_lines_and_then_stay(spark, root):
+    batch = hash_lines(documents(spark, [(n, f"{FOOTER} {n}") for n in range(200)]))
+    LineIndex(root, expected_lines=7 * BUCKET_LINES).add(batch.where("doc_id < 100"))
+    reopened = LineIndex(root)
+    reopened.add(batch)
+    assert [len((root / run.name).names("part-*")) for run in reopened.runs] == [7, 7]
+
+
 def test_a_batch_that_failed_can_be_added_again(spark, root, monkeypatch):
     batch = hash_lines(documents(spark, [(1, FOOTER), (2, FOOTER)]))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
