@@ -16,7 +16,7 @@ from roadtally.llm.decontamination import drop_contaminated
 from roadtally.llm.line_dedup import drop_repeated_lines
 from roadtally.llm.near_duplicates import drop_near_duplicates
 from roadtally.sources.archive import Archive
-from roadtally.sources.folders import Scratch
+from roadtally.sources.folders import Location, Scratch, new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences and list the pieces. An empty text is its end id alone."""
+    """Pack the documents into sequences: one row per piece, with its place and its token ``ids``.
+
+    A null or empty text is its end id alone, and repeated rows are each packed.
+    """
     return jobs.list_packed_pieces(docs)
 
 
@@ -64,14 +67,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Take the folder's ``documents`` through all stages. Only the last one's table is kept.
 
+    It is written to ``target``, which must not exist yet, or else to a new shared folder.
     Rows with null or repeated ids, extra columns and an empty table pass through every stage.
     """
     docs = Archive(spark, sf_dir).table("documents")
     *cleaning, (_, last) = STAGES
+    target = target or new_folder(spark, "corpus").path
+    if Location(spark, target).exists():
+        raise FileExistsError(f"{target} exists already")
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
-        return Scratch(spark).store(last(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(target)
+    return spark.read.parquet(target)

@@ -91,22 +91,26 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list where each piece lies."""
-    return list_packed_pieces(_documents(spark, data_dir))
+    return list_packed_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def list_packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row per packed piece, with the checksum of the ids that its sequence holds for it."""
+    """One row per packed piece, with the ``ids`` that its sequence holds for it and their checksum.
+
+    A sequence is its pieces' ``ids`` in order of ``offset``, as little-endian 32-bit integers.
+    """
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     sequences = pack_documents(docs, tokenizer_file, end_id=0)
-    width = ID_TYPE.itemsize
+    ids = f"substring(token_ids, {ID_TYPE.itemsize} * offset + 1, {ID_TYPE.itemsize} * length)"
     return sequences.selectExpr("sequence_id", "token_ids", "inline(pieces)").selectExpr(
         "doc_id",
         "start",
         "length",
-        f"crc32(substring(token_ids, {width} * offset + 1, {width} * length)) AS ids_crc32",
+        f"crc32({ids}) AS ids_crc32",
         "doc_tokens",
         "sequence_id",
         "offset",
+        f"{ids} AS ids",
     )
 
 

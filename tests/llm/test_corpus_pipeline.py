@@ -49,6 +49,12 @@ def test_exactly_the_clean_texts_are_packed(spark, folder):
     assert {piece.doc_id: piece.doc_tokens for piece in pieces} == {n: len(ids[n]) for n in ids}
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+        assert piece.ids == ids[piece.doc_id][piece.start :][: piece.length].tobytes()
+
+
+def test_an_existing_target_is_refused_before_any_work(spark, folder):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, folder, target=folder)
 
 
 def test_shortened_texts_are_recounted(spark, folder):
