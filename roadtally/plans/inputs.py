@@ -13,7 +13,7 @@ from roadtally.operators.averages import site_averages
 from roadtally.operators.calendar import exclude_holidays
 from roadtally.operators.records import usable_records
 from roadtally.sources.archive import STATION_READINGS, Archive
-from roadtally.sources.folders import Location, new_folder
+from roadtally.sources.folders import Location, new_tables_folder
 from roadtally.sources.tables import Dataset, StoredTable
 from roadtally.study import AUTUMN_2025, Study
 from roadtally.warehouse import Warehouse
@@ -103,7 +103,7 @@ def open_inputs(spark: SparkSession, data_dir: str, study: Study = AUTUMN_2025)
 
 
 def output_folder(spark: SparkSession, target: str | None) -> Location:
-    return Location(spark, str(target)) if target else new_folder(spark, "tables")
+    return Location(spark, str(target)) if target else new_tables_folder(spark)
 
 
 def store(rows: DataFrame, dataset: Dataset, target: str | None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -115,6 +116,18 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"roadtally-{purpose}-{uuid.uuid4().hex}"
 
 
+def new_tables_folder(spark: SparkSession) -> Location:
+    """A new place for published tables in the session's warehouse, which nobody clears as scratch.
+
+    Spark's default warehouse lies in the working directory, which executors do not share. A session
+    that has only that one gets a place in the shared folder.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if re.fullmatch(r"file:.*/spark-warehouse/?", warehouse):
+        return new_folder(spark, "tables")
+    return Location(spark, warehouse) / f"roadtally-tables-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where no lost executor hurts."""
     spark = rows.sparkSession
