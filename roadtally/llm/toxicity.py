@@ -4,8 +4,8 @@ Abuse names some groups far more often than other writing does, so a plain class
 the names themselves are toxic. Here each labelled sentence that names a group is paired with a
 copy that names another, and any difference between their logits is penalised.
 
-A text scores as its worst passage does, and weights are never negative. So however long it is,
-harmless words do not outweigh abuse, and faint hints that lie pages apart do not add up to it.
+Weights are never negative, so harmless words do not outweigh abuse, however long the text is. Faint
+hints count only within one passage, so those that lie pages apart do not add up to abuse either.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from roadtally.llm.training import (
     Vocabulary,
     draw_sample,
     gather_examples,
+    sigmoid,
 )
 from roadtally.llm.words import ALPHANUMERIC, Bags, Spans, lower_case, mix
 from roadtally.sources.folders import Scratch
@@ -55,6 +56,8 @@ WORD_END = re.compile(rb"[^0-9A-Za-z\x80-\xff]|\Z")
 # Some 250 words.
 PASSAGE_BYTES = 1_500
 PASSAGES_AT_ONCE = 512
+# A feature is strong if it has this share of the weight that gets a text rejected.
+STRONG_SHARE = 0.2
 # The log of a likelihood ratio that some of the many harmless features will reach by chance.
 CHANCE_EVIDENCE = 6.0
 # However many labels say toxic, a text with nothing against it scores 0.27 at most.
@@ -63,12 +66,13 @@ MAX_BIAS = -1.0
 
 @dataclass(frozen=True)
 class PassageClassifier(TextClassifier):
-    """Scores every passage of a text, and gives the text the highest of those scores."""
+    """Adds up a text's strong features, wherever they are, and its worst passage's faint ones."""
 
     passage_bytes: int = PASSAGE_BYTES
 
     def scores(self, texts: Sequence[bytes]) -> pa.DoubleArray:
-        worst = np.zeros(len(texts))
+        is_strong = self.weights >= -self.bias * STRONG_SHARE
+        worst, strong = np.zeros(len(texts)), np.empty((2, 0), np.int64)
         numbered = (
             (row, passage)
             for row, text in enumerate(texts)
@@ -76,8 +80,13 @@ class PassageClassifier(TextClassifier):
         )
         while some := list(islice(numbered, PASSAGES_AT_ONCE)):
             rows, contents = zip(*some)
-            np.maximum.at(worst, list(rows), super().scores(contents).to_numpy())
-        return pa.array(worst)
+            holders, features = self.vocabulary.find(contents)
+            faint = np.bincount(holders, self.weights[features] * ~is_strong[features], len(rows))
+            np.maximum.at(worst, list(rows), faint)
+            found = np.array([np.take(rows, holders), features])[:, is_strong[features]]
+            strong = np.unique(np.hstack([strong, found]), axis=1)
+        anywhere = np.bincount(strong[0], self.weights[strong[1]], len(texts))
+        return pa.array(sigmoid(self.bias + anywhere + worst))
 
 
 def passages(text: bytes, size: int) -> Iterator[bytes]:

@@ -14,6 +14,7 @@ from tests.llm.corpus import ODD_DOCS, VERY_LONG, documents, labels, plan_of, pr
 from tests.rows import values
 
 INSULTS = ("vermin", "idiots", "filth", "morons")
+PAGES = f" {prose(2000, seed=1)} "
 
 
 def biased(spark, one_off_insults=False):
@@ -54,13 +55,24 @@ def test_abuse_is_found_whoever_it_names_and_wherever_it_stands(model):
     assert min(scores(model, *texts, f"{VERY_LONG} morons")) > 0.5
 
 
-def test_hints_that_lie_pages_apart_do_not_add_up(spark):
-    """Each of the words is also in harmless texts, and only together are they abuse."""
-    hints, chance = ("pig", "rat", "dirty", "rotten", "stinking", "sewer"), random.Random(0)
-    said = [" ".join(chance.sample(hints, 1 if n % 4 else 4)) for n in range(400)]
+def hinting(spark, hints, in_clean, in_toxic):
+    """A model of words that are each in harmless texts too, and are abuse only in numbers."""
+    chance = random.Random(0)
+    said = [" ".join(chance.sample(hints, in_clean if n % 4 else in_toxic)) for n in range(400)]
     docs = documents(spark, [(n, f"{prose(12, n, 30)} {it}") for n, it in enumerate(said)])
-    model = fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
-    scattered, together = f" {prose(2000, seed=1)} ".join(hints), " ".join(hints)
+    return fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+
+
+def test_strong_hints_add_up_wherever_they_stand(spark):
+    hints = ("pig", "rat", "dirty", "rotten", "stinking", "sewer")
+    model = hinting(spark, hints, in_clean=1, in_toxic=4)
+    assert min(scores(model, PAGES.join(hints), " ".join(hints))) > 0.5 > max(scores(model, *hints))
+
+
+def test_faint_hints_add_up_only_within_a_passage(spark):
+    hints = [f"h{number}" for number in range(60)]
+    model = hinting(spark, hints, in_clean=15, in_toxic=45)
+    scattered, together = PAGES.join(hints), " ".join(hints)
     summing = TextClassifier(model.vocabulary, model.weights, model.bias)
     assert scores(summing, scattered)[0] > 0.5 > scores(model, scattered)[0]
     assert min(scores(model, together, f"{scattered} {together}")) > 0.5
