@@ -1,23 +1,28 @@
 """The current version of each reading, kept up to date by merging deliveries into it.
 
 A late delivery is small but touches nearly every date, so rewriting its dates would rewrite the
-table. Instead, the first delivery of a date is stored once and for all. Later readings that add to
-it or beat it are kept beside it as that date's corrections, and take its rows' place when read.
+table. Instead, the first delivery of a date stays as it is stored. Later readings that add to it or
+beat it are kept beside it as that date's corrections, and take its rows' place when read. Only when
+they would be too many for a reader to broadcast are they folded into the first delivery.
+
+Either way, the stored rows that no later reading contests are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadtally.columns import RECORD, SITE
 from roadtally.datasets import CORRECTED_READINGS, FIRST_READINGS, UNIDENTIFIED_READINGS
 from roadtally.functions.expressions import date_in
 from roadtally.functions.validity import is_identified
-from roadtally.operators.calendar import distinct_dates
-from roadtally.operators.joins import join_nulls_equal
+from roadtally.operators.joins import BROADCAST_ROWS, broadcast_if_few, join_nulls_equal
+from roadtally.operators.portions import date_groups, rows_per_date
 from roadtally.operators.records import with_slots
 from roadtally.operators.versions import latest_versions
 from roadtally.sources.folders import Location, Scratch
@@ -25,12 +30,15 @@ from roadtally.sources.tables import StoredTable
 
 VERSION = (*RECORD, "delivered_at")
 KEY = ("timestamp", *SITE)
+# Every read broadcasts the whole keys of the corrections, at some 250 bytes each.
+MOST_CORRECTIONS = 100_000
 
 
 class CurrentReadings:
     """One row per site and timestamp, and a ``quarantine`` for the rows that lack either."""
 
-    def __init__(self, root: Location) -> None:
+    def __init__(self, root: Location, most_corrections: int = MOST_CORRECTIONS) -> None:
+        self._most_corrections = most_corrections
         self.first = StoredTable(root, FIRST_READINGS)
         self.corrections = StoredTable(root, CORRECTED_READINGS)
         self.quarantine = StoredTable(root, UNIDENTIFIED_READINGS)
@@ -42,12 +50,13 @@ class CurrentReadings:
         completed by running it again.
         """
         arrived = with_slots(readings.where(is_identified()).select(*VERSION))
-        dates = distinct_dates(arrived)
-        known = dates & self.first.date_versions().keys()
+        sizes, stored = rows_per_date(arrived), self.first.date_versions()
+        known = Counter({day: rows for day, rows in sizes.items() if day in stored})
         if known:
-            self._correct(arrived.where(date_in("service_date", known)), known)
-        if dates - known or not self.first.exists():
-            self.first.append(_winners(arrived.where(date_in("service_date", dates - known))))
+            self._merge_known(arrived, known)
+        if (new := sizes.keys() - known.keys()) or not self.first.exists():
+            with Scratch(readings.sparkSession) as scratch:
+                self.first.append(_winners(_on_dates(arrived, new), scratch))
 
         unidentified = readings.where(~is_identified()).select(*VERSION)
         if self.quarantine.exists():
@@ -59,20 +68,61 @@ class CurrentReadings:
         rows = self.first.read(dates)
         if self.corrections.exists():
             corrections = self.corrections.read(dates)
-            standing = join_nulls_equal(rows, corrections.select(*KEY), KEY, "anti")
-            rows = standing.unionByName(corrections)
+            keys = broadcast_if_few(corrections.select(*KEY), self._most_corrections)
+            rows = join_nulls_equal(rows, keys, KEY, "anti").unionByName(corrections)
         return rows.select(*VERSION)
 
+    def _merge_known(self, arrived: DataFrame, sizes: Counter[date]) -> None:
+        """Merge the rows of dates that are stored already, of which ``sizes`` have arrived."""
+        held = rows_per_date(self.corrections.read()) if self.corrections.exists() else Counter()
+        if (sizes + held).total() <= self._most_corrections:
+            self._correct(_on_dates(arrived, sizes), sizes)
+        else:
+            with Scratch(arrived.sparkSession) as scratch:
+                gathered = self.first.gathered(_on_dates(arrived, sizes))
+                late = scratch.store(gathered, partition_by=["service_date"])
+                for dates in date_groups(sizes + held, BROADCAST_ROWS):
+                    self._fold_in(_on_dates(late, dates), dates)
+
     def _correct(self, arrived: DataFrame, dates: Collection[date]) -> None:
         """Of the first deliveries, only the rows whose key has arrived again are compared."""
         with Scratch(arrived.sparkSession) as scratch:
-            keys = scratch.store(arrived.select(*KEY))
-            rivals = scratch.store(join_nulls_equal(self.first.read(dates), keys, KEY, "semi"))
-            contenders = rivals.unionByName(arrived.select(*rivals.columns))
-            contenders = self.corrections.with_stored(contenders, dates).select(*VERSION)
-            changed = join_nulls_equal(_winners(with_slots(contenders)), rivals, VERSION, "anti")
-            self.corrections.replace(changed, dates)
+            rivals, _ = _split_by_contest(self.first.read(dates), arrived, scratch)
+            contenders = self.corrections.with_stored(rivals.unionByName(arrived), dates)
+            beside = broadcast_if_few(rivals, self._most_corrections)
+            changed = join_nulls_equal(_winners(contenders, scratch), beside, VERSION, "anti")
+            self.corrections.replace(self.corrections.gathered(changed), dates)
+
+    def _fold_in(self, arrived: DataFrame, dates: Collection[date]) -> None:
+        """Write the dates anew, with the winners in place, and leave them without corrections."""
+        with Scratch(arrived.sparkSession) as scratch:
+            later = self.corrections.with_stored(arrived, dates)
+            rivals, uncontested = _split_by_contest(self.first.read(dates), later, scratch)
+            winners = self.first.gathered(_winners(rivals.unionByName(later), scratch))
+            self.first.replace(uncontested.unionByName(winners), dates)
+        if self.corrections.date_versions().keys() & set(dates):
+            self.corrections.replace(self.corrections.read([]), dates)
+
+
+def _split_by_contest(
+    stored: DataFrame, later: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their key with a later one, and those that do not.
+
+    Only hashes are compared. A row that matches by chance has no rival, and so wins.
+    """
+    widened = stored.unionByName(later).schema
+    key_hash = F.xxhash64(*(F.col(name).cast(widened[name].dataType) for name in KEY))
+    hashes = broadcast_if_few(scratch.store(later.select(key_hash.alias("key_hash")).distinct()))
+    contested = key_hash == F.col("key_hash")
+    rivals = scratch.store(stored.join(hashes, contested, "semi"))
+    return rivals, stored.join(hashes, contested, "anti")
+
+
+def _on_dates(records: DataFrame, dates: Collection[date]) -> DataFrame:
+    return records.where(date_in("service_date", dates)).select(*VERSION, "service_date")
 
 
-def _winners(records: DataFrame) -> DataFrame:
-    return latest_versions(records).select(*VERSION, "service_date")
+def _winners(records: DataFrame, scratch: Scratch) -> DataFrame:
+    winners = latest_versions(with_slots(records.select(*VERSION)), scratch)
+    return winners.select(*VERSION, "service_date")

@@ -62,7 +62,7 @@ NETWORK_EXPORT = Dataset(
 
 FIRST_READINGS = Dataset(
     "first_readings",
-    "The winning version of each reading in the first delivery of its service date",
+    "The winning version of each reading when its service date was last written as a whole",
     date_column="service_date",
 )
 

@@ -27,6 +27,11 @@ def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)}{ordering} {frame})"
 
 
+def unsigned_zeros(*columns: str) -> dict[str, Column]:
+    """Each column with minus zero turned into zero, as grouping by it would."""
+    return {name: F.expr(f"if({name} = 0, abs({name}), {name})") for name in columns}
+
+
 def quoted_name(name: str) -> str:
     """Any name or path as one SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -8,22 +8,32 @@ from pyspark.sql import DataFrame
 
 from roadtally.columns import SITE, SITE_DAY
 from roadtally.functions.clock import slot_time
-from roadtally.functions.expressions import named
+from roadtally.functions.expressions import named, over, unsigned_zeros
+from roadtally.operators.portions import split_repeats
 from roadtally.operators.site_days import is_complete
 from roadtally.operators.slots import pack_hours, unpack_hours
 from roadtally.operators.tally import Tally
+from roadtally.sources.folders import Scratch
 from roadtally.study import STANDARD_DAY, ServiceDay
 
 # The version that is greatest in these columns, in this order, wins. Null counts lowest.
 PRECEDENCE = ("delivered_at", "samples", "total_flow", "percent_observed")
 
 
-def latest_versions(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:
-    """The winning record of each site and exact timestamp, ready to be written by date.
+def latest_versions(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The winning record of each site and exact timestamp, to be read while ``scratch`` lasts.
 
-    The winners are gathered by date while they are still packed, an hour to a row.
+    Only the records that may have a rival are shuffled, once. The others win where they are read.
     """
-    return _unpack_winners(_pack_winners(records, day).hint("rebalance", "service_date"), day)
+    repeats, single = split_repeats(records, scratch)
+    # One leading number settles most comparisons of the sort, and keeps a site's slots in order.
+    place = f"shiftleft(bigint(hash({', '.join(SITE)})), 32) + slot AS place"
+    best_first = ", ".join(f"{name} DESC NULLS LAST" for name in PRECEDENCE)
+    rank = f"row_number() {over(('place', 'portion', 'timestamp', *SITE), best_first)} AS rank"
+    best = repeats.selectExpr("*", place).selectExpr("*", rank).where("rank = 1")
+    columns = ("timestamp", *SITE_DAY, "slot", "slot_offset", *PRECEDENCE)
+    winners = best.select(*columns).unionByName(single.select(*columns))
+    return winners.withColumns(unsigned_zeros("station_length"))
 
 
 def complete_days_without_repeats(records: DataFrame, day: ServiceDay = STANDARD_DAY) -> DataFrame:

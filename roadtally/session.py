@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 TUNING = {
     # A megabyte of Parquet holds well over 100,000 readings, which is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
-    # A task that writes to this few partitions keeps a file open for each and sorts nothing.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches and short lists are hashed, not sorted, for up to this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A year of date folders is sooner listed at once than by a job with a task for each.
@@ -20,8 +18,21 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# Opening a file for each date costs more than writing a few rows, so even those are spread out.
-WRITING_BY_DATE = {**TUNING, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# A task that writes to this few partitions keeps a file open for each and sorts nothing.
+WRITING = {**TUNING, "spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+WRITING_BY_DATE = {
+    **TUNING,
+    # Enough for four months. A task that meets more dates sorts its rows, and may spill them.
+    "spark.sql.maxConcurrentOutputFileWriters": "128",
+    # Opening a file for each date costs more than writing a few rows, so even those are spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Stray rows leave tiny files. Were those counted as large, one task would get all the others.
+    "spark.sql.files.openCostInBytes": "64k",
+    # Each open file holds a row group, and a page of every column, in memory.
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size": str(64 << 10),
+}
 
 # Settings that count only when the application starts.
 AT_START = {

@@ -16,7 +16,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from roadtally.session import tuned
+from roadtally.session import WRITING, tuned
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -162,7 +162,7 @@ class Scratch:
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = (self.folder / f"table-{next(self._numbers)}").path
-        with tuned(rows.sparkSession):
+        with tuned(rows.sparkSession, WRITING):
             rows.write.partitionBy(*partition_by).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from roadtally.functions.expressions import date_in, quoted_name
-from roadtally.session import TUNING, WRITING_BY_DATE, tuned
+from roadtally.session import WRITING, WRITING_BY_DATE, tuned
 from roadtally.sources.folders import Location
 from roadtally.sources.literals import literal_frame
 
@@ -168,7 +168,7 @@ class StoredTable:
     ) -> None:
         name = f"r{previous.get('revision', 0) + 1}-{uuid.uuid4().hex[:12]}"
         folder, by_date = self._folder(name), self.dataset.date_column
-        with tuned(rows.sparkSession, WRITING_BY_DATE if by_date else TUNING):
+        with tuned(rows.sparkSession, WRITING_BY_DATE if by_date else WRITING):
             partitions = filter(None, (by_date, *self.dataset.partition_by))
             rows.write.partitionBy(*partitions).parquet(folder.path)
         if by_date:
