@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from roadtally.datasets import BRONZE
 from roadtally.operators.records import require_record_columns
-from roadtally.session import tuned
+from roadtally.session import WRITING_BY_DATE, tuned
 from roadtally.sources.files import read_files, require_compatible, union_widened
 from roadtally.sources.folders import Location
 from roadtally.sources.tables import Part, Revisions
@@ -192,7 +192,7 @@ class BronzeTable:
                 .start()
             )
 
-        with ExitStack() as stopping, tuned(self._spark):
+        with ExitStack() as stopping, tuned(self._spark, WRITING_BY_DATE):
             queries = []
             for flow in flows:
                 queries.append(start(flow))

@@ -17,3 +17,13 @@ def test_readings_without_a_rival_are_not_shuffled(spark, tmp_path, job):
     volume = volume_of(JOBS[job], spark, tmp_path)
     assert volume["shuffled_rows"] < len(READINGS) / 4
     assert volume["spilled_bytes"] == 0
+
+
+LOADING_BRONZE = [
+    "full_refresh_withdrawn_files",
+]
+
+
+@pytest.mark.parametrize("job", LOADING_BRONZE)
+def test_files_of_many_dates_reach_bronze_unsorted(spark, tmp_path, job):
+    assert volume_of(JOBS[job], spark, tmp_path)["spilled_bytes"] == 0
