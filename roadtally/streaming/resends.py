@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.columns import RECORD, SITE_DAY
+from roadtally.columns import RECORD
+from roadtally.functions.expressions import unsigned_zeros
 from roadtally.functions.validity import is_identified
 from roadtally.operators.calendar import distinct_dates
-from roadtally.operators.joins import join_nulls_equal
+from roadtally.operators.portions import split_repeats
 from roadtally.operators.records import with_slots
 from roadtally.sources.folders import Scratch
 from roadtally.sources.tables import StoredTable
@@ -28,17 +30,22 @@ def follow_distinct_readings(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if not already_applied(table, batch_id):
             with Scratch(batch.sparkSession) as scratch:
-                unseen = unseen_readings(batch, table, scratch)
-                table.append(table.gathered(unseen), {"batch": batch_id})
+                table.append(unseen_readings(batch, table, scratch), {"batch": batch_id})
 
     dated = with_slots(readings.where(is_identified())).select(*RECORD, "service_date")
     return feed(dated, table, apply_batch, every=every)
 
 
 def unseen_readings(arrived: DataFrame, table: StoredTable, scratch: Scratch) -> DataFrame:
-    """Each distinct row that has arrived and is not stored. Stored rows are never regrouped."""
-    if not table.exists():
-        return arrived.distinct()
-    site_days = scratch.store(arrived.select(*SITE_DAY).distinct())
-    known = join_nulls_equal(table.read(distinct_dates(site_days)), site_days, SITE_DAY, "semi")
-    return join_nulls_equal(arrived.distinct(), known, arrived.columns, "anti")
+    """Each distinct row that has arrived and is not stored.
+
+    A row that is alone at its site and timestamp is not shuffled, be it new or stored. One shuffle
+    brings the others together with their copies in the batch and in the table.
+    """
+    rows = arrived.withColumn("new", F.lit(True))
+    if table.exists():
+        rows = rows.unionByName(table.read(distinct_dates(arrived)).withColumn("new", F.lit(False)))
+    repeats, single = split_repeats(with_slots(rows.drop("service_date")), scratch, wanted="new")
+    copies = repeats.groupBy("portion", *arrived.columns).agg(F.bool_and("new").alias("new"))
+    unseen = copies.where("new").select(arrived.columns).unionByName(single.select(arrived.columns))
+    return unseen.withColumns(unsigned_zeros("station_length", "percent_observed", "total_flow"))
