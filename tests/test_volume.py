@@ -23,6 +23,7 @@ def test_readings_without_a_rival_are_not_shuffled(spark, tmp_path, job):
 LOADING_BRONZE = [
     "full_refresh_withdrawn_files",
     "dataset_catalog",
+    "bronze_ingest_restart",
 ]
 
 
