@@ -24,6 +24,7 @@ LOADING_BRONZE = [
     "full_refresh_withdrawn_files",
     "dataset_catalog",
     "bronze_ingest_restart",
+    "bronze_schema_drift",
 ]
 
 
