@@ -25,6 +25,7 @@ LOADING_BRONZE = [
     "dataset_catalog",
     "bronze_ingest_restart",
     "bronze_schema_drift",
+    "raw_to_gold_update",
 ]
 
 
