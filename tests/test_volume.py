@@ -26,6 +26,7 @@ LOADING_BRONZE = [
     "bronze_ingest_restart",
     "bronze_schema_drift",
     "raw_to_gold_update",
+    "bronze_ingest",
 ]
 
 
