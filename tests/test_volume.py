@@ -27,6 +27,7 @@ LOADING_BRONZE = [
     "bronze_schema_drift",
     "raw_to_gold_update",
     "bronze_ingest",
+    "add_month_flow",
 ]
 
 
