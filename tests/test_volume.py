@@ -28,6 +28,7 @@ LOADING_BRONZE = [
     "raw_to_gold_update",
     "bronze_ingest",
     "add_month_flow",
+    "gold_refresh_late_files",
 ]
 
 
