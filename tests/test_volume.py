@@ -29,6 +29,7 @@ LOADING_BRONZE = [
     "bronze_ingest",
     "add_month_flow",
     "gold_refresh_late_files",
+    "named_tables_stay_current",
 ]
 
 
