@@ -30,6 +30,7 @@ LOADING_BRONZE = [
     "add_month_flow",
     "gold_refresh_late_files",
     "named_tables_stay_current",
+    "expectation_history",
 ]
 
 
