@@ -21,10 +21,12 @@ TUNING = {
 # A task that writes to this few partitions keeps a file open for each and sorts nothing.
 WRITING = {**TUNING, "spark.sql.maxConcurrentOutputFileWriters": "4"}
 
+# Enough for four months. A task that meets more dates sorts its rows, and may spill them.
+UNSORTED_DATES = 127
+
 WRITING_BY_DATE = {
     **TUNING,
-    # Enough for four months. A task that meets more dates sorts its rows, and may spill them.
-    "spark.sql.maxConcurrentOutputFileWriters": "128",
+    "spark.sql.maxConcurrentOutputFileWriters": str(UNSORTED_DATES + 1),
     # Opening a file for each date costs more than writing a few rows, so even those are spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Stray rows leave tiny files. Were those counted as large, one task would get all the others.
@@ -34,6 +36,14 @@ WRITING_BY_DATE = {
     "parquet.page.size": str(64 << 10),
 }
 
+# For raw readings on their way from file to file, which are nearly all that a warehouse writes.
+COPYING = {
+    **WRITING_BY_DATE,
+    # About three million readings. A larger input makes more tasks, and not larger ones.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 # Settings that count only when the application starts.
 AT_START = {
     "spark.ui.enabled": "false",

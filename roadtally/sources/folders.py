@@ -65,11 +65,12 @@ class Location:
             finally:
                 stream.close()
 
-    def write_once(self, writer: DataFrameWriter) -> None:
+    def write_once(self, *writers: DataFrameWriter) -> None:
         """Create the Parquet folder unless it exists. Its files appear all at once or never."""
         if not self.exists():
             with self.drafted() as draft:
-                writer.parquet(draft.path)
+                for writer in writers:
+                    writer.parquet(draft.path, mode="append")
 
     @contextmanager
     def drafted(self) -> Iterator[Location]:

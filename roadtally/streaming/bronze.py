@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from roadtally.datasets import BRONZE
 from roadtally.operators.records import require_record_columns
-from roadtally.session import WRITING_BY_DATE, tuned
+from roadtally.session import COPYING, UNSORTED_DATES, tuned
 from roadtally.sources.files import read_files, require_compatible, union_widened
 from roadtally.sources.folders import Location
 from roadtally.sources.tables import Part, Revisions
@@ -38,6 +38,8 @@ LOAD_COLUMN, BATCH_COLUMN, DATE_COLUMN = "bronze_load", "bronze_batch", "bronze_
 PARTITIONS = f"{LOAD_COLUMN} int, {BATCH_COLUMN} int, {DATE_COLUMN} date"
 # Progress is saved after every so many files, so a stop during a backfill costs only one batch.
 FILES_PER_BATCH = 10_000
+# Sorting up to this share of a batch spares it a scan for every group of nearly empty dates.
+SORTED_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -192,7 +194,7 @@ class BronzeTable:
                 .start()
             )
 
-        with ExitStack() as stopping, tuned(self._spark, WRITING_BY_DATE):
+        with ExitStack() as stopping, tuned(self._spark, COPYING):
             queries = []
             for flow in flows:
                 queries.append(start(flow))
@@ -220,7 +222,8 @@ class BronzeTable:
         if not (layout / "_schema.json").exists():
             (layout / "_schema.json").create_json({"batch": batch_id, "schema": schema})
         dated = rows.withColumn(DATE_COLUMN, F.expr("date(timestamp)"))
-        (layout / batch).write_once(dated.write.partitionBy(DATE_COLUMN))
+        writers = (group.write.partitionBy(DATE_COLUMN) for group in _date_groups(dated))
+        (layout / batch).write_once(*writers)
 
     def _loaded(self, flow: Flow) -> Flow | None:
         """The flow after its next load, if that has written anything."""
@@ -253,6 +256,26 @@ def _read_remaining(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return read_files(spark, remaining) if remaining else None
 
 
+def _date_groups(dated: DataFrame) -> list[DataFrame]:
+    """Split the rows if a task meets more dates than it can keep files open for.
+
+    A few readings from wrong clocks would otherwise make it sort all the others. The fullest dates
+    come first, in groups that need no sort, and the last group takes the little that is left.
+    """
+    day = F.expr(f"coalesce(unix_date({DATE_COLUMN}), {-(2**31)})")
+    left = sorted(dated.groupBy(day).count().collect(), key=lambda found: -found["count"])
+    if len(left) <= UNSORTED_DATES:
+        return [dated]
+    met = dated.select(F.spark_partition_id().alias("task"), DATE_COLUMN).distinct()
+    if met.groupBy("task").count().where(f"count > {UNSORTED_DATES}").isEmpty():
+        return [dated]
+    groups, few = [], SORTED_SHARE * sum(rows for _, rows in left)
+    while sum(rows for _, rows in left) > few:
+        groups.append(left[:UNSORTED_DATES])
+        left = left[UNSORTED_DATES:]
+    return [dated.where(day.isin([at for at, _ in group])) for group in (*groups, left) if group]
+
+
 def _flows(described: Mapping[str, Any]) -> dict[str, Flow]:
     return {name: Flow(**flow) for name, flow in described.get("flows", {}).items()}
 

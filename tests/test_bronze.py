@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from roadtally.sources.tables import Revisions
 from roadtally.streaming.bronze import BronzeTable
 from tests.compare import assert_same_rows
 from tests.rows import READING_FIELDS, deliver, frame, reading, series, values
+from tests.volume import STRAYS
 
 WITH_TRUCKS = READING_FIELDS | {"truck_flow": pa.float64()}
 
@@ -42,6 +44,26 @@ def test_two_flows_lose_and_repeat_nothing(spark, root, folders):
     assert_same_rows(BronzeTable(root).read(), frame(spark, september + october))
 
 
+@pytest.mark.parametrize("undated", [1, 5])
+def test_a_batch_that_is_written_in_groups_of_dates_keeps_every_row(spark, root, folders, undated):
+    rows, bronze = [*STRAYS * 2, *flows_of(1, 2, 3), *[reading(None)] * undated], BronzeTable(root)
+    deliver(folders["september"], rows)
+    bronze.ingest({"september": folders["september"]})
+    assert_same_rows(bronze.read(), frame(spark, rows))
+
+
+def test_a_larger_batch_gets_more_tasks_even_on_one_core(spark, root, folders):
+    session, padded = spark.newSession(), READING_FIELDS | {"padding": pa.binary()}
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    for seed in range(3):
+        # Noise that is made up for the test, so that a file is large without holding many rows.
+        noise = random.Random(seed).randbytes(9 << 20)
+        deliver(folders["september"], [reading(None, padding=noise)], padded)
+    bronze = BronzeTable(Location(session, root.path))
+    bronze.ingest({"september": folders["september"]})
+    assert len(bronze.read().inputFiles()) == bronze.read().count() == 3
+
+
 def test_a_later_run_takes_only_new_files_however_old_they_look(root, folders):
     bronze = BronzeTable(root)
     deliver(folders["september"], flows_of(1))

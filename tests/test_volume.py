@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadtally.plans.registry import JOBS
-from tests.volume import READINGS, volume_of
+from tests.volume import READINGS, STRAYS, volume_of
 
 DROPPING_REPEATS = [
     "latest_record_upsert",
@@ -37,3 +37,13 @@ LOADING_BRONZE = [
 @pytest.mark.parametrize("job", LOADING_BRONZE)
 def test_files_of_many_dates_reach_bronze_unsorted(spark, tmp_path, job):
     assert volume_of(JOBS[job], spark, tmp_path)["spilled_bytes"] == 0
+
+
+MEETING_STRAYS = [
+    "dataset_catalog",
+]
+
+
+@pytest.mark.parametrize("job", MEETING_STRAYS)
+def test_stray_dates_do_not_get_the_other_readings_sorted(spark, tmp_path, job):
+    assert volume_of(JOBS[job], spark, tmp_path, STRAYS)["spilled_bytes"] == 0

@@ -4,28 +4,36 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.rows import HOLIDAY_FIELDS, READING_FIELDS, at, deliver, full_day
+from tests.rows import HOLIDAY_FIELDS, READING_FIELDS, Row, at, deliver, full_day, reading
 
 READINGS = [row for day in range(1, 13) for row in full_day(f"2025-10-{day:02d}")]
+# Made up for the tests: an October file with readings whose clocks show 130 other dates.
+STRAYS = [
+    reading("2025-10-04 12:00") | {"timestamp": at(f"2024-{month:02d}-{day:02d} 12:00")}
+    for month in range(1, 6)
+    for day in range(1, 27)
+]
 SPILL_AFTER = "spark.shuffle.spill.numElementsForceSpillThreshold"
 
 
-def volume_of(job: Callable[..., DataFrame], spark: SparkSession, folder: Path) -> Counter[str]:
-    """The ``shuffled_rows`` and ``spilled_bytes`` of a job over ``READINGS``.
+def volume_of(
+    job: Callable[..., DataFrame], spark: SparkSession, folder: Path, first: Sequence[Row] = ()
+) -> Counter[str]:
+    """The ``shuffled_rows`` and ``spilled_bytes`` of a job over ``first`` and then ``READINGS``.
 
     As on a large archive, Spark broadcasts nothing unasked, and a sort of more than a day spills.
     """
     late = [row | {"total_flow": 11.0, "delivered_at": at("2025-11-15")} for row in READINGS[::300]]
     holiday = dict(zip(HOLIDAY_FIELDS, ("2025-10-03", "Made-up Day", "Residual")))
     with_trucks = READING_FIELDS | {"truck_flow": pa.float64()}
-    deliver(folder / "station_readings.parquet", [*READINGS, READINGS[0]])
+    deliver(folder / "station_readings.parquet", [*first, *READINGS, READINGS[0]])
     deliver(folder / "late_readings.parquet", late)
     deliver(folder / "november_readings.parquet", full_day("2025-11-01"), with_trucks)
     deliver(folder / "holiday_list.parquet", [holiday], HOLIDAY_FIELDS)
