@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.operators.records import require_record_columns
-from roadtally.session import WRITING, tuned
+from roadtally.session import COPYING, tuned
 from roadtally.sources.archive import STATION_READINGS, Archive
 from roadtally.sources.files import read_files
 from roadtally.sources.folders import Location
@@ -127,7 +127,7 @@ def _stage(
     if files:
         copies.append(f"copy-{len(copies) + 1:06d}")
         rows = select(require_record_columns(read_files(archive.spark, list(files))))
-        with tuned(archive.spark, WRITING), (staging / copies[-1]).drafted() as draft:
+        with tuned(archive.spark, COPYING), (staging / copies[-1]).drafted() as draft:
             rows.selectExpr("*", f"{part} AS part").write.partitionBy("part").parquet(draft.path)
             (draft / INPUT_FILES).create_json(files)
     return [

@@ -15,6 +15,7 @@ from roadtally.sources.folders import Location
 from roadtally.sources.replay import Landing
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import deliver, reading, values
+from tests.volume import volume_of
 
 # Each job, and the columns in which it reports on its earlier state and so differs when resumed.
 RESUMED = {
@@ -74,6 +75,17 @@ def test_a_delivery_that_was_cut_short_is_completed(spark, root, tmp_path, monke
     assert values(delivered, "source_folder") == ["2025/09", "2025/10"]
 
 
+def test_an_archive_of_many_months_is_delivered_unsorted(spark, root, tmp_path):
+    def delivered(session, folder):
+        landing = Landing(Location(session, root.path), Archive(session, folder))
+        folders = landing.deliver(STATION_READINGS).values()
+        assert len(folders) == 7
+        return session.read.parquet(*folders, recursiveFileLookup=True)
+
+    earlier = [reading(f"2025-{month:02d}-15 12:00") for month in range(1, 7)]
+    assert volume_of(delivered, spark, tmp_path, earlier)["spilled_bytes"] == 0
+
+
 def test_a_file_that_changed_after_its_delivery_is_an_error(spark, root, tmp_path):
     folder, rows = tmp_path / f"{STATION_READINGS}.parquet", [reading("2025-09-30 12:00")]
     delivered = deliver(folder, rows)
