@@ -43,6 +43,7 @@ MEETING_STRAYS = [
     "dataset_catalog",
     "bronze_schema_drift",
     "raw_to_gold_update",
+    "bronze_ingest",
 ]
 
 
