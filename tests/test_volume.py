@@ -44,6 +44,7 @@ MEETING_STRAYS = [
     "bronze_schema_drift",
     "raw_to_gold_update",
     "bronze_ingest",
+    "add_month_flow",
 ]
 
 
